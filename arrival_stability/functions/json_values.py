@@ -49,6 +49,13 @@ def member(value: Column | str, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
 
+def has_member(value: Column | str, path: str) -> Column:
+    """Whether the path holds anything but null. Lists and objects are recognised without being copied."""
+    containers = (F.try_variant_get(value, f"$.{path}", shape) for shape in (f"array<{_NOTHING}>", _NOTHING))
+    as_list, as_object = map(F.isnotnull, containers)
+    return as_list | as_object | ~is_null(member(value, path))
+
+
 def elements(value: Column | str) -> Column:
     """The elements of a list; null for any other value."""
     return _cast(value, "array<variant>")
@@ -70,7 +77,7 @@ def object_size(value: Column | str) -> Column:
 def kind(value: Column | str) -> Column:
     """One of null, string, number, boolean, array and object."""
     kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
-    return kinds[_type_prefix(value)]
+    return F.when(is_object(value), "object").otherwise(kinds[_type_prefix(value)])
 
 
 def is_kind(value: Column | str, *kinds: str) -> Column:
@@ -86,8 +93,13 @@ def is_null(value: Column | str) -> Column:
     return F.isnull(value) | F.is_variant_null(value)
 
 
+def is_empty_string(value: Column | str) -> Column:
+    """Only strings can be read as bytes, so this never spends time on turning other values into text."""
+    return F.equal_null(F.length(_cast(value, "binary")), F.lit(0))
+
+
 def is_present(value: Column | str) -> Column:
-    return F.coalesce(_cast(value, "string") != "", F.lit(False))
+    return ~(is_null(value) | is_empty_string(value))
 
 
 def is_empty(value: Column | str) -> Column:

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode white-space character; the last is the ideographic space, U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_OUTER_WHITE_SPACE = r"(?U)^\s+|(?<!\s)\s+\z"
 
 
 def trimmed(text: Column | str) -> Column:
     """Text without white space at either end. Spark's `trim` would keep tabs and line breaks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
 
 
 def first_non_empty(*texts: Column | str, default: str) -> Column:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrival_stability.operators.joins import lookup_table
 from arrival_stability.operators.ranking import ranked
 from arrival_stability.session import small_frame
 
@@ -48,10 +49,7 @@ class FeatureEncoder:
                 for name in NUMERIC_FEATURES
             )
         ).first()
-        codes = {
-            name: ranked(training.select(name).distinct(), [name]).selectExpr(name, f"int(sort_rank - 1) AS {code}")
-            for name, code in CATEGORY_CODES.items()
-        }
+        codes = {name: lookup_table(_code_table(training, name, code)) for name, code in CATEGORY_CODES.items()}
         return cls({name: tuple(statistics[name]) for name in NUMERIC_FEATURES}, codes)
 
     def transform(self, examples: DataFrame) -> DataFrame:
@@ -74,5 +72,10 @@ class FeatureEncoder:
         scaling = spark.read.schema(_SCALING_SCHEMA).parquet(f"{path}/scaling").collect()
         return cls(
             {row.feature: (row.mean, row.scale) for row in scaling},
-            {name: spark.read.parquet(f"{path}/codes_of_{name}") for name in CATEGORY_CODES},
+            {name: lookup_table(spark.read.parquet(f"{path}/codes_of_{name}")) for name in CATEGORY_CODES},
         )
+
+
+def _code_table(training: DataFrame, category: str, code: str) -> DataFrame:
+    in_order = ranked(training.select(category).distinct(), [category])
+    return in_order.selectExpr(category, f"int(sort_rank - 1) AS {code}")

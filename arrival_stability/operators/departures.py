@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from arrival_stability.tables import (
     COUNTDOWN,
     ESTIMATE,
     FAILED,
+    FETCHED,
     RAW_COLUMNS,
     SCHEDULE,
     SUCCESS,
@@ -72,17 +74,8 @@ class Run:
 
 def check_files(files: DataFrame) -> DataFrame:
     """One row per readable file with its typed `departures`, and an `error_message` if it must be refused."""
-    point_list = json.first_filled(*_members("metadata", ("boarding_points", "boardingPoints")))
-    points = F.transform(
-        json.elements(point_list),
-        lambda point: F.struct(_name(point, "id").alias("id"), point.alias("details")),
-    )
-    envelopes = with_computed_once(open_envelopes(files), {"points": points})
-
-    departures = F.col("departure_list")
-    for step in (_locate, _match_point, _pick_checked_values, _read_checked_values, _find_faults):
-        departures = F.transform(departures, step)
-    return with_computed_once(envelopes, {"departures": departures}).select(
+    envelopes = with_computed_once(open_envelopes(files), {"points": _points()})
+    return with_computed_once(envelopes, {"departures": _checked_departures()}).select(
         "file_path",
         "source_stop_id",
         "polled_stop_name",
@@ -96,21 +89,15 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def departure_rows(checked: DataFrame, run: Run, overrides: DataFrame | None = None) -> DataFrame:
     """The raw rows of the accepted files, after each one's `file_path` and `departure_no`."""
-    accepted = F.when(F.isnull("error_message"), F.col("departures"))
-    rows = with_name_overrides(checked, overrides).select("*", F.posexplode(accepted).alias("place", "departure"))
-    sent, fetched = F.col("departure.sent"), F.coalesce("fetch_timestamp", F.lit(run.time))
-    columns = {
-        "departure_no": F.col("place") + 1,
-        "run_id": F.lit(run.id),
-        "ingestion_timestamp": fetched,
-        "ingestion_date": utc_day(fetched),
-        **{name: F.col(f"departure.{name}") for name in ("stop_id", *_CHECKS)},
-        **_stop_attributes(),
-        **{name: _name(sent, *SPELLINGS[name]) for name in ("trip_id", "route_id", "route_short_name")},
-        "isrealtime": json.as_flag(json.first_present(_members(sent, SPELLINGS["isrealtime"]))),
-        "raw_departure_json": json.as_text(sent),
-    }
-    return rows.withColumns(columns).select("file_path", "departure_no", *RAW_COLUMNS)
+    accepted = F.posexplode(F.when(F.isnull("error_message"), F.col("departures")))
+    rows = with_name_overrides(checked, overrides).select("*", accepted.alias("place", "departure"))
+    of_run = {"run_id": F.lit(run.id), FETCHED: fetch_time(run), "ingestion_date": utc_day(fetch_time(run))}
+    return rows.withColumns({**of_run, **_departure_fields()}).selectExpr("file_path", "departure_no", *RAW_COLUMNS)
+
+
+def fetch_time(run: Run) -> Column:
+    """The fetch time of a checked file."""
+    return F.coalesce("fetch_timestamp", F.lit(run.time))
 
 
 def audit_rows(checked: DataFrame, run: Run, origin: str) -> DataFrame:
@@ -137,6 +124,34 @@ def departure_faults(checked: DataFrame) -> DataFrame:
     )
 
 
+# The large expressions take Python a second or two to assemble, so they are kept for later batches.
+
+
+@cache
+def _points() -> Column:
+    listed = json.elements(json.first_filled(*_members("metadata", ("boarding_points", "boardingPoints"))))
+    return F.transform(listed, lambda point: F.struct(_name(point, "id").alias("id"), point.alias("details")))
+
+
+@cache
+def _checked_departures() -> Column:
+    steps = (_locate, _match_point, _pick_checked_values, _read_checked_values, _find_faults)
+    return reduce(F.transform, steps, F.col("departure_list"))
+
+
+@cache
+def _departure_fields() -> dict[str, Column]:
+    sent = F.col("departure.sent")
+    return {
+        "departure_no": F.col("place") + 1,
+        **{name: F.col(f"departure.{name}") for name in ("stop_id", *_CHECKS)},
+        **_stop_attributes(),
+        **{name: _name(sent, *SPELLINGS[name]) for name in ("trip_id", "route_id", "route_short_name")},
+        "isrealtime": json.as_flag(json.first_present(_members(sent, SPELLINGS["isrealtime"]))),
+        "raw_departure_json": json.as_text(sent),
+    }
+
+
 def _locate(sent: Column) -> Column:
     own_stop = json.member(sent, "stop")
     stop = F.when(json.object_size(own_stop) > 0, own_stop).otherwise(F.col("response_stop"))
@@ -176,6 +191,7 @@ def _find_faults(departure: Column) -> Column:
     return departure.withField("faults", F.array_compact(F.array(*faults))).dropFields("picked")
 
 
+@cache
 def _file_error() -> Column:
     first_fault = F.get(F.flatten("departures.faults"), 0)["field_name"]
     bad_response_time = json.is_invalid_time(F.col("sent_response_time"), F.col("response_time"))
@@ -188,6 +204,7 @@ def _file_error() -> Column:
     )
 
 
+@cache
 def _stop_group() -> Column:
     """What the envelope's metadata says about the polled stop as a whole, under either spelling."""
     return F.struct(

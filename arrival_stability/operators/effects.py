@@ -7,12 +7,14 @@ is solved by conjugate gradients; all vectors stay DataFrames, and each step is
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrival_stability.functions.clock import whole_seconds
 from arrival_stability.operators.marts import named_routes
-from arrival_stability.session import materialize
+from arrival_stability.session import scratch_folder, write_through
 
 DRIFT_LIMIT_MINUTES = 60
 PENALTY = 10.0
@@ -30,15 +32,20 @@ def drift_effects(
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("The penalty and the tolerance must be positive.")
     seconds = F.least(whole_seconds("drift_minutes"), F.lit(drift_limit * 60))
-    cells = materialize(
+    folder = scratch_folder(metrics.sparkSession, "effects")
+    cells = write_through(
         named_routes(metrics)
         .groupBy(F.col("route_short_name").alias("route"), F.col("stop_id").alias("stop"))
-        .agg(F.count("*").alias("cell_trips"), F.sum(seconds).alias("seconds"))
+        .agg(F.count("*").alias("cell_trips"), F.sum(seconds).alias("seconds")),
+        f"{folder}/cells",
     )
     overall_mean = cells.agg(F.sum("seconds") / F.sum("cell_trips") / 60).first()[0] or 0.0
-    routes, stops = (materialize(_margin(cells, factor, overall_mean, penalty)) for factor in ("route", "stop"))
+    routes, stops = (
+        write_through(_margin(cells, factor, overall_mean, penalty), f"{folder}/{factor}s")
+        for factor in ("route", "stop")
+    )
 
-    route_effects = _solve_routes(cells, routes, stops, tolerance * penalty).select("route", "effect")
+    route_effects = _solve_routes(cells, routes, stops, tolerance * penalty, folder).select("route", "effect")
     stop_effects = stops.join(_summed_by(cells, route_effects, "stop"), "stop").withColumn(
         "effect", F.expr("(excess - summed) / stiffness")
     )
@@ -56,7 +63,9 @@ def _margin(cells: DataFrame, factor: str, overall_mean: float, penalty: float)
     )
 
 
-def _solve_routes(cells: DataFrame, routes: DataFrame, stops: DataFrame, residual_limit: float) -> DataFrame:
+def _solve_routes(
+    cells: DataFrame, routes: DataFrame, stops: DataFrame, residual_limit: float, folder: str
+) -> DataFrame:
     """Iterate until no equation is off by more than `residual_limit`.
 
     The normal equations are diagonally dominant by exactly the penalty. By Varah's bound, no effect is
@@ -81,11 +90,12 @@ def _solve_routes(cells: DataFrame, routes: DataFrame, stops: DataFrame, residua
         )
         .withColumn("direction", F.expr("residual / diagonal"))
     )
-    while True:
+    for iteration in itertools.count():
         at_stops = stops.join(_summed_by(cells, state.select("route", "direction"), "stop"), "stop")
         returned = _summed_by(cells, at_stops.selectExpr("stop", "summed / stiffness AS response"), "route")
-        probed = materialize(
-            state.join(returned, "route").withColumn("image", F.expr("stiffness * direction - summed"))
+        probed = write_through(
+            state.join(returned, "route").withColumn("image", F.expr("stiffness * direction - summed")),
+            f"{folder}/iteration-{iteration}",
         )
         sums = probed.selectExpr(
             "max(abs(residual)) AS worst",

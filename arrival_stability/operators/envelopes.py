@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,33 +45,8 @@ def with_name_overrides(envelopes: DataFrame, entries: DataFrame | None) -> Data
 
 def open_envelopes(files: DataFrame) -> DataFrame:
     """One row per readable file, whatever it holds. Parts that are missing or malformed are null."""
-
-    def part(path: str) -> Column:
-        return json.member("document", path)
-
-    holds_list = [F.when(~json.is_null(part(f"api_response.{path}")), path) for path in LIST_PATHS]
-    headers = with_computed_once(
-        with_document(readable_files(files), "content"),
-        {
-            "is_envelope": json.is_object("document"),
-            "source_stop_id": F.coalesce(json.first_name([part("stop_id")]), F.lit(UNKNOWN_STOP)),
-            "polled_stop_name": json.first_name([part("stop_name")]),
-            "sent_fetch_time": part("fetch_timestamp"),
-            "metadata": part("stop_metadata"),
-            "sent_response_time": part("api_response.time"),
-            "response_stop": part("api_response.stop"),
-            "list_path": F.coalesce(*holds_list),
-        },
-    )
-    path = F.concat(F.lit("$.api_response."), "list_path")
-    listed = F.try_variant_get("document", path, "array<variant>")
-    is_empty = json.is_empty(F.try_variant_get("document", path, "variant"))
-    contents = {
-        "fetch_timestamp": json.as_time(F.col("sent_fetch_time")),
-        "response_time": json.as_time(F.col("sent_response_time")),
-        "departure_list": F.coalesce(listed, F.when(is_empty, F.array().cast("array<variant>"))),
-    }
-    return with_computed_once(headers, contents).drop("content", "document")
+    headers = with_computed_once(with_document(readable_files(files), "content"), _header())
+    return with_computed_once(headers, _contents()).drop("content", "document")
 
 
 def envelope_inventory(files: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
@@ -87,3 +64,33 @@ def envelope_inventory(files: DataFrame, overrides: DataFrame | None = None) ->
         "is_envelope",
         *(F.when(F.col("is_envelope"), value).alias(name) for name, value in details.items()),
     )
+
+
+@cache
+def _header() -> dict[str, Column]:
+    def part(path: str) -> Column:
+        return json.member("document", path)
+
+    holds_list = [F.when(json.has_member("document", f"api_response.{path}"), path) for path in LIST_PATHS]
+    return {
+        "is_envelope": json.is_object("document"),
+        "source_stop_id": F.coalesce(json.first_name([part("stop_id")]), F.lit(UNKNOWN_STOP)),
+        "polled_stop_name": json.first_name([part("stop_name")]),
+        "sent_fetch_time": part("fetch_timestamp"),
+        "metadata": part("stop_metadata"),
+        "sent_response_time": part("api_response.time"),
+        "response_stop": part("api_response.stop"),
+        "list_path": F.coalesce(*holds_list),
+    }
+
+
+@cache
+def _contents() -> dict[str, Column]:
+    path = F.concat(F.lit("$.api_response."), "list_path")
+    listed = F.try_variant_get("document", path, "array<variant>")
+    is_empty = json.is_empty(F.try_variant_get("document", path, "variant"))
+    return {
+        "fetch_timestamp": json.as_time(F.col("sent_fetch_time")),
+        "response_time": json.as_time(F.col("sent_response_time")),
+        "departure_list": F.coalesce(listed, F.when(is_empty, F.array().cast("array<variant>"))),
+    }

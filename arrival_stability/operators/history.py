@@ -16,13 +16,16 @@ OBSERVATION_KEY = (FETCHED, "source_stop_id", *SERIES_KEY, SCHEDULE, ESTIMATE)
 def without_copies(raw: DataFrame) -> DataFrame:
     """One row per set of rows that differ at most in their run, with how many `copies` and `runs` it had.
 
-    Grouping by run first lets every task collapse its own copies, however many one row has.
+    Grouping by run first lets every task collapse its own copies, which leaves at most one per run.
+    The rest are brought together by ranges of time, so the result can be written by day as it is.
     """
     content = [name for name in RAW_COLUMNS if name != "run_id"]
+    layout = ("ingestion_date", *OBSERVATION_KEY)
     return (
         raw.groupBy(*RAW_COLUMNS)
         .agg(F.count("*").alias("copies"))
-        .groupBy(*content)
+        .repartitionByRange(*layout)
+        .groupBy(*dict.fromkeys([*layout, *content]))
         .agg(F.min("run_id").alias("run_id"), F.sum("copies").alias("copies"), F.count("*").alias("runs"))
         .select(*RAW_COLUMNS, "copies", "runs")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arrival_stability.session import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,12 +29,17 @@ def rows_not_in(frame: DataFrame, keys: DataFrame) -> DataFrame:
     return null_safe_join(frame, keys, keys.columns, "left_anti")
 
 
-def key_set(frame: DataFrame, key: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """The distinct keys of a batch, for looking them up in a much larger table.
+def lookup_table(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """A frame that is usually small, made ready to be joined to a large one.
 
-    They are measured first. Within the limit they are broadcast, which spares the large table a
-    shuffle; beyond it, the join is left to shuffle both sides.
+    It is materialised and measured. Within the limit it is broadcast, which spares the large side a
+    shuffle. Beyond it both sides are shuffled, in the plain form in which Spark can split a hot key.
     """
-    keys = materialize(frame.select(*key).distinct())
-    size = keys.agg(F.sum(F.octet_length(F.to_json(F.struct(*key))))).first()[0] or 0
-    return F.broadcast(keys) if size <= limit_bytes else keys
+    rows = materialize(frame)
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(rows) if size <= limit_bytes else rows
+
+
+def key_set(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of a batch, as a `lookup_table` for `rows_in` and `rows_not_in`."""
+    return lookup_table(frame.select(*key).distinct())

@@ -143,7 +143,7 @@ def feed_schema_profile(raw: DataFrame) -> DataFrame:
         json.is_object("document")
     )
     fields = objects.select(day, F.posexplode_outer(json.entries("document")).alias("place", "field_name", "value"))
-    value_kind = F.when(json.as_text("value") == "", "empty").otherwise(json.kind("value"))
+    value_kind = F.when(json.is_empty_string("value"), "empty").otherwise(json.kind("value"))
 
     # Every row has exactly one first field (or none, at a null place), so rows are counted in the same pass.
     counts = materialize(

@@ -10,6 +10,7 @@ from arrival_stability.functions.clock import utc_clock
 from arrival_stability.operators.documents import HTTP_OK, with_document
 from arrival_stability.operators.ranking import last_per_group
 from arrival_stability.operators.stops import with_description
+from arrival_stability.session import materialize
 from arrival_stability.tables import FAILED, SUCCESS
 
 
@@ -39,7 +40,7 @@ def wrap_responses(checked: DataFrame, detail_responses: DataFrame) -> DataFrame
     clock = utc_clock("fetched_at")
     file_path = F.concat(F.date_format(clock, "yyyy-MM-dd/HH-mm-ss_"), "stop_id", F.lit(".json"))
     usable = checked.where("error_message IS NULL").withColumn("file_path", file_path)
-    winners = last_per_group(usable, ["file_path"], ["response_id"])
+    winners = materialize(last_per_group(usable, ["file_path"], ["response_id"]))
 
     stop_name = F.col("stop_metadata.stop_group_name").alias("stop_name")
     fetched = F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'").alias("fetch_timestamp")

@@ -64,40 +64,47 @@ STAGED_COLORS_SQL = "SELECT route_short_name, route_group_name, hex_color, text_
 ETA_UPDATES_SQL = f"""
 WITH sliced AS (
     SELECT *,
+           xxhash64(stop_id, trip_id, route_id, route_short_name) AS series_hash,
            struct(stop_id, trip_id, route_id, route_short_name) AS series,
            floor(unix_seconds(ingestion_timestamp) / {SLICE_SECONDS}) AS slice_no
     FROM {{source}}
     WHERE stop_id IS NOT NULL AND trip_id IS NOT NULL
       AND scheduled_departure IS NOT NULL AND estimated_departure IS NOT NULL
 ),
+within_slices AS (
+    SELECT *,
+           lag(estimated_departure) OVER (
+               PARTITION BY series_hash, series, slice_no
+               ORDER BY ingestion_timestamp, estimated_departure, scheduled_departure, run_id, snapshot_key
+           ) AS nearby
+    FROM sliced
+),
 slice_ends AS (
-    SELECT series, slice_no,
+    SELECT series_hash, series, slice_no,
            min(struct(ingestion_timestamp, estimated_departure, scheduled_departure)) AS opening,
            max(struct(ingestion_timestamp, estimated_departure)).estimated_departure AS closing
     FROM sliced
-    GROUP BY series, slice_no
+    GROUP BY series_hash, series, slice_no
 ),
-slice_context AS (
-    SELECT series, slice_no,
-           lag(closing) OVER (PARTITION BY series ORDER BY slice_no) AS carried,
+across_slices AS (
+    SELECT series_hash, series, slice_no,
+           lag(closing) OVER (PARTITION BY series_hash, series ORDER BY slice_no) AS carried,
            first(opening) OVER all_slices AS series_opening,
            last(closing) OVER all_slices AS series_closing
     FROM slice_ends
     WINDOW all_slices AS (
-        PARTITION BY series ORDER BY slice_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        PARTITION BY series_hash, series ORDER BY slice_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
     )
 ),
 linked AS (
-    SELECT * EXCEPT (series, slice_no, carried, series_opening, series_closing),
-           coalesce(lag(estimated_departure) OVER in_slice, carried) AS previous_estimated_departure,
+    SELECT /*+ MERGE(across_slices) */
+           * EXCEPT (series_hash, series, slice_no, nearby, carried, series_opening, series_closing),
+           coalesce(nearby, carried) AS previous_estimated_departure,
            series_opening.scheduled_departure AS first_scheduled_departure,
            series_opening.estimated_departure AS first_estimated_departure,
            series_closing AS last_estimated_departure
-    FROM sliced LEFT JOIN slice_context USING (series, slice_no)
-    WINDOW in_slice AS (
-        PARTITION BY series, slice_no
-        ORDER BY ingestion_timestamp, estimated_departure, scheduled_departure, run_id, snapshot_key
-    )
+    FROM within_slices LEFT JOIN across_slices USING (series_hash, series, slice_no)
 ),
 stepped AS (
     SELECT *, {_minutes_between("estimated_departure", "previous_estimated_departure")} AS eta_delta_minutes

@@ -10,6 +10,7 @@ from arrival_stability.functions.text import trimmed
 from arrival_stability.operators.documents import latest_response, result_of, usable_responses, with_computed_once
 from arrival_stability.operators.ranking import last_per_group
 from arrival_stability.operators.timeline import join_as_of
+from arrival_stability.session import materialize
 from arrival_stability.tables import FETCHED
 
 MAX_DISCOVERED_STOPS = 150
@@ -61,12 +62,11 @@ def current_stop_metadata(detail_responses: DataFrame) -> DataFrame:
     return last_per_group(stop_descriptions(detail_responses), ["stop_id"], ["fetched_at", "response_id"])
 
 
-def stop_catalog(detail_responses: DataFrame) -> DataFrame:
-    """The current descriptions, one row per boarding point. A stop without points has `point_no` 0."""
+def stop_catalog(current: DataFrame) -> DataFrame:
+    """`current_stop_metadata` with one row per boarding point. A stop without points has `point_no` 0."""
     points = F.posexplode_outer("stop_metadata.boarding_points").alias("place", "point")
     return (
-        current_stop_metadata(detail_responses)
-        .select("*", points)
+        current.select("*", points)
         .select(
             "stop_id",
             F.coalesce(F.col("place") + 1, F.lit(0)).alias("point_no"),
@@ -81,12 +81,12 @@ def with_description(events: DataFrame, detail_responses: DataFrame, stop: str,
     """Add the `stop_metadata` that was current at each row's time, and when it was `described_at`."""
     versions = last_per_group(stop_descriptions(detail_responses), ["stop_id", "fetched_at"], ["response_id"])
     named = versions.select(F.col("stop_id").alias(stop), F.col("fetched_at").alias("described_at"), "stop_metadata")
-    return join_as_of(events, named, stop, time, "described_at")
+    return join_as_of(events, materialize(named), stop, time, "described_at")
 
 
 def missing_stop_metadata(raw: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """For each stop and poll that was ingested without metadata, the values that were current then."""
-    gaps = (
+    gaps = materialize(
         raw.where("stop_group_id IS NULL")
         .groupBy("source_stop_id", "stop_id", FETCHED)
         .agg(F.count("*").alias("row_count"))

@@ -18,7 +18,9 @@ from arrival_stability.functions.clock import SECONDS_PER_HOUR, period_number
 SLICE_SECONDS = SECONDS_PER_HOUR
 
 # The key is packed into a struct: nulls inside it match, and joins and windows share one shuffle.
-_SLICE = ["_group", "_slice"]
+# Its hash comes first because Spark sorts far faster on a leading number than on a struct.
+_GROUP = ["_hash", "_group"]
+_SLICE = [*_GROUP, "_slice"]
 
 
 def slice_number(time: str) -> Column:
@@ -27,21 +29,30 @@ def slice_number(time: str) -> Column:
 
 def with_previous(frame: DataFrame, key: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
     """Add the group's last non-null `value` before each row. A group has one row per time."""
-    rows = _with_slice_context(
-        frame,
-        key,
-        time,
-        summary={"_closing": F.max_by(value, F.when(value.isNotNull(), F.col(time)))},
+    rows = _sliced(frame, key, time)
+    context = _slice_context(
+        rows,
+        summary={"_closing": F.max_by(value, F.when(F.isnotnull(value), F.col(time)))},
         context={"_carried": F.last("_closing", ignorenulls=True).over(_preceding(_across_slices()))},
     )
-    nearby = F.last(value, ignorenulls=True).over(_preceding(Window.partitionBy(*_SLICE).orderBy(time)))
-    return rows.select(*frame.columns, F.coalesce(nearby, "_carried").alias(name))
+    nearby = F.last(value, ignorenulls=True).over(_preceding(_within_slice(time)))
+    joined = rows.withColumn("_nearby", nearby).join(context, _SLICE)
+    return joined.select(*frame.columns, F.coalesce("_nearby", "_carried").alias(name))
 
 
-def with_final(frame: DataFrame, key: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
-    """Add the `value` of the group's latest row; of several equally late ones, the greatest."""
-    summary, context = _final_value(time, value, name)
-    return _with_slice_context(frame, key, time, summary, context).drop(*_SLICE)
+def with_group_minimum(
+    frame: DataFrame, key: Sequence[str], time: str, value: Column, name: str, among: DataFrame | None = None
+) -> DataFrame:
+    """Add the least `value` of the whole group to each of its rows.
+
+    If the frame is costly and the rows it was made from give the same minimum, pass those as `among`.
+    """
+    context = _slice_context(
+        _sliced(frame if among is None else among, key, time),
+        summary={"_least": F.min(value)},
+        context={name: F.min("_least").over(_whole(_across_slices()))},
+    )
+    return _sliced(frame, key, time).join(context, _SLICE).drop(*_SLICE)
 
 
 def with_sequence(
@@ -57,29 +68,27 @@ def with_sequence(
     Adds `row_no` from 1, the group's `row_count`, and `final_value`, which is the last row's. A row
     with a `weight` stands for that many rows and gets the number of the last of them.
     """
+    rows = _sliced(frame, key, time)
     size = F.sum(weight) if weight else F.count("*")
-    summary, context = _final_value(time, F.col(value), "final_value")
-    rows = _with_slice_context(
-        frame,
-        key,
-        time,
-        summary={**summary, "_size": size},
+    context = _slice_context(
+        rows,
+        summary={"_size": size, "_latest": F.max(F.struct(time, value))},
         context={
-            **context,
-            "row_count": F.sum("_size").over(_whole(_across_slices())),
             "_before": F.coalesce(F.sum("_size").over(_preceding(_across_slices())), F.lit(0)),
+            "row_count": F.sum("_size").over(_whole(_across_slices())),
+            "final_value": F.last(f"_latest.{value}").over(_whole(_across_slices())),
         },
     )
-    in_slice = Window.partitionBy(*_SLICE).orderBy(time, value, *ties)
-    row_no = F.col("_before") + size.over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    return rows.select(*frame.columns, row_no.alias("row_no"), "row_count", "final_value")
+    so_far = size.over(_within_slice(time, value, *ties).rowsBetween(Window.unboundedPreceding, 0))
+    joined = rows.withColumn("_so_far", so_far).join(context, _SLICE)
+    return joined.select(*frame.columns, F.expr("_before + _so_far AS row_no"), "row_count", "final_value")
 
 
 def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, version_time: str) -> DataFrame:
     """Give each event the columns of its key's latest version at or before its time, or nulls.
 
     A key has one version per time. Only the distinct times of both sides are put in order, so the
-    work does not grow with events times versions, and wide rows are never sorted.
+    work does not grow with events times versions, and wide rows are never sorted. Both sides are read twice.
     """
     moments = (
         events.select(key, time)
@@ -95,26 +104,25 @@ def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, vers
     return events.join(in_force.join(versions, [key, version_time]), [key, time], "left")
 
 
-def _with_slice_context(
-    frame: DataFrame,
-    key: Sequence[str],
-    time: str,
-    summary: Mapping[str, Column],
-    context: Mapping[str, Column],
-) -> DataFrame:
-    """Aggregate `summary` per slice, derive `context` from the summaries, and give it to the rows."""
-    rows = frame.withColumns({"_group": F.struct(*key), "_slice": slice_number(time)})
+def _sliced(frame: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    return frame.withColumns({"_hash": F.xxhash64(*key), "_group": F.struct(*key), "_slice": slice_number(time)})
+
+
+def _slice_context(rows: DataFrame, summary: Mapping[str, Column], context: Mapping[str, Column]) -> DataFrame:
+    """One row per slice with `context`, which is derived from the `summary` aggregates of its group's slices.
+
+    It grows with the rows, so it is marked for a merge join, which also reuses the rows' sort.
+    """
     slices = rows.groupBy(*_SLICE).agg(*(column.alias(name) for name, column in summary.items()))
-    return rows.join(slices.withColumns(dict(context)).select(*_SLICE, *context), _SLICE)
+    return slices.withColumns(dict(context)).select(*_SLICE, *context).hint("merge")
 
 
-def _final_value(time: str, value: Column, name: str) -> tuple[dict[str, Column], dict[str, Column]]:
-    summary = {"_latest": F.max(F.struct(time, value.alias("value")))}
-    return summary, {name: F.last("_latest.value").over(_whole(_across_slices()))}
+def _within_slice(*order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*_SLICE).orderBy(*order)
 
 
 def _across_slices() -> WindowSpec:
-    return Window.partitionBy("_group").orderBy("_slice")
+    return Window.partitionBy(*_GROUP).orderBy("_slice")
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arrival_stability.functions.clock import utc_clock, whole_seconds
 from arrival_stability.functions.grades import trust_grade
-from arrival_stability.operators.joins import null_safe_join
+from arrival_stability.operators.joins import lookup_table, null_safe_join
 from arrival_stability.operators.marts import named_routes
 from arrival_stability.operators.quantiles import nearest_rank, value_counts, values_at_ranks
 from arrival_stability.operators.series import ROUTE_KEY, SERIES_KEY
@@ -119,7 +119,7 @@ def drift_anomalies(
     excess = whole_seconds("drift_minutes") - F.col("median")
     spread = F.greatest("deviation", F.lit(MIN_SPREAD_SECONDS))
     return (
-        series.join(usual, route)
+        series.join(lookup_table(usual), route)
         .where(excess > spread * min_score)
         .select(
             *series.columns,

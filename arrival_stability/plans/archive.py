@@ -11,6 +11,9 @@ from arrival_stability.functions.clock import utc_day
 from arrival_stability.operators.polls import check_responses, poll_outcomes, wrap_responses
 from arrival_stability.session import materialize
 from arrival_stability.sources.landing import LandingFolder
+from arrival_stability.sources.warehouse import Warehouse
+
+POLL_OUTCOMES = "poll_outcomes"
 
 
 @dataclass(frozen=True)
@@ -21,10 +24,16 @@ class Archive:
     outcomes: DataFrame
 
 
-def archive_responses(responses: DataFrame, detail_responses: DataFrame, landing: LandingFolder) -> Archive:
-    """Wrap each usable answer and add it to a packed landing folder. Running again adds no second copy."""
-    checked = check_responses(responses)
+def archive_responses(
+    responses: DataFrame, detail_responses: DataFrame, landing: LandingFolder, warehouse: Warehouse
+) -> Archive:
+    """Add each usable answer to a packed landing folder, and store the outcome of every poll.
+
+    Running again adds no second copy of an envelope.
+    """
+    checked = materialize(check_responses(responses))
     envelopes = materialize(wrap_responses(checked, detail_responses))
     landing.add(envelopes.withColumns({"modified_at": F.current_timestamp(), "day": utc_day("fetch_timestamp")}))
     full_path = F.concat(F.lit(f"{landing.origin}/"), "file_path")
-    return Archive(envelopes.withColumn("file_path", full_path), poll_outcomes(checked))
+    outcomes = warehouse.replace(POLL_OUTCOMES, poll_outcomes(checked))
+    return Archive(envelopes.withColumn("file_path", full_path), outcomes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,8 @@ _VIEWS = {
     tables.STAGED_COLORS: (staging.STAGED_COLORS_SQL, tables.ROUTE_COLORS),
     tables.ETA_UPDATES: (staging.ETA_UPDATES_SQL, tables.STAGED_SNAPSHOTS),
 }
-MODELS = (*_VIEWS, *tables.MARTS)
+VIEWS = tuple(_VIEWS)
+MODELS = (*VIEWS, *tables.MARTS)
 
 # The models that are built from other models; all the rest read only source tables.
 _NEEDS = {
@@ -43,7 +44,7 @@ _NEEDS = {
 def build_marts(
     sources: Warehouse, target: Warehouse, models: Collection[str] = MODELS, computed_at: datetime | None = None
 ) -> Outcome:
-    """Rebuild the models in `target`, and report each one's kind, status and row count.
+    """Rebuild the models in `target`, and report each one's kind and status.
 
     The raw table is reduced to the metrics once, and the five summaries read the stored metrics. A model
     that fails stops only those that need it.
@@ -61,17 +62,26 @@ def build_marts(
             return FAILED
         return SUCCESS
 
-    def line(model: str) -> tuple:
-        row_count = target.read(model).count() if status[model] == SUCCESS else None
-        return model, "view" if model in _VIEWS else "table", status[model], row_count
-
-    for layer in ([model for model in models if model not in _NEEDS], [model for model in models if model in _NEEDS]):
+    for needs_others in (False, True):
+        layer = [model for model in models if (model in _NEEDS) == needs_others]
         status.update(zip(layer, side_by_side(target.spark, attempt, layer), strict=True))
-    lines = side_by_side(target.spark, line, models)
-    report = small_frame(target.spark, lines, "model string, kind string, status string, row_count bigint")
+    lines = [(model, _kind(model), status[model]) for model in models]
+    report = small_frame(target.spark, lines, "model string, kind string, status string")
     return Outcome(report, tuple(model for model in models if status[model] == FAILED))
 
 
+def row_counts(warehouse: Warehouse, names: Sequence[str]) -> dict[str, int]:
+    """How many rows can be read from each table or view."""
+    counts = side_by_side(warehouse.spark, lambda name: warehouse.read(name).count(), names)
+    return dict(zip(names, counts, strict=True))
+
+
+def model_sizes(target: Warehouse) -> DataFrame:
+    """Each built model with its kind and row count. Counting the views reads the raw table."""
+    lines = [(model, _kind(model), count) for model, count in row_counts(target, MODELS).items()]
+    return small_frame(target.spark, lines, "model string, kind string, row_count bigint")
+
+
 def build_compact_metrics(
     raw: DataFrame,
     target: Warehouse,
@@ -83,6 +93,10 @@ def build_compact_metrics(
     return target.replace(COMPACT_METRICS, metrics)
 
 
+def _kind(model: str) -> str:
+    return "view" if model in _VIEWS else "table"
+
+
 def _build(model: str, sources: Warehouse, target: Warehouse, computed_at: datetime) -> None:
     if model in _VIEWS:
         statement, relation = _VIEWS[model]

@@ -11,7 +11,7 @@ from arrival_stability.operators import history, sketches, stops
 from arrival_stability.operators.departures import Run, check_files, departure_rows
 from arrival_stability.plans.ingest import open_raw_table
 from arrival_stability.session import materialize
-from arrival_stability.sources.daily_table import days_of
+from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.warehouse import Warehouse
 
@@ -32,9 +32,10 @@ def merge_landed(
     """
     raw = open_raw_table(warehouse)
     offered = materialize(departure_rows(check_files(landing.read(warehouse.spark)), run or Run(), overrides))
-    inserted = materialize(history.new_observations(offered, raw.read(days_of(offered, _DAY))))
+    days = days_of(offered, _DAY)
+    inserted = materialize(history.new_observations(offered, raw.read(days)))
     before = materialize(_daily_rows(raw.read(), "rows_before"))
-    raw.append(inserted)
+    raw.append(inserted, days)
 
     counted = {"rows_offered": offered, "rows_inserted": inserted, "rows_after": raw.read()}
     counts = reduce(DataFrame.union, (_daily_rows(rows, measure) for measure, rows in counted.items()), before)
@@ -49,7 +50,7 @@ def compact_history(raw: DataFrame, target: Warehouse) -> DataFrame:
 def backfill_stop_metadata(raw: DataFrame, detail_responses: DataFrame, target: Warehouse) -> DataFrame:
     """Store a copy of the history with missing stop metadata filled in, and return what was found for the gaps."""
     missing = materialize(stops.missing_stop_metadata(raw, detail_responses))
-    target.replace(BACKFILLED_RAW, stops.fill_stop_metadata(raw, missing), _DAY)
+    DailyTable.rebuild(target, BACKFILLED_RAW, _DAY, stops.fill_stop_metadata(raw, missing))
     return missing
 
 

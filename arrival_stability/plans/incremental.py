@@ -7,7 +7,7 @@ placeholder trip that recurs for years costs an update no more rows than it had
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 from arrival_stability.functions.clock import utc_day
 from arrival_stability.operators.joins import key_set, null_safe_join, rows_in, rows_not_in
 from arrival_stability.operators.marts import daily_stop_summary
-from arrival_stability.operators.series import SERIES_KEY, metric_slices, metrics_from_slices, sightings
+from arrival_stability.operators.series import (
+    SERIES_KEY,
+    complete_snapshots,
+    metric_slices,
+    metrics_from_slices,
+    sightings,
+)
 from arrival_stability.operators.timeline import slice_number
-from arrival_stability.plans.ingest import open_raw_table
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.warehouse import Warehouse
@@ -54,7 +59,7 @@ def start_incremental(warehouse: Warehouse, *, with_summary: bool = True) -> Non
     """Build the slices, metrics and daily stop summary from the raw table, laid out for `absorb_run`."""
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.replace(name, rows, _DAY_COLUMNS[name])
+        return DailyTable.rebuild(warehouse, name, _DAY_COLUMNS[name], rows).read()
 
     slices = store(DRIFT_SLICES, _dated_slices(sightings(warehouse.read(RAW), STOP_ATTRIBUTES)))
     metrics = store(DRIFT_METRICS, metrics_from_slices(slices))
@@ -70,10 +75,10 @@ def absorb_run(warehouse: Warehouse, new_rows: DataFrame, computed_at: datetime
     """
     if not all(warehouse.is_laid_out_by(name, _DAY_COLUMNS[name]) for name in (DRIFT_SLICES, DRIFT_METRICS)):
         raise RuntimeError("The metrics are not laid out for updates. Run start_incremental first.")
-    raw = open_raw_table(warehouse)
-    revision = revise_metrics(
-        warehouse, sightings(new_rows), lambda days: sightings(raw.read(days), STOP_ATTRIBUTES), computed_at
-    )
+    arrived = complete_snapshots(new_rows)
+    days = days_of(arrived, utc_day(FETCHED))
+    known = sightings(warehouse.read(RAW).where(F.col("ingestion_date").isin(days)), STOP_ATTRIBUTES)
+    revision = revise_metrics(warehouse, arrived, days, known, computed_at=computed_at)
     if warehouse.exists(DAILY_STOPS):
         summary = daily_stop_summary(revision.revised_days())
         _open(warehouse, DAILY_STOPS, summary).replace_days(summary, revision.days)
@@ -83,24 +88,26 @@ def absorb_run(warehouse: Warehouse, new_rows: DataFrame, computed_at: datetime
 
 def revise_metrics(
     warehouse: Warehouse,
-    new_sightings: DataFrame,
-    sightings_on: Callable[[Collection[date]], DataFrame],
+    arrived: DataFrame,
+    fetch_days: Collection[date],
+    known: DataFrame,
+    *,
+    table_prefix: str = "",
     computed_at: datetime | None = None,
 ) -> Revision:
-    """Store the slices that new sightings touch, and work out what that changes in the metrics.
+    """Store the slices that the `arrived` rows touch, and work out what that changes in the metrics.
 
-    `sightings_on` gives all sightings fetched on some days, the new ones included.
+    `known` holds all sightings of those rows' `fetch_days`, their own included.
     """
-    slice_key = [*SERIES_KEY, "slice_no"]
-    fetch_days = days_of(new_sightings, utc_day(FETCHED))
-    stale = key_set(new_sightings.withColumn("slice_no", slice_number(FETCHED)), slice_key)
-    fresh = _dated_slices(rows_in(sightings_on(fetch_days).withColumn("slice_no", slice_number(FETCHED)), stale))
-    slices = _open(warehouse, DRIFT_SLICES, fresh)
+    slice_no = {"slice_no": slice_number(FETCHED)}
+    stale = key_set(arrived.withColumns(slice_no), [*SERIES_KEY, *slice_no])
+    fresh = _dated_slices(rows_in(known.withColumns(slice_no), stale))
+    slices = _open(warehouse, DRIFT_SLICES, fresh, table_prefix)
     slices.replace_rows(stale, fresh, fetch_days)
 
     touched = stale.select(*SERIES_KEY)
     current = metrics_from_slices(rows_in(slices.read(), touched), computed_at=computed_at)
-    metrics = _open(warehouse, DRIFT_METRICS, current)
+    metrics = _open(warehouse, DRIFT_METRICS, current, table_prefix)
     stored = rows_in(metrics.read(), touched).selectExpr(
         *SERIES_KEY, "update_count AS stored_count", "first_ingestion_date AS stored_day"
     )
@@ -117,5 +124,5 @@ def _dated_slices(rows: DataFrame) -> DataFrame:
     return metric_slices(rows).withColumn("slice_date", utc_day("first_ingestion_timestamp"))
 
 
-def _open(warehouse: Warehouse, name: str, like: DataFrame) -> DailyTable:
-    return DailyTable.open(warehouse, name, _DAY_COLUMNS[name], like.schema)
+def _open(warehouse: Warehouse, name: str, like: DataFrame, prefix: str = "") -> DailyTable:
+    return DailyTable.open(warehouse, prefix + name, _DAY_COLUMNS[name], like.schema)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from arrival_stability import tables
 from arrival_stability.functions.clock import from_epoch_micros, utc_day
-from arrival_stability.operators.departures import Run, audit_rows, check_files, departure_faults, departure_rows
+from arrival_stability.operators.departures import (
+    Run,
+    audit_rows,
+    check_files,
+    departure_faults,
+    departure_rows,
+    fetch_time,
+)
 from arrival_stability.operators.envelopes import readable_files
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
@@ -70,7 +77,7 @@ def store_run(
     checked = materialize(check_files(files))
     raw, audit = open_raw_table(warehouse), open_audit_table(warehouse)
     run_day = {run.time.astimezone(UTC).date()}
-    fetch_days = days_of(checked, utc_day(F.coalesce("fetch_timestamp", F.lit(run.time))))
+    fetch_days = days_of(checked, utc_day(fetch_time(run)))
 
     _complete_run(raw, departure_rows(checked, run, overrides).select(*tables.RAW_COLUMNS), run, fetch_days)
     _complete_run(audit, audit_rows(checked, run, origin), run, run_day)
@@ -98,7 +105,7 @@ def _open_runs(ledger: DataFrame, audit: DataFrame) -> list[tuple[Run, datetime]
 
 def _complete_run(table: DailyTable, rows: DataFrame, run: Run, days: Collection[date]) -> None:
     stored = _rows_of(table, run, days)
-    table.append(rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns)))
+    table.append(rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns)), days)
 
 
 def _rows_of(table: DailyTable, run: Run, days: Collection[date]) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from arrival_stability.operators.departures import Run
-from arrival_stability.plans.build import MODELS, build_marts
+from arrival_stability.plans.build import MODELS, build_marts, row_counts
 from arrival_stability.plans.colors import load_route_colors
 from arrival_stability.plans.data_tests import run_data_tests
 from arrival_stability.plans.health import MIN_RAW_ROWS, verify_health
@@ -46,10 +46,12 @@ def scheduled_refresh(
     def ingest_files() -> _Findings:
         ingest(warehouse, landing, run, overrides)
         load_route_colors(warehouse, color_files)
-        return [(warehouse.read(table).count(), SUCCESS) for table in _SOURCE_TABLES]
+        return [(count, SUCCESS) for count in row_counts(warehouse, _SOURCE_TABLES).values()]
 
     def build_models() -> _Findings:
-        return [(model.row_count, model.status) for model in build_marts(warehouse, warehouse).report.collect()]
+        built = build_marts(warehouse, warehouse).report.collect()
+        counts = row_counts(warehouse, [line.model for line in built if line.status == SUCCESS])
+        return [(counts.get(line.model), line.status) for line in built]
 
     tasks = (
         ("ingest", _SOURCE_TABLES, ingest_files),

@@ -1,14 +1,16 @@
-"""The two reporting jobs. Each part of a report is computed when it is first asked for."""
+"""The reporting jobs: exploration, dashboard and a look at recent ingestion."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from arrival_stability import tables
-from arrival_stability.operators import dashboard, exploration
+from arrival_stability.operators import dashboard, exploration, monitoring
+from arrival_stability.plans.parallel import side_by_side
 from arrival_stability.sources.warehouse import Warehouse
 
 
@@ -16,8 +18,23 @@ class NoMetrics(ValueError):
     """No trip has been seen twice yet, so there is nothing to explore."""
 
 
+class Report:
+    """Several results that belong together. Each of `PARTS` is an attribute, computed when first used."""
+
+    NAME: ClassVar[str]
+    PARTS: ClassVar[tuple[str, ...]]
+
+    def deliver(self, warehouse: Warehouse) -> dict[str, DataFrame]:
+        """Store every part as the table `<NAME>_<part>`, for charts to read, and return them by part."""
+
+        def store(part: str) -> DataFrame:
+            return warehouse.replace(f"{self.NAME}_{part}", getattr(self, part))
+
+        return dict(zip(self.PARTS, side_by_side(warehouse.spark, store, self.PARTS), strict=True))
+
+
 @dataclass(frozen=True)
-class Exploration:
+class Exploration(Report):
     """Headline figures, the distribution of drift, route and stop profiles, and one featured trip."""
 
     metrics: DataFrame
@@ -26,21 +43,26 @@ class Exploration:
     min_trips: int = exploration.MIN_TRIPS
     featured_route: str = ""
 
+    NAME = "exploration"
     PARTS = (
         "overview",
+        "featured_lifecycle",
         "histogram",
         "quantiles",
         "route_profile",
-        "top_routes",
         "stop_profile",
+        "top_routes",
         "top_stops",
-        "featured_lifecycle",
     )
 
     @cached_property
     def overview(self) -> DataFrame:
         return exploration.overview(self.metrics, self.raw)
 
+    @cached_property
+    def featured_lifecycle(self) -> DataFrame:
+        return exploration.featured_trip_lifecycle(self.metrics, self.raw, self.featured_route)
+
     @cached_property
     def histogram(self) -> DataFrame:
         return exploration.drift_histogram(self.metrics)
@@ -53,21 +75,17 @@ class Exploration:
     def route_profile(self) -> DataFrame:
         return exploration.route_drift_profile(self.metrics, self.min_trips)
 
-    @cached_property
-    def top_routes(self) -> DataFrame:
-        return exploration.top_drift_routes(self.metrics, self.top_count, self.min_trips)
-
     @cached_property
     def stop_profile(self) -> DataFrame:
         return exploration.stop_drift_profile(self.metrics, self.min_trips)
 
     @cached_property
-    def top_stops(self) -> DataFrame:
-        return exploration.top_drift_stops(self.metrics, self.top_count, self.min_trips)
+    def top_routes(self) -> DataFrame:
+        return exploration.top_drift_routes(self.metrics, self.top_count, self.min_trips)
 
     @cached_property
-    def featured_lifecycle(self) -> DataFrame:
-        return exploration.featured_trip_lifecycle(self.metrics, self.raw, self.featured_route)
+    def top_stops(self) -> DataFrame:
+        return exploration.top_drift_stops(self.metrics, self.top_count, self.min_trips)
 
 
 def explore(
@@ -79,16 +97,17 @@ def explore(
     """The exploration of a namespace's stored metrics, which must not be empty."""
     metrics = warehouse.read(tables.DRIFT_METRICS)
     if metrics.isEmpty():
-        raise NoMetrics(f"{warehouse.namespace}.{tables.DRIFT_METRICS} is empty. Ingest more polls and build again.")
+        raise NoMetrics(f"{tables.DRIFT_METRICS} is empty. Ingest more polls and build again.")
     return Exploration(metrics, warehouse.read(tables.RAW), top_count, min_trips, featured_route)
 
 
 @dataclass(frozen=True)
-class Dashboard:
+class Dashboard(Report):
     """The headline figures and three feeds, from the trust marts of a namespace."""
 
     warehouse: Warehouse
 
+    NAME = "dashboard"
     PARTS = ("headline", "routes", "stops", "heatmap")
 
     @cached_property
@@ -106,3 +125,34 @@ class Dashboard:
     @cached_property
     def heatmap(self) -> DataFrame:
         return dashboard.heatmap_feed(self.warehouse.read(tables.HEATMAP))
+
+
+@dataclass(frozen=True)
+class IngestionReview(Report):
+    """What to look at after the health checks: coverage, the newest audit rows, and the latest run in full."""
+
+    raw: DataFrame
+    audit: DataFrame
+
+    NAME = "review"
+    PARTS = ("coverage", "recent_audit", "run_rows", "run_audit")
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        return monitoring.feed_coverage(self.raw)
+
+    @cached_property
+    def recent_audit(self) -> DataFrame:
+        return monitoring.recent_audit(self.audit)
+
+    @cached_property
+    def run_id(self) -> str | None:
+        return monitoring.latest_run_id(self.audit)
+
+    @cached_property
+    def run_rows(self) -> DataFrame:
+        return monitoring.run_preview(self.raw, self.run_id)
+
+    @cached_property
+    def run_audit(self) -> DataFrame:
+        return monitoring.run_audit_preview(self.audit, self.run_id)

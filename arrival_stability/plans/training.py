@@ -21,6 +21,7 @@ from arrival_stability.model.examples import (
     split_at_random,
     split_by_start_day,
 )
+from arrival_stability.plans.reports import Report
 from arrival_stability.session import materialize
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.tables import RAW
@@ -30,29 +31,25 @@ MAX_CORRECTION_MINUTES = 60
 
 
 @dataclass(frozen=True)
-class Training:
-    """A confidence model with the examples it was made from, which `is_test` splits."""
+class Training(Report):
+    """A confidence model with all examples and their scores. Those with `is_test` were held out."""
 
     model: ConfidenceModel
-    examples: DataFrame
+    scored: DataFrame
 
+    NAME = "model"
     PARTS = ("evaluation", "importance", "route_scores")
 
-    @cached_property
-    def scored(self) -> DataFrame:
-        """All examples, on both sides, with the model's scores."""
-        return self.model.score(self.examples)
-
     @cached_property
     def evaluation(self) -> DataFrame:
         """The number of examples and positives, and how well the model does on the test rows."""
-        balance = label_balance(self.examples).first()
+        balance = label_balance(self.scored).first()
         totals = [F.lit(balance[name]).cast("long").alias(name) for name in ("training_rows", "positive_rows")]
         return evaluation.classification_metrics(self.scored.where("is_test")).select(*totals, "*")
 
     @cached_property
     def importance(self) -> DataFrame:
-        return self.model.feature_importance(self.examples.sparkSession)
+        return self.model.feature_importance(self.scored.sparkSession)
 
     @cached_property
     def route_scores(self) -> DataFrame:
@@ -60,11 +57,12 @@ class Training:
 
 
 @dataclass(frozen=True)
-class ForwardTest:
+class ForwardTest(Report):
     """The examples of the latest trips, scored by a model that has seen only earlier trips."""
 
     scored: DataFrame
 
+    NAME = "forward_test"
     PARTS = ("by_day",)
 
     @cached_property
@@ -73,11 +71,12 @@ class ForwardTest:
 
 
 @dataclass(frozen=True)
-class Correction:
+class Correction(Report):
     """The examples of the latest trips, with the shift that a model of earlier trips predicts."""
 
     predicted: DataFrame
 
+    NAME = "correction"
     PARTS = ("errors",)
 
     @cached_property
@@ -94,7 +93,8 @@ def train_confidence_model(
     """Fit on a random three quarters of the examples. Too few examples or a single class are refused."""
     examples = materialize(split_at_random(shift_examples(warehouse.read(RAW), threshold_minutes)))
     require_both_classes(examples, min_rows)
-    return Training(ConfidenceModel.fit(examples.where("NOT is_test"), boosting), examples)
+    model = ConfidenceModel.fit(examples.where("NOT is_test"), boosting)
+    return Training(model, materialize(model.score(examples)))
 
 
 def forward_test(
@@ -105,10 +105,10 @@ def forward_test(
 ) -> ForwardTest:
     """Score whole trips of the last days. The scores are null if the earlier trips cannot train a model."""
     examples = split_by_start_day(shift_examples(warehouse.read(RAW), threshold_minutes))
-    training, test = materialize(examples.where("NOT is_test")), examples.where("is_test")
+    training, test = examples.where("NOT is_test"), examples.where("is_test")
     if label_balance(training, min_rows).first().verdict != "ok":
         return ForwardTest(test.withColumns({PROBABILITY: F.expr("double(NULL)"), "prediction": F.expr("int(NULL)")}))
-    return ForwardTest(ConfidenceModel.fit(training, boosting).score(test))
+    return ForwardTest(materialize(ConfidenceModel.fit(training, boosting).score(test)))
 
 
 def learn_correction(warehouse: Warehouse, min_rows: int = MIN_TRAINING_ROWS) -> Correction:
@@ -116,7 +116,7 @@ def learn_correction(warehouse: Warehouse, min_rows: int = MIN_TRAINING_ROWS) ->
     examples = split_by_start_day(shift_examples(warehouse.read(RAW))).where(
         F.abs(SIGNED_SHIFT) <= MAX_CORRECTION_MINUTES
     )
-    training, test = materialize(examples.where("NOT is_test")), examples.where("is_test")
+    training, test = examples.where("NOT is_test"), examples.where("is_test")
     if training.count() < min_rows:
         return Correction(test.withColumn(PREDICTED_SHIFT, F.expr("double(NULL)")))
-    return Correction(CorrectionModel.fit(training).predict(test))
+    return Correction(materialize(CorrectionModel.fit(training).predict(test)))

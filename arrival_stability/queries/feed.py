@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrival_stability import tables
 from arrival_stability.operators import palette, polls, stops
 from arrival_stability.plans import archive, colors
+from arrival_stability.plans.stops import publish_stop_catalog
 from arrival_stability.queries import inputs
 from arrival_stability.queries.inputs import color_table, raw_table
 from arrival_stability.session import scratch_folder
@@ -20,7 +21,8 @@ def archive_poll_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The envelopes that the usable departure answers give, after they have been landed."""
     landing = LandingFolder(scratch_folder(spark, "landing"), packed=True, label=inputs.LANDING_LABEL)
     responses = read_table(spark, folder, inputs.DEPARTURE_RESPONSES)
-    return archive.archive_responses(responses, read_table(spark, folder, inputs.STOP_DETAILS), landing).envelopes
+    details = read_table(spark, folder, inputs.STOP_DETAILS)
+    return archive.archive_responses(responses, details, landing, Warehouse.scratch(spark)).envelopes
 
 
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +32,7 @@ def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The current description of each stop group, one row per boarding point."""
-    return stops.stop_catalog(read_table(spark, folder, inputs.STOP_DETAILS))
+    return publish_stop_catalog(read_table(spark, folder, inputs.STOP_DETAILS), Warehouse.scratch(spark))
 
 
 def stop_list_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,5 +48,6 @@ def upgrade_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
     """A raw table of the older layout after it has been widened and has taken the current rows."""
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(tables.RAW, read_table(spark, folder, inputs.LEGACY_RAW), "ingestion_date")
-    ingest.open_raw_table(warehouse).append(raw_table(spark, folder))
+    ingest.open_raw_table(warehouse)
+    warehouse.append(tables.RAW, raw_table(spark, folder))
     return warehouse.read(tables.RAW).select(*tables.RAW_COLUMNS)

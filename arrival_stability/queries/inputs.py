@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrival_stability import tables
 from arrival_stability.operators.departures import Run
-from arrival_stability.plans.ingest import open_raw_table
 from arrival_stability.sources.dataset import read_table, table_path
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.warehouse import Warehouse
@@ -62,7 +61,7 @@ def attached(spark: SparkSession, folder: str, *names: str) -> Warehouse:
 def with_copy_of_raw(spark: SparkSession, folder: str) -> Warehouse:
     """A new namespace with its own copy of the raw table, for jobs that add to it."""
     warehouse = Warehouse.scratch(spark)
-    open_raw_table(warehouse).append(raw_table(spark, folder))
+    warehouse.replace(tables.RAW, raw_table(spark, folder), "ingestion_date")
     return warehouse
 
 

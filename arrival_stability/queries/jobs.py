@@ -8,7 +8,6 @@ from arrival_stability import tables
 from arrival_stability.plans import build, refresh
 from arrival_stability.plans.data_tests import run_data_tests
 from arrival_stability.plans.health import verify_health
-from arrival_stability.plans.ingest import open_audit_table
 from arrival_stability.queries import inputs
 from arrival_stability.sources.dataset import read_table
 from arrival_stability.sources.warehouse import Warehouse
@@ -16,28 +15,24 @@ from arrival_stability.sources.warehouse import Warehouse
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Each of the ten models with its row count, after a full build."""
-    sources, marts = _namespaces(spark, folder)
-    return build.build_marts(sources, marts).raise_on_failure().select("model", "kind", "row_count")
+    _, marts = _built(spark, folder)
+    return build.model_sizes(marts)
 
 
 def data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The result of every declared data test, after a full build."""
-    sources, marts = _namespaces(spark, folder)
-    build.build_marts(sources, marts).raise_on_failure()
-    return run_data_tests(sources, marts).report
+    return run_data_tests(*_built(spark, folder)).report
 
 
 def health_report(spark: SparkSession, folder: str) -> DataFrame:
     """The health checks, after a full build."""
-    sources, marts = _namespaces(spark, folder)
-    build.build_marts(sources, marts).raise_on_failure()
-    return verify_health(sources, marts).report
+    return verify_health(*_built(spark, folder)).report
 
 
 def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The report of one refresh, run on copies of the raw, audit and colour tables."""
     warehouse = inputs.with_copy_of_raw(spark, folder)
-    open_audit_table(warehouse).append(inputs.audit_table(spark, folder))
+    warehouse.replace(tables.AUDIT, inputs.audit_table(spark, folder), "ingestion_date")
     warehouse.replace(tables.ROUTE_COLORS, inputs.color_table(spark, folder))
     return refresh.scheduled_refresh(
         warehouse,
@@ -48,5 +43,8 @@ def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     ).report
 
 
-def _namespaces(spark: SparkSession, folder: str) -> tuple[Warehouse, Warehouse]:
-    return inputs.attached(spark, folder, tables.RAW, tables.AUDIT, tables.ROUTE_COLORS), Warehouse.scratch(spark)
+def _built(spark: SparkSession, folder: str) -> tuple[Warehouse, Warehouse]:
+    sources = inputs.attached(spark, folder, tables.RAW, tables.AUDIT, tables.ROUTE_COLORS)
+    marts = Warehouse.scratch(spark)
+    build.build_marts(sources, marts).raise_on_failure()
+    return sources, marts

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,14 @@ from arrival_stability.model.correction import PREDICTED_SHIFT
 from arrival_stability.model.examples import EXAMPLE_KEY, LABEL, SIGNED_SHIFT
 from arrival_stability.model.features import ENCODED_FEATURES, FeatureEncoder
 from arrival_stability.plans import training
+from arrival_stability.plans.reports import Report
 from arrival_stability.queries.inputs import attached, raw_table
 from arrival_stability.session import materialize
+from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.tables import RAW
 
+Result = TypeVar("Result", bound=Report)
+
 
 def shift_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot's features, and whether its estimate still moved by three minutes."""
@@ -40,7 +47,7 @@ def shift_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def shift_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """All examples with the confidence model's probability, class and trust score."""
-    scored = training.train_confidence_model(attached(spark, folder, RAW)).scored
+    scored = _delivered(spark, folder, training.train_confidence_model).scored
     return scored.select(*EXAMPLE_KEY, _actual(), "is_test", PROBABILITY, "prediction", "eta_trust_score")
 
 
@@ -61,15 +68,22 @@ def route_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def shift_model_forward_test(spark: SparkSession, folder: str) -> DataFrame:
     """The trips of the last three days, scored by a model of the earlier ones."""
-    scored = training.forward_test(attached(spark, folder, RAW)).scored
+    scored = _delivered(spark, folder, training.forward_test).scored
     return scored.select(*EXAMPLE_KEY, "start_date", _actual(), PROBABILITY)
 
 
 def eta_correction_model(spark: SparkSession, folder: str) -> DataFrame:
     """The actual and the predicted remaining shift for the trips of the last three days."""
-    predicted = training.learn_correction(attached(spark, folder, RAW)).predicted
+    predicted = _delivered(spark, folder, training.learn_correction).predicted
     return predicted.select(*EXAMPLE_KEY, SIGNED_SHIFT, PREDICTED_SHIFT)
 
 
+def _delivered(spark: SparkSession, folder: str, job: Callable[[Warehouse], Result]) -> Result:
+    warehouse = attached(spark, folder, RAW)
+    result = job(warehouse)
+    result.deliver(warehouse)
+    return result
+
+
 def _actual() -> Column:
     return F.col(LABEL).alias("actual")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrival_stability.operators import monitoring, sketches
 from arrival_stability.plans.history import store_coverage_sketches
+from arrival_stability.plans.reports import IngestionReview
 from arrival_stability.queries.inputs import CONFIGURED_STOPS, audit_table, raw_table
 from arrival_stability.sources.dataset import read_table
 from arrival_stability.sources.warehouse import Warehouse
@@ -23,13 +24,12 @@ def recent_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_run_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows of the latest audited run, by polled stop and estimate."""
-    return monitoring.run_preview(raw_table(spark, folder), monitoring.latest_run_id(audit_table(spark, folder)))
+    return IngestionReview(raw_table(spark, folder), audit_table(spark, folder)).run_rows
 
 
 def latest_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows of the latest run, by polled stop."""
-    audit = audit_table(spark, folder)
-    return monitoring.run_audit_preview(audit, monitoring.latest_run_id(audit))
+    return IngestionReview(raw_table(spark, folder), audit_table(spark, folder)).run_audit
 
 
 def audit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

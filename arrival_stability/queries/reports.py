@@ -10,14 +10,17 @@ from arrival_stability.operators.series import counted_series_drift, drift_metri
 from arrival_stability.plans.build import build_marts
 from arrival_stability.plans.reports import Dashboard, Exploration
 from arrival_stability.queries.inputs import attached, color_table, raw_table
+from arrival_stability.session import materialize
+from arrival_stability.sources.warehouse import Warehouse
 
 _LABEL_ATTRIBUTES = ("stop_name", "stop_display_name")
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline figures of the exploration."""
+    """The exploration's headline figures, after all its parts have been delivered. They are zero without series."""
     raw = raw_table(spark, folder)
-    return Exploration(counted_series_drift(raw, ["stop_name"]), raw).overview
+    metrics = materialize(counted_series_drift(raw, ["stop_name"]))
+    return Exploration(metrics, raw).deliver(Warehouse.scratch(spark))["overview"]
 
 
 def drift_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,11 +80,11 @@ def stop_display_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's headline figures, from freshly built trust marts."""
+    """The dashboard's headline figures, after its marts have been built and its feeds delivered."""
     warehouse = attached(spark, folder, tables.RAW, tables.ROUTE_COLORS)
     models = (tables.STAGED_COLORS, tables.DRIFT_METRICS, *tables.TRUST_MARTS)
     build_marts(warehouse, warehouse, models).raise_on_failure()
-    return Dashboard(warehouse).headline
+    return Dashboard(warehouse).deliver(warehouse)["headline"]
 
 
 def dashboard_routes(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def stream_close_finished_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_drift_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The drift metrics as the stream has kept them."""
-    metrics = _replayed(raw_table(spark, folder), drift.stream_drift_metrics).read(tables.DRIFT_METRICS)
+    metrics = _replayed(raw_table(spark, folder), drift.stream_drift_metrics).read(drift.LIVE_METRICS)
     return metrics.select(
         *SERIES_KEY,
         "first_ingestion_timestamp",

@@ -58,6 +58,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_through(frame: DataFrame, path: str) -> DataFrame:
+    """Like `materialize`, but as Parquet at a new path, from which Spark learns the result's true size.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that estimate
+    soon grows until Spark neither broadcasts a tiny frame nor can compute with the number.
+    """
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few report lines, or none, as a frame that needs no Python worker to be read."""
     if isinstance(schema, str):

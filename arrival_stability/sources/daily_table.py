@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arrival_stability.operators.joins import rows_in, rows_not_in
@@ -22,7 +21,7 @@ def days_of(rows: DataFrame, day: Column | str) -> set[date]:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A warehouse table partitioned by `day_column`.
+    """A warehouse table partitioned by `day_column`. Reading and appending also work without that layout.
 
     Parquet has no transactions: a stop in the middle of an overwrite can lose a day. New versions of
     days are therefore first written aside, and noted as pending until they are in place. Whoever
@@ -43,21 +42,42 @@ class DailyTable:
             table._publish_pending({date.fromisoformat(day) for day in unfinished})
         return table
 
+    @classmethod
+    def rebuild(cls, warehouse: Warehouse, name: str, day_column: str, rows: DataFrame) -> DailyTable:
+        """The table with just these rows, whatever it held or had pending."""
+        table = cls(warehouse, name, day_column)
+        table._pending_note.write_text("")
+        warehouse.replace(name, table._gathered(rows), day_column)
+        return table
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or all. Files of other days are not opened."""
         rows = self.warehouse.read(self.name)
-        return rows if days is None else rows.where(self._among(days))
+        if days is None:
+            return rows
+        literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+        return rows.where(f"`{self.day_column}` IN ({literals})" if days else "false")
 
     def days_holding(self, keys: DataFrame) -> set[date]:
         """The days on which rows with these keys are stored. Only the key columns are scanned."""
         return days_of(rows_in(self.read(), keys), self.day_column)
 
-    def append(self, rows: DataFrame) -> None:
-        self.warehouse.append(self.name, rows.hint("rebalance", self.day_column))
+    def append(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Add rows that lie on `days`.
+
+        The days are entered in the catalog first. Spark would do that last, and a stop just before
+        would hide the written rows from the next attempt, which would then write them again.
+        """
+        arranged = self.warehouse.conforming(self.name, self._gathered(rows))
+        if days:
+            if self._is_laid_out():
+                self._register(days)
+            self.warehouse.append(self.name, arranged)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key, which must determine the day, is not stored yet."""
-        self.append(rows_not_in(rows, self.read(days_of(rows, self.day_column)).select(*key)))
+        days = days_of(rows, self.day_column)
+        self.append(rows_not_in(rows, self.read(days).select(*key)), days)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key, which must determine the day."""
@@ -71,31 +91,52 @@ class DailyTable:
         """Make `rows` the whole content of `days`. A day without rows is emptied; other days stay."""
         if not days:
             return
-        if not self.warehouse.is_laid_out_by(self.name, self.day_column):
+        if not self._is_laid_out():
             raise SchemaMismatch(f"{self.name} is not partitioned by {self.day_column}.")
-        conforming = self.warehouse.conforming(self.name, rows)
-        conforming.hint("rebalance", self.day_column).write.parquet(self._pending_folder, "overwrite")
-        self._pending_note.write_text(" ".join(day.isoformat() for day in days))
-        self._publish_pending(set(days))
+        arranged = self.warehouse.conforming(self.name, self._gathered(rows))
+        if self._registered_days().isdisjoint(days):
+            self._overwrite(arranged, days)
+        else:
+            arranged.write.parquet(self._pending_folder, "overwrite")
+            self._pending_note.write_text(" ".join(day.isoformat() for day in days))
+            self._publish_pending(set(days))
 
     def _publish_pending(self, days: set[date]) -> None:
-        spark, table = self.warehouse.spark, self.warehouse.qualified(self.name)
-        pending = spark.read.schema(spark.table(table).schema).parquet(self._pending_folder)
-        writer = pending.write.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.warehouse.location_of(self.name), "overwrite")
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(self._partition, days))}")
+        spark = self.warehouse.spark
+        pending = spark.read.schema(spark.table(self._table).schema).parquet(self._pending_folder)
+        self._overwrite(pending, days)
         for day in days - days_of(pending, self.day_column):
-            nothing = pending.drop(self.day_column).limit(0)
-            spark.sql(f"INSERT OVERWRITE {table} {self._partition(day)} TABLE {{nothing}}", nothing=nothing)
+            nothing = pending.drop(self.day_column).where("false")
+            spark.sql(f"INSERT OVERWRITE {self._table} {self._partition(day)} TABLE {{nothing}}", nothing=nothing)
         self._pending_note.write_text("")
 
-    def _among(self, days: Collection[date]) -> str:
-        literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        return f"`{self.day_column}` IN ({literals})" if days else "false"
+    def _overwrite(self, rows: DataFrame, days: Collection[date]) -> None:
+        writer = rows.write.partitionBy(self.day_column).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.warehouse.location_of(self.name), "overwrite")
+        self._register(days)
+
+    def _register(self, days: Collection[date]) -> None:
+        partitions = " ".join(map(self._partition, days))
+        self.warehouse.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+
+    def _registered_days(self) -> set[date]:
+        partitions = self.warehouse.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
+        return {date.fromisoformat(spec.removeprefix(f"{self.day_column}=")) for (spec,) in partitions}
+
+    def _is_laid_out(self) -> bool:
+        return self.warehouse.is_laid_out_by(self.name, self.day_column)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged to give each day few files. Spark splits a large day among several tasks."""
+        return rows.hint("rebalance", self.day_column)
 
     def _partition(self, day: date) -> str:
         return f"PARTITION (`{self.day_column}` = '{day}')"
 
+    @property
+    def _table(self) -> str:
+        return self.warehouse.qualified(self.name)
+
     @property
     def _pending_folder(self) -> str:
         return f"{self.warehouse.location}/_work/{self.name}"

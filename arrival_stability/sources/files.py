@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class SharedPath:
     """A file or folder on local disk, HDFS or an object store. Meant for markers, not for data."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from arrival_stability.session import small_frame
 from arrival_stability.sources.daily_table import days_of
-from arrival_stability.sources.files import SharedPath
+from arrival_stability.sources.files import ANY_FILE_AGE, SharedPath
 
 FILES_SCHEMA = "file_path string, modified_at timestamp, content string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -38,15 +38,18 @@ class LandingFolder:
         """All files. A missing or empty folder has none. Files are only opened if `content` is used."""
         if not SharedPath(spark, self.path).exists():
             return small_frame(spark, [], FILES_SCHEMA)
-        return self._load(spark, spark.read)
+        files = self._load(spark, spark.read)
+        is_small = self.packed and files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        return _over_all_cores(files) if is_small else files
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The files as they arrive, oldest first. None is ignored for being old."""
         SharedPath(spark, self.path).make_folder()
-        reader = spark.readStream.option("maxFileAge", "36500d")
+        reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(spark, reader)
+        files = self._load(spark, reader)
+        return _over_all_cores(files) if self.packed else files
 
     def add(self, files: DataFrame) -> None:
         """Store files under their `day`. A path that has already landed on that day is not stored again."""
@@ -75,3 +78,8 @@ class LandingFolder:
                 F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
             )
         )
+
+
+def _over_all_cores(files: DataFrame) -> DataFrame:
+    """JSON packs so well that one small Parquet file can hold minutes of parsing, which no scan would split."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")

@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from arrival_stability.session import materialize, scratch_folder
-from arrival_stability.sources.files import SharedPath
+from arrival_stability.sources.files import ANY_FILE_AGE, SharedPath
 
 
 class SchemaMismatch(ValueError):
@@ -58,6 +59,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def read_stream(self, name: str) -> DataFrame:
+        """The rows of an append-only table: those it has, and then those that are added."""
+        return self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(self.qualified(name))
+
     def location_of(self, name: str) -> str:
         return self._details(name)["location"]
 
@@ -106,8 +111,8 @@ class Warehouse:
         """
         if self.exists(name):
             rows = materialize(rows)
-        writer = rows.hint("rebalance", day_column).write.partitionBy(day_column) if day_column else rows.write
-        writer.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
+        path = f"{self.location}/{name}"
+        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", day_column, path=path)
         return self.read(name).select(*rows.columns)
 
     def publish_view(self, name: str, query: str) -> None:
@@ -118,13 +123,13 @@ class Warehouse:
 
     def _attach_stored_tables(self) -> None:
         for name in SharedPath(self.spark, self.location).children():
-            path = f"{self.location}/{name}"
-            if _is_data(name) and any(map(_is_data, SharedPath(self.spark, path).children())):
-                self.attach(name, path)
-
-
-def _is_data(file_name: str) -> bool:
-    return not file_name.startswith(("_", "."))
+            try:
+                if name.isidentifier() and not name.startswith("_"):
+                    self.attach(name, f"{self.location}/{name}")
+            except AnalysisException as error:
+                # A table that never got a row has no file to take a schema from; its job creates it again.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
 
 
 def _types_by_name(frame: DataFrame) -> dict[str, str]:

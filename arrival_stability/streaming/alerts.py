@@ -31,12 +31,12 @@ def stream_jump_alerts(raw: DataFrame, warehouse: Warehouse, schedule: Schedule)
 
     def reconsider(batch: DataFrame, _: int) -> None:
         arrived = materialize(live.poll_estimates(batch).withColumn("fetch_date", utc_day(FETCHED)))
+        reach = F.explode(F.sequence("fetch_date", utc_day(plus_minutes(FETCHED, live.ALERT_GAP_MINUTES))))
+        days = days_of(arrived, reach)
         estimates = DailyTable.open(warehouse, POLL_ESTIMATES, "fetch_date", arrived.schema)
-        estimates.append(arrived)
+        estimates.append(arrived, days)
 
-        reach = F.sequence("fetch_date", utc_day(plus_minutes(FETCHED, live.ALERT_GAP_MINUTES)))
-        affected = key_set(arrived.withColumn("fetch_date", F.explode(reach)), [*SERIES_KEY, "fetch_date"])
-        days = days_of(affected, "fetch_date")
+        affected = key_set(arrived.withColumn("fetch_date", reach), [*SERIES_KEY, "fetch_date"])
         nearby = estimates.read(days | {day - timedelta(days=1) for day in days})
         raised = live.jump_alerts(rows_in(nearby, affected.select(*SERIES_KEY)))
         current = rows_in(raised.withColumn("fetch_date", utc_day("fetched_at")), affected)

@@ -15,12 +15,15 @@ from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.streaming.runner import Schedule
-from arrival_stability.tables import FETCHED
+from arrival_stability.tables import DRIFT_METRICS, FETCHED
+
+_LIVE = "live_"
 
 SIGHTINGS = "series_sightings"
 SERIES_RANGES = "series_ranges"
 ROUTE_DRIFT_COUNTS = "route_drift_counts"
-LIVE_ROUTE_TRUST = "live_route_trust"
+LIVE_METRICS = _LIVE + DRIFT_METRICS
+LIVE_ROUTE_TRUST = _LIVE + "route_trust"
 
 
 def stream_drift_metrics(raw: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
@@ -33,8 +36,9 @@ def stream_drift_metrics(raw: DataFrame, warehouse: Warehouse, schedule: Schedul
     def revise(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.withColumn("fetch_date", utc_day(FETCHED)))
         sightings = DailyTable.open(warehouse, SIGHTINGS, "fetch_date", arrived.schema)
-        sightings.append(arrived)
-        revise_metrics(warehouse, arrived, sightings.read).apply()
+        days = days_of(arrived, "fetch_date")
+        sightings.append(arrived, days)
+        revise_metrics(warehouse, arrived, days, sightings.read(days), table_prefix=_LIVE).apply()
 
     return schedule.start(series.sightings(raw), revise)
 

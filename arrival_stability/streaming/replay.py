@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from arrival_stability.operators.joins import lookup_table
 from arrival_stability.session import scratch_folder
 from arrival_stability.sources.files import SharedPath
 from arrival_stability.sources.landing import LandingFolder
@@ -22,7 +23,7 @@ RawStreamJob = Callable[[DataFrame, Warehouse, Schedule], StreamingQuery]
 
 def replay_raw(raw: DataFrame, job: RawStreamJob, warehouse: Warehouse, deliveries: int = DELIVERIES) -> None:
     """Feed all raw rows to a job, run by run. A late file thus arrives with the run that read it."""
-    run_times = raw.groupBy("run_id").agg(F.max(FETCHED).alias("arrived_at"))
+    run_times = lookup_table(raw.groupBy("run_id").agg(F.max(FETCHED).alias("arrived_at")))
 
     def start(inbox: str, schedule: Schedule) -> StreamingQuery:
         rows = raw.sparkSession.readStream.schema(raw.schema).parquet(inbox, recursiveFileLookup=True)
