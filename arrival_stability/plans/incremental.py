@@ -25,6 +25,7 @@ from arrival_stability.operators.series import (
     sightings,
 )
 from arrival_stability.operators.timeline import slice_number
+from arrival_stability.plans.outcome import JobFailed
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.warehouse import Warehouse
@@ -74,7 +75,7 @@ def absorb_run(warehouse: Warehouse, new_rows: DataFrame, computed_at: datetime
     The metrics are written last: until then a repeated attempt finds the same changes, and afterwards none.
     """
     if not all(warehouse.is_laid_out_by(name, _DAY_COLUMNS[name]) for name in (DRIFT_SLICES, DRIFT_METRICS)):
-        raise RuntimeError("The metrics are not laid out for updates. Run start_incremental first.")
+        raise JobFailed("The metrics are not laid out for updates. Run start_incremental first.")
     arrived = complete_snapshots(new_rows)
     days = days_of(arrived, utc_day(FETCHED))
     known = sightings(warehouse.read(RAW).where(F.col("ingestion_date").isin(days)), STOP_ATTRIBUTES)

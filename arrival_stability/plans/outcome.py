@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 class JobFailed(RuntimeError):
-    """A job ran to its end but did not succeed."""
+    """A job did not succeed, for a reason that its message gives."""
 
 
 @dataclass(frozen=True)

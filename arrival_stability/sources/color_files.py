@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrival_stability.functions.text import trimmed
 from arrival_stability.session import materialize
 from arrival_stability.sources.landing import LandingFolder
 
@@ -17,6 +18,6 @@ def read_color_files(spark: SparkSession, path: str) -> DataFrame:
 def add_color_file(new: DataFrame, folder: str) -> None:
     """Store the `content` of `new`, if it has a row, as the next version unless it equals the newest."""
     newest = read_color_files(new.sparkSession, folder).orderBy(F.desc("version_no")).limit(1)
-    changed = materialize(new.join(newest, "content", "left_anti"))
+    changed = materialize(new.subtract(newest.select(trimmed("content"))))
     if not changed.isEmpty():
         changed.coalesce(1).write.mode("append").text(folder)

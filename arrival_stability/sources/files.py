@@ -19,7 +19,7 @@ class SharedPath:
     @property
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark's file readers report it."""
-        return self._system.makeQualified(self._path).toUri().toString()
+        return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
