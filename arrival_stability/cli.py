@@ -170,13 +170,17 @@ def _build(warehouse: Warehouse, options: Namespace) -> None:
 @_command("test", "source-namespace")
 def _test(warehouse: Warehouse, options: Namespace) -> None:
     """Run the data tests."""
-    _conclude(run_data_tests(_sources(warehouse, options), warehouse))
+    sources = _sources(warehouse, options)
+    build.restore_views(sources, warehouse)
+    _conclude(run_data_tests(sources, warehouse))
 
 
 @_command("verify", "source-namespace", "min-raw-rows")
 def _verify(warehouse: Warehouse, options: Namespace) -> None:
     """Run the health checks."""
-    _conclude(verify_health(_sources(warehouse, options), warehouse, options.min_raw_rows))
+    sources = _sources(warehouse, options)
+    build.restore_views(sources, warehouse)
+    _conclude(verify_health(sources, warehouse, options.min_raw_rows))
 
 
 @_command("review")

@@ -47,7 +47,7 @@ def chart_stop_label(*names: str) -> Column:
 
 
 def _six_decimals(minutes: str) -> Column:
-    """Grades use decimal arithmetic, so that a score of exactly one half rounds predictably."""
+    """Grades use decimal arithmetic, so that a score of exactly one half is rounded predictably."""
     return F.col(minutes).cast("decimal(18,6)")
 
 

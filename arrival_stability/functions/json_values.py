@@ -7,6 +7,7 @@ never raise: what cannot be read is null, and the `is_invalid_*` tests tell that
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,16 +45,27 @@ _KINDS = {
 _NOTHING = "struct<_:int>"
 
 
-def member(value: Column | str, path: str) -> Column:
-    """What an object holds under a dotted, case-sensitive path; null for any other value."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def member(value: Column | str, path: str, data_type: str = "variant") -> Column:
+    """What an object holds under a dotted, case-sensitive path; null for any other value.
+
+    It is read through a cast to a struct, because Spark's path lookup throws internally at every miss,
+    and most spellings miss.
+    """
+    return field(record(value, [path], data_type), path)
+
+
+def record(value: Column | str, paths: Iterable[str], data_type: str = "variant") -> Column:
+    """Many members from one pass over an object, as a struct for `field`; null for any other value."""
+    return _cast(value, _struct_of(paths, data_type))
+
+
+def field(members: Column, path: str) -> Column:
+    return reduce(lambda parent, key: parent[key], path.split("."), members)
 
 
 def has_member(value: Column | str, path: str) -> Column:
-    """Whether the path holds anything but null. Lists and objects are recognised without being copied."""
-    containers = (F.try_variant_get(value, f"$.{path}", shape) for shape in (f"array<{_NOTHING}>", _NOTHING))
-    as_list, as_object = map(F.isnotnull, containers)
-    return as_list | as_object | ~is_null(member(value, path))
+    """Whether the path holds anything but null. A list is recognised without being copied."""
+    return F.isnotnull(member(value, path, f"array<{_NOTHING}>")) | ~is_null(member(value, path))
 
 
 def elements(value: Column | str) -> Column:
@@ -118,7 +130,7 @@ def first_filled(preferred: Column, fallback: Column) -> Column:
 
 def first_name(values: Iterable[Column]) -> Column:
     """The first value that can be an id or name: a non-empty string, or a number as its digits."""
-    return _cast(_first(values, lambda value: is_kind(value, "string", "number") & is_present(value)), "string")
+    return as_text(_first(values, lambda value: is_kind(value, "string", "number") & ~is_empty_string(value)))
 
 
 def only_string(value: Column) -> Column:
@@ -140,13 +152,13 @@ def as_text(value: Column | str) -> Column:
 
 def as_flag(value: Column) -> Column:
     """True for one of `TRUE_WORDS` in any case and padding, false for any other present value."""
-    return F.lower(trimmed(F.nullif(as_text(value), F.lit("")))).isin(*TRUE_WORDS)
+    return trimmed(F.nullif(as_text(value), F.lit(""))).rlike(f"(?i)^({'|'.join(TRUE_WORDS)})$")
 
 
 def as_number(value: Column) -> Column:
     """A JSON number, or decimal text that may be padded."""
     text = trimmed(as_text(value))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.coalesce(only_number(value), F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
 def as_time(value: Column) -> Column:
@@ -175,6 +187,14 @@ def _iso_time(text: Column) -> Column:
     return F.when(text.rlike(FULL_ISO_TIME), text).when(bare.rlike(ISO_TIME), full).try_cast("timestamp")
 
 
+def _struct_of(paths: Iterable[str], leaf_type: str) -> str:
+    below: dict[str, list[str]] = {}
+    for key, _, rest in (path.partition(".") for path in paths):
+        below.setdefault(key, []).append(rest)
+    types = {key: _struct_of(rests, leaf_type) if all(rests) else leaf_type for key, rests in below.items()}
+    return "struct<{}>".format(",".join(f"`{key}`:{data_type}" for key, data_type in types.items()))
+
+
 def _first(values: Iterable[Column], test: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(F.array(*values), test), 0)
 

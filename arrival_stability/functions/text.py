@@ -22,4 +22,8 @@ def first_non_empty(*texts: Column | str, default: str) -> Column:
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of the columns. Spark's hashes skip nulls, so their places are hashed too."""
-    return F.expr("xxhash64({})".format(", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)))
+    return F.expr(fingerprint_sql(columns))
+
+
+def fingerprint_sql(columns: Sequence[str]) -> str:
+    return "xxhash64({})".format(", ".join(f"`{name}`, isnull(`{name}`)" for name in columns))

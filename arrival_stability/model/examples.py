@@ -9,7 +9,7 @@ from arrival_stability.functions.clock import minutes_between, utc_clock, utc_da
 from arrival_stability.operators.quality import require_columns
 from arrival_stability.operators.quantiles import nearest_rank, value_counts, values_at_ranks
 from arrival_stability.operators.series import complete_snapshots
-from arrival_stability.operators.timeline import with_group_minimum, with_sequence
+from arrival_stability.operators.timeline import MAX_SLICE_ROWS, with_group_minimum, with_sequence
 from arrival_stability.session import materialize
 from arrival_stability.tables import COUNTDOWN, ESTIMATE, FETCHED, SCHEDULE
 
@@ -125,7 +125,8 @@ def split_at_random(
 
 def split_by_start_day(examples: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Add each group's `start_date`, and mark `is_test` the groups that start in the last `test_days`."""
-    dated = materialize(with_group_minimum(examples, GROUP_KEY, FETCHED, utc_day(FETCHED), "start_date"))
+    slice_no = F.floor(F.col("snapshot_number") / MAX_SLICE_ROWS)
+    dated = materialize(with_group_minimum(materialize(examples), GROUP_KEY, slice_no, utc_day(FETCHED), "start_date"))
     last_start = F.lit(dated.agg(F.max("start_date")).first()[0])
     return dated.withColumn("is_test", F.datediff(last_start, "start_date") < test_days)
 

@@ -7,10 +7,10 @@ file's row, so that decision needs no shuffle.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,8 @@ SPELLINGS = {
 # Further spellings, inside the departure's own `stop` object or, failing that, the response's.
 STOP_OBJECT_SPELLINGS = {"stop_id": ("stop_id", "id"), "stop_name": ("stop_name", "name")}
 
+_NAMES = ("stop_id", "stop_name", "trip_id", "route_id", "route_short_name")
+
 # The fields that can be invalid, each with its reader and the test for a fault.
 _TIME, _NUMBER = (json.as_time, json.is_invalid_time), (json.as_number, json.is_invalid_number)
 _DEPARTURE_CHECKS = {SCHEDULE: _TIME, ESTIMATE: _TIME, "recordedtime": _TIME, COUNTDOWN: _NUMBER}
@@ -74,14 +76,14 @@ class Run:
 
 def check_files(files: DataFrame) -> DataFrame:
     """One row per readable file with its typed `departures`, and an `error_message` if it must be refused."""
-    envelopes = with_computed_once(open_envelopes(files), {"points": _points()})
+    envelopes = with_computed_once(open_envelopes(files), {"stop_group": _stop_group(), "points": _points()})
     return with_computed_once(envelopes, {"departures": _checked_departures()}).select(
         "file_path",
         "source_stop_id",
         "polled_stop_name",
         "fetch_timestamp",
         "response_time",
-        _stop_group().alias("stop_group"),
+        "stop_group",
         "departures",
         _file_error().alias("error_message"),
     )
@@ -128,49 +130,71 @@ def departure_faults(checked: DataFrame) -> DataFrame:
 
 
 @cache
-def _points() -> Column:
-    listed = json.elements(json.first_filled(*_members("metadata", ("boarding_points", "boardingPoints"))))
-    return F.transform(listed, lambda point: F.struct(_name(point, "id").alias("id"), point.alias("details")))
+def _stop_group() -> Column:
+    """What the envelope's metadata says about the polled stop as a whole, under either spelling."""
+    metadata = F.col("metadata")
+    return F.struct(
+        _name(metadata, "stop_group_id", "id").alias("id"),
+        _name(metadata, "stop_group_name", "name").alias("name"),
+        _name(metadata, "stop_code", "stopCode").alias("code"),
+        _name(metadata, "city").alias("city"),
+        json.as_flag(json.first_present(_members(metadata, "is_station", "isStation"))).alias("is_station"),
+        json.record(metadata, _COORDINATES.values()).alias("location"),
+    )
 
 
 @cache
-def _checked_departures() -> Column:
-    steps = (_locate, _match_point, _pick_checked_values, _read_checked_values, _find_faults)
-    return reduce(F.transform, steps, F.col("departure_list"))
+def _points() -> Column:
+    def boarding_point(point: Column) -> Column:
+        return F.struct(
+            _name(point, "id").alias("id"),
+            _name(point, "name").alias("name"),
+            _name(point, "sub_name", "subName").alias("sub_name"),
+            _name(point, "stop_code", "stopCode").alias("code"),
+            json.record(point, _COORDINATES.values()).alias("location"),
+        )
+
+    listed = json.first_filled(*_members(F.col("metadata"), "boarding_points", "boardingPoints"))
+    return F.transform(json.elements(listed), boarding_point)
 
 
 @cache
-def _departure_fields() -> dict[str, Column]:
-    sent = F.col("departure.sent")
-    return {
-        "departure_no": F.col("place") + 1,
-        **{name: F.col(f"departure.{name}") for name in ("stop_id", *_CHECKS)},
-        **_stop_attributes(),
-        **{name: _name(sent, *SPELLINGS[name]) for name in ("trip_id", "route_id", "route_short_name")},
-        "isrealtime": json.as_flag(json.first_present(_members(sent, SPELLINGS["isrealtime"]))),
-        "raw_departure_json": json.as_text(sent),
-    }
+def _checked_departures() -> Column:
+    """Each step adds fields to the departure's struct, so that later steps need not compute them again."""
+    steps = (_unpack, _identify, _match_point, _pick_checked_values, _read_checked_values, _find_faults)
+    return reduce(F.transform, steps, F.col("departure_list"))
 
 
-def _locate(sent: Column) -> Column:
+def _unpack(sent: Column) -> Column:
     own_stop = json.member(sent, "stop")
     stop = F.when(json.object_size(own_stop) > 0, own_stop).otherwise(F.col("response_stop"))
-    return F.struct(sent.alias("sent"), stop.alias("stop"), _stop_field(sent, stop, "stop_id").alias("stop_id"))
+    return F.struct(
+        sent.alias("sent"),
+        json.record(sent, chain(*SPELLINGS.values())).alias("members"),
+        json.record(stop, chain(*STOP_OBJECT_SPELLINGS.values())).alias("stop_members"),
+    )
+
+
+def _identify(departure: Column) -> Column:
+    identified = departure.withField("isrealtime", json.as_flag(json.first_present(_spelt(departure, "isrealtime"))))
+    for name in _NAMES:
+        identified = identified.withField(name, json.first_name(_spelt(departure, name)))
+    return identified
 
 
 def _match_point(departure: Column) -> Column:
     matches = F.filter("points", lambda point: point["id"] == departure["stop_id"])
-    return departure.withField("point", F.try_element_at(matches, F.lit(-1))["details"])
+    return departure.withField("point", F.try_element_at(matches, F.lit(-1)))
 
 
 def _pick_checked_values(departure: Column) -> Column:
     """A matched point's coordinates are used even if it has none; only without a point are the group's."""
-    place = F.coalesce(departure["point"], "metadata")
-    picked = {
-        **{name: json.first_present(_members(departure["sent"], SPELLINGS[name])) for name in _DEPARTURE_CHECKS},
-        **{name: json.member(place, key) for name, key in _COORDINATES.items()},
-    }
-    return departure.withField("picked", F.struct(*(value.alias(name) for name, value in picked.items())))
+    location = F.coalesce(departure["point"]["location"], "stop_group.location")
+    picked = F.struct(
+        *(json.first_present(_spelt(departure, name)).alias(name) for name in _DEPARTURE_CHECKS),
+        *(location[key].alias(name) for name, key in _COORDINATES.items()),
+    )
+    return departure.withField("picked", picked).dropFields("members", "stop_members")
 
 
 def _read_checked_values(departure: Column) -> Column:
@@ -205,44 +229,39 @@ def _file_error() -> Column:
 
 
 @cache
-def _stop_group() -> Column:
-    """What the envelope's metadata says about the polled stop as a whole, under either spelling."""
-    return F.struct(
-        _name("metadata", "stop_group_id", "id").alias("id"),
-        _name("metadata", "stop_group_name", "name").alias("name"),
-        _name("metadata", "stop_code", "stopCode").alias("code"),
-        _name("metadata", "city").alias("city"),
-        json.as_flag(json.first_present(_members("metadata", ("is_station", "isStation")))).alias("is_station"),
-    )
-
-
-def _stop_attributes() -> dict[str, Column]:
+def _departure_fields() -> dict[str, Column]:
     point, stop_id = F.col("departure.point"), F.col("departure.stop_id")
     group_name = F.coalesce("stop_group.name", "polled_stop_name")
-    own_name = _stop_field(F.col("departure.sent"), F.col("departure.stop"), "stop_name")
-    point_name, sub_name = _name(point, "name"), _name(point, "sub_name", "subName")
-    platform_name = F.concat(group_name, F.lit(" ("), sub_name, F.lit(")"))
+    platform_name = F.concat(group_name, F.lit(" ("), point["sub_name"], F.lit(")"))
     return {
-        "stop_name": F.coalesce(own_name, group_name),
-        "stop_display_name": F.coalesce(point_name, platform_name, group_name, own_name),
+        **{name: F.col(f"departure.{name}") for name in (*SPELLINGS, *_COORDINATES)},
+        "departure_no": F.col("place") + 1,
+        "stop_name": F.coalesce("departure.stop_name", group_name),
+        "stop_display_name": F.coalesce(point["name"], platform_name, group_name, "departure.stop_name"),
         "stop_group_id": F.col("stop_group.id"),
         "stop_group_name": group_name,
         "boarding_point_id": F.when(F.isnotnull(point) | stop_id.contains(":"), stop_id),
-        "boarding_point_name": point_name,
-        "boarding_point_sub_name": sub_name,
-        "stop_code": F.coalesce(_name(point, "stop_code", "stopCode"), "stop_group.code"),
+        "boarding_point_name": point["name"],
+        "boarding_point_sub_name": point["sub_name"],
+        "stop_code": F.coalesce(point["code"], "stop_group.code"),
         "stop_city": F.col("stop_group.city"),
         "is_station": F.col("stop_group.is_station"),
+        "raw_departure_json": json.as_text("departure.sent"),
     }
 
 
-def _stop_field(sent: Column, stop: Column, name: str) -> Column:
-    return json.first_name([*_members(sent, SPELLINGS[name]), *_members(stop, STOP_OBJECT_SPELLINGS[name])])
+def _spelt(departure: Column, name: str) -> list[Column]:
+    """What an unpacked departure holds under each spelling of a field."""
+    own, of_stop = departure["members"], departure["stop_members"]
+    return [
+        *(json.field(own, path) for path in SPELLINGS[name]),
+        *(json.field(of_stop, path) for path in STOP_OBJECT_SPELLINGS.get(name, ())),
+    ]
 
 
-def _name(value: Column | str, *paths: str) -> Column:
-    return json.first_name(_members(value, paths))
+def _name(value: Column, *keys: str) -> Column:
+    return json.first_name(_members(value, *keys))
 
 
-def _members(value: Column | str, paths: Iterable[str]) -> list[Column]:
-    return [json.member(value, path) for path in paths]
+def _members(value: Column, *keys: str) -> list[Column]:
+    return [json.member(value, key) for key in keys]

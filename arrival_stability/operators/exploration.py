@@ -12,7 +12,7 @@ from arrival_stability.operators.marts import drift_percentiles, named_routes
 from arrival_stability.operators.quantiles import nearest_rank, value_counts, values_at_ranks
 from arrival_stability.operators.ranking import first_per_group, nulls_last, ranked, top
 from arrival_stability.operators.series import SERIES_KEY
-from arrival_stability.operators.timeline import with_group_minimum
+from arrival_stability.operators.timeline import slice_number, with_group_minimum
 from arrival_stability.session import materialize, small_frame
 from arrival_stability.tables import COUNTDOWN, ESTIMATE, FETCHED, SCHEDULE
 
@@ -157,7 +157,7 @@ def trip_lifecycles(raw: DataFrame) -> DataFrame:
     polls = first_per_group(estimates, [*key, FETCHED], values)
     final_estimate, final_schedule = F.col(f"final.{ESTIMATE}"), F.col(f"final.{SCHEDULE}")
     latest_first = F.struct(-F.unix_micros(FETCHED), ESTIMATE, F.isnull(SCHEDULE), SCHEDULE)
-    return with_group_minimum(polls, key, FETCHED, latest_first, "final", among=estimates).select(
+    return with_group_minimum(polls, key, slice_number(FETCHED), latest_first, "final", among=estimates).select(
         *polls.columns,
         exact_minutes_between(ESTIMATE, SCHEDULE).alias("offset_from_schedule_minutes"),
         exact_minutes_between(ESTIMATE, FETCHED).alias("time_before_eta_minutes"),

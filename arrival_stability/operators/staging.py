@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from arrival_stability.functions.text import fingerprint_sql
 from arrival_stability.operators.timeline import SLICE_SECONDS
-from arrival_stability.tables import STOP_ATTRIBUTES
+from arrival_stability.tables import RAW_COLUMNS, STOP_ATTRIBUTES
 
 
 def _utc_clock(time: str) -> str:
@@ -34,21 +35,27 @@ _SNAPSHOT_KEY = _key_of(
 )
 _AUDIT_KEY = _key_of("run_id", _INGESTED, "source_stop_id", "status", "rows_extracted", "error_message")
 
+# Copies are told by key, clocks and a fingerprint of the whole row, as in `series.sightings`. Unlike
+# DISTINCT, that lets Spark leave the columns that a reader does not use out of the shuffle.
 STAGED_SNAPSHOTS_SQL = f"""
 SELECT {_SNAPSHOT_KEY} AS snapshot_key,
        *,
        {_minutes_between("estimated_departure", "scheduled_departure")} AS estimate_offset_minutes,
        {_minutes_between("estimated_departure", "ingestion_timestamp")} AS time_to_departure_minutes
 FROM (
-    SELECT DISTINCT {_RUN_COLUMNS}, stop_id, {", ".join(STOP_ATTRIBUTES)},
+    SELECT {_RUN_COLUMNS}, stop_id,
+           {", ".join(f"any_value({name}) AS {name}" for name in STOP_ATTRIBUTES)},
            trip_id, route_id, route_short_name,
            scheduleddeparture AS scheduled_departure,
            estimateddeparture AS estimated_departure,
-           recordedtime AS recorded_time,
-           minutestilldeparture AS minutes_till_departure,
-           isrealtime AS is_real_time,
-           response_time, raw_departure_json
-    FROM {{source}}
+           any_value(recordedtime) AS recorded_time,
+           any_value(minutestilldeparture) AS minutes_till_departure,
+           any_value(isrealtime) AS is_real_time,
+           any_value(response_time) AS response_time,
+           any_value(raw_departure_json) AS raw_departure_json
+    FROM (SELECT *, {fingerprint_sql(RAW_COLUMNS)} AS fingerprint FROM {{source}})
+    GROUP BY ingestion_timestamp, ingestion_date, source_stop_id, stop_id, trip_id, route_id,
+             route_short_name, scheduleddeparture, estimateddeparture, run_id, fingerprint
 )
 """
 

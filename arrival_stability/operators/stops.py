@@ -197,8 +197,11 @@ def _values(parsed_object: str) -> Column:
     """A parsed object's values in order. A repeated key keeps its first place and takes its last value."""
     keys, values = F.map_keys(parsed_object), F.map_values(parsed_object)
     distinct = F.array_distinct(keys)
-    last_values = F.transform(distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int")))
-    return F.when(F.array_size(distinct) == F.array_size(keys), values).otherwise(last_values)
+
+    def last_value(key: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
+
+    return F.when(F.array_size(distinct) == F.array_size(keys), values).otherwise(F.transform(distinct, last_value))
 
 
 def _record(value: Column, fields: dict) -> Column:

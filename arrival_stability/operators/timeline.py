@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arrival_stability.functions.clock import SECONDS_PER_HOUR, period_number
+from arrival_stability.operators.ranking import ranked
 
 SLICE_SECONDS = SECONDS_PER_HOUR
+MAX_SLICE_ROWS = 100_000
 
 # The key is packed into a struct: nulls inside it match, and joins and windows share one shuffle.
 # Its hash comes first because Spark sorts far faster on a leading number than on a struct.
@@ -29,7 +31,7 @@ def slice_number(time: str) -> Column:
 
 def with_previous(frame: DataFrame, key: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
     """Add the group's last non-null `value` before each row. A group has one row per time."""
-    rows = _sliced(frame, key, time)
+    rows = _sliced(frame, key, slice_number(time))
     context = _slice_context(
         rows,
         summary={"_closing": F.max_by(value, F.when(F.isnotnull(value), F.col(time)))},
@@ -41,18 +43,18 @@ def with_previous(frame: DataFrame, key: Sequence[str], time: str, value: Column
 
 
 def with_group_minimum(
-    frame: DataFrame, key: Sequence[str], time: str, value: Column, name: str, among: DataFrame | None = None
+    frame: DataFrame, key: Sequence[str], slice_no: Column, value: Column, name: str, among: DataFrame | None = None
 ) -> DataFrame:
-    """Add the least `value` of the whole group to each of its rows.
+    """Add the least `value` of the whole group to each of its rows. `slice_no` is any number that cuts groups up.
 
     If the frame is costly and the rows it was made from give the same minimum, pass those as `among`.
     """
     context = _slice_context(
-        _sliced(frame if among is None else among, key, time),
+        _sliced(frame if among is None else among, key, slice_no),
         summary={"_least": F.min(value)},
         context={name: F.min("_least").over(_whole(_across_slices()))},
     )
-    return _sliced(frame, key, time).join(context, _SLICE).drop(*_SLICE)
+    return _sliced(frame, key, slice_no).join(context, _SLICE).drop(*_SLICE)
 
 
 def with_sequence(
@@ -62,13 +64,20 @@ def with_sequence(
     value: str,
     ties: Sequence[Column | str] = (),
     weight: str | None = None,
+    max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Number each group's rows by time, then `value`, then `ties`.
 
     Adds `row_no` from 1, the group's `row_count`, and `final_value`, which is the last row's. A row
     with a `weight` stands for that many rows and gets the number of the last of them.
+
+    Repeated rows each get a number, so a flood of copies can crowd one instant. If any slice of time has
+    more than `max_slice_rows`, the rows are range-sorted first and sliced by position instead.
     """
-    rows = _sliced(frame, key, time)
+    rows = _sliced(frame, key, slice_number(time))
+    if not rows.groupBy("_hash", "_slice").count().where(F.col("count") > max_slice_rows).isEmpty():
+        in_order = ranked(frame, [*key, time, value, *ties], "_position")
+        rows = _sliced(in_order, key, F.floor(F.col("_position") / max_slice_rows))
     size = F.sum(weight) if weight else F.count("*")
     context = _slice_context(
         rows,
@@ -104,8 +113,8 @@ def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, vers
     return events.join(in_force.join(versions, [key, version_time]), [key, time], "left")
 
 
-def _sliced(frame: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    return frame.withColumns({"_hash": F.xxhash64(*key), "_group": F.struct(*key), "_slice": slice_number(time)})
+def _sliced(frame: DataFrame, key: Sequence[str], slice_no: Column) -> DataFrame:
+    return frame.withColumns({"_hash": F.xxhash64(*key), "_group": F.struct(*key), "_slice": slice_no})
 
 
 def _slice_context(rows: DataFrame, summary: Mapping[str, Column], context: Mapping[str, Column]) -> DataFrame:

@@ -27,8 +27,7 @@ _VIEWS = {
     tables.STAGED_COLORS: (staging.STAGED_COLORS_SQL, tables.ROUTE_COLORS),
     tables.ETA_UPDATES: (staging.ETA_UPDATES_SQL, tables.STAGED_SNAPSHOTS),
 }
-VIEWS = tuple(_VIEWS)
-MODELS = (*VIEWS, *tables.MARTS)
+MODELS = (*_VIEWS, *tables.MARTS)
 
 # The models that are built from other models; all the rest read only source tables.
 _NEEDS = {
@@ -70,6 +69,13 @@ def build_marts(
     return Outcome(report, tuple(model for model in models if status[model] == FAILED))
 
 
+def restore_views(sources: Warehouse, target: Warehouse) -> None:
+    """Publish the views of an earlier build again if the session's catalog is one that forgets them."""
+    forgets = target.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if forgets and target.exists(tables.DRIFT_METRICS) and not any(map(target.exists, _VIEWS)):
+        build_marts(sources, target, tuple(_VIEWS))
+
+
 def row_counts(warehouse: Warehouse, names: Sequence[str]) -> dict[str, int]:
     """How many rows can be read from each table or view."""
     counts = side_by_side(warehouse.spark, lambda name: warehouse.read(name).count(), names)

@@ -43,7 +43,7 @@ def merge_landed(
 
 
 def compact_history(raw: DataFrame, target: Warehouse) -> DataFrame:
-    """Store the history without its copies as a table of its own. The original is only read, so a stop loses nothing."""
+    """Store the history without copies in a table of its own. The original is only read, so a stop loses nothing."""
     return target.replace(COMPACTED_RAW, history.without_copies(raw), _DAY)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arrival_stability import tables
 from arrival_stability.operators import marts, series, staging
@@ -24,9 +23,7 @@ def stg_departure_ingestion_audit(spark: SparkSession, folder: str) -> DataFrame
 
 def int_departure_eta_updates(spark: SparkSession, folder: str) -> DataFrame:
     """How each observation's estimate moved since the previous one of its series."""
-    # The source JSON only tells rows apart here, which its digest does without being shuffled whole.
-    raw = raw_table(spark, folder).withColumn("raw_departure_json", F.md5("raw_departure_json"))
-    staged = staging.stage_snapshots(raw)
+    staged = stg_departure_snapshots(spark, folder)
     updates = staging.eta_updates(staged)
     return updates.select(
         "snapshot_key",

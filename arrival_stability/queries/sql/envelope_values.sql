@@ -46,8 +46,8 @@ located AS (
 matched AS (
     SELECT *,
            [point FOR point IN points
-            IF json_type(point, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') AND (point ->> '$.id') = stop_id][-1]
-               AS point
+            IF json_type(point, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               AND (point ->> '$.id') = stop_id][-1] AS point
     FROM located
 ),
 contexts AS (
@@ -76,7 +76,8 @@ typed AS (
                     THEN timezone('UTC', try_cast(bare AS TIMESTAMP))
                 WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
                     THEN try_cast(bare AS TIMESTAMPTZ) END AS moment,
-           if(regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(bare AS DOUBLE), NULL) AS number,
+           if(regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(bare AS DOUBLE), NULL)
+               AS number,
            lower(bare) IN ('true', 't', '1', 'yes', 'y') AS flag
     FROM picked
 )

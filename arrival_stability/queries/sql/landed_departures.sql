@@ -1,7 +1,8 @@
 -- The raw rows of one ingestion run, after each one's file and place in it.
 WITH readings AS ${envelope_values},
 departures AS (
-    SELECT file_path, departure_no, map(list(field), list({'text': text, 'moment': moment, 'number': number, 'flag': flag})) AS sent
+    SELECT file_path, departure_no,
+           map(list(field), list({'text': text, 'moment': moment, 'number': number, 'flag': flag})) AS sent
     FROM readings
     WHERE departure_no > 0 AND file_path NOT IN (SELECT file_path FROM readings WHERE is_invalid)
     GROUP BY ALL
@@ -23,8 +24,8 @@ SELECT file_path, departure_no, 'run-1' AS run_id, fetched AS ingestion_timestam
        timezone('UTC', fetched)::DATE AS ingestion_date, source_stop_id,
        sent['stop_id'].text AS stop_id,
        coalesce(sent['stop_name'].text, group_name) AS stop_name,
-       coalesce(sent['point_name'].text, group_name || ' (' || sent['point_sub_name'].text || ')', group_name, stop_name)
-           AS stop_display_name,
+       coalesce(sent['point_name'].text, group_name || ' (' || sent['point_sub_name'].text || ')',
+                group_name, stop_name) AS stop_display_name,
        sent['group_id'].text AS stop_group_id,
        group_name AS stop_group_name,
        coalesce(sent['point_id'].text, if(contains(stop_id, ':'), stop_id, NULL)) AS boarding_point_id,

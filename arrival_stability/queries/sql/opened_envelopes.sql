@@ -9,7 +9,8 @@ located AS (
            [path FOR path IN ['departures', 'result.departures', 'result', 'Result', 'data.departures']
             IF json_type(document, '$.api_response.' || path) <> 'NULL'][1] AS list_path,
            json_extract(document, '$.api_response.' || list_path) AS listed,
-           [if(json_type(document, path) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'), nullif(document ->> path, ''), NULL)
+           [if(json_type(document, path) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'),
+               nullif(document ->> path, ''), NULL)
             FOR path IN ['$.stop_id', '$.stop_name']] AS header
     FROM documents
 )

@@ -13,7 +13,8 @@ described AS (
                        FOR path IN ['$.isStation', '$.isAccessible']],
              'numbers': [if(json_type(place, path) <> 'VARCHAR', try_cast(place ->> path AS DOUBLE), NULL)
                          FOR path IN ['$.location.latitude', '$.location.longitude']]}
-            FOR place IN [result] || json_extract(result, '$.boardingPoints[*]') IF json_type(place) = 'OBJECT'] AS found
+            FOR place IN [result] || json_extract(result, '$.boardingPoints[*]')
+            IF json_type(place) = 'OBJECT'] AS found
     FROM results
     WHERE json_type(result) = 'OBJECT' AND len(json_keys(result)) > 0
     QUALIFY row_number() OVER (PARTITION BY stop_id, fetched_at ORDER BY response_id DESC) = 1

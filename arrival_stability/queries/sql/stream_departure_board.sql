@@ -6,5 +6,6 @@ FROM ${complete_snapshots}
 WINDOW departure AS (PARTITION BY stop_id, trip_id, scheduled_date)
 QUALIFY row_number() OVER (
     departure
-    ORDER BY ingestion_timestamp DESC, estimateddeparture DESC, scheduleddeparture DESC, route_short_name DESC NULLS LAST
+    ORDER BY ingestion_timestamp DESC, estimateddeparture DESC, scheduleddeparture DESC,
+             route_short_name DESC NULLS LAST
 ) = 1

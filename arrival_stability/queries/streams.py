@@ -9,7 +9,7 @@ from arrival_stability.operators.live import BOARD_KEY
 from arrival_stability.operators.monitoring import ingestion_by_stop
 from arrival_stability.operators.series import SERIES_KEY
 from arrival_stability.plans.training import train_confidence_model
-from arrival_stability.queries.inputs import QUERY_RUN, attached, landing_folder, name_overrides, raw_table
+from arrival_stability.queries.inputs import QUERY_TIME, attached, landing_folder, name_overrides, raw_table
 from arrival_stability.session import scratch_folder
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.streaming import alerts, closing, drift, ingest, observations, scoring, sessions
@@ -25,8 +25,9 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     replay_files(
         landing_folder(folder).read(spark),
         lambda landing, schedule: ingest.stream_ingest(
-            landing, warehouse, schedule, overrides=overrides, run_time=QUERY_RUN.time
+            landing, warehouse, schedule, overrides=overrides, run_time=QUERY_TIME
         ),
+        deliveries=3,
     )
     return ingestion_by_stop(warehouse.read(tables.RAW), warehouse.read(tables.AUDIT))
 
@@ -38,7 +39,7 @@ def stream_shift_scoring(spark: SparkSession, folder: str) -> DataFrame:
     replay_files(
         landing_folder(folder).read(spark),
         lambda landing, schedule: scoring.stream_shift_scores(
-            landing, warehouse, schedule, model_path, run_time=QUERY_RUN.time
+            landing, warehouse, schedule, model_path, run_time=QUERY_TIME
         ),
     )
     return warehouse.read(scoring.SNAPSHOT_SCORES).select(*scoring.SCORE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -37,9 +38,9 @@ class DailyTable:
         """The table, created if absent."""
         warehouse.ensure(name, schema, day_column)
         table = cls(warehouse, name, day_column)
-        unfinished = table._pending_note.read_text().split()
-        if unfinished:
-            table._publish_pending({date.fromisoformat(day) for day in unfinished})
+        if note := table._pending_note.read_text():
+            version, *days = note.split()
+            table._publish_pending(version, set(map(date.fromisoformat, days)))
         return table
 
     @classmethod
@@ -96,14 +97,16 @@ class DailyTable:
         arranged = self.warehouse.conforming(self.name, self._gathered(rows))
         if self._registered_days().isdisjoint(days):
             self._overwrite(arranged, days)
-        else:
-            arranged.write.parquet(self._pending_folder, "overwrite")
-            self._pending_note.write_text(" ".join(day.isoformat() for day in days))
-            self._publish_pending(set(days))
+            return
+        version = uuid.uuid4().hex
+        arranged.write.parquet(self._pending_folder(version))
+        self._pending_note.write_text(" ".join([version, *map(date.isoformat, days)]))
+        self._publish_pending(version, set(days))
+        SharedPath(self.warehouse.spark, self._pending_folder(version)).remove()
 
-    def _publish_pending(self, days: set[date]) -> None:
+    def _publish_pending(self, version: str, days: set[date]) -> None:
         spark = self.warehouse.spark
-        pending = spark.read.schema(spark.table(self._table).schema).parquet(self._pending_folder)
+        pending = spark.read.schema(spark.table(self._table).schema).parquet(self._pending_folder(version))
         self._overwrite(pending, days)
         for day in days - days_of(pending, self.day_column):
             nothing = pending.drop(self.day_column).where("false")
@@ -137,10 +140,9 @@ class DailyTable:
     def _table(self) -> str:
         return self.warehouse.qualified(self.name)
 
-    @property
-    def _pending_folder(self) -> str:
-        return f"{self.warehouse.location}/_work/{self.name}"
-
     @property
     def _pending_note(self) -> SharedPath:
-        return SharedPath(self.warehouse.spark, f"{self._pending_folder}.days")
+        return SharedPath(self.warehouse.spark, f"{self.warehouse.location}/_pending/{self.name}.days")
+
+    def _pending_folder(self, version: str) -> str:
+        return f"{self.warehouse.location}/_pending/{self.name}-{version}"

@@ -55,5 +55,6 @@ class SharedPath:
         if not self._system.rename(self._path, self._jvm.org.apache.hadoop.fs.Path(path)):
             raise OSError(f"Could not move {self.uri} to {path}.")
 
-    def remove_file(self) -> None:
-        self._system.delete(self._path, False)
+    def remove(self) -> None:
+        """Only for a path that the caller has just made itself, under a name that no one else can have."""
+        self._system.delete(self._path, True)

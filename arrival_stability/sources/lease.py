@@ -45,4 +45,4 @@ def sole_run(warehouse: Warehouse, lease_seconds: float = LEASE_SECONDS) -> Iter
     finally:
         finished.set()
         renewer.join()
-        own.remove_file()
+        own.remove()

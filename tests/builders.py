@@ -75,8 +75,8 @@ def land(folder: Path, files: Mapping[str, str]) -> None:
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    schema = SCHEMAS[name]
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    schema = StructType.fromDDL(SCHEMAS[name]) if isinstance(SCHEMAS[name], str) else SCHEMAS[name]
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:

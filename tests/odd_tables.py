@@ -133,7 +133,8 @@ def _colors() -> list[dict]:
 
 def _color_files() -> list[str]:
     good = [*_colors(), {"route_short_name": "", "unknown": 1}, {"route_short_name": 5}]
-    return ["[]", json.dumps(good, indent=2), '[{"route_short_name": null}]', '[{"route_short_name": "A"}, 7]', *BROKEN_BODIES]
+    unnamed = ['[{"route_short_name": null}]', '[{"route_short_name": "A"}, 7]']
+    return ["[]", json.dumps(good, indent=2), *unnamed, *BROKEN_BODIES]
 
 
 def _files(draw: Random, polls: list[datetime]) -> list[dict]:
@@ -157,7 +158,8 @@ def _time(draw: Random, time: datetime):
     if draw.random() < 0.03:
         return draw.choice(["soon", "12:05:00", "1741000000", "2025-02-30T10:00:00Z", True, [1], 1.7e12])
     bare = time.replace(tzinfo=None)
-    spellings = [time.isoformat(), f"\t{bare.isoformat()}Z ", bare.isoformat(" "), time.timestamp(), int(time.timestamp())]
+    spellings = [time.isoformat(), f"\t{bare.isoformat()}Z ", bare.isoformat(" ")]
+    spellings += [time.timestamp(), int(time.timestamp())]
     return draw.choice([*spellings, *spellings, f"{(bare - timedelta(hours=5)).isoformat()}-05:00", " ", "", None])
 
 
@@ -172,7 +174,10 @@ def _metadata(draw: Random) -> dict:
         code = {draw.choice(["stop_code", "stopCode"]): draw.choice(["K1", 12, "", None])}
         return {"name": draw.choice(NAMES), "latitude": _number(draw), "longitude": _number(draw), **code}
 
-    points = [{**place(), "id": draw.choice([*STOPS, 7]), draw.choice(["sub_name", "subName"]): draw.choice(NAMES)} for _ in range(6)]
+    points = [
+        {**place(), "id": draw.choice([*STOPS, 7]), draw.choice(["sub_name", "subName"]): draw.choice(NAMES)}
+        for _ in range(6)
+    ]
     return {
         **place(),
         **{name: draw.choice(NAMES) for name in ("stop_group_id", "id", "stop_group_name", "city")},
@@ -235,16 +240,19 @@ def _description(draw: Random) -> dict:
 
 
 def _result(draw: Random, payload: dict) -> dict:
-    return {"result": draw.choice([payload, payload, None, {}, [], "", 0, [payload]]), "Result": draw.choice([payload, {}])}
+    preferred = draw.choice([payload, payload, None, {}, [], "", 0, [payload]])
+    return {"result": preferred, "Result": draw.choice([payload, {}])}
 
 
 def _stop_list(draw: Random) -> dict:
     def items() -> list:
         ids = [*STOPS, 0, 12, True, ":1", *(f"G{number}:1" for number in range(draw.choice([2, 900])))]
-        return [draw.choice([None, "text", *[{"stop_id": draw.choice(ids), "id": draw.choice(ids)}] * 8]) for _ in ids[:400]]
+        named = [{"stop_id": draw.choice(ids), "id": draw.choice(ids)} for _ in ids[:400]]
+        return [draw.choice([None, "text", *[item] * 8]) for item in named]
 
     def value():
-        return draw.choice([items(), {f"k{-place}": item for place, item in enumerate(items())}, [], {}, None, '{"a": 1}'])
+        keyed = {f"k{-place}": item for place, item in enumerate(items())}
+        return draw.choice([items(), keyed, [], {}, None, '{"a": 1}'])
 
     return {key: value() for key in draw.sample(["result", "results", "routes", "stops", "data", "Result"], 2)}
 

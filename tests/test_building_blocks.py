@@ -82,6 +82,22 @@ def test_ranks_have_no_gaps_across_partitions_and_a_flood_of_ties_is_split(spark
     assert len({row.task for row in rows if row.number == 4500}) >= 3
 
 
+def test_copies_that_crowd_one_instant_are_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(6_000, numPartitions=6).selectExpr(
+        "if(id < 5990, 'hot', NULL) AS key", "timestamp_seconds(0) AS time", "if(id = 7, 9, 1) AS value"
+    )
+
+    numbered = with_sequence(rows, ["key"], "time", "value", max_slice_rows=100)
+    found = numbered.withColumn("task", F.spark_partition_id()).toPandas().sort_values("row_no")
+
+    hot, other = found[found.key == "hot"], found[found.key.isna()]
+    assert (list(hot.row_no), list(other.row_no)) == (list(range(1, 5_991)), list(range(1, 11)))
+    assert (hot.value.iloc[-1], set(hot.final_value), set(hot.row_count)) == (9, {9}, {5_990})
+    assert found.task.value_counts().max() < len(found) / 3
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -19,9 +19,8 @@ def run(warehouse, monkeypatch):
 
 
 def test_from_feed_answers_to_reports(run, warehouse, medium_folder, tmp_path, capsys):
-    responses, details, groups = (
-        table_path(medium_folder, name) for name in (inputs.DEPARTURE_RESPONSES, inputs.STOP_DETAILS, inputs.ROUTE_GROUPS)
-    )
+    logs = (inputs.DEPARTURE_RESPONSES, inputs.STOP_DETAILS, inputs.ROUTE_GROUPS)
+    responses, details, groups = (table_path(medium_folder, name) for name in logs)
     landing, colors = tmp_path / "landing", tmp_path / "colors"
 
     assert run("verify") == 1

@@ -83,7 +83,7 @@ def test_grades_at_their_boundaries(spark):
         None: (None,) * 5,
     }
     stored, shown = list(trust_grade("p90").values()), list(display_grade("p90").values())
-    drifts = small_frame(spark, [[seconds] for seconds in expected], "seconds int").selectExpr("*", "seconds / 60 AS p90")
+    drifts = small_frame(spark, zip(expected), "seconds int").selectExpr("*", "seconds / 60 AS p90")
     assert {row[0]: row[1:] for row in drifts.select("seconds", *stored[:3], *shown[:2]).collect()} == expected
 
 

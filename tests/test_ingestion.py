@@ -121,9 +121,11 @@ def test_archived_answers_can_be_ingested_and_are_not_landed_twice(spark, wareho
 
 
 def test_every_envelope_holds_its_answer_and_the_description_it_reports(spark, warehouse, odd_folder, tmp_path):
-    responses, details = (read_table(spark, odd_folder, name) for name in (inputs.DEPARTURE_RESPONSES, inputs.STOP_DETAILS))
+    responses = read_table(spark, odd_folder, inputs.DEPARTURE_RESPONSES)
+    details = read_table(spark, odd_folder, inputs.STOP_DETAILS)
     bodies = dict(responses.select("response_id", "body").collect())
-    envelopes = records(archive_responses(responses, details, LandingFolder(str(tmp_path), packed=True), warehouse).envelopes)
+    landing = LandingFolder(str(tmp_path), packed=True)
+    envelopes = records(archive_responses(responses, details, landing, warehouse).envelopes)
     assert any(row["boarding_points"] for row in envelopes)
     for row in envelopes:
         content = json.loads(row["content"])

@@ -60,7 +60,8 @@ def test_metrics_of_four_trips(spark):
 
 
 def test_route_scores_of_four_trips(spark):
-    scores = marts.route_scores(series.drift_metrics(frame(spark, RAW, FOUR_TRIPS)), frame(spark, ROUTE_COLORS, PALETTE))
+    metrics = series.drift_metrics(frame(spark, RAW, FOUR_TRIPS))
+    scores = marts.route_scores(metrics, frame(spark, ROUTE_COLORS, PALETTE))
     shown = scores.select(
         "route_id",
         "route_group_name",
@@ -140,7 +141,8 @@ def ridge_effects(rows) -> dict:
 
 
 def assert_effects(found, rows):
-    expected = {level: pytest.approx(values, abs=effects.TOLERANCE_MINUTES) for level, values in ridge_effects(rows).items()}
+    exact = ridge_effects(rows)
+    expected = {level: pytest.approx(values, abs=effects.TOLERANCE_MINUTES) for level, values in exact.items()}
     assert {row[:2]: list(row[2:]) for row in found.collect()} == expected
 
 
@@ -179,6 +181,7 @@ def test_coverage_estimates_are_close_to_exact_counts(spark, request, tables):
 
 
 def test_a_range_of_days_is_counted_from_the_daily_sketches(spark):
-    rows = [snapshot(at("12:00", day), None, trip_id=trip) for day, trips in ((7, "AB"), (8, "BC"), (9, "D")) for trip in trips]
-    counted = sketches.coverage_between(sketches.daily_sketches(frame(spark, RAW, rows)), date(2025, 3, 7), date(2025, 3, 8))
+    trips = {7: "AB", 8: "BC", 9: "D"}
+    raw = frame(spark, RAW, [snapshot(at("12:00", day), None, trip_id=trip) for day in trips for trip in trips[day]])
+    counted = sketches.coverage_between(sketches.daily_sketches(raw), date(2025, 3, 7), date(2025, 3, 8))
     assert_same_rows(counted, spark.sql("SELECT 4L AS snapshot_rows, 3L AS trips, 1L AS stops, 3L AS stop_visits"))

@@ -143,7 +143,8 @@ def test_importances_and_route_scores_describe_the_trained_model(trained):
 def test_auc_counts_ties_half_and_is_null_for_a_group_of_one_class(spark):
     rows = [("b", 0.2, 0), ("b", 0.6, 0), ("b", 0.6, 1), ("b", 0.9, 1), ("a", 0.7, 1), ("a", 0.1, 1)]
     scored = small_frame(spark, rows, f"day string, {PROBABILITY} double, {LABEL} int")
-    metrics = evaluation.classification_metrics(scored.selectExpr("*", f"int({PROBABILITY} > 0.5) AS prediction"), ["day"])
+    predicted = scored.selectExpr("*", f"int({PROBABILITY} > 0.5) AS prediction")
+    metrics = evaluation.classification_metrics(predicted, ["day"])
     assert sorted(metrics.select("day", "accuracy", "auc").collect()) == [("a", 0.5, None), ("b", 0.75, 3.5 / 4)]
 
 
@@ -198,7 +199,9 @@ def test_the_stream_scores_every_usable_departure_once(spark, warehouse, odd_fol
 
 def test_streamed_sightings_are_numbered_among_those_received_and_not_fetched_later(warehouse, model_path, tmp_path):
     def deliver(*clocks: str) -> None:
-        land(tmp_path / "landing", {f"{c.replace(':', '')}.json": envelope(at(c), [departure(at("12:20"))]) for c in clocks})
+        for clock in clocks:
+            name = clock.replace(":", "") + ".json"
+            land(tmp_path / "landing", {name: envelope(at(clock), [departure(at("12:20"))])})
         landing, schedule = LandingFolder(str(tmp_path / "landing")), Schedule(str(tmp_path / "checkpoint"))
         scoring.stream_shift_scores(landing, warehouse, schedule, model_path).awaitTermination()
 

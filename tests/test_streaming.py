@@ -72,7 +72,9 @@ class Feed:
 
 
 @pytest.mark.parametrize(("job", "table", "writes"), JOBS)
-def test_the_final_table_depends_neither_on_arrival_order_nor_on_stops(warehouse, odd_folder, tmp_path, job, table, writes):
+def test_the_final_table_depends_neither_on_arrival_order_nor_on_stops(
+    warehouse, odd_folder, tmp_path, job, table, writes
+):
     rows = pq.read_table(f"{odd_folder}/{RAW}.parquet").to_pylist()
     Random(7).shuffle(rows)
     feed = Feed(job, warehouse, tmp_path)
