@@ -7,6 +7,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from arrival_stability import tables
@@ -91,6 +92,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except _REFUSALS as refusal:
         log.error("%s", refusal)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND"):
+            raise
+        log.error("Not found: %s", ", ".join(error.getMessageParameters().values()))
+        return 1
     return 0
 
 

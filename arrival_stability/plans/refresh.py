@@ -79,4 +79,6 @@ def _attempt(task: str, items: Sequence[str], work: Callable[[], _Findings]) ->
 
 
 def _failure_count(outcome: Outcome) -> _Findings:
+    for failure in outcome.failures:
+        log.error("%s failed.", failure)
     return [(len(outcome.failures), FAILED if outcome.failures else SUCCESS)]

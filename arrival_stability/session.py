@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +68,17 @@ def write_through(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds these rows to a folder, and nothing else.
+
+    Hadoop stages the output of all jobs under one attempt number and commits whatever it finds there,
+    including the finished tasks of a job that was killed. So each application gets its own number.
+    """
+    spark = rows.sparkSession
+    spark.conf.set("mapreduce.job.application.attempt.id", spark.sparkContext.startTime % 2**31)
+    return rows.write.mode("append")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few report lines, or none, as a frame that needs no Python worker to be read."""
     if isinstance(schema, str):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrival_stability.functions.text import trimmed
-from arrival_stability.session import materialize
+from arrival_stability.session import appender, materialize
 from arrival_stability.sources.landing import LandingFolder
 
 
@@ -20,4 +20,4 @@ def add_color_file(new: DataFrame, folder: str) -> None:
     newest = read_color_files(new.sparkSession, folder).orderBy(F.desc("version_no")).limit(1)
     changed = materialize(new.subtract(newest.select(trimmed("content"))))
     if not changed.isEmpty():
-        changed.coalesce(1).write.mode("append").text(folder)
+        appender(changed.coalesce(1)).text(folder)

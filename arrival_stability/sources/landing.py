@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from arrival_stability.session import small_frame
+from arrival_stability.session import appender, small_frame
 from arrival_stability.sources.daily_table import days_of
 from arrival_stability.sources.files import ANY_FILE_AGE, SharedPath
 
 FILES_SCHEMA = "file_path string, modified_at timestamp, content string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+# Stop ids, and so file names, can hold a colon, on which the checksum layer of Hadoop's local file system fails.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -35,7 +41,7 @@ class LandingFolder:
         return (self.label or self.path).rstrip("/")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All files. A missing or empty folder has none. Files are only opened if `content` is used."""
+        """All files but those of zero bytes, which Spark skips. They are only opened if `content` is used."""
         if not SharedPath(spark, self.path).exists():
             return small_frame(spark, [], FILES_SCHEMA)
         files = self._load(spark, spark.read)
@@ -61,7 +67,7 @@ class LandingFolder:
         if folders:
             files = files.join(spark.read.schema(FILES_SCHEMA).parquet(*folders), "file_path", "left_anti")
         packs = files.select("file_path", "modified_at", "content", "day").hint("rebalance", "day")
-        packs.write.parquet(self.path, "append", partitionBy="day")
+        appender(packs).parquet(self.path, partitionBy="day")
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
@@ -70,6 +76,7 @@ class LandingFolder:
         root_depth = SharedPath(spark, self.path).uri.rstrip("/").count("/") + 1
         return (
             reader.format("binaryFile")
+            .options(**_WITHOUT_LOCAL_CHECKSUMS)
             .schema(_BINARY_FILE_SCHEMA)
             .load(self.path)
             .select(

@@ -40,7 +40,9 @@ def sole_run(warehouse: Warehouse, lease_seconds: float = LEASE_SECONDS) -> Iter
         leases = SharedPath(warehouse.spark, folder).children()
         now = leases.pop(own_name)
         if any(now - renewed_at < lease_seconds for renewed_at in leases.values()):
-            raise NamespaceBusy(f"Another run is working in {warehouse.namespace}.")
+            raise NamespaceBusy(
+                f"Another run is working in {warehouse.namespace}, or was killed within the last {lease_seconds:g} s."
+            )
         yield
     finally:
         finished.set()

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from arrival_stability.session import materialize, scratch_folder
+from arrival_stability.session import appender, materialize, scratch_folder
 from arrival_stability.sources.files import ANY_FILE_AGE, SharedPath
 
 
@@ -78,10 +78,14 @@ class Warehouse:
 
     def ensure(self, name: str, schema: StructType, day_column: str | None = None) -> None:
         """Create an empty, typed table unless the name is taken."""
+        if self.exists(name):
+            return
+        folder = SharedPath(self.spark, f"{self.location}/{name}")
+        folder.make_folder()
         layout = f"PARTITIONED BY (`{day_column}`)" if day_column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_column_list(schema)}) "
-            f"USING parquet {layout} LOCATION {_literal(f'{self.location}/{name}')}"
+            f"USING parquet {layout} LOCATION {_literal(folder.uri)}"
         )
 
     def add_missing_columns(self, name: str, fields: Iterable[StructField]) -> None:
@@ -93,7 +97,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Any other set of columns or types is refused."""
-        self.conforming(name, rows).write.insertInto(self.qualified(name))
+        appender(self.conforming(name, rows)).insertInto(self.qualified(name))
 
     def conforming(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, provided that names and types agree."""

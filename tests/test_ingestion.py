@@ -23,7 +23,7 @@ from tests.faults import stop_before_write
 
 # The cut-off and invalid files are made up for the tests.
 FILES = {
-    "2025-03-08/12-00-00_S1.json": envelope(at("12:00"), [departure(at("12:20"))] * 2),
+    "2025-03-08/12-00-00_S1:1.json": envelope(at("12:00"), [departure(at("12:20"))] * 2),
     "in the root é.json": json.dumps(json.loads(envelope(at("12:02", 7), [departure(at("12:23"))])), indent=2),
     "2025-03-08/one-bad-departure.json": envelope(at("12:04"), [departure(at("12:21")), {"expected": "soon"}]),
     "2025-03-08/cut-off.json": envelope(at("12:06"), [departure(at("12:21"))])[:-9],

@@ -58,6 +58,17 @@ def test_an_append_matches_columns_by_name_and_refuses_any_other_schema(spark, w
     assert set(table.read().collect()) == {*STORED, ("d", 5, MONDAY)}
 
 
+def test_an_append_does_not_commit_what_a_killed_job_left_in_staging(spark, warehouse):
+    warehouse.replace("facts", rows(spark, STORED).coalesce(1))
+    (stored_file,) = data_files(warehouse, "facts")
+    finished_task = stored_file.parent / "_temporary" / "0" / "task_202503080000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-left-over.parquet").write_bytes(stored_file.read_bytes())
+
+    warehouse.append("facts", rows(spark, [("d", 5, MONDAY)]))
+    assert warehouse.read("facts").count() == len(STORED) + 1
+
+
 def test_a_failed_replacement_keeps_the_table_and_a_good_one_changes_its_schema(spark, warehouse, table):
     with pytest.raises(PySparkException):
         warehouse.replace("facts", spark.range(3).selectExpr("1 / id AS share"))

@@ -140,7 +140,7 @@ def test_streaming_ingestion_heals_a_stop_between_its_writes_and_adds_nothing_tw
     assert run() == (0, 0)
     timeless = envelope(at("12:00"), [departure(at("12:20"))], fetch_timestamp=None)
     # The broken file is made up for the test.
-    land(tmp_path / "landing", {"day/timeless.json": timeless, "day/broken.json": "{"})
+    land(tmp_path / "landing", {"day/timeless_S1:1.json": timeless, "day/broken.json": "{"})
     with stop_before_write(1):
         run()
     assert run() == run() == (1, 2)
