@@ -89,8 +89,10 @@ def _contents() -> dict[str, Column]:
     path = F.concat(F.lit("$.api_response."), "list_path")
     listed = F.try_variant_get("document", path, "array<variant>")
     is_empty = json.is_empty(F.try_variant_get("document", path, "variant"))
+    # The fetch time names a day of the raw table, so text must keep to the same years as epoch numbers.
+    fetched = json.as_time(F.col("sent_fetch_time"))
     return {
-        "fetch_timestamp": json.as_time(F.col("sent_fetch_time")),
+        "fetch_timestamp": F.when(F.unix_seconds(fetched).between(*json.EPOCH_RANGE), fetched),
         "response_time": json.as_time(F.col("sent_response_time")),
         "departure_list": F.coalesce(listed, F.when(is_empty, F.array().cast("array<variant>"))),
     }

@@ -14,7 +14,7 @@ from arrival_stability.operators.palette import COLOR_COLUMNS, with_exact_colors
 from arrival_stability.operators.series import ROUTE_KEY, stop_attributes_of
 from arrival_stability.tables import STOP_ATTRIBUTES
 
-# A percentile of n drifts is an observed value, exact for up to half this many series and otherwise within
+# A percentile of n drifts is an observed value, exact below half this many series and otherwise within
 # n / 5000 ranks of the true one. Spark's default accuracy of 10,000 only just meets that bound.
 PERCENTILE_ACCURACY = 25_000
 DRIFT_THRESHOLDS = (2, 5, 10)

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint frames in every batch; Spark removes the files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch of a stream needs more generated classes than Spark keeps by default, and would compile all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -74,6 +74,15 @@ def test_each_file_is_ingested_once_and_a_bad_one_hinders_no_other(warehouse, la
     assert dict(warehouse.read(RAW).groupBy("run_id").count().collect()) == {"first": 3, "third": 1}
 
 
+def test_fetch_times_at_the_edge_of_the_calendar_do_not_stop_a_run(warehouse, tmp_path):
+    times = ("0001-01-01T00:00:00", "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59Z", "9999-12-31T23:59:59-01:00")
+    for number, time in enumerate(times):
+        land(tmp_path, {f"{number}.json": envelope(at("12:00"), [departure(at("12:20"))], fetch_timestamp=time)})
+    ingest(warehouse, LandingFolder(str(tmp_path)))
+    assert audited(warehouse) == [("failed", 0, "Invalid fetch time.")] * 2 + [("success", 1, None)] * 2
+    assert warehouse.read(RAW).count() == 2
+
+
 @pytest.mark.parametrize("finished_writes", [1, 2])
 def test_the_next_run_completes_one_that_was_stopped(warehouse, landing, finished_writes):
     with stop_before_write(finished_writes):

@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from arrival_stability.operators import effects, exploration, marts, series, sketches, trends
 from arrival_stability.queries import monitoring, trust
@@ -131,6 +132,15 @@ def test_an_anomaly_needs_a_score_above_six_on_a_route_with_ten_series(spark):
     assert flagged.collect() == [(187 / 60, 0.5)]
 
 
+def test_sketched_percentiles_of_large_groups_stay_within_their_bound(spark):
+    sizes = F.explode(F.lit([5_001, 12_499, 14_999, 150_001])).alias("size")
+    ranks = spark.range(1, 150_002, numPartitions=8).select(F.col("id").alias("drift_minutes"), sizes)
+    found = ranks.where("drift_minutes <= size").groupBy("size").agg(*marts.drift_percentiles(50, 90, 95))
+    for size, *values in found.collect():
+        exact = [-(-size * percent // 100) for percent in (50, 90, 95)]
+        assert values == pytest.approx(exact, abs=size / 5_000 if size > 12_500 else 0)
+
+
 def ridge_effects(rows) -> dict:
     levels = sorted({("route", row[0]) for row in rows} | {("stop", row[1]) for row in rows})
     design = np.array([[level in (("route", row[0]), ("stop", row[1])) for level in levels] for row in rows], float)
