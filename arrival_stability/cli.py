@@ -84,6 +84,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     warehouse = Warehouse.open(build_session(), options.namespace, options.location)
@@ -215,18 +216,20 @@ def _compact_metrics(warehouse: Warehouse, options: Namespace) -> None:
 
 @_command("start-incremental")
 def _start_incremental(warehouse: Warehouse, _: Namespace) -> None:
-    """Rebuild the metrics and the daily stop summary in the layout that `absorb` updates."""
+    """Rebuild the marts in the layout that `absorb` updates."""
     with sole_run(warehouse):
         incremental.start_incremental(warehouse)
+        _conclude(incremental.rebuild_other_summaries(warehouse))
 
 
 @_command("absorb", "stored-run-id")
 def _absorb(warehouse: Warehouse, options: Namespace) -> None:
-    """Update only the series and days that one ingestion run touched."""
+    """Update the series and days that one ingestion run touched, and the trust marts from them."""
     raw = warehouse.read(tables.RAW)
     with sole_run(warehouse):
         revision = incremental.absorb_run(warehouse, raw.where(raw.run_id == options.stored_run_id))
-    _show(revision.changes.groupBy("change").count())
+        _show(revision.changes.groupBy("change").count())
+        _conclude(incremental.rebuild_other_summaries(warehouse))
 
 
 @_command("compact-history")

@@ -60,6 +60,7 @@ def record(value: Column | str, paths: Iterable[str], data_type: str = "variant"
 
 
 def field(members: Column, path: str) -> Column:
+    """One member of a `record`."""
     return reduce(lambda parent, key: parent[key], path.split("."), members)
 
 
@@ -79,10 +80,12 @@ def entries(value: Column | str) -> Column:
 
 
 def list_size(value: Column | str) -> Column:
+    """The number of a list's elements; null for any other value."""
     return F.array_size(_cast(value, f"array<{_NOTHING}>"))
 
 
 def object_size(value: Column | str) -> Column:
+    """The number of an object's members; null for any other value."""
     return F.array_size(F.map_keys(_cast(value, f"map<string,{_NOTHING}>")))
 
 
@@ -134,6 +137,7 @@ def first_name(values: Iterable[Column]) -> Column:
 
 
 def only_string(value: Column) -> Column:
+    """A string; null for any other kind. Unlike the `as_*` readers, the `only_*` ones convert nothing."""
     return F.when(is_kind(value, "string"), _cast(value, "string"))
 
 

@@ -26,4 +26,5 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 
 def fingerprint_sql(columns: Sequence[str]) -> str:
+    """`fingerprint` as SQL text, for views."""
     return "xxhash64({})".format(", ".join(f"`{name}`, isnull(`{name}`)" for name in columns))

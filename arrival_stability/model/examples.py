@@ -49,6 +49,7 @@ def sighting_ties() -> list[Column | str]:
 
 
 def has_finite_countdown() -> Column:
+    """Not true for null, infinity and NaN, which Spark sorts above infinity."""
     return F.abs(COUNTDOWN) < float("inf")
 
 

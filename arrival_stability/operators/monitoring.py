@@ -43,6 +43,7 @@ def recent_audit(audit: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def latest_run_id(audit: DataFrame) -> str | None:
+    """The run of the newest audit row, if there is any."""
     return audit.agg(F.max(F.struct(_RUN_TIME, "run_id"))["run_id"]).first()[0]
 
 
@@ -178,7 +179,7 @@ def vanished_departures(
         .withColumn("minutes_left", minutes_between("last_estimate", "last_seen_at"))
         .where(F.col("minutes_left") > lead_minutes)
     )
-    polls = raw.select("source_stop_id", F.col(FETCHED).alias("next_poll_at")).distinct()
+    polls = materialize(raw.select("source_stop_id", F.col(FETCHED).alias("next_poll_at")).distinct())
     followed = with_previous(polls, ["source_stop_id"], "next_poll_at", F.col("next_poll_at"), "last_seen_at")
     followed_soon = followed.where(exact_minutes_between("next_poll_at", "last_seen_at") <= poll_gap_minutes)
     return last_sightings.join(followed_soon, ["source_stop_id", "last_seen_at"]).select(

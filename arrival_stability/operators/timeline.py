@@ -26,6 +26,7 @@ _SLICE = [*_GROUP, "_slice"]
 
 
 def slice_number(time: str) -> Column:
+    """The slice that holds the time. Slices start on the hour, so none spans two days."""
     return period_number(time, SLICE_SECONDS)
 
 

@@ -14,6 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrival_stability import tables
 from arrival_stability.functions.clock import utc_day
 from arrival_stability.operators.joins import key_set, null_safe_join, rows_in, rows_not_in
 from arrival_stability.operators.marts import daily_stop_summary
@@ -25,7 +26,8 @@ from arrival_stability.operators.series import (
     sightings,
 )
 from arrival_stability.operators.timeline import slice_number
-from arrival_stability.plans.outcome import JobFailed
+from arrival_stability.plans.build import build_marts
+from arrival_stability.plans.outcome import JobFailed, Outcome
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.warehouse import Warehouse
@@ -53,6 +55,7 @@ class Revision:
         return unchanged.unionByName(self.changes.drop("change"))
 
     def apply(self) -> None:
+        """Write the changes to the stored metrics."""
         self.metrics.replace_days(self.revised_days(), self.days)
 
 
@@ -87,6 +90,12 @@ def absorb_run(warehouse: Warehouse, new_rows: DataFrame, computed_at: datetime
     return revision
 
 
+def rebuild_other_summaries(warehouse: Warehouse) -> Outcome:
+    """Rebuild the daily route summary and the trust marts from the stored metrics, without the raw table."""
+    warehouse.ensure(tables.ROUTE_COLORS, tables.ROUTE_COLORS_SCHEMA)
+    return build_marts(warehouse, warehouse, (tables.STAGED_COLORS, tables.DAILY_ROUTES, *tables.TRUST_MARTS))
+
+
 def revise_metrics(
     warehouse: Warehouse,
     arrived: DataFrame,

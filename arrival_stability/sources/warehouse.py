@@ -67,6 +67,7 @@ class Warehouse:
         return self._details(name)["location"]
 
     def is_laid_out_by(self, name: str, day_column: str) -> bool:
+        """Whether the table exists and is partitioned by just that column."""
         return self.exists(name) and self._details(name).get("partition_columns") == [day_column]
 
     def attach(self, name: str, path: str) -> None:

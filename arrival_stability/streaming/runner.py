@@ -23,6 +23,7 @@ class Schedule:
     def start(
         self, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
+        """Start handing each batch and its number to `apply_batch`, which must tolerate a repeat."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)

@@ -49,3 +49,4 @@ def test_live_and_incremental_tables_follow_the_raw_table(run, warehouse, tmp_pa
     (entry,) = records(warehouse.read(BOARD))
     assert (entry["earliest_estimate"], entry["estimated_departure"]) == (at("12:20"), at("12:24"))
     assert warehouse.read(tables.DAILY_STOPS).select("avg_drift_minutes").collect() == [(4,)]
+    assert warehouse.read(tables.ROUTE_SCORES).select("eta_trust_score").collect() == [(64,)]
