@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ class Warehouse:
         if not known:
             place = f"LOCATION {_literal(SharedPath(spark, location).uri)}" if location else ""
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} {place}")
-        warehouse = cls(spark, namespace, spark.catalog.getDatabase(_quoted(namespace)).locationUri.rstrip("/"))
+        folder = unquote(spark.catalog.getDatabase(_quoted(namespace)).locationUri)
+        warehouse = cls(spark, namespace, folder.rstrip("/"))
         if not known:
             warehouse._attach_stored_tables()
         return warehouse

@@ -84,6 +84,16 @@ def test_a_new_catalog_finds_the_tables_in_the_namespace_folder(spark, warehouse
     assert reopened.is_laid_out_by("facts", "day")
 
 
+def test_tables_stay_inside_a_location_whose_name_needs_escaping(spark, tmp_path):
+    folder = tmp_path / "rider's 100% data+"
+    warehouse = Warehouse.open(spark, "awkward_location", str(folder))
+    table = DailyTable.open(warehouse, "facts", "day", rows(spark, []).schema)
+    for new in (STORED, [("d", 5, MONDAY)]):
+        table.upsert(rows(spark, new), ["key", "day"])
+    assert table.read().count() == len(STORED) + 1
+    assert list(tmp_path.iterdir()) == [folder]
+
+
 def test_an_upsert_matches_null_keys_and_leaves_the_files_of_other_days(spark, warehouse, table):
     before = data_files(warehouse, "facts")
     table.upsert(rows(spark, [(None, 20, MONDAY), ("d", 5, MONDAY)]), ["key", "day"])
