@@ -55,7 +55,7 @@ def fingerprints(
     texts = docs.select(
         *(F.col(key).alias(name) for key, name in zip(keys, key_names)),
         F.xxhash64(whole_text()).alias("text_hash"),
-        F.struct(F.lit(0), *(F.col(f"`{name}`") for name in others)).alias("others"),
+        F.struct(F.lit(0).alias("text"), *(F.col(f"`{name}`") for name in others)).alias("others"),
         terms(whole_text()).alias("terms"),
     )
     document = [*key_names, "text_hash"]

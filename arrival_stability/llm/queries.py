@@ -24,6 +24,21 @@ from arrival_stability.sources.dataset import read_table
 SHARDS = 16
 FOLDS = 5
 
+# What `archived_pages` must read back, in DuckDB's SQL.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+       if(is_revisit, 'revisit', 'response') AS record_type,
+       if(is_revisit, last_page_id, NULL) AS refers_to
+FROM (
+    SELECT page_id,
+           strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_page_id,
+           payload_bytes >= 1000 AND page_id < last_page_id AS is_revisit
+    FROM pages
+)
+"""
+
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
