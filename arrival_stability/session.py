@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -27,6 +29,10 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_settings_lock = threading.Lock()
+# For each setting that is changed just now: how many blocks need that, and its value before them.
+_changed_settings: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session, in any time zone."""
@@ -70,15 +76,36 @@ def write_through(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def appender(rows: DataFrame) -> DataFrameWriter:
-    """A writer that adds these rows to a folder, and nothing else.
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Blocks may overlap in several threads; the last one restores it."""
+    with _settings_lock:
+        blocks, original = _changed_settings.get((spark, name)) or (0, spark.conf.get(name, None))
+        _changed_settings[spark, name] = (blocks + 1, original)
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            blocks, original = _changed_settings.pop((spark, name))
+            if blocks > 1:
+                _changed_settings[spark, name] = (blocks - 1, original)
+            elif original is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, original)
+
+
+@contextmanager
+def appending(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer that, within the block, adds these rows to a folder and nothing else.
 
     Hadoop stages the output of all jobs under one attempt number and commits whatever it finds there,
     including the finished tasks of a job that was killed. So each application gets its own number.
     """
     spark = rows.sparkSession
-    spark.conf.set("mapreduce.job.application.attempt.id", spark.sparkContext.startTime % 2**31)
-    return rows.write.mode("append")
+    with temporary_setting(spark, "mapreduce.job.application.attempt.id", str(spark.sparkContext.startTime % 2**31)):
+        yield rows.write.mode("append")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrival_stability.functions.text import trimmed
-from arrival_stability.session import appender, materialize
-from arrival_stability.sources.landing import LandingFolder
+from arrival_stability.session import appending, materialize, small_frame
+from arrival_stability.sources.files import SharedPath
 
 
 def read_color_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file's `content` with a `version_no`, its arrival time. A missing path has no versions."""
-    return LandingFolder(path).read(spark).select(F.unix_micros("modified_at").alias("version_no"), "content")
+    if not SharedPath(spark, path).exists():
+        return small_frame(spark, [], "version_no long, content string")
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        F.unix_micros("modificationTime").alias("version_no"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
 
 
 def add_color_file(new: DataFrame, folder: str) -> None:
@@ -20,4 +25,5 @@ def add_color_file(new: DataFrame, folder: str) -> None:
     newest = read_color_files(new.sparkSession, folder).orderBy(F.desc("version_no")).limit(1)
     changed = materialize(new.subtract(newest.select(trimmed("content"))))
     if not changed.isEmpty():
-        appender(changed.coalesce(1)).text(folder)
+        with appending(changed.coalesce(1)) as writer:
+            writer.text(folder)

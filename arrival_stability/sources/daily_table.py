@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from arrival_stability.operators.joins import rows_in, rows_not_in
+from arrival_stability.operators.joins import rows_not_in
 from arrival_stability.sources.files import SharedPath
 from arrival_stability.sources.warehouse import SchemaMismatch, Warehouse
 
@@ -20,6 +21,10 @@ def days_of(rows: DataFrame, day: Column | str) -> set[date]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
+def is_among(day: Column, days: Collection[date]) -> Column:
+    return day.isin([F.expr(f"DATE '{one}'") for one in sorted(days)])
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """A warehouse table partitioned by `day_column`. Reading and appending also work without that layout.
@@ -27,26 +32,33 @@ class DailyTable:
     Parquet has no transactions: a stop in the middle of an overwrite can lose a day. New versions of
     days are therefore first written aside, and noted as pending until they are in place. Whoever
     opens the table next finishes the work, so a stopped job can simply be run again.
+
+    With a `sort_column`, each file is sorted by it, so that a filter on it skips most pages.
     """
 
     warehouse: Warehouse
     name: str
     day_column: str
+    sort_column: str | None = None
 
     @classmethod
-    def open(cls, warehouse: Warehouse, name: str, day_column: str, schema: StructType) -> DailyTable:
+    def open(
+        cls, warehouse: Warehouse, name: str, day_column: str, schema: StructType, sort_column: str | None = None
+    ) -> DailyTable:
         """The table, created if absent."""
         warehouse.ensure(name, schema, day_column)
-        table = cls(warehouse, name, day_column)
+        table = cls(warehouse, name, day_column, sort_column)
         if note := table._pending_note.read_text():
             version, *days = note.split()
             table._publish_pending(version, set(map(date.fromisoformat, days)))
         return table
 
     @classmethod
-    def rebuild(cls, warehouse: Warehouse, name: str, day_column: str, rows: DataFrame) -> DailyTable:
+    def rebuild(
+        cls, warehouse: Warehouse, name: str, day_column: str, rows: DataFrame, sort_column: str | None = None
+    ) -> DailyTable:
         """The table with just these rows, whatever it held or had pending."""
-        table = cls(warehouse, name, day_column)
+        table = cls(warehouse, name, day_column, sort_column)
         table._pending_note.write_text("")
         warehouse.replace(name, table._gathered(rows), day_column)
         return table
@@ -54,14 +66,7 @@ class DailyTable:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or all. Files of other days are not opened."""
         rows = self.warehouse.read(self.name)
-        if days is None:
-            return rows
-        literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        return rows.where(f"`{self.day_column}` IN ({literals})" if days else "false")
-
-    def days_holding(self, keys: DataFrame) -> set[date]:
-        """The days on which rows with these keys are stored. Only the key columns are scanned."""
-        return days_of(rows_in(self.read(), keys), self.day_column)
+        return rows if days is None else rows.where(is_among(F.col(self.day_column), days))
 
     def append(self, rows: DataFrame, days: Collection[date]) -> None:
         """Add rows that lie on `days`.
@@ -131,7 +136,8 @@ class DailyTable:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows arranged to give each day few files. Spark splits a large day among several tasks."""
-        return rows.hint("rebalance", self.day_column)
+        gathered = rows.hint("rebalance", self.day_column)
+        return gathered.sortWithinPartitions(self.day_column, self.sort_column) if self.sort_column else gathered
 
     def _partition(self, day: date) -> str:
         return f"PARTITION (`{self.day_column}` = '{day}')"

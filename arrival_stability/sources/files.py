@@ -31,6 +31,13 @@ class SharedPath:
         listing = self._system.listStatus(self._path)
         return {status.getPath().getName(): status.getModificationTime() / 1000 for status in listing}
 
+    def matches(self, prefix: str) -> list[str]:
+        """The names in a folder that start with a plain prefix. The others are not brought to Python."""
+        if not self.exists():
+            return []
+        wanted = self._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+        return [status.getPath().getName() for status in self._system.listStatus(self._path, wanted)]
+
     def read_text(self) -> str:
         """The file's text, which is empty for a missing file."""
         if not self.exists():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +13,7 @@ from arrival_stability.sources.files import SharedPath
 from arrival_stability.sources.warehouse import Warehouse
 
 LEASE_SECONDS = 300
+RETRY_SECONDS = 2
 
 
 class NamespaceBusy(RuntimeError):
@@ -18,8 +21,8 @@ class NamespaceBusy(RuntimeError):
 
 
 @contextmanager
-def sole_run(warehouse: Warehouse, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the namespace for the length of the block, or raise `NamespaceBusy`.
+def sole_run(warehouse: Warehouse, lease_seconds: float = LEASE_SECONDS, patience_seconds: float = 0) -> Iterator[None]:
+    """Hold the namespace for the length of the block, or raise `NamespaceBusy` if it stays taken for `patience_seconds`.
 
     A run announces itself with a file and then looks for others, so of two that start together at
     least one gives way. The file is renewed while the run lasts. That of a killed run goes stale after
@@ -33,16 +36,25 @@ def sole_run(warehouse: Warehouse, lease_seconds: float = LEASE_SECONDS) -> Iter
         while not finished.wait(lease_seconds / 5):
             own.write_text("")
 
-    renewer = threading.Thread(target=renew, daemon=True)
-    own.write_text("")
-    renewer.start()
-    try:
+    def is_alone() -> bool:
         leases = SharedPath(warehouse.spark, folder).children()
         now = leases.pop(own_name)
-        if any(now - renewed_at < lease_seconds for renewed_at in leases.values()):
+        return all(now - renewed_at >= lease_seconds for renewed_at in leases.values())
+
+    deadline = time.monotonic() + patience_seconds
+    own.write_text("")
+    while not is_alone():
+        own.remove()
+        if time.monotonic() >= deadline:
             raise NamespaceBusy(
                 f"Another run is working in {warehouse.namespace}, or was killed within the last {lease_seconds:g} s."
             )
+        time.sleep(random.uniform(0, RETRY_SECONDS))
+        own.write_text("")
+
+    renewer = threading.Thread(target=renew, daemon=True)
+    renewer.start()
+    try:
         yield
     finally:
         finished.set()

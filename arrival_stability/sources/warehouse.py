@@ -1,4 +1,7 @@
-"""A namespace of Parquet tables and views in Spark's catalog."""
+"""A namespace of Parquet tables and views in Spark's catalog.
+
+A session without a metastore forgets its catalog, so each table's columns and day column are also noted in its folder.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,36 @@ import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from arrival_stability.session import appender, materialize, scratch_folder
+from arrival_stability.session import appending, scratch_folder
 from arrival_stability.sources.files import ANY_FILE_AGE, SharedPath
 
+FILES_PER_BATCH = 1_000
+
+# A table that is replaced takes turns between two folders with these endings.
+_SIDES = (".a", ".b")
+_LAYOUT_NOTE = "_layout-"
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table with other columns or types."""
 
 
+class _Layout(NamedTuple):
+    """What a note says about a folder. Of a table's notes, that with the greatest number is in force."""
+
+    number: int
+    folder: str
+    columns: str
+    day_column: str | None
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of `namespace`, which is `schema` or `catalog.schema`. New ones go under `location`."""
@@ -32,17 +51,14 @@ class Warehouse:
     def open(cls, spark: SparkSession, namespace: str, location: str | None = None) -> Warehouse:
         """The namespace, created if absent; an existing one keeps its own location.
 
-        A session without a metastore forgets its catalog when it ends, so a namespace that had to be
-        created takes up the tables that already lie in its folder.
+        Tables that lie in its folder but are not in the catalog are entered there.
         """
-        known = spark.catalog.databaseExists(_quoted(namespace))
-        if not known:
+        if not spark.catalog.databaseExists(_quoted(namespace)):
             place = f"LOCATION {_literal(SharedPath(spark, location).uri)}" if location else ""
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} {place}")
         folder = unquote(spark.catalog.getDatabase(_quoted(namespace)).locationUri)
         warehouse = cls(spark, namespace, folder.rstrip("/"))
-        if not known:
-            warehouse._attach_stored_tables()
+        warehouse._attach_stored_tables()
         return warehouse
 
     @classmethod
@@ -61,9 +77,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
-    def read_stream(self, name: str) -> DataFrame:
-        """The rows of an append-only table: those it has, and then those that are added."""
-        return self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(self.qualified(name))
+    def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of an append-only table: those it has, oldest files first, and then those that are added."""
+        reader = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH).table(self.qualified(name))
 
     def location_of(self, name: str) -> str:
         return self._details(name)["location"]
@@ -81,26 +98,24 @@ class Warehouse:
 
     def ensure(self, name: str, schema: StructType, day_column: str | None = None) -> None:
         """Create an empty, typed table unless the name is taken."""
-        if self.exists(name):
-            return
-        folder = SharedPath(self.spark, f"{self.location}/{name}")
-        folder.make_folder()
-        layout = f"PARTITIONED BY (`{day_column}`)" if day_column else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_column_list(schema)}) "
-            f"USING parquet {layout} LOCATION {_literal(folder.uri)}"
-        )
+        if not self.exists(name):
+            self._enter(name, self._note_layout(name, f"{self.location}/{name}", schema, day_column))
 
     def add_missing_columns(self, name: str, fields: Iterable[StructField]) -> None:
-        """Widen a table in the catalog alone. No file is rewritten; old rows read null in the new columns."""
-        present = _types_by_name(self.read(name))
-        missing = [field for field in fields if field.name.lower() not in present]
+        """Widen a table. No file is rewritten; old rows read null in the new columns."""
+        table = self.read(name)
+        missing = [field for field in fields if field.name.lower() not in _types_by_name(table)]
         if missing:
+            details = self._details(name)
+            (day_column,) = details.get("partition_columns") or [None]
+            if details["location"].startswith(f"{self.location}/"):
+                self._note_layout(name, details["location"], [*table.schema, *missing], day_column)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({_column_list(missing)})")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Any other set of columns or types is refused."""
-        appender(self.conforming(name, rows)).insertInto(self.qualified(name))
+        with appending(self.conforming(name, rows)) as writer:
+            writer.insertInto(self.qualified(name))
 
     def conforming(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, provided that names and types agree."""
@@ -113,13 +128,13 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Replace a table's data and schema, and return what was stored.
 
-        An existing table is only touched once the new rows are complete, so a computation that fails
-        leaves it as it was.
+        The rows are written once, to the folder that the table is not using, and only then is the table pointed
+        there. So a write that fails or is stopped leaves it as it was, and readers of the old rows are not disturbed.
         """
-        if self.exists(name):
-            rows = materialize(rows)
-        path = f"{self.location}/{name}"
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", day_column, path=path)
+        in_use = self.location_of(name) if self.exists(name) else ""
+        folder = f"{self.location}/{name}{_SIDES[in_use.endswith(_SIDES[0])]}"
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", day_column)
+        self._enter(name, self._note_layout(name, folder, rows.schema, day_column))
         return self.read(name).select(*rows.columns)
 
     def publish_view(self, name: str, query: str) -> None:
@@ -128,15 +143,54 @@ class Warehouse:
     def _details(self, name: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON").collect()[0][0])
 
+    def _notes(self, name: str) -> list[tuple[int, str]]:
+        """The numbers and folders of a table's notes, newest first."""
+        folders = (f"{self.location}/{name}{side}" for side in ("", *_SIDES))
+        notes = ((child, folder) for folder in folders for child in SharedPath(self.spark, folder).matches(_LAYOUT_NOTE))
+        return sorted(((int(note.removeprefix(_LAYOUT_NOTE)), folder) for note, folder in notes), reverse=True)
+
+    def _note_layout(self, name: str, folder: str, fields: Iterable[StructField], day_column: str | None) -> _Layout:
+        number = max(self._notes(name), default=[0])[0] + 1
+        layout = _Layout(number, folder, _column_list(fields), day_column)
+        SharedPath(self.spark, f"{folder}/{_LAYOUT_NOTE}{number}").write_text(json.dumps(layout[2:]))
+        return layout
+
+    def _noted_layout(self, name: str) -> _Layout | None:
+        """The layout in force. A note whose writer was stopped is empty, and does not count."""
+        for number, folder in self._notes(name):
+            if text := SharedPath(self.spark, f"{folder}/{_LAYOUT_NOTE}{number}").read_text():
+                return _Layout(number, folder, *json.loads(text))
+        return None
+
+    def _enter(self, name: str, layout: _Layout) -> None:
+        """Point a name at a folder. For a table without days whose columns stay, that is a single step."""
+        table, place = self.qualified(name), f"LOCATION {_literal(layout.folder)}"
+        if self.exists(name):
+            has_days = layout.day_column or self._details(name).get("partition_columns")
+            if not has_days and _column_list(self.spark.table(table).schema) == layout.columns:
+                self.spark.sql(f"ALTER TABLE {table} SET {place}")
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        days = f"PARTITIONED BY (`{layout.day_column}`)" if layout.day_column else ""
+        self.spark.sql(f"CREATE TABLE {table} ({layout.columns}) USING parquet {days} {place}")
+        if layout.day_column and SharedPath(self.spark, layout.folder).matches(f"{layout.day_column}="):
+            self.spark.catalog.recoverPartitions(table)
+
     def _attach_stored_tables(self) -> None:
-        for name in SharedPath(self.spark, self.location).children():
-            try:
-                if name.isidentifier() and not name.startswith("_"):
-                    self.attach(name, f"{self.location}/{name}")
-            except AnalysisException as error:
-                # A table that never got a row has no file to take a schema from; its job creates it again.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
+        for name in {folder.partition(".")[0] for folder in SharedPath(self.spark, self.location).children()}:
+            if name.isidentifier() and not name.startswith("_") and not self.exists(name):
+                if layout := self._noted_layout(name):
+                    self._enter(name, layout)
+                else:
+                    self._attach_foreign_folder(name)
+
+    def _attach_foreign_folder(self, name: str) -> None:
+        try:
+            self.attach(name, f"{self.location}/{name}")
+        except AnalysisException as error:
+            # A table whose first write was stopped has no file to take a schema from; its job creates it again.
+            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                raise
 
 
 def _types_by_name(frame: DataFrame) -> dict[str, str]:

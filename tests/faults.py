@@ -1,10 +1,11 @@
-"""Stopping a job just before one of its writes, as the loss of its machine would."""
+"""Stopping a job just before one of its writes, as the loss of its machine would, and watching what it opens."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -43,3 +44,22 @@ def stop_before_write(number: int, stop: type[BaseException] = Stopped) -> Itera
         with pytest.raises((stop, StreamingQueryException)) as raised:
             yield
         assert raised.type is stop or stop.__name__ in str(raised.value)
+
+
+def files_of_day(warehouse: Warehouse, day: str) -> list[Path]:
+    """The data files that any table of the namespace has for a day."""
+    return list(Path(warehouse.location.removeprefix("file:")).glob(f"*/*={day}/*.parquet"))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block, a job that opens one of these Parquet files fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -12,15 +12,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from arrival_stability.plans.ingest import open_raw_table
+from arrival_stability.plans.build import build_marts
+from arrival_stability.plans.colors import load_route_colors
+from arrival_stability.plans.ingest import open_audit_table, open_raw_table
 from arrival_stability.queries.inputs import LEGACY_RAW
 from arrival_stability.session import shared_folder, small_frame
+from arrival_stability.sources import day_index
 from arrival_stability.sources.daily_table import DailyTable
 from arrival_stability.sources.lease import NamespaceBusy, sole_run
 from arrival_stability.sources.warehouse import SchemaMismatch, Warehouse
 from arrival_stability.tables import RAW, RAW_COLUMNS
 from tests.builders import at, frame, snapshot
-from tests.faults import Stopped
+from tests.faults import Stopped, files_of_day, unreadable
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
 STORED = [("a", 1, MONDAY), (None, 2, MONDAY), ("b", 3, TUESDAY), ("c", 4, WEDNESDAY)]
@@ -49,6 +52,19 @@ def test_widening_an_old_raw_table_rewrites_no_file_and_can_be_repeated(spark, w
     assert data_files(warehouse, RAW) == before
 
 
+def test_a_widened_table_is_still_wide_in_a_new_catalog(spark, warehouse):
+    old_rows = [snapshot(at(f"12:0{minute}"), at(f"12:2{minute}")) for minute in (0, 3)]
+    warehouse.replace(RAW, frame(spark, LEGACY_RAW, old_rows), "ingestion_date")
+    open_raw_table(warehouse)
+    open_audit_table(warehouse)
+    load_route_colors(warehouse, None)
+
+    reopened = Warehouse.open(spark, f"{warehouse.namespace}_again", warehouse.location)
+    assert sorted(reopened.read(RAW).columns) == sorted(RAW_COLUMNS)
+    assert build_marts(reopened, reopened).failures == ()
+    assert reopened.read("eta_trust_stop_scores").select("p90_drift_minutes", "stop_city").collect() == [(3, None)]
+
+
 def test_an_append_matches_columns_by_name_and_refuses_any_other_schema(spark, warehouse, table):
     new = rows(spark, [("d", 5, MONDAY)])
     for wrong in (new.withColumn("extra", F.lit(1)), new.drop("value"), new.withColumn("value", F.lit(5.0))):
@@ -67,6 +83,7 @@ def test_an_append_does_not_commit_what_a_killed_job_left_in_staging(spark, ware
 
     warehouse.append("facts", rows(spark, [("d", 5, MONDAY)]))
     assert warehouse.read("facts").count() == len(STORED) + 1
+    assert spark.conf.get("mapreduce.job.application.attempt.id", None) is None
 
 
 def test_a_failed_replacement_keeps_the_table_and_a_good_one_changes_its_schema(spark, warehouse, table):
@@ -76,6 +93,32 @@ def test_a_failed_replacement_keeps_the_table_and_a_good_one_changes_its_schema(
     assert warehouse.replace("facts", table.read().agg(F.sum("value").alias("total"))).collect() == [(10,)]
 
 
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_a_replacement_is_written_once_and_counts_only_when_it_is_whole(spark, warehouse, day_column):
+    for number, value in enumerate((10, 20, 30)):
+        current = [("a", value, MONDAY)]
+        with mock.patch.object(type(rows(spark, [])), "checkpoint", side_effect=AssertionError):
+            warehouse.replace("facts", rows(spark, current), day_column)
+        with mock.patch.object(Warehouse, "_note_layout", side_effect=Stopped), pytest.raises(Stopped):
+            warehouse.replace("facts", rows(spark, STORED), day_column)
+        reopened = Warehouse.open(spark, f"{warehouse.namespace}_{number}", warehouse.location)
+        assert warehouse.read("facts").collect() == reopened.read("facts").collect() == current
+
+
+def test_an_index_finds_a_keys_days_and_stays_small(spark, warehouse, table, monkeypatch):
+    monkeypatch.setattr(day_index, "MAX_RUNS", 2)
+    index = day_index.DayIndex.open(DailyTable(warehouse, "facts", "day", sort_column="key"), ["key"])
+    for _ in range(2):
+        index.add(rows(spark, [(None, 5, WEDNESDAY)]))
+    table.append(rows(spark, [(None, 5, WEDNESDAY)]), [WEDNESDAY])
+    assert warehouse.read("facts_days").count() == len(STORED) + 1
+
+    with unreadable(files_of_day(warehouse, str(TUESDAY))):
+        for key, values in ((None, [2, 5]), ("a", [1])):
+            found, days = index.search(small_frame(spark, [(key,)], "key string"), [WEDNESDAY])
+            assert (sorted(row.value for row in found.collect()), days) == (values, {MONDAY, WEDNESDAY})
+
+
 def test_a_new_catalog_finds_the_tables_in_the_namespace_folder(spark, warehouse, table):
     warehouse.ensure("never_filled", table.read().schema, "day")
     DailyTable(warehouse, "never_filled", "day").append(rows(spark, []), [MONDAY])
@@ -143,6 +186,14 @@ def test_the_lease_of_a_killed_run_expires(warehouse):
         assert abandoned.exists()
 
 
+def test_a_patient_run_waits_for_the_lease(warehouse):
+    other = Path(warehouse.location.removeprefix("file:"), "_leases", "other")
+    other.parent.mkdir()
+    other.touch()
+    with sole_run(warehouse, lease_seconds=1, patience_seconds=30):
+        assert time.time() - other.stat().st_mtime > 0.9
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None
