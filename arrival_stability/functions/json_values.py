@@ -29,6 +29,14 @@ ISO_TIME = (
 )
 FULL_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 
+# VARIANT drops a number's trailing zeros and exponent. Where a number stands for its text, it is therefore parsed as a
+# string behind this mark, which Unicode reserves for such private use.
+_NUMBER_MARK = "\ufdd0"
+# The endings of the keys that hold ids, names and flags.
+_TEXT_KEYS = "[iI]d|[nN]ame|[cC]ode|headsign|city|[sS]tation|RealTime|real_time|monitored"
+_FRACTIONAL_TEXT = rf':(?=\s*+(?:-?\d++[.eE]|-0))(?<=(?:{_TEXT_KEYS})"\s{{0,16}}:)\s*+'
+_JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+
 # JSON kinds by the first letters of the type that Spark infers for a value.
 _KINDS = {
     "VOID": "null",
@@ -45,6 +53,11 @@ _KINDS = {
 _NOTHING = "struct<_:int>"
 
 
+def keeping_number_texts(json_text: Column | str) -> Column:
+    """JSON in which `7.0`, as an id, name or flag, will read as `7.0` and not as `7`. Read it with `as_text`."""
+    return F.regexp_replace(json_text, _FRACTIONAL_TEXT + _JSON_NUMBER, f':"{_NUMBER_MARK}$1"')
+
+
 def member(value: Column | str, path: str, data_type: str = "variant") -> Column:
     """What an object holds under a dotted, case-sensitive path; null for any other value.
 
@@ -132,7 +145,7 @@ def first_filled(preferred: Column, fallback: Column) -> Column:
 
 
 def first_name(values: Iterable[Column]) -> Column:
-    """The first value that can be an id or name: a non-empty string, or a number as its digits."""
+    """The first value that can be an id or name: a non-empty string, or a number as its text."""
     return as_text(_first(values, lambda value: is_kind(value, "string", "number") & ~is_empty_string(value)))
 
 
@@ -151,7 +164,12 @@ def only_boolean(value: Column) -> Column:
 
 def as_text(value: Column | str) -> Column:
     """A string as it is, and any other value but null as its JSON."""
-    return _cast(value, "string")
+    return F.replace(_cast(value, "string"), F.lit(_NUMBER_MARK))
+
+
+def as_json(value: Column | str) -> Column:
+    """An object or list as JSON, with its numbers as `keeping_number_texts` found them."""
+    return F.regexp_replace(_cast(value, "string"), f'"{_NUMBER_MARK}([^"]*)"', "$1")
 
 
 def as_flag(value: Column) -> Column:
@@ -161,7 +179,7 @@ def as_flag(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number, or decimal text that may be padded."""
-    text = trimmed(as_text(value))
+    text = trimmed(_cast(value, "string"))
     return F.coalesce(only_number(value), F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
@@ -169,7 +187,7 @@ def as_time(value: Column) -> Column:
     """A JSON number as epoch seconds, or ISO 8601 text with a full date, in UTC unless it says otherwise."""
     seconds = _cast(value, "decimal(18,6)")
     from_epoch = F.when(seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds))
-    return F.when(is_kind(value, "number"), from_epoch).otherwise(_iso_time(as_text(value)))
+    return F.when(is_kind(value, "number"), from_epoch).otherwise(_iso_time(_cast(value, "string")))
 
 
 def is_invalid_number(value: Column, number: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from arrival_stability.functions import json_values as json
 from arrival_stability.functions.clock import utc_day
-from arrival_stability.operators.documents import with_computed_once
+from arrival_stability.operators.documents import MAX_DOCUMENT_BYTES, with_computed_once
 from arrival_stability.operators.envelopes import open_envelopes, with_name_overrides
 from arrival_stability.tables import (
     AUDIT_SCHEMA,
@@ -220,7 +220,9 @@ def _file_error() -> Column:
     first_fault = F.get(F.flatten("departures.faults"), 0)["field_name"]
     bad_response_time = json.is_invalid_time(F.col("sent_response_time"), F.col("response_time"))
     return (
-        F.when(~F.col("is_envelope"), "The file is not one JSON object.")
+        F.when(F.isnull("file_bytes"), "The file vanished before it could be read.")
+        .when(~F.col("is_envelope") & (F.col("file_bytes") > MAX_DOCUMENT_BYTES), "The file is too large to parse.")
+        .when(~F.col("is_envelope"), "The file is not one JSON object.")
         .when(json.is_invalid_time(F.col("sent_fetch_time"), F.col("fetch_timestamp")), "Invalid fetch time.")
         .when(F.isnull("departures"), "The departures are not a list.")
         .when(bad_response_time & (F.array_size("departures") > 0), "Invalid response time.")
@@ -246,7 +248,7 @@ def _departure_fields() -> dict[str, Column]:
         "stop_code": F.coalesce(point["code"], "stop_group.code"),
         "stop_city": F.col("stop_group.city"),
         "is_station": F.col("stop_group.is_station"),
-        "raw_departure_json": json.as_text("departure.sent"),
+        "raw_departure_json": json.as_json("departure.sent"),
     }
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from arrival_stability.functions import json_values as json
 
 HTTP_OK = 200
+# The most that Spark holds in one VARIANT.
+MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
 
 
 def with_computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -45,8 +45,9 @@ def with_name_overrides(envelopes: DataFrame, entries: DataFrame | None) -> Data
 
 def open_envelopes(files: DataFrame) -> DataFrame:
     """One row per readable file, whatever it holds. Parts that are missing or malformed are null."""
-    headers = with_computed_once(with_document(readable_files(files), "content"), _header())
-    return with_computed_once(headers, _contents()).drop("content", "document")
+    texts = with_computed_once(readable_files(files), {"text": json.keeping_number_texts("content")})
+    headers = with_computed_once(with_document(texts, "text"), _header())
+    return with_computed_once(headers, _contents()).drop("content", "text", "document")
 
 
 def envelope_inventory(files: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
@@ -73,6 +74,7 @@ def _header() -> dict[str, Column]:
 
     holds_list = [F.when(json.has_member("document", f"api_response.{path}"), path) for path in LIST_PATHS]
     return {
+        "file_bytes": F.octet_length("text"),
         "is_envelope": json.is_object("document"),
         "source_stop_id": F.coalesce(json.first_name([part("stop_id")]), F.lit(UNKNOWN_STOP)),
         "polled_stop_name": json.first_name([part("stop_name")]),

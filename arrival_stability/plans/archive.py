@@ -18,7 +18,7 @@ POLL_OUTCOMES = "poll_outcomes"
 
 @dataclass(frozen=True)
 class Archive:
-    """The envelopes that were made, under their full paths, and how each stop's poll went."""
+    """The envelopes as the landing folder now holds them, under their full paths, and how each stop's poll went."""
 
     envelopes: DataFrame
     outcomes: DataFrame
@@ -29,11 +29,12 @@ def archive_responses(
 ) -> Archive:
     """Add each usable answer to a packed landing folder, and store the outcome of every poll.
 
-    Running again adds no second copy of an envelope.
+    Running again adds no second copy of an envelope. A later answer for the same path takes the place of the stored one.
     """
     checked = materialize(check_responses(responses))
     envelopes = materialize(wrap_responses(checked, detail_responses))
-    landing.add(envelopes.withColumns({"modified_at": F.current_timestamp(), "day": utc_day("fetch_timestamp")}))
-    full_path = F.concat(F.lit(f"{landing.origin}/"), "file_path")
+    filing = {"modified_at": F.current_timestamp(), "day": utc_day("fetch_timestamp"), "version": F.col("response_id")}
+    landing.add(envelopes.withColumns(filing))
     outcomes = warehouse.replace(POLL_OUTCOMES, poll_outcomes(checked))
-    return Archive(envelopes.withColumn("file_path", full_path), outcomes)
+    stored = landing.stored(warehouse.spark, envelopes.schema).select(*envelopes.columns)
+    return Archive(stored.withColumn("file_path", F.concat(F.lit(f"{landing.origin}/"), "file_path")), outcomes)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import UTC, date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrival_stability import tables
-from arrival_stability.functions.clock import from_epoch_micros, utc_day
+from arrival_stability.functions.clock import utc_day
 from arrival_stability.operators.departures import (
     Run,
     audit_rows,
@@ -18,9 +19,10 @@ from arrival_stability.operators.departures import (
     departure_rows,
     fetch_time,
 )
-from arrival_stability.operators.envelopes import readable_files
+from arrival_stability.plans.ledger import FileLedger
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
+from arrival_stability.sources.files import SharedPath
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.warehouse import Warehouse
 
@@ -39,31 +41,20 @@ def open_audit_table(warehouse: Warehouse) -> DailyTable:
     return DailyTable.open(warehouse, tables.AUDIT, "ingestion_date", tables.AUDIT_SCHEMA)
 
 
+def open_ledger(warehouse: Warehouse, landing: LandingFolder) -> FileLedger:
+    """The ledger of ingested files. It and the two tables that ingestion fills are created if absent."""
+    open_raw_table(warehouse)
+    open_audit_table(warehouse)
+    return FileLedger.open(warehouse, LEDGER, landing)
+
+
 def ingest(
     warehouse: Warehouse, landing: LandingFolder, run: Run | None = None, overrides: DataFrame | None = None
 ) -> Run:
-    """Ingest the files that no earlier run has taken.
-
-    The run first claims its files in a ledger, by name and without opening them. Then every run whose
-    audit is shorter than its claim is stored: this one, and any that was stopped halfway.
-    """
+    """Complete a run that was stopped halfway, and ingest the files that no run or stream has taken."""
     run = run or Run()
-    files = readable_files(landing.read(warehouse.spark))
-    open_raw_table(warehouse)
-    audit = open_audit_table(warehouse)
-
-    listing = files.select(
-        "file_path", "modified_at", F.lit(run.id).alias("run_id"), F.lit(run.time).alias("run_time")
-    )
-    warehouse.ensure(LEDGER, listing.schema)
-    warehouse.append(LEDGER, listing.join(warehouse.read(LEDGER), "file_path", "left_anti"))
-
-    ledger = warehouse.read(LEDGER)
-    for open_run, oldest_file in _open_runs(ledger, audit.read()):
-        # The filter on the arrival time lets the scan skip older files unopened.
-        recent = files.where(F.col("modified_at") >= oldest_file)
-        claimed = recent.join(ledger.where(F.col("run_id") == open_run.id), "file_path", "left_semi")
-        store_run(warehouse, claimed, open_run, landing.origin, overrides)
+    ledger = open_ledger(warehouse, landing)
+    ledger.take(run, lambda files, its_run: store_run(warehouse, files, its_run, landing.origin, overrides))
     return run
 
 
@@ -78,29 +69,32 @@ def store_run(
     raw, audit = open_raw_table(warehouse), open_audit_table(warehouse)
     run_day = {run.time.astimezone(UTC).date()}
     fetch_days = days_of(checked, utc_day(fetch_time(run)))
+    noted_days = _days_of_run(warehouse, run.id) or set()
+    _run_note(warehouse, run.id).write_text(" ".join(map(str, fetch_days | noted_days)))
 
     _complete_run(raw, departure_rows(checked, run, overrides).select(*tables.RAW_COLUMNS), run, fetch_days)
     _complete_run(audit, audit_rows(checked, run, origin), run, run_day)
     return _rows_of(raw, run, fetch_days)
 
 
+def rows_of_run(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """A run's raw rows. Only its own days are searched, unless another program stored it and left no note of them."""
+    raw = DailyTable(warehouse, tables.RAW, "ingestion_date")
+    return _rows_of(raw, Run(run_id), _days_of_run(warehouse, run_id))
+
+
 def quarantine_faults(warehouse: Warehouse, landing: LandingFolder) -> DataFrame:
     """Store which departures and values keep landed files out, so that the files can be repaired."""
     return warehouse.replace(QUARANTINE, departure_faults(check_files(landing.read(warehouse.spark))))
 
 
-def _open_runs(ledger: DataFrame, audit: DataFrame) -> list[tuple[Run, datetime]]:
-    """The unfinished runs, each with the arrival time of its oldest file. There are rarely more than two."""
-    claims = ledger.groupBy("run_id").agg(
-        F.count("*").alias("claimed"),
-        F.unix_micros(F.min("run_time")).alias("run_time"),
-        F.unix_micros(F.min("modified_at")).alias("oldest_file"),
-    )
-    unfinished = claims.join(audit.groupBy("run_id").count(), "run_id", "left").where("coalesce(count, 0) < claimed")
-    return [
-        (Run(row.run_id, from_epoch_micros(row.run_time)), from_epoch_micros(row.oldest_file))
-        for row in unfinished.collect()
-    ]
+def _run_note(warehouse: Warehouse, run_id: str) -> SharedPath:
+    return SharedPath(warehouse.spark, f"{warehouse.location}/_runs/{quote(run_id, safe='')}.days")
+
+
+def _days_of_run(warehouse: Warehouse, run_id: str) -> set[date] | None:
+    note = _run_note(warehouse, run_id)
+    return set(map(date.fromisoformat, note.read_text().split())) if note.exists() else None
 
 
 def _complete_run(table: DailyTable, rows: DataFrame, run: Run, days: Collection[date]) -> None:
@@ -108,5 +102,5 @@ def _complete_run(table: DailyTable, rows: DataFrame, run: Run, days: Collection
     table.append(rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns)), days)
 
 
-def _rows_of(table: DailyTable, run: Run, days: Collection[date]) -> DataFrame:
+def _rows_of(table: DailyTable, run: Run, days: Collection[date] | None) -> DataFrame:
     return table.read(days).where(F.col("run_id") == run.id)

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from arrival_stability.session import appender, small_frame
-from arrival_stability.sources.daily_table import days_of
+from arrival_stability.session import appending, materialize, small_frame
+from arrival_stability.sources.daily_table import days_of, is_among
 from arrival_stability.sources.files import ANY_FILE_AGE, SharedPath
+from arrival_stability.sources.listing import list_files, read_files
 
 FILES_SCHEMA = "file_path string, modified_at timestamp, content string"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+FILE_COLUMNS = ("file_path", "modified_at", "content")
+LISTING_COLUMNS = ("file_path", "modified_at", "pack")
 
-# Stop ids, and so file names, can hold a colon, on which the checksum layer of Hadoop's local file system fails.
-_WITHOUT_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_PACK_SCHEMA = f"{FILES_SCHEMA}, version long, is_replacement boolean"
+
+
+def landing_day() -> Column:
+    """The day after which a file's folder is named. Files in the root and in other folders share one early day."""
+    named = F.regexp_extract("file_path", r"^(2\d{3}-\d\d-\d\d)/", 1).try_cast("date")
+    return F.coalesce(named, F.lit(date(1970, 1, 1)))
 
 
 @dataclass(frozen=True)
@@ -41,52 +48,83 @@ class LandingFolder:
         return (self.label or self.path).rstrip("/")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All files but those of zero bytes, which Spark skips. They are only opened if `content` is used."""
-        if not SharedPath(spark, self.path).exists():
-            return small_frame(spark, [], FILES_SCHEMA)
-        files = self._load(spark, spark.read)
-        is_small = self.packed and files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
-        return _over_all_cores(files) if is_small else files
+        """All files, whatever their name or size. A missing folder has none."""
+        if not self.packed:
+            return self.open(self.listing(spark)).where("content IS NOT NULL")
+        return _over_all_cores(self.stored(spark).select(*FILE_COLUMNS), self._packs(spark))
 
-    def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The files as they arrive, oldest first. None is ignored for being old."""
+    def listing(self, spark: SparkSession, days: Collection[date] | None = None) -> DataFrame:
+        """The files of some `landing_day`s, or of all, unopened. `pack` tells `open` where a packed one lies."""
+        wanted = F.lit(True) if days is None else is_among(landing_day(), days)
+        if self.packed:
+            return self.stored(spark).where(wanted).select(*LISTING_COLUMNS)
+        return list_files(spark, SharedPath(spark, self.path).uri, wanted).withColumn("pack", F.expr("bigint(NULL)"))
+
+    def listing_stream(self, spark: SparkSession, packs_per_batch: int | None = None) -> DataFrame:
+        """The `listing` of a packed folder as its packs arrive, oldest first. None is ignored for being old."""
         SharedPath(spark, self.path).make_folder()
         reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        files = self._load(spark, reader)
-        return _over_all_cores(files) if self.packed else files
+        if packs_per_batch:
+            reader = reader.option("maxFilesPerTrigger", packs_per_batch)
+        return self._packs(spark, reader=reader).select(*LISTING_COLUMNS)
+
+    def open(self, listed: DataFrame) -> DataFrame:
+        """The listed files. No other file or pack is opened. One that has vanished has null `content`."""
+        spark = listed.sparkSession
+        if not self.packed:
+            return read_files(listed, SharedPath(spark, self.path).uri)
+        names = ", ".join(f"{pack}L" for (pack,) in listed.select("pack").dropna().distinct().collect())
+        packs = self._packs(spark).where(f"pack IN ({names})" if names else "false")
+        found = packs.join(listed, ["file_path", "pack"], "left_semi")
+        vanished = listed.join(packs, ["file_path", "pack"], "left_anti").withColumn("content", F.expr("string(NULL)"))
+        return _over_all_cores(found.select(*FILE_COLUMNS).union(vanished.select(*FILE_COLUMNS)), packs)
 
     def add(self, files: DataFrame) -> None:
-        """Store files under their `day`. A path that has already landed on that day is not stored again."""
+        """Store files, with any further columns, under their `day`. Of those with one path, the greatest `version` counts.
+
+        Packs are only ever added. A replacement is stored as such, and readers pass over what it replaces.
+        """
         if not self.packed:
             raise ValueError("Only a packed landing folder can be written to.")
         spark = files.sparkSession
         stored_days = SharedPath(spark, self.path).children()
         folders = [f"{self.path}/day={day}" for day in days_of(files, "day") if f"day={day}" in stored_days]
         if folders:
-            files = files.join(spark.read.schema(FILES_SCHEMA).parquet(*folders), "file_path", "left_anti")
-        packs = files.select("file_path", "modified_at", "content", "day").hint("rebalance", "day")
-        appender(packs).parquet(self.path, partitionBy="day")
+            landed = spark.read.schema(_PACK_SCHEMA).parquet(*folders).groupBy("file_path")
+            versions = landed.agg(F.max("version").alias("stored_version"), F.lit(True).alias("is_replacement"))
+            compared = files.join(versions, "file_path", "left")
+            files = materialize(compared.where("is_replacement IS NULL OR version > stored_version").drop("stored_version"))
+            if not files.where("is_replacement").isEmpty():
+                self._replacement_marker(spark).write_text("")
+        with appending(files.hint("rebalance", "day")) as writer:
+            writer.parquet(self.path, partitionBy="day")
+
+    def stored(self, spark: SparkSession, columns: StructType | None = None) -> DataFrame:
+        """The current rows of a packed folder, with these of the further columns that `add` stored."""
+        packs = self._packs(spark, columns)
+        if not self._replacement_marker(spark).exists():
+            return packs
+        replacements = packs.where("is_replacement").selectExpr("file_path AS replaced", "version AS newer")
+        return packs.join(replacements, F.expr("file_path = replaced AND version < newer"), "left_anti")
+
+    def _packs(
+        self,
+        spark: SparkSession,
+        columns: StructType | None = None,
+        reader: DataFrameReader | DataStreamReader | None = None,
+    ) -> DataFrame:
+        own = StructType.fromDDL(_PACK_SCHEMA)
+        schema = StructType([*own, *(column for column in columns or () if column.name not in own.names)])
+        if not SharedPath(spark, self.path).exists():
+            return small_frame(spark, [], schema.add("pack", "long"))
+        packs = (reader or spark.read).schema(schema).parquet(self.path, recursiveFileLookup=True)
+        return packs.withColumn("pack", F.xxhash64("_metadata.file_name"))
 
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.option("recursiveFileLookup", True)
-        if self.packed:
-            return reader.schema(FILES_SCHEMA).parquet(self.path)
-        root_depth = SharedPath(spark, self.path).uri.rstrip("/").count("/") + 1
-        return (
-            reader.format("binaryFile")
-            .options(**_WITHOUT_LOCAL_CHECKSUMS)
-            .schema(_BINARY_FILE_SCHEMA)
-            .load(self.path)
-            .select(
-                F.regexp_replace("path", f"^([^/]*/){{{root_depth}}}", "").alias("file_path"),
-                F.col("modificationTime").alias("modified_at"),
-                F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-            )
-        )
-
-
-def _over_all_cores(files: DataFrame) -> DataFrame:
+    def _replacement_marker(self, spark: SparkSession) -> SharedPath:
+        return SharedPath(spark, f"{self.path}/_has_replacements")
+
+
+def _over_all_cores(files: DataFrame, packs: DataFrame) -> DataFrame:
     """JSON packs so well that one small Parquet file can hold minutes of parsing, which no scan would split."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_path") if packs.rdd.getNumPartitions() <= cores else files

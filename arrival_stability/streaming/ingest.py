@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arrival_stability.functions.clock import from_epoch_micros
 from arrival_stability.operators.departures import Run
-from arrival_stability.plans.ingest import open_audit_table, open_raw_table, store_run
+from arrival_stability.plans.ingest import open_ledger, store_run
+from arrival_stability.plans.ledger import FileLedger, Handler
 from arrival_stability.sources.landing import LandingFolder
+from arrival_stability.sources.lease import sole_run
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.streaming.runner import Schedule
 
+# How long a batch waits for a refresh that is working in the namespace.
+PATIENCE_SECONDS = 3_600
+
 
 def stream_ingest(
     landing: LandingFolder,
@@ -27,22 +32,45 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Append each landed file once to the raw and audit tables.
 
-    Every batch is a run of its own. A repeated batch is the same run again, and completes whichever of
-    the two writes it had not finished.
+    Every batch is a run of its own. It holds the namespace and claims its files in the ledger that batch
+    ingestion uses, so the two can take turns, and either completes a run that the other left unfinished.
     """
-    open_raw_table(warehouse)
-    open_audit_table(warehouse)
+    return follow_files(
+        open_ledger(warehouse, landing),
+        schedule,
+        lambda files, run: store_run(warehouse, files, run, landing.origin, overrides),
+        run_time,
+        files_per_batch,
+        guard=lambda: sole_run(warehouse, patience_seconds=PATIENCE_SECONDS),
+    )
 
-    def ingest_batch(files: DataFrame, batch_id: int) -> None:
-        store_run(warehouse, files, run_of_batch(files, batch_id, run_time), landing.origin, overrides)
 
-    return schedule.start(landing.read_stream(warehouse.spark, files_per_batch), ingest_batch)
+def follow_files(
+    ledger: FileLedger,
+    schedule: Schedule,
+    handle: Handler,
+    run_time: datetime | None = None,
+    files_per_batch: int | None = None,
+    guard: Callable[[], AbstractContextManager] = nullcontext,
+) -> StreamingQuery:
+    """Hand newly landed files to `handle`, in runs of at most `files_per_batch` files or, if packed, packs.
 
+    Packs come from Spark's file source. That source would pass over some plain files, so for those the stream
+    only keeps time, and each of its batches lists the folder.
+    """
+    spark, landing = ledger.claims.warehouse.spark, ledger.landing
 
-def run_of_batch(files: DataFrame, batch_id: int, run_time: datetime | None = None) -> Run:
-    """A run whose id and time follow from the batch's files, and so are the same in every attempt.
+    def take(offered: DataFrame | None, limit: int | None) -> bool:
+        with guard():
+            return ledger.take(Run(time=run_time) if run_time else Run(), handle, offered, limit)
 
-    Unless `run_time` is given, the time is that at which the newest file arrived.
-    """
-    digest, newest = files.agg(F.hex(F.bit_xor(F.xxhash64("file_path"))), F.unix_micros(F.max("modified_at"))).first()
-    return Run(f"batch-{batch_id}-{digest}", run_time or from_epoch_micros(newest or 0))
+    def take_offered(listing: DataFrame, _: int) -> None:
+        take(listing, None)
+
+    def take_waiting(*_: object) -> None:
+        while take(None, files_per_batch):
+            pass
+
+    if landing.packed:
+        return schedule.start(landing.listing_stream(spark, files_per_batch), take_offered)
+    return schedule.start_clock(spark, take_waiting)

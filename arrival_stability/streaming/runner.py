@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -32,3 +32,7 @@ class Schedule:
             .foreachBatch(apply_batch)
             .start()
         )
+
+    def start_clock(self, spark: SparkSession, apply_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start a stream without data, for a job that finds its own: one batch in each interval, or one in all."""
+        return self.start(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), apply_batch)

@@ -17,17 +17,20 @@ from arrival_stability.model.examples import (
     sighting_ties,
     snapshot_features,
 )
-from arrival_stability.operators.departures import check_files, departure_rows
-from arrival_stability.operators.joins import key_set, rows_in
+from arrival_stability.operators.departures import Run, check_files, departure_rows
+from arrival_stability.operators.joins import key_set
 from arrival_stability.operators.timeline import with_sequence
+from arrival_stability.plans.ledger import FileLedger
 from arrival_stability.session import materialize
-from arrival_stability.sources.daily_table import DailyTable
+from arrival_stability.sources.daily_table import DailyTable, days_of
+from arrival_stability.sources.day_index import DayIndex
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.warehouse import Warehouse
-from arrival_stability.streaming.ingest import run_of_batch
+from arrival_stability.streaming.ingest import follow_files
 from arrival_stability.streaming.runner import Schedule
 from arrival_stability.tables import ESTIMATE, FETCHED
 
+SCORED_FILES = "scored_files"
 SIGHTING_COUNTS = "sighting_counts"
 SNAPSHOT_SCORES = "snapshot_trust_scores"
 
@@ -52,14 +55,16 @@ def stream_shift_scores(
     """
     model = ConfidenceModel.load(warehouse.spark, model_path)
 
-    def score(files: DataFrame, batch_id: int) -> None:
-        departures = departure_rows(check_files(files), run_of_batch(files, batch_id, run_time))
+    def score(files: DataFrame, run: Run) -> None:
+        departures = departure_rows(check_files(files), run)
         arrived = materialize(model_sightings(departures.select(*_PLACE, "run_id", _DAY, *REQUIRED_COLUMNS)))
 
-        count_key = [*GROUP_KEY, FETCHED, ESTIMATE, _DAY, "batch_id"]
-        tally = arrived.withColumn("batch_id", F.lit(batch_id).cast("long")).groupBy(*count_key).count()
-        counts = DailyTable.open(warehouse, SIGHTING_COUNTS, _DAY, tally.schema)
-        earlier = rows_in(counts.read().where(F.col("batch_id") < batch_id), key_set(arrived, GROUP_KEY))
+        count_key = [*GROUP_KEY, FETCHED, ESTIMATE, _DAY, "run_id"]
+        tally = arrived.groupBy(*count_key).count()
+        counts = DailyTable.open(warehouse, SIGHTING_COUNTS, _DAY, tally.schema, sort_column="trip_id")
+        index = DayIndex.open(counts, GROUP_KEY)
+        own_counts, _ = index.search(key_set(arrived, GROUP_KEY), days_of(arrived, _DAY))
+        earlier = own_counts.where(F.col("run_id") != run.id)
 
         received = arrived.withColumn("count", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
         examples = (
@@ -69,6 +74,7 @@ def stream_shift_scores(
         )
         scores = materialize(model.score(examples).select(*SCORE_COLUMNS, "snapshot_number", _DAY))
         DailyTable.open(warehouse, SNAPSHOT_SCORES, _DAY, scores.schema).insert_missing(scores, _PLACE)
+        index.add(tally)
         counts.insert_missing(tally, count_key)
 
-    return schedule.start(landing.read_stream(warehouse.spark, files_per_batch), score)
+    return follow_files(FileLedger.open(warehouse, SCORED_FILES, landing), schedule, score, run_time, files_per_batch)

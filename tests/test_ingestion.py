@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import json
+import os
+from unittest import mock
 
 import pytest
 
-from arrival_stability.operators.departures import Run
+from arrival_stability.operators.departures import Run, check_files, departure_rows
 from arrival_stability.operators.stops import stop_list_items
 from arrival_stability.plans import history
 from arrival_stability.plans.archive import archive_responses
 from arrival_stability.plans.colors import export_route_colors, load_route_colors
-from arrival_stability.plans.ingest import ingest, store_run
+from arrival_stability.plans.ingest import LEDGER, ingest, rows_of_run, store_run
 from arrival_stability.queries import inputs
 from arrival_stability.sources.color_files import read_color_files
 from arrival_stability.sources.dataset import read_table
 from arrival_stability.sources.landing import LandingFolder
+from arrival_stability.streaming.ingest import stream_ingest
+from arrival_stability.streaming.runner import Schedule
 from arrival_stability.tables import AUDIT, RAW
 from tests.builders import at, departure, envelope, frame, land, records, snapshot
 from tests.comparison import assert_same_rows
-from tests.faults import stop_before_write
+from tests.faults import files_of_day, stop_before_write, unreadable
 
 # The cut-off and invalid files are made up for the tests.
 FILES = {
@@ -74,6 +78,87 @@ def test_each_file_is_ingested_once_and_a_bad_one_hinders_no_other(warehouse, la
     assert dict(warehouse.read(RAW).groupBy("run_id").count().collect()) == {"first": 3, "third": 1}
 
 
+@pytest.mark.parametrize("ways", [("batch", "stream"), ("stream", "batch")])
+def test_no_file_is_lost_to_its_name_or_size_and_none_is_taken_twice(warehouse, tmp_path, ways):
+    names = ["d/ok.json", "d/_u.json", "d/.dot.json", "_late/a.json"]
+    files = dict.fromkeys(names, envelope(at("12:00"), [departure(at("12:20"))])) | {"d/zero.json": ""}
+    land(tmp_path / "landing [100%]", files)
+    landing, schedule = LandingFolder(str(tmp_path / "landing [100%]")), Schedule(str(tmp_path / "checkpoint"))
+    for way in ways:
+        if way == "batch":
+            ingest(warehouse, landing)
+        else:
+            stream_ingest(landing, warehouse, schedule, files_per_batch=3).awaitTermination()
+        assert audited(warehouse) == [("failed", 0, "The file is not one JSON object.")] + [("success", 1, None)] * 4
+        assert warehouse.read(RAW).count() == 4
+
+
+def test_a_later_run_opens_only_new_files_and_reads_only_their_days_of_the_ledger(warehouse, tmp_path):
+    def poll(day):
+        return envelope(at("12:00", day), [departure(at("12:20", day))])
+
+    land(tmp_path, {f"2025-03-0{day}/first.json": poll(day) for day in (1, 2, 3)})
+    ingest(warehouse, LandingFolder(str(tmp_path)))
+    new_files = {"2025-03-01/late.json": poll(1), "2025-03-04/first.json": poll(4)}
+    land(tmp_path, new_files)
+    os.utime(tmp_path / "2025-03-01/late.json", (0, 0))
+
+    with unreadable(files_of_day(warehouse, "2025-03-02")):
+        with mock.patch.object(LandingFolder, "open", autospec=True, side_effect=LandingFolder.open) as opening:
+            run = ingest(warehouse, LandingFolder(str(tmp_path)))
+        (call,) = opening.call_args_list
+        assert sorted(row.file_path for row in call.args[1].collect()) == list(new_files)
+        assert rows_of_run(warehouse, run.id).count() == 2
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_claimed_file_that_vanishes_is_audited_and_closes_its_run(spark, warehouse, tmp_path, packed):
+    content = envelope(at("12:00"), [departure(at("12:20"))])
+    for name in ("stays.json", "goes.json"):
+        if packed:
+            rows = [{"file_path": name, "modified_at": at("12:01"), "content": content}]
+            frame(spark, inputs.SNAPSHOT_FILES, rows).write.parquet(str(tmp_path / "landing" / name))
+        else:
+            land(tmp_path / "landing", {name: content})
+    landing = LandingFolder(str(tmp_path / "landing"), packed)
+    with stop_before_write(1):
+        ingest(warehouse, landing)
+    (tmp_path / "landing" / "goes.json").rename(tmp_path / "elsewhere")
+
+    ingest(warehouse, landing)
+    assert audited(warehouse) == [("failed", 0, "The file vanished before it could be read."), ("success", 1, None)]
+    with mock.patch.object(LandingFolder, "open", side_effect=AssertionError):
+        ingest(warehouse, landing)
+
+
+def test_a_ledger_without_days_still_counts(spark, warehouse, landing):
+    taken = landing.listing(spark).selectExpr("file_path", "modified_at", "'old' AS run_id", "now() AS run_time")
+    warehouse.replace(LEDGER, taken.where("file_path NOT LIKE 'in the root%'"))
+    ingest(warehouse, landing)
+    assert audited(warehouse) == [("success", 1, None)]
+
+
+def test_a_number_that_stands_for_an_id_name_or_flag_keeps_its_text(spark):
+    sent = [
+        '{"trip_id": 7.0, "headsign" : 12.50, "isRealTime": 1.0, "mins": 2.50}',
+        '{"trip_id": 7, "route": {"id":1E3}, "isRealTime": 1, "note": "\\"id\\": 1.0,"}',
+        '{"trip": {"id": -0}, "headsign": "7.0", "is_monitored": 1e0, "stop_id": 1.10}',
+    ]
+    metadata = '{"isStation": 1.0, "boardingPoints": [{"id": 1.10, "name": 2.0}, {"id": 1.1, "name": "other"}]}'
+    content = f'{{"stop_id": 5.0, "stop_metadata": {metadata}, "api_response": {{"departures": [{", ".join(sent)}]}}}}'
+    files = frame(spark, inputs.SNAPSHOT_FILES, [{"file_path": "a.json", "content": content}])
+    rows = departure_rows(check_files(files), Run()).orderBy("departure_no").collect()
+
+    assert [(row.trip_id, row.route_short_name, row.isrealtime) for row in rows] == [
+        ("7.0", "12.50", False),
+        ("7", "1E3", True),
+        ("-0", "7.0", False),
+    ]
+    assert (rows[0].minutestilldeparture, rows[0].source_stop_id, rows[0].is_station) == (2.5, "5.0", False)
+    assert (rows[2].stop_id, rows[2].boarding_point_name) == ("1.10", "2.0")
+    assert [json.loads(row.raw_departure_json) for row in rows] == list(map(json.loads, sent))
+
+
 def test_fetch_times_at_the_edge_of_the_calendar_do_not_stop_a_run(warehouse, tmp_path):
     times = ("0001-01-01T00:00:00", "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59Z", "9999-12-31T23:59:59-01:00")
     for number, time in enumerate(times):
@@ -129,6 +214,17 @@ def test_archived_answers_can_be_ingested_and_are_not_landed_twice(spark, wareho
     ]
 
 
+def test_a_later_retry_replaces_the_stored_envelope_and_an_earlier_one_does_not(spark, warehouse, tmp_path):
+    landing, details = LandingFolder(str(tmp_path), packed=True), frame(spark, inputs.STOP_DETAILS, [])
+    for number, winner in ((2, 2), (3, 3), (1, 3)):
+        answers = [answer(number, at("12:00"), {"result": [departure(at("12:20"), trip=str(number))]})]
+        archive = archive_responses(frame(spark, inputs.DEPARTURE_RESPONSES, answers), details, landing, warehouse)
+        (returned,), (landed,) = archive.envelopes.collect(), landing.read(spark).collect()
+        assert (returned.response_id, returned.content) == (winner, landed.content)
+    ingest(warehouse, landing)
+    assert warehouse.read(RAW).select("trip_id").collect() == [("3",)]
+
+
 def test_every_envelope_holds_its_answer_and_the_description_it_reports(spark, warehouse, odd_folder, tmp_path):
     responses = read_table(spark, odd_folder, inputs.DEPARTURE_RESPONSES)
     details = read_table(spark, odd_folder, inputs.STOP_DETAILS)
