@@ -91,7 +91,7 @@ def metric_slices(rows: DataFrame) -> DataFrame:
     distinct = rows.distinct().withColumns(
         {"weight": F.lit(1), "first_ingestion_date": day, "last_ingestion_date": day}
     )
-    return slice_spans(distinct, SERIES_KEY, _carried(rows))
+    return slice_spans(distinct, rows, SERIES_KEY, _carried(rows))
 
 
 def metrics_from_slices(
@@ -121,7 +121,7 @@ def compact_drift_metrics(
         .agg(F.count("*").alias("weight"), F.min("stop_name").alias("stop_name"))
         .withColumn("first_named", F.when(F.isnotnull("stop_name"), F.struct(*SIGHTING_ORDER, "stop_name")))
     )
-    return measure_series(weighted, SERIES_KEY, min_snapshots, {"first_named": "min"}).select(
+    return measure_series(weighted, complete_snapshots(raw), SERIES_KEY, min_snapshots, {"first_named": "min"}).select(
         "stop_id",
         "first_named.stop_name",
         "trip_id",
@@ -145,13 +145,9 @@ def dated_drift_metrics(raw: DataFrame, *, min_snapshots: int = MIN_SNAPSHOTS) -
 
     The scheduled day joins the key, and rows equal in key and clocks count once whatever their run.
     """
-    distinct = (
-        complete_snapshots(raw)
-        .select(*SERIES_KEY, *SIGHTING_ORDER)
-        .distinct()
-        .withColumns({"scheduled_date": utc_day(SCHEDULE), "weight": F.lit(1)})
-    )
-    return measure_series(distinct, DATED_SERIES_KEY, min_snapshots).select(
+    rows = complete_snapshots(raw).select(*SERIES_KEY, *SIGHTING_ORDER, utc_day(SCHEDULE).alias("scheduled_date"))
+    distinct = rows.distinct().withColumn("weight", F.lit(1))
+    return measure_series(distinct, rows, DATED_SERIES_KEY, min_snapshots).select(
         *DATED_SERIES_KEY,
         "scheduled_departure",
         "update_count",
@@ -163,11 +159,15 @@ def dated_drift_metrics(raw: DataFrame, *, min_snapshots: int = MIN_SNAPSHOTS) -
 
 
 def measure_series(
-    weighted: DataFrame, key: Sequence[str], min_snapshots: int, carried: Mapping[str, str] | None = None
+    weighted: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    min_snapshots: int,
+    carried: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The `MEASURES` of weighted sightings under any series key; see `slice_spans` for the arguments."""
     carried = carried or {}
-    return _measured(series_spans(slice_spans(weighted, key, carried), key, carried), min_snapshots)
+    return _measured(series_spans(slice_spans(weighted, source, key, carried), key, carried), min_snapshots)
 
 
 def series_ranges(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrival_stability.functions.clock import seconds_between
-from arrival_stability.operators.timeline import slice_number
+from arrival_stability.operators.timeline import SAMPLE_INTERVAL, crowded_slices_sql, cuts_passed_sql, slice_number
 from arrival_stability.tables import ESTIMATE, FETCHED, SCHEDULE
 
 SIGHTING_ORDER = (FETCHED, ESTIMATE, SCHEDULE)
 
+# Sightings with equal clocks can stand in any order, so those that equal a cut are dealt into this many parts.
+_TIE_PARTS = 256
+
 # How each column of adjacent spans merges. `step` is the change in seconds from the span before,
 # `previous` that span's last estimate; both are null for the first span.
 _MERGE_RULES = {
@@ -47,20 +50,21 @@ _MERGE_RULES = {
 _STEP_TOTALS = ("reversals", "whole_second_reversals", "largest_rise", "largest_fall", "movement")
 
 
-def slice_spans(sightings: DataFrame, key: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
-    """One span per series and `slice_no`.
+def slice_spans(sightings: DataFrame, source: DataFrame, key: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
+    """One span per series, `slice_no` and `part_no`. Only crowded slices have more than one part.
 
-    Sightings have the key, the three clocks and a `weight`, the number of rows each stands for.
-    `carried` maps further columns to the aggregate that merges them, `min` or `max`.
+    Sightings have the key, the three clocks and a `weight`, the number of rows each stands for. `source` has the key
+    and clocks of the rows that they were made from, and is sampled to find the crowded slices. Where these are cut
+    does not change the result. `carried` maps further columns to the aggregate that merges them, `min` or `max`.
     """
-    group = [*key, "slice_no"]
-    sliced = sightings.withColumn("slice_no", slice_number(FETCHED))
+    group = [*key, "slice_no", "part_no"]
+    sliced = _in_parts(sightings, source, key).withColumn("slice_no", slice_number(FETCHED))
     return _merge(_link(sliced, group, SIGHTING_ORDER, ESTIMATE).withColumns(_shortest_span()), group, carried)
 
 
 def series_spans(slices: DataFrame, key: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
     """One span per series, from all of its slices."""
-    return _merge(_link(slices, key, ["slice_no"], "last_estimated_departure"), key, carried)
+    return _merge(_link(slices, key, ["slice_no", "part_no"], "last_estimated_departure"), key, carried)
 
 
 def span_measures() -> dict[str, Column]:
@@ -90,6 +94,19 @@ def span_measures() -> dict[str, Column]:
     }
 
 
+def _in_parts(sightings: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    slice_hash, point = F.xxhash64(*key, slice_number(FETCHED)), f"struct({', '.join(SIGHTING_ORDER)})"
+    sample = source.select(slice_hash.alias("slice_hash"), F.expr(point).alias("point")).sample(1 / SAMPLE_INTERVAL, 0)
+    cuts = source.sparkSession.sql(crowded_slices_sql("{sample}"), sample=sample)
+    tie = f"pmod(fingerprint, {_TIE_PARTS})" if "fingerprint" in sightings.columns else "0"
+    return (
+        sightings.withColumn("slice_hash", slice_hash)
+        .join(F.broadcast(cuts), "slice_hash", "left")
+        .withColumn("passed", F.expr(cuts_passed_sql(point)))
+        .selectExpr("*", f"passed * {_TIE_PARTS + 1} + if(get(cuts, passed - 1) = {point}, {tie}, {_TIE_PARTS}) AS part_no")
+    )
+
+
 def _shortest_span() -> dict[str, Column]:
     weight = F.col("weight").cast("long")
     offset, lead = seconds_between(ESTIMATE, SCHEDULE), seconds_between(ESTIMATE, FETCHED)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from arrival_stability.functions.text import fingerprint_sql
-from arrival_stability.operators.timeline import SLICE_SECONDS
+from arrival_stability.operators.timeline import SAMPLE_INTERVAL, SLICE_SECONDS, crowded_slices_sql, cuts_passed_sql
 from arrival_stability.tables import RAW_COLUMNS, STOP_ATTRIBUTES
 
 
@@ -67,22 +67,39 @@ FROM {{source}}
 
 STAGED_COLORS_SQL = "SELECT route_short_name, route_group_name, hex_color, text_hex_color FROM {source}"
 
-# Series are cut into slices of time, for the reason given in `timeline`.
+_UPDATE_ORDER = "ingestion_timestamp, estimated_departure, scheduled_departure, run_id"
+_POINT = f"struct({_UPDATE_ORDER})"
+
+# Series are cut into slices of time, and crowded slices into parts, as in `timeline`. The cuts are used twice, so the
+# sample goes by a hash. It is taken in a generator, which unlike a filter stays above the staging model's shuffle
+# and so shares it with the slices' ends.
 ETA_UPDATES_SQL = f"""
-WITH sliced AS (
+WITH hourly AS (
     SELECT *,
            xxhash64(stop_id, trip_id, route_id, route_short_name) AS series_hash,
            struct(stop_id, trip_id, route_id, route_short_name) AS series,
-           floor(unix_seconds(ingestion_timestamp) / {SLICE_SECONDS}) AS slice_no
+           floor(unix_seconds(ingestion_timestamp) / {SLICE_SECONDS}) AS hour_no,
+           xxhash64(series_hash, hour_no) AS slice_hash
     FROM {{source}}
     WHERE stop_id IS NOT NULL AND trip_id IS NOT NULL
       AND scheduled_departure IS NOT NULL AND estimated_departure IS NOT NULL
 ),
+sampled AS (
+    SELECT slice_hash,
+           explode(if(pmod(xxhash64(slice_hash, {_UPDATE_ORDER}), {SAMPLE_INTERVAL}) = 0, array({_POINT}), NULL)) AS point
+    FROM hourly
+),
+crowded AS ({crowded_slices_sql("sampled")}),
+sliced AS (
+    SELECT /*+ BROADCAST(crowded) */
+           * EXCEPT (hour_no, slice_hash, cuts),
+           shiftleft(hour_no, 16) + {cuts_passed_sql(_POINT)} AS slice_no
+    FROM hourly LEFT JOIN crowded USING (slice_hash)
+),
 within_slices AS (
     SELECT *,
            lag(estimated_departure) OVER (
-               PARTITION BY series_hash, series, slice_no
-               ORDER BY ingestion_timestamp, estimated_departure, scheduled_departure, run_id, snapshot_key
+               PARTITION BY series_hash, series, slice_no ORDER BY {_UPDATE_ORDER}, snapshot_key
            ) AS nearby
     FROM sliced
 ),

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 
 from arrival_stability.functions.clock import SECONDS_PER_HOUR, period_number
 from arrival_stability.operators.ranking import ranked
+from arrival_stability.session import materialize
 
 SLICE_SECONDS = SECONDS_PER_HOUR
 MAX_SLICE_ROWS = 100_000
 
+# A slice is crowded if a sample of one row in `SAMPLE_INTERVAL` has `CROWDED_SAMPLE` of its rows, and it is then cut
+# again at sampled rows. The two limits bound the broadcast of those cuts to some ten megabytes. A slice that is not
+# among the most crowded stays whole, and holds less than a thousandth of the table.
+SAMPLE_INTERVAL = 32
+CROWDED_SAMPLE = 32
+MAX_CROWDED_SLICES = 1_024
+MAX_CUTS = 256
+
 # The key is packed into a struct: nulls inside it match, and joins and windows share one shuffle.
 # Its hash comes first because Spark sorts far faster on a leading number than on a struct.
 _GROUP = ["_hash", "_group"]
@@ -30,12 +39,29 @@ def slice_number(time: str) -> Column:
     return period_number(time, SLICE_SECONDS)
 
 
+def crowded_slices_sql(sample: str) -> str:
+    """From a relation of sampled rows, with a `slice_hash` and their sort order as `point`: each crowded slice's `cuts`."""
+    return f"""
+        SELECT slice_hash, filter(points, (point, place) -> place % ceil(size(points) / {MAX_CUTS}) = 0) AS cuts
+        FROM (SELECT slice_hash, sort_array(collect_list(point)) AS points FROM {sample} GROUP BY slice_hash)
+        WHERE size(points) >= {CROWDED_SAMPLE}
+        ORDER BY size(points) DESC, slice_hash
+        LIMIT {MAX_CROWDED_SLICES}
+    """
+
+
+def cuts_passed_sql(point: str) -> str:
+    """How many of a row's `cuts` lie at or before it, by binary search; 0 without cuts."""
+    steps = ", ".join(str(MAX_CUTS >> shift) for shift in range(MAX_CUTS.bit_length()))
+    step = f"(passed, step) -> if(try_element_at(cuts, passed + step) <= {point}, passed + step, passed)"
+    return f"if(cuts IS NULL, 0, aggregate(array({steps}), 0, {step}))"
+
+
 def with_previous(frame: DataFrame, key: Sequence[str], time: str, value: Column, name: str) -> DataFrame:
     """Add the group's last non-null `value` before each row. A group has one row per time."""
     rows = _sliced(frame, key, slice_number(time))
     context = _slice_context(
-        rows,
-        summary={"_closing": F.max_by(value, F.when(F.isnotnull(value), F.col(time)))},
+        _summarised(rows, {"_closing": F.max_by(value, F.when(F.isnotnull(value), F.col(time)))}),
         context={"_carried": F.last("_closing", ignorenulls=True).over(_preceding(_across_slices()))},
     )
     nearby = F.last(value, ignorenulls=True).over(_preceding(_within_slice(time)))
@@ -51,8 +77,7 @@ def with_group_minimum(
     If the frame is costly and the rows it was made from give the same minimum, pass those as `among`.
     """
     context = _slice_context(
-        _sliced(frame if among is None else among, key, slice_no),
-        summary={"_least": F.min(value)},
+        _summarised(_sliced(frame if among is None else among, key, slice_no), {"_least": F.min(value)}),
         context={name: F.min("_least").over(_whole(_across_slices()))},
     )
     return _sliced(frame, key, slice_no).join(context, _SLICE).drop(*_SLICE)
@@ -75,14 +100,16 @@ def with_sequence(
     Repeated rows each get a number, so a flood of copies can crowd one instant. If any slice of time has
     more than `max_slice_rows`, the rows are range-sorted first and sliced by position instead.
     """
+    size = F.sum(weight) if weight else F.count("*")
+    summary = {"_rows": F.count("*"), "_size": size, "_latest": F.max(F.struct(time, value))}
     rows = _sliced(frame, key, slice_number(time))
-    if not rows.groupBy("_hash", "_slice").count().where(F.col("count") > max_slice_rows).isEmpty():
+    slices = materialize(_summarised(rows, summary))
+    if (slices.agg(F.max("_rows")).first()[0] or 0) > max_slice_rows:
         in_order = ranked(frame, [*key, time, value, *ties], "_position")
         rows = _sliced(in_order, key, F.floor(F.col("_position") / max_slice_rows))
-    size = F.sum(weight) if weight else F.count("*")
+        slices = _summarised(rows, summary)
     context = _slice_context(
-        rows,
-        summary={"_size": size, "_latest": F.max(F.struct(time, value))},
+        slices,
         context={
             "_before": F.coalesce(F.sum("_size").over(_preceding(_across_slices())), F.lit(0)),
             "row_count": F.sum("_size").over(_whole(_across_slices())),
@@ -118,12 +145,15 @@ def _sliced(frame: DataFrame, key: Sequence[str], slice_no: Column) -> DataFrame
     return frame.withColumns({"_hash": F.xxhash64(*key), "_group": F.struct(*key), "_slice": slice_no})
 
 
-def _slice_context(rows: DataFrame, summary: Mapping[str, Column], context: Mapping[str, Column]) -> DataFrame:
-    """One row per slice with `context`, which is derived from the `summary` aggregates of its group's slices.
+def _summarised(rows: DataFrame, summary: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(*_SLICE).agg(*(column.alias(name) for name, column in summary.items()))
+
+
+def _slice_context(slices: DataFrame, context: Mapping[str, Column]) -> DataFrame:
+    """One row per slice with `context`, which is derived from the summaries of its group's slices.
 
     It grows with the rows, so it is marked for a merge join, which also reuses the rows' sort.
     """
-    slices = rows.groupBy(*_SLICE).agg(*(column.alias(name) for name, column in summary.items()))
     return slices.withColumns(dict(context)).select(*_SLICE, *context).hint("merge")
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arrival_stability.functions.clock import exact_minutes_between, utc_day
-from arrival_stability.operators.joins import null_safe_join, rows_in, rows_not_in
+from arrival_stability.functions.clock import exact_minutes_between, plus_minutes, utc_day
+from arrival_stability.operators.joins import null_safe_join, rows_not_in
 from arrival_stability.operators.series import DATED_SERIES_KEY, MEASURES, complete_snapshots, measure_series
 from arrival_stability.operators.spans import SIGHTING_ORDER
+from arrival_stability.operators.timeline import with_previous
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.warehouse import Warehouse
@@ -19,46 +20,57 @@ from arrival_stability.tables import FETCHED, SCHEDULE
 OPEN_SIGHTINGS = "open_sightings"
 FINISHED_SERIES = "finished_series"
 LATE_SIGHTINGS = "late_sightings"
+LATEST_POLLS = "latest_polls"
 
 IDLE_MINUTES = 30
+WITNESS_POLLS = 5
+# How far a stop that has fallen silent may lag behind the feed as a whole before its series close all the same.
+SILENT_STOP_MINUTES = 360
 
 _DAY = "scheduled_date"
+_STOP = "source_stop_id"
 _SIGHTING = (*DATED_SERIES_KEY, *SIGHTING_ORDER)
 
 
 def stream_finished_series(
-    raw: DataFrame, warehouse: Warehouse, schedule: Schedule, idle_minutes: float = IDLE_MINUTES
+    raw: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    idle_minutes: int = IDLE_MINUTES,
+    witness_polls: int = WITNESS_POLLS,
 ) -> StreamingQuery:
-    """Close each series that was last seen more than `idle_minutes` before a batch's newest poll.
+    """Close each series once its own stop has had `witness_polls` polls more than `idle_minutes` after its end.
 
-    Series are separated by scheduled day, and a sighting counts once whatever its run. A closed series is
-    written once, even if it was seen only once, and never changes; its sightings are forgotten, so the
-    state holds only the trips now in the feed. Sightings of it that still arrive are quarantined.
+    A series ends at its first sighting that no other follows within `idle_minutes`. Neither rule looks at batches,
+    so rows that arrive in order close the same series however they are delivered, and a few rows that are dated
+    ahead close nothing. The series of a stop that falls silent close when as many other stops are hours ahead.
+    Series are separated by scheduled day, and a sighting counts once whatever its run.
+
+    A closed series is written once, even if it was seen only once, and never changes. Its sightings are forgotten,
+    so the state holds only the trips now in the feed. Those after its end, or that arrive later, are quarantined.
     """
 
     def close(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        clock = F.timestamp_micros(F.lit(arrived.agg(F.unix_micros(F.max(FETCHED))).first()[0]).cast("long"))
-        stamps = {"closed_at": clock, "closed_in_batch": F.lit(batch_id).cast("long")}
-        still_open = DailyTable.open(warehouse, OPEN_SIGHTINGS, _DAY, arrived.schema)
-        quarantine = DailyTable.open(warehouse, LATE_SIGHTINGS, _DAY, arrived.schema)
-        finished = DailyTable.open(warehouse, FINISHED_SERIES, _DAY, _measured(arrived).withColumns(stamps).schema)
-
-        closed_earlier = finished.read(days_of(arrived, _DAY)).where(F.col("closed_in_batch") < batch_id)
-        closed_keys = closed_earlier.select(*DATED_SERIES_KEY)
-        quarantine.insert_missing(materialize(rows_in(arrived, closed_keys)), _SIGHTING)
-
-        held = still_open.read()
-        candidates = materialize(rows_not_in(arrived, closed_keys).unionByName(held).distinct())
-        is_idle = exact_minutes_between(clock, "last_ingestion_timestamp") > idle_minutes
-        closing = materialize(_measured(candidates).where(is_idle).withColumns(stamps))
+        rows = materialize(batch.distinct())
+        clocks = _advance_clocks(warehouse, rows.select(_STOP, FETCHED), witness_polls)
+        still_open = DailyTable.open(warehouse, OPEN_SIGHTINGS, _DAY, rows.schema)
+        sightings = materialize(complete_snapshots(rows).unionByName(still_open.read()).distinct())
+        days = days_of(sightings, _DAY)
+
+        measured = _finished(sightings, clocks, idle_minutes)
+        closing = materialize(measured.withColumn("closed_in_batch", F.lit(batch_id).cast("long")))
+        finished = DailyTable.open(warehouse, FINISHED_SERIES, _DAY, closing.schema)
         finished.insert_missing(closing, DATED_SERIES_KEY)
 
-        # Sightings are forgotten last, when their series is safely stored.
-        remaining = materialize(rows_not_in(candidates, closing.select(*DATED_SERIES_KEY)))
-        still_open.replace_days(remaining, days_of(remaining.unionByName(held), _DAY))
+        closed = finished.read(days).select(*DATED_SERIES_KEY, "last_ingestion_timestamp", "closed_in_batch")
+        is_late = (F.col("closed_in_batch") < batch_id) | (F.col(FETCHED) > F.col("last_ingestion_timestamp"))
+        late = materialize(null_safe_join(sightings, closed, DATED_SERIES_KEY).where(is_late).select(*_SIGHTING).distinct())
+        DailyTable.open(warehouse, LATE_SIGHTINGS, _DAY, late.schema).insert_missing(late, _SIGHTING)
+
+        # Sightings are forgotten last, when each is safely stored elsewhere.
+        still_open.replace_days(rows_not_in(sightings, closed.select(*DATED_SERIES_KEY)), days)
 
-    return schedule.start(complete_snapshots(raw).withColumn(_DAY, utc_day(SCHEDULE)).select(*_SIGHTING), close)
+    return schedule.start(raw.withColumn(_DAY, utc_day(SCHEDULE)).select(_STOP, *_SIGHTING), close)
 
 
 def finished_series_report(warehouse: Warehouse) -> DataFrame:
@@ -71,6 +83,34 @@ def finished_series_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _measured(sightings: DataFrame) -> DataFrame:
-    series = measure_series(sightings.withColumn("weight", F.lit(1)), DATED_SERIES_KEY, min_snapshots=1)
-    return series.select(*DATED_SERIES_KEY, *MEASURES)
+def _advance_clocks(warehouse: Warehouse, polls: DataFrame, witness_polls: int) -> DataFrame:
+    """Store each stop's latest polls, and return its `clock`.
+
+    That is the time which `witness_polls` of its polls have reached or, if it is later, some hours before the time
+    which the clocks of as many stops have reached.
+    """
+    if warehouse.exists(LATEST_POLLS):
+        polls = polls.union(warehouse.read(LATEST_POLLS).select(*polls.columns))
+    recency = F.row_number().over(Window.partitionBy(_STOP).orderBy(F.desc(FETCHED)))
+    latest = polls.distinct().withColumn("recency", recency).where(F.col("recency") <= witness_polls)
+    stored = warehouse.replace(LATEST_POLLS, latest)
+    own = stored.groupBy(_STOP).agg(F.max(F.when(F.col("recency") == witness_polls, F.col(FETCHED))).alias("clock"))
+    leaders = own.dropna().orderBy(F.desc("clock")).limit(witness_polls)
+    feed_clock = leaders.agg(F.when(F.count("*") == witness_polls, F.min("clock"))).scalar()
+    return own.withColumn("clock", F.greatest("clock", plus_minutes(feed_clock, -SILENT_STOP_MINUTES)))
+
+
+def _finished(sightings: DataFrame, clocks: DataFrame, idle_minutes: int) -> DataFrame:
+    """The measures of the series that the clock has left behind, and when their idle time ran out."""
+    key = DATED_SERIES_KEY
+    polls = sightings.join(clocks, _STOP, "left").groupBy(*key, FETCHED).agg(F.max("clock").alias("clock"))
+    before_gap = F.when(exact_minutes_between(FETCHED, "previous") > idle_minutes, F.col("previous"))
+    ends = (
+        with_previous(polls, key, FETCHED, F.col(FETCHED), "previous")
+        .groupBy(*key)
+        .agg(F.coalesce(F.min(before_gap), F.max(FETCHED)).alias("end"), F.max("clock").alias("clock"))
+        .where(exact_minutes_between("clock", "end") > idle_minutes)
+    )
+    counted = null_safe_join(sightings, ends, key).where(F.col(FETCHED) <= F.col("end")).select(*_SIGHTING).distinct()
+    series = measure_series(counted.withColumn("weight", F.lit(1)), sightings, key, min_snapshots=1)
+    return series.select(*key, *MEASURES, plus_minutes("last_ingestion_timestamp", idle_minutes).alias("closed_at"))

@@ -12,8 +12,8 @@ from arrival_stability.operators import series
 from arrival_stability.queries import feed, ingestion, marts, models, monitoring, reports, trust
 from arrival_stability.queries.inputs import raw_table
 from arrival_stability.tables import RAW
-from tests.builders import at, frame, snapshot
-from tests.comparison import physical_plan
+from tests.builders import at, frame, snapshot, write_tables
+from tests.comparison import assert_matches_definition, physical_plan
 
 LAZY_QUERIES = (
     ingestion.boarding_point_context,
@@ -35,12 +35,14 @@ def test_no_pairing_of_all_rows_no_python_and_no_single_task(spark, small_folder
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|SinglePartition", plan)
 
 
-def test_the_metrics_scan_once_filter_in_the_scan_and_never_shuffle_the_source_json(spark, small_folder):
+def test_the_metrics_read_the_source_json_once_filter_in_the_scan_and_never_shuffle_it(spark, small_folder):
     plan = physical_plan(series.drift_metrics(raw_table(spark, small_folder)), "formatted")
     exchanges = re.findall(r"\) Exchange\nInput .*", plan)
-    assert len(exchanges) == 3
+    of_sample = [exchange for exchange in exchanges if "slice_hash" in exchange]
+    assert (len(exchanges) - len(of_sample), len(of_sample)) == (3, 1)
     assert not any("raw_departure_json" in exchange for exchange in exchanges)
-    assert len(re.findall(r"PushedFilters: .*IsNotNull\(trip_id\)", plan)) == plan.count("ReadSchema") == 1
+    assert sorted(map(int, re.findall(r"Scan parquet.*\nOutput \[(\d+)", plan))) == [7, 27]
+    assert len(re.findall(r"PushedFilters: .*IsNotNull\(trip_id\)", plan)) == 2
 
 
 def test_drift_alone_takes_one_shuffle_and_no_sort(spark, small_folder):
@@ -60,3 +62,30 @@ def test_one_long_series_is_spread_over_all_tasks(spark):
     slices = series.metric_slices(series.sightings(frame(session, RAW, [snapshot(time, time) for time in polls])))
     rows_per_task = slices.groupBy(F.spark_partition_id()).agg(F.sum("update_count")).collect()
     assert max(rows for _, rows in rows_per_task) < len(polls) / 4
+
+
+# The fetch time, estimate and run of row `n`, in three ways for one series to crowd a single hour.
+CROWDS = {
+    "many polls": lambda n: (n // 3 * 0.5, n * 7919 % 601, 0),
+    "one poll": lambda n: (0, n * 7919 % 20_011, 0),
+    "many runs": lambda n: (60 * (n % 100 == 0), 30 * (n % 50 == 0), n),
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowded_hour_is_spread_over_all_tasks_and_gives_the_same_results(spark, tmp_path, crowd):
+    rows = [
+        snapshot(at("12:00") + timedelta(seconds=fetched), at("13:00") + timedelta(seconds=estimate), run_id=str(run))
+        for fetched, estimate, run in map(CROWDS[crowd], range(12_000))
+    ]
+    neighbours = [snapshot(at(clock), at("13:03")) for clock in ("11:59", "13:00")]
+    folder = write_tables(tmp_path, {RAW: rows + rows[:100] + neighbours})
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    slices = series.metric_slices(series.sightings(raw_table(session, folder)))
+    updates = marts.int_departure_eta_updates(session, folder).withColumn("task", F.spark_partition_id()).toPandas()
+    rows_per_task = dict(slices.groupBy(F.spark_partition_id()).agg(F.sum("update_count")).collect())
+    assert max(*rows_per_task.values(), updates.task.value_counts().max()) < len(rows) / 4
+    for name in ("departure_drift_metrics", "drift_metrics_compact", "dated_drift_metrics", "int_departure_eta_updates"):
+        assert_matches_definition(getattr(marts, name)(session, folder), name, folder)
