@@ -2,7 +2,8 @@
 
 Beside the metrics, their per-slice summaries are stored. New rows make only their own slices stale;
 those are recomputed from the rows of their days, and the series are merged again from slices. So a
-placeholder trip that recurs for years costs an update no more rows than it had today.
+placeholder trip that recurs for years costs an update no more rows than it had today. An index says on
+which days a series has slices and metrics, and no other day is opened.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ from arrival_stability.plans.build import build_marts
 from arrival_stability.plans.outcome import JobFailed, Outcome
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
+from arrival_stability.sources.day_index import DayIndex
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.tables import DAILY_STOPS, DRIFT_METRICS, FETCHED, RAW, STOP_ATTRIBUTES
 
 DRIFT_SLICES = "departure_drift_slices"
 
 _DAY_COLUMNS = {DRIFT_SLICES: "slice_date", DRIFT_METRICS: "first_ingestion_date", DAILY_STOPS: "service_date"}
+_SORT_COLUMNS = {DRIFT_SLICES: "trip_id"}
 
 
 @dataclass(frozen=True)
@@ -62,11 +65,12 @@ class Revision:
 def start_incremental(warehouse: Warehouse, *, with_summary: bool = True) -> None:
     """Build the slices, metrics and daily stop summary from the raw table, laid out for `absorb_run`."""
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return DailyTable.rebuild(warehouse, name, _DAY_COLUMNS[name], rows).read()
+    def store(name: str, rows: DataFrame) -> DailyTable:
+        return DailyTable.rebuild(warehouse, name, _DAY_COLUMNS[name], rows, _SORT_COLUMNS.get(name))
 
     slices = store(DRIFT_SLICES, _dated_slices(sightings(warehouse.read(RAW), STOP_ATTRIBUTES)))
-    metrics = store(DRIFT_METRICS, metrics_from_slices(slices))
+    _index_of(slices, rebuild=True)
+    metrics = store(DRIFT_METRICS, metrics_from_slices(slices.read())).read()
     if with_summary:
         store(DAILY_STOPS, daily_stop_summary(metrics))
 
@@ -111,14 +115,17 @@ def revise_metrics(
     """
     slice_no = {"slice_no": slice_number(FETCHED)}
     stale = key_set(arrived.withColumns(slice_no), [*SERIES_KEY, *slice_no])
-    fresh = _dated_slices(rows_in(known.withColumns(slice_no), stale))
+    fresh = materialize(_dated_slices(rows_in(known.withColumns(slice_no), stale)))
     slices = _open(warehouse, DRIFT_SLICES, fresh, table_prefix)
+    index = _index_of(slices)
+    index.add(fresh)
     slices.replace_rows(stale, fresh, fetch_days)
 
     touched = stale.select(*SERIES_KEY)
-    current = metrics_from_slices(rows_in(slices.read(), touched), computed_at=computed_at)
+    own_slices, searched_days = index.search(touched, fetch_days)
+    current = metrics_from_slices(own_slices, computed_at=computed_at)
     metrics = _open(warehouse, DRIFT_METRICS, current, table_prefix)
-    stored = rows_in(metrics.read(), touched).selectExpr(
+    stored = rows_in(metrics.read(searched_days), touched).selectExpr(
         *SERIES_KEY, "update_count AS stored_count", "first_ingestion_date AS stored_day"
     )
     changes = materialize(
@@ -135,4 +142,9 @@ def _dated_slices(rows: DataFrame) -> DataFrame:
 
 
 def _open(warehouse: Warehouse, name: str, like: DataFrame, prefix: str = "") -> DailyTable:
-    return DailyTable.open(warehouse, prefix + name, _DAY_COLUMNS[name], like.schema)
+    return DailyTable.open(warehouse, prefix + name, _DAY_COLUMNS[name], like.schema, _SORT_COLUMNS.get(name))
+
+
+def _index_of(slices: DailyTable, rebuild: bool = False) -> DayIndex:
+    """A series' metrics are filed under the first day of one of its slices, so one index serves both tables."""
+    return DayIndex.open(slices, SERIES_KEY, _DAY_COLUMNS[DRIFT_METRICS], rebuild=rebuild)

@@ -71,7 +71,7 @@ def stream_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_polling_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken stretches in which each stop delivered data, and the gaps between them."""
     warehouse = _replayed(_bare_raw(spark, folder), sessions.stream_polling_sessions)
-    return warehouse.read(sessions.POLLING_SESSIONS).drop("start_date")
+    return warehouse.read(sessions.POLLING_SESSIONS).drop("end_date")
 
 
 def stream_close_finished_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrival_stability.functions.clock import utc_day
 from arrival_stability.operators import series
-from arrival_stability.operators.joins import key_set
+from arrival_stability.operators.joins import key_set, null_safe_join, rows_in
 from arrival_stability.operators.marts import named_routes
 from arrival_stability.operators.trends import drift_counts, trust_from_counts
 from arrival_stability.plans.incremental import revise_metrics
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
+from arrival_stability.sources.day_index import DayIndex
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.streaming.runner import Schedule
 from arrival_stability.tables import DRIFT_METRICS, FETCHED
@@ -46,22 +48,47 @@ def stream_drift_metrics(raw: DataFrame, warehouse: Warehouse, schedule: Schedul
 def stream_route_trust(raw: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep every route's trust score current.
 
-    A series' drift needs only its extremes. Scores come from counts per day, route and drift, which are
-    redone for the days of the touched series; so a series whose drift grows still counts once. The counts
-    are written before the extremes, which tell a repeated batch on what day a series used to be.
+    A series' drift needs only its extremes. A batch appends those of the series that it touches, merged with the
+    earlier ones, under each series' latest day. So it reads only recent days and rewrites none. Scores come from the
+    number of series per route and drift, in which a series whose drift grows is moved and so still counts once.
     """
-    day = "first_ingestion_date"
 
-    def rescore(batch: DataFrame, _: int) -> None:
-        arrived = materialize(series.series_ranges(batch))
-        ranges = DailyTable.open(warehouse, SERIES_RANGES, day, arrived.schema)
-        days = days_of(arrived, day) | ranges.days_holding(key_set(arrived, series.SERIES_KEY))
-        merged = materialize(series.merge_ranges(arrived.unionByName(ranges.read(days))))
-
-        recounted = drift_counts(series.drift_of_ranges(merged), [day, *series.ROUTE_KEY])
-        counts = DailyTable.open(warehouse, ROUTE_DRIFT_COUNTS, day, recounted.schema)
-        counts.replace_days(recounted, days)
-        ranges.replace_days(merged, days)
-        warehouse.replace(LIVE_ROUTE_TRUST, trust_from_counts(counts.read(), series.ROUTE_KEY))
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        before, after = _widen_ranges(warehouse, materialize(series.series_ranges(batch)), batch_id)
+        gone, added = (drift_counts(series.drift_of_ranges(rows), series.ROUTE_KEY) for rows in (before, after))
+        counts = _add_once(warehouse, added.union(gone.withColumn("frequency", -F.col("frequency"))), batch_id)
+        warehouse.replace(LIVE_ROUTE_TRUST, trust_from_counts(counts, series.ROUTE_KEY))
 
     return schedule.start(named_routes(raw), rescore)
+
+
+def _widen_ranges(warehouse: Warehouse, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store the new extremes of the arrived series, and return their extremes before and after the batch."""
+    key = series.SERIES_KEY
+    stamps = {"filed_on": F.col("first_ingestion_date"), "batch_id": F.lit(batch_id).cast("long")}
+    arrived = arrived.withColumns(stamps)
+    ranges = DailyTable.open(warehouse, SERIES_RANGES, "filed_on", arrived.schema)
+    index, touched = DayIndex.open(ranges, key), key_set(arrived, key)
+
+    # An earlier attempt at this batch may have entered a series' latest day, so the one before it is read too.
+    recency = F.dense_rank().over(Window.partitionBy("key_hash").orderBy(F.desc("day")))
+    days = days_of(index.entries(touched).withColumn("recency", recency).where("recency <= 2"), "day")
+    earlier = materialize(rows_in(ranges.read(days).where(F.col("batch_id") < batch_id), touched))
+
+    both = arrived.unionByName(earlier)
+    latest = both.groupBy(*key).agg(*(F.max(name).alias(name) for name in stamps))
+    widened = materialize(null_safe_join(series.merge_ranges(both), latest, key))
+    index.add(widened)
+    ranges.append(widened, days_of(widened, "filed_on"))
+    return series.merge_ranges(earlier), widened
+
+
+def _add_once(warehouse: Warehouse, changes: DataFrame, batch_id: int) -> DataFrame:
+    """The stored counts with a batch's changes added, unless an earlier attempt has added them."""
+    if warehouse.exists(ROUTE_DRIFT_COUNTS):
+        stored = warehouse.read(ROUTE_DRIFT_COUNTS)
+        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+            return stored
+        changes = changes.unionByName(stored.drop("batch_id"))
+    totals = changes.groupBy(*series.ROUTE_KEY, "value").agg(F.sum("frequency").alias("frequency"))
+    return warehouse.replace(ROUTE_DRIFT_COUNTS, totals.where("frequency > 0").withColumn("batch_id", F.lit(batch_id)))

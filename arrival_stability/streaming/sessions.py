@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from arrival_stability.functions.clock import utc_day
 from arrival_stability.operators.live import polling_sessions
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
+from arrival_stability.sources.day_index import DayIndex
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.streaming.runner import Schedule
 from arrival_stability.tables import FETCHED
@@ -25,7 +28,8 @@ def stream_polling_sessions(raw: DataFrame, warehouse: Warehouse, schedule: Sche
 
     Each stop's sessions are worked out again from the last one that began at or before its earliest new
     poll; that one keeps its start and the gap before it. Row counts are stored per batch, so that a
-    repeated batch is not counted twice.
+    repeated batch is not counted twice. Sessions are filed under the day on which they end, and an index
+    says on which days a stop has any, so the days before that session are not opened.
     """
 
     def extend(batch: DataFrame, batch_id: int) -> None:
@@ -37,26 +41,36 @@ def stream_polling_sessions(raw: DataFrame, warehouse: Warehouse, schedule: Sche
         polls = DailyTable.open(warehouse, STOP_POLLS, "fetch_date", arrived.schema)
         polls.insert_missing(arrived, [_STOP, FETCHED, "batch_id"])
 
-        sessions = DailyTable.open(warehouse, POLLING_SESSIONS, "start_date", _sessions_of(arrived).schema)
-        reopened = materialize(_reopening_points(arrived, sessions.read()))
-        first_day = F.lit(reopened.agg(utc_day(F.min("since"))).first()[0])
-        recent_polls = polls.read().where(F.col("fetch_date") >= first_day).join(reopened, _STOP)
+        sessions = DailyTable.open(warehouse, POLLING_SESSIONS, "end_date", _sessions_of(arrived).schema)
+        index = DayIndex.open(sessions, [_STOP])
+        earliest = materialize(arrived.groupBy(_STOP).agg(F.min(FETCHED).alias("earliest")))
+        recent_sessions = sessions.read(_days_to_search(index.entries(earliest)))
+        reopened = materialize(_reopening_points(earliest, recent_sessions))
+        outdated = materialize(recent_sessions.join(reopened, _STOP).where("session_start >= since"))
+
+        spanned = F.explode(F.sequence(utc_day("session_start"), "end_date"))
+        recent_polls = polls.read(days_of(arrived, "fetch_date") | days_of(outdated, spanned)).join(reopened, _STOP)
         current = materialize(
             _sessions_of(recent_polls.where(F.col(FETCHED) >= F.col("since")))
             .join(reopened, _STOP)
             .withColumn("gap_before_minutes", F.coalesce("gap_before_minutes", "opening_gap"))
             .drop("since", "opening_gap")
         )
-        outdated = sessions.read().join(reopened, _STOP).where("session_start >= since")
-        days = days_of(current.select("start_date").union(outdated.select("start_date")), "start_date")
+        days = days_of(current.select("end_date").union(outdated.select("end_date")), "end_date")
+        index.add(current)
         sessions.replace_rows(outdated.select(_STOP, "session_start"), current, days)
 
     return schedule.start(raw.select(_STOP, FETCHED), extend)
 
 
-def _reopening_points(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
+def _days_to_search(entries: DataFrame) -> set[date]:
+    """Each stop's days from that of its earliest new poll on, and the last one before."""
+    later_day = F.when(F.col("day") >= utc_day("earliest"), F.col("day"))
+    return days_of(entries.groupBy(_STOP, later_day).agg(F.max("day").alias("searched")), "searched")
+
+
+def _reopening_points(earliest: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each stop with new polls, `since` when its sessions may change, and the gap before that time."""
-    earliest = arrived.groupBy(_STOP).agg(F.min(FETCHED).alias("earliest"))
     last_before = (
         sessions.join(earliest, _STOP)
         .where("session_start <= earliest")
@@ -73,4 +87,4 @@ def _reopening_points(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _sessions_of(polls: DataFrame) -> DataFrame:
     totals = polls.groupBy(_STOP, FETCHED).agg(F.sum("snapshot_rows").alias("snapshot_rows"))
-    return polling_sessions(totals).withColumn("start_date", utc_day("session_start"))
+    return polling_sessions(totals).withColumn("end_date", utc_day("session_end"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import os
+from collections import defaultdict
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -11,16 +14,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from arrival_stability.operators.series import DATED_SERIES_KEY, SERIES_KEY
+from arrival_stability.operators.spans import SIGHTING_ORDER
 from arrival_stability.queries import streams
 from arrival_stability.queries.definitions import definition
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.streaming import alerts, closing, drift, observations, sessions
 from arrival_stability.streaming.ingest import stream_ingest
 from arrival_stability.streaming.runner import Schedule
-from arrival_stability.tables import AUDIT, RAW, RAW_SCHEMA
+from arrival_stability.tables import AUDIT, FETCHED, RAW, RAW_SCHEMA, SCHEDULE
 from tests.builders import arrow_table, at, departure, envelope, land, records, snapshot
 from tests.comparison import assert_same_rows, run_sql
-from tests.faults import Stopped, stop_before_write
+from tests.faults import Stopped, files_of_day, stop_before_write, unreadable
 
 # Each job with the table it keeps and the number of writes in one of its batches.
 JOBS = [
@@ -28,9 +33,9 @@ JOBS = [
     (observations.stream_departure_board, observations.BOARD, 1),
     (observations.stream_route_windows, observations.ROUTE_WINDOWS, 1),
     (alerts.stream_jump_alerts, alerts.JUMP_ALERTS, 2),
-    (sessions.stream_polling_sessions, sessions.POLLING_SESSIONS, 2),
-    (drift.stream_drift_metrics, drift.LIVE_METRICS, 3),
-    (drift.stream_route_trust, drift.LIVE_ROUTE_TRUST, 3),
+    (sessions.stream_polling_sessions, sessions.POLLING_SESSIONS, 3),
+    (drift.stream_drift_metrics, drift.LIVE_METRICS, 4),
+    (drift.stream_route_trust, drift.LIVE_ROUTE_TRUST, 4),
 ]
 
 
@@ -55,11 +60,15 @@ class Feed:
         (folder / "inbox").mkdir()
 
     def deliver(self, rows: list[dict]) -> Feed:
-        pq.write_table(arrow_table(RAW, rows), self._folder / "inbox" / f"{next(self._numbers)}.parquet")
+        number = next(self._numbers)
+        file = self._folder / "inbox" / f"{number}.parquet"
+        pq.write_table(arrow_table(RAW, rows), file)
+        os.utime(file, (0, at("00:00").timestamp() + number))
         return self
 
-    def run(self, schedule: type[Schedule] = Schedule) -> None:
-        raw = self._warehouse.spark.readStream.schema(RAW_SCHEMA).parquet(str(self._folder / "inbox"))
+    def run(self, schedule: type[Schedule] = Schedule, files_per_batch: int = 100) -> None:
+        reader = self._warehouse.spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+        raw = reader.parquet(str(self._folder / "inbox"))
         self._job(raw, self._warehouse, schedule(str(self._folder / "checkpoint"))).awaitTermination()
 
     def run_with_stops(self, writes: int) -> None:
@@ -88,6 +97,23 @@ def test_the_final_table_depends_neither_on_arrival_order_nor_on_stops(
     assert_same_rows(warehouse.read(table).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column", "expected"),
+    [
+        (drift.stream_drift_metrics, drift.LIVE_METRICS, "update_count", [2, 2, 2, 3]),
+        (drift.stream_route_trust, drift.LIVE_ROUTE_TRUST, "avg_drift_minutes", [3]),
+        (sessions.stream_polling_sessions, sessions.POLLING_SESSIONS, "polls", [2, 2, 2, 3]),
+    ],
+)
+def test_a_batch_of_one_row_opens_no_state_of_unrelated_days(warehouse, tmp_path, job, table, column, expected):
+    polls = [(day, minute) for day in (2, 3, 7, 8) for minute in (0, 2)]
+    feed = Feed(job, warehouse, tmp_path)
+    feed.deliver([snapshot(at(f"12:0{m}", day), at(f"12:2{m}", day), trip_id=str(day)) for day, m in polls]).run()
+    with unreadable(files_of_day(warehouse, "2025-03-0[23]")):
+        feed.deliver([snapshot(at("12:04"), at("12:26"), trip_id="8")]).run()
+    assert sorted(row[column] for row in warehouse.read(table).collect()) == expected
+
+
 def test_a_late_poll_before_midnight_withdraws_an_alert_after_it(warehouse, tmp_path):
     feed = Feed(alerts.stream_jump_alerts, warehouse, tmp_path)
     feed.deliver([snapshot(at("23:57", 7), at("00:20")), snapshot(at("00:01"), at("00:24"))]).run()
@@ -107,14 +133,45 @@ def test_a_late_poll_joins_two_sessions_across_midnight(warehouse, tmp_path):
     ]
 
 
+def empty_polls(*clocks: str, day: int = 8, **columns) -> list[dict]:
+    return [snapshot(at(clock, day), None, **columns) for clock in clocks]
+
+
+def sightings_by_series(rows: list[dict]) -> dict[tuple, set]:
+    """The distinct, complete sightings under each dated series key."""
+    found = defaultdict(set)
+    for row in rows:
+        if None not in (row["stop_id"], row["trip_id"], *(row[clock] for clock in SIGHTING_ORDER)):
+            found[*(row[name] for name in SERIES_KEY), row[SCHEDULE].date()].add(tuple(map(row.get, SIGHTING_ORDER)))
+    return found
+
+
+def closing_by_brute_force(rows: list[dict]) -> tuple[dict, dict, dict]:
+    """For rows that arrive in order: each closed series' count and drift, the open sightings, and the late ones."""
+    idle, closed, still_open, late = timedelta(minutes=closing.IDLE_MINUTES), {}, {}, {}
+    polls = {row[FETCHED] for row in rows}
+    for key, sightings in sightings_by_series(rows).items():
+        times = sorted({fetched for fetched, *_ in sightings})
+        end = next((time for time, following in itertools.pairwise(times) if following - time > idle), times[-1])
+        if sum(poll > end + idle for poll in polls) < closing.WITNESS_POLLS:
+            still_open[key] = sightings
+            continue
+        estimates = [estimate for fetched, estimate, _ in sightings if fetched <= end]
+        closed[key] = (len(estimates), (max(estimates) - min(estimates)) / timedelta(minutes=1), end + idle)
+        if end < times[-1]:
+            late[key] = {sighting for sighting in sightings if sighting[0] > end}
+    return closed, still_open, late
+
+
 def test_a_finished_series_is_written_once_forgotten_and_shielded_from_stragglers(warehouse, tmp_path):
     feed = Feed(closing.stream_finished_series, warehouse, tmp_path)
     first = [snapshot(at("12:00"), at("12:20")), snapshot(at("12:04"), at("12:22"))]
-    feed.deliver([*first, snapshot(at("12:34"), at("13:00"), trip_id="B")]).run()
+    four_witnesses = empty_polls("12:35", "12:36", "12:37", "12:38")
+    feed.deliver([*first, snapshot(at("12:34"), at("13:00"), trip_id="B"), *four_witnesses]).run()
     assert warehouse.read(closing.FINISHED_SERIES).isEmpty()
 
     out_of_order = snapshot(at("12:02"), at("12:25"))
-    feed.deliver([out_of_order, first[0], snapshot(at("12:36"), at("13:01"), trip_id="B")]).run_with_stops(writes=2)
+    feed.deliver([out_of_order, first[0], snapshot(at("12:39"), at("13:01"), trip_id="B")]).run_with_stops(writes=3)
     feed.deliver([snapshot(at("12:06"), at("12:50"))]).run()
 
     measures = ("trip_id", "update_count", "drift_minutes", "monotonicity_violation_count", "late_sightings")
@@ -122,7 +179,42 @@ def test_a_finished_series_is_written_once_forgotten_and_shielded_from_straggler
     assert warehouse.read(closing.OPEN_SIGHTINGS).select("trip_id").collect() == [("B",)] * 2
 
 
-def test_replayed_series_without_stragglers_close_with_their_dated_metrics(spark, small_folder):
+def test_rows_that_are_dated_ahead_close_no_live_trip(warehouse, tmp_path):
+    feed = Feed(closing.stream_finished_series, warehouse, tmp_path)
+    elsewhere = empty_polls(*(f"06:0{minute}" for minute in range(9)), day=9, source_stop_id="S2", stop_id="S2:1")
+    same_trip = snapshot(at("06:00", 9), at("12:21"), scheduleddeparture=at("12:20"))
+    feed.deliver([snapshot(at("12:00"), at("12:20")), same_trip, *elsewhere]).run()
+    assert warehouse.read(closing.FINISHED_SERIES).isEmpty()
+
+    feed.deliver([snapshot(at("12:02"), at("12:29")), *empty_polls("13:00", "13:02", "13:04", "13:06")]).run()
+    report = closing.finished_series_report(warehouse)
+    assert report.select("update_count", "drift_minutes", "late_sightings").collect() == [(2, 9, 1)]
+
+
+@pytest.mark.parametrize("deliveries", [2, 5, 20])
+def test_every_sighting_ends_closed_open_or_quarantined_however_it_is_delivered(warehouse, tmp_path, deliveries):
+    draw, rows = Random(5), []
+    for trip in range(30):
+        fetched = at("08:00") + timedelta(minutes=10 * trip)
+        for gap in draw.choices([0, 2, 2, 2, 2, 30, 32], k=draw.randint(1, 6)):
+            fetched += timedelta(minutes=gap)
+            rows.append(snapshot(fetched, at(f"15:{draw.randint(10, 19)}"), trip_id=str(trip)))
+    rows.sort(key=lambda row: row[FETCHED])
+    feed = Feed(closing.stream_finished_series, warehouse, tmp_path)
+    for part in range(deliveries):
+        feed.deliver(rows[part * len(rows) // deliveries : (part + 1) * len(rows) // deliveries])
+    feed.run(files_per_batch=1)
+
+    closed = {
+        tuple(map(row.get, DATED_SERIES_KEY)): (row["update_count"], row["drift_minutes"], row["closed_at"])
+        for row in records(warehouse.read(closing.FINISHED_SERIES))
+    }
+    kept = [sightings_by_series(records(warehouse.read(name))) for name in (closing.OPEN_SIGHTINGS, closing.LATE_SIGHTINGS)]
+    assert closed and all(kept)
+    assert (closed, *kept) == closing_by_brute_force(rows)
+
+
+def test_every_replayed_series_is_closed_with_all_its_sightings_or_is_not_due(spark, small_folder):
     closed = streams.stream_close_finished_series(spark, small_folder)
     dated = spark.createDataFrame(run_sql(small_folder, definition("dated_drift_metrics")))
     columns = dated.drop("monotonicity_violation_count").columns
@@ -130,6 +222,17 @@ def test_replayed_series_without_stragglers_close_with_their_dated_metrics(spark
     assert whole.count() > 0.8 * dated.count()
     assert whole.exceptAll(dated.select(*columns)).isEmpty()
 
+    rows = pq.read_table(f"{small_folder}/{RAW}.parquet").to_pylist()
+    report = {tuple(map(row.get, DATED_SERIES_KEY)): row for row in records(closed)}
+    for key, sightings in sightings_by_series(rows).items():
+        if row := report.get(key):
+            assert row["update_count"] <= len(sightings) <= row["update_count"] + row["late_sightings"]
+        else:
+            stop = next(row["source_stop_id"] for row in rows if (row["stop_id"], row["trip_id"]) == key[:2])
+            due = max(sightings)[0] + timedelta(minutes=closing.IDLE_MINUTES)
+            witnesses = {row[FETCHED] for row in rows if row["source_stop_id"] == stop and row[FETCHED] > due}
+            assert len(witnesses) < closing.WITNESS_POLLS
+
 
 def test_streaming_ingestion_heals_a_stop_between_its_writes_and_adds_nothing_twice(warehouse, tmp_path):
     def run():
