@@ -6,23 +6,26 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from arrival_stability import tables
 from arrival_stability.model import examples
-from arrival_stability.model.confidence import Boosting
+from arrival_stability.model.confidence import Boosting, MissingModel
+from arrival_stability.model.stability import feature_stability
 from arrival_stability.operators import exploration, series, stops
-from arrival_stability.operators.departures import Run
+from arrival_stability.operators.departures import Run, check_files, departure_rows
 from arrival_stability.operators.quality import MissingColumns
-from arrival_stability.plans import archive, build, colors, history, incremental, ingest, reports, training
+from arrival_stability.plans import archive, build, colors, freshness, history, incremental, ingest, reports, training
 from arrival_stability.plans.data_tests import run_data_tests
 from arrival_stability.plans.health import MIN_RAW_ROWS, verify_health
 from arrival_stability.plans.outcome import JobFailed, Outcome
 from arrival_stability.plans.refresh import scheduled_refresh
+from arrival_stability.plans.scoring import score_history
 from arrival_stability.plans.stops import publish_stop_catalog
-from arrival_stability.session import build_session
+from arrival_stability.session import build_session, materialize
 from arrival_stability.sources.color_files import read_color_files
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.lease import NamespaceBusy, sole_run
@@ -35,7 +38,15 @@ log = logging.getLogger("arrival_stability")
 
 SHOWN_ROWS = 50
 
-_REFUSALS = (JobFailed, MissingColumns, NamespaceBusy, SchemaMismatch, examples.NotEnoughExamples, reports.NoMetrics)
+_REFUSALS = (
+    JobFailed,
+    MissingColumns,
+    MissingModel,
+    NamespaceBusy,
+    SchemaMismatch,
+    examples.NotEnoughExamples,
+    reports.NoMetrics,
+)
 
 _RAW_STREAMS = {
     "observations": observations.stream_distinct_observations,
@@ -71,6 +82,11 @@ _OPTIONS = {
     "threshold": {"type": float, "default": examples.SHIFT_THRESHOLD_MINUTES, "help": "minutes that are a shift"},
     "min-training-rows": {"type": int, "default": examples.MIN_TRAINING_ROWS, "help": "fewest examples"},
     "trees": {"type": int, "default": Boosting.trees, "help": "number of boosted trees"},
+    "max-examples": {"type": int, "help": "most examples that the trees learn from; by default all"},
+    "table": {"default": tables.RAW, "help": "table of snapshots to score"},
+    "at": {"type": datetime.fromisoformat, "help": "ISO 8601 time of the check, in UTC unless it says; by default now"},
+    "warn-after": {"type": float, "default": freshness.WARN_AFTER_MINUTES, "help": "minutes of age that warn"},
+    "error-after": {"type": float, "default": freshness.ERROR_AFTER_MINUTES, "help": "minutes of age that fail"},
     "save-model": {"help": "new folder in which to store the fitted model"},
     "model": {"required": True, "help": "folder of a model stored by `train`"},
     "stream": {"required": True, "choices": list(_RAW_STREAMS), "help": "which table to keep current"},
@@ -121,7 +137,7 @@ def _command(name: str, *option_names: str) -> Callable[[Command], Command]:
 
 
 _INGESTION = ("landing", "packed", "overrides", "run-id")
-_TRAINING = ("threshold", "min-training-rows", "trees")
+_TRAINING = ("threshold", "min-training-rows", "trees", "max-examples")
 _FILE_STREAM = ("landing", "packed", "checkpoint", "every", "files-per-batch")
 
 
@@ -176,10 +192,21 @@ def _build(warehouse: Warehouse, options: Namespace) -> None:
 
 @_command("test", "source-namespace")
 def _test(warehouse: Warehouse, options: Namespace) -> None:
-    """Run the data tests."""
+    """Run the data tests, and store the values that make them fail."""
     sources = _sources(warehouse, options)
     build.restore_views(sources, warehouse)
-    _conclude(run_data_tests(sources, warehouse))
+    outcome = run_data_tests(sources, warehouse)
+    with sole_run(warehouse):
+        _show(outcome.store_failing_values(warehouse))
+    _conclude(outcome)
+
+
+@_command("freshness", "at", "warn-after", "error-after")
+def _freshness(warehouse: Warehouse, options: Namespace) -> None:
+    """Check that the raw and audit tables are still being loaded."""
+    time = options.at or datetime.now(UTC)
+    time = time.replace(tzinfo=time.tzinfo or UTC)
+    _conclude(freshness.check_freshness(warehouse, [time], options.warn_after, options.error_after))
 
 
 @_command("verify", "source-namespace", "min-raw-rows")
@@ -214,6 +241,13 @@ def _compact_metrics(warehouse: Warehouse, options: Namespace) -> None:
     _show(build.build_compact_metrics(warehouse.read(tables.RAW), warehouse, options.min_snapshots))
 
 
+@_command("reconcile")
+def _reconcile(warehouse: Warehouse, _: Namespace) -> None:
+    """Store where the drift mart and the narrow metrics disagree."""
+    compared = warehouse.replace("drift_metrics_reconciliation", build.reconcile_stored_metrics(warehouse))
+    _show(compared.groupBy("verdict").count())
+
+
 @_command("start-incremental")
 def _start_incremental(warehouse: Warehouse, _: Namespace) -> None:
     """Rebuild the marts in the layout that `absorb` updates."""
@@ -225,9 +259,8 @@ def _start_incremental(warehouse: Warehouse, _: Namespace) -> None:
 @_command("absorb", "stored-run-id")
 def _absorb(warehouse: Warehouse, options: Namespace) -> None:
     """Update the series and days that one ingestion run touched, and the trust marts from them."""
-    raw = warehouse.read(tables.RAW)
     with sole_run(warehouse):
-        revision = incremental.absorb_run(warehouse, raw.where(raw.run_id == options.stored_run_id))
+        revision = incremental.absorb_run(warehouse, ingest.rows_of_run(warehouse, options.stored_run_id))
         _show(revision.changes.groupBy("change").count())
         _conclude(incremental.rebuild_other_summaries(warehouse))
 
@@ -275,17 +308,37 @@ def _stops_to_poll(warehouse: Warehouse, options: Namespace) -> None:
 @_command("train", *_TRAINING, "save-model")
 def _train(warehouse: Warehouse, options: Namespace) -> None:
     """Fit the confidence model and report on it."""
-    settings = (options.threshold, options.min_training_rows, Boosting(trees=options.trees))
+    settings = (options.threshold, options.min_training_rows, _boosting(options))
     trained = training.train_confidence_model(warehouse, *settings)
     if options.save_model:
         trained.model.save(options.save_model)
     _deliver(trained, warehouse)
 
 
+@_command("review-model", "model", "threshold")
+def _review_model(warehouse: Warehouse, options: Namespace) -> None:
+    """Report on a stored confidence model without fitting it again."""
+    _deliver(training.review_stored_model(warehouse, options.model, options.threshold), warehouse)
+
+
+@_command("score", "model", "table", "threshold")
+def _score(warehouse: Warehouse, options: Namespace) -> None:
+    """Score a whole table of snapshots with a stored confidence model."""
+    _show(score_history(warehouse, options.model, options.table, options.threshold).groupBy("prediction").count())
+
+
+@_command("feature-stability", "landing", "packed")
+def _feature_stability(warehouse: Warehouse, options: Namespace) -> None:
+    """Store how far the features of a folder's files have moved from those of the raw table."""
+    landed = materialize(departure_rows(check_files(_landing(options).read(warehouse.spark)), Run()))
+    baseline, current = map(examples.shift_examples, (warehouse.read(tables.RAW), landed))
+    _show(warehouse.replace("feature_stability", feature_stability(baseline, current)))
+
+
 @_command("forward-test", *_TRAINING)
 def _forward_test(warehouse: Warehouse, options: Namespace) -> None:
     """Report how a confidence model of earlier trips does on the last days."""
-    settings = (options.threshold, options.min_training_rows, Boosting(trees=options.trees))
+    settings = (options.threshold, options.min_training_rows, _boosting(options))
     _deliver(training.forward_test(warehouse, *settings), warehouse)
 
 
@@ -310,10 +363,10 @@ def _stream_scores(warehouse: Warehouse, options: Namespace) -> None:
     ).awaitTermination()
 
 
-@_command("follow", "stream", "source-namespace", "checkpoint", "every")
+@_command("follow", "stream", "source-namespace", "checkpoint", "every", "files-per-batch")
 def _follow(warehouse: Warehouse, options: Namespace) -> None:
     """Keep a live table current as rows are added to the raw table."""
-    raw = _sources(warehouse, options).read_stream(tables.RAW)
+    raw = _sources(warehouse, options).read_stream(tables.RAW, options.files_per_batch)
     _RAW_STREAMS[options.stream](raw, warehouse, _schedule(options)).awaitTermination()
 
 
@@ -329,6 +382,10 @@ def _run(options: Namespace) -> Run:
     return Run(options.run_id) if options.run_id else Run()
 
 
+def _boosting(options: Namespace) -> Boosting:
+    return Boosting(trees=options.trees, max_examples=options.max_examples)
+
+
 def _schedule(options: Namespace) -> Schedule:
     return Schedule(options.checkpoint, options.every)
 

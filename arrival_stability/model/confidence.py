@@ -9,23 +9,34 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrival_stability.model.examples import LABEL, SEED
+from arrival_stability.model.examples import EXAMPLE_KEY, LABEL, SEED
 from arrival_stability.model.features import FEATURES, FeatureEncoder
 from arrival_stability.model.trees import training_matrix, with_feature_vector
-from arrival_stability.session import small_frame
+from arrival_stability.operators.ranking import ranked
+from arrival_stability.session import materialize, small_frame
+from arrival_stability.sources.files import SharedPath
 
 PROBABILITY = "shaky_eta_probability"
 
 
+class MissingModel(FileNotFoundError):
+    """No whole model is stored at a path."""
+
+
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of the gradient-boosted trees."""
+    """The settings of the gradient-boosted trees.
+
+    A fit passes over its examples once for each level of each tree. `max_examples` bounds how many the trees learn
+    from, chosen by a hash of their key; by default they learn from all. Scaling and codes always come from all.
+    """
 
     trees: int = 200
     depth: int = 4
     learning_rate: float = 0.1
     subsample: float = 0.8
     seed: int = SEED
+    max_examples: int | None = None
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -42,6 +53,9 @@ class ConfidenceModel:
     def fit(cls, training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> ConfidenceModel:
         """Learn scaling, codes and trees from these examples, which are read several times."""
         encoder = FeatureEncoder.fit(training)
+        if boosting.max_examples:
+            drawn = ranked(training, [F.xxhash64(*EXAMPLE_KEY, F.lit(boosting.seed)), *EXAMPLE_KEY], "draw")
+            training = materialize(drawn.where(F.col("draw") <= boosting.max_examples))
         learner = GBTClassifier(
             maxIter=boosting.trees,
             maxDepth=boosting.depth,
@@ -76,4 +90,6 @@ class ConfidenceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ConfidenceModel:
+        if not SharedPath(spark, f"{path}/trees/data").exists():
+            raise MissingModel(f"There is no model in {path}.")
         return cls(FeatureEncoder.load(spark, path), GBTClassificationModel.load(f"{path}/trees"))

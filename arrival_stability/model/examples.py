@@ -39,6 +39,8 @@ class NotEnoughExamples(ValueError):
 def model_sightings(raw: DataFrame) -> DataFrame:
     """The raw rows that the models can use, repeats included, with the real-time flag as 0 or 1."""
     require_columns(raw, REQUIRED_COLUMNS)
+    if "run_id" not in raw.columns:
+        raw = raw.withColumn("run_id", F.lit(""))
     flag = F.coalesce(F.col("isrealtime").cast("int"), F.lit(0))
     return complete_snapshots(raw).where("route_short_name IS NOT NULL").withColumn("is_real_time_flag", flag)
 
@@ -66,19 +68,22 @@ def snapshot_features() -> dict[str, Column]:
 
 
 def shift_examples(raw: DataFrame, threshold_minutes: float = SHIFT_THRESHOLD_MINUTES) -> DataFrame:
-    """One example per snapshot but the last of each well-observed trip at a stop.
+    """One example per snapshot but the last of each well-observed trip at a stop."""
+    return numbered_snapshots(raw, threshold_minutes).where("is_example").drop("is_example", ESTIMATE)
+
+
+def numbered_snapshots(raw: DataFrame, threshold_minutes: float = SHIFT_THRESHOLD_MINUTES) -> DataFrame:
+    """Every snapshot that can be scored, with its features, its shift, and whether it `is_example`.
 
     The shift is the distance to the group's final estimate; the label says whether it reaches the
-    threshold either way. Rows without a usable countdown are numbered, but are no examples.
+    threshold either way. Rows without a usable countdown are numbered, and then left out.
     """
     sightings = model_sightings(raw).select(
         *GROUP_KEY, FETCHED, ESTIMATE, SCHEDULE, "run_id", COUNTDOWN, "is_real_time_flag"
     )
     numbered = with_sequence(sightings, GROUP_KEY, FETCHED, ESTIMATE, sighting_ties())
     shift = minutes_between("final_value", ESTIMATE)
-    return numbered.where(
-        (F.col("row_count") >= MIN_GROUP_SIZE) & (F.col("row_no") < F.col("row_count")) & has_finite_countdown()
-    ).select(
+    return numbered.where(has_finite_countdown()).select(
         *GROUP_KEY,
         F.col("row_no").cast("int").alias("snapshot_number"),
         F.col("row_count").alias("snapshot_count"),
@@ -87,6 +92,8 @@ def shift_examples(raw: DataFrame, threshold_minutes: float = SHIFT_THRESHOLD_MI
         F.abs(shift).alias("remaining_eta_shift_minutes"),
         (F.abs(shift) >= threshold_minutes).cast("int").alias(LABEL),
         shift.alias(SIGNED_SHIFT),
+        ESTIMATE,
+        ((F.col("row_count") >= MIN_GROUP_SIZE) & (F.col("row_no") < F.col("row_count"))).alias("is_example"),
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrival_stability.functions import json_values as json
-from arrival_stability.functions.clock import exact_minutes_between, minutes_between, utc_day
+from arrival_stability.functions.clock import exact_minutes_between, minutes_between, seconds_between, utc_day
 from arrival_stability.operators.documents import with_document
+from arrival_stability.operators.quantiles import nearest_rank, values_at_ranks
 from arrival_stability.operators.ranking import nulls_last, ranked, top
 from arrival_stability.operators.series import complete_snapshots
 from arrival_stability.operators.stops import configured_stop_ids
@@ -116,6 +117,29 @@ def ingestion_run_summary(audit: DataFrame, raw: DataFrame, late_minutes: int =
     )
 
 
+def storage_lag(raw: DataFrame, commits: DataFrame) -> DataFrame:
+    """For each day, how long after their fetch its rows became readable, and so when the day can be taken as whole.
+
+    A run counts as stored at its first entry in the commit log. Rows of runs without one are only counted.
+    """
+    stored = commits.groupBy("run_id").agg(F.min("stored_at").alias("stored_at"))
+    counts = materialize(
+        raw.groupBy("ingestion_date", "run_id", FETCHED)
+        .agg(F.count("*").alias("frequency"))
+        .join(stored, "run_id", "left")
+        .select("ingestion_date", "frequency", seconds_between("stored_at", FETCHED).alias("value"))
+    )
+    ranks = {"p50": nearest_rank(50), "p99": nearest_rank(99), "max": nearest_rank(100)}
+    lags = values_at_ranks(counts.dropna(subset="value"), ["ingestion_date"], ranks)
+    totals = counts.groupBy("ingestion_date").agg(F.sum("frequency").alias("raw_rows"))
+    return totals.join(lags, "ingestion_date", "left").selectExpr(
+        "ingestion_date",
+        "raw_rows",
+        "raw_rows - coalesce(size, 0) AS unlogged_rows",
+        *(f"{name} / 60 AS {name}_lag_minutes" for name in ranks),
+    )
+
+
 def stop_feed_freshness(
     raw: DataFrame, audit: DataFrame, configured: DataFrame, stale_minutes: int = STALE_MINUTES
 ) -> DataFrame:

@@ -35,6 +35,21 @@ class Expectations:
 
 def count_failures(frame: DataFrame, expected: Expectations) -> dict[tuple[str, str], int]:
     """For each test, the null rows, the distinct values that repeat, or the distinct values not accepted."""
+    return summarise_findings(inspect(frame, expected), expected)[1]
+
+
+def summarise_findings(findings: DataFrame, expected: Expectations) -> tuple[int, dict[tuple[str, str], int]]:
+    """The inspected table's number of rows, and its `count_failures`."""
+    counted = F.when(F.isnull("failing_value"), F.col("row_count")).otherwise(1)
+    totals = {row[:2]: row[2] for row in findings.groupBy("column_name", "test_name").agg(F.sum(counted)).collect()}
+    return totals.get((None, None), 0), {test: totals.get(test, 0) for test in expected.tests}
+
+
+def inspect(frame: DataFrame, expected: Expectations) -> DataFrame:
+    """Each `column_name`, `test_name` and `failing_value`, with the `row_count` that holds it.
+
+    Nulls are one value. One more row, without a test, counts all rows, so that no second scan has to.
+    """
     nulls = {f"_nulls_{column}": F.count_if(F.isnull(column)) for column in expected.not_null}
     strays = {
         f"_stray_{column}": F.when(~F.col(column).isin(*values), F.col(column))
@@ -53,12 +68,25 @@ def count_failures(frame: DataFrame, expected: Expectations) -> dict[tuple[str,
             *(count.alias(name) for name, count in nulls.items()),
         )
     )
-    totals = groups.agg(
-        *(F.sum(F.when(F.col("_in_first_set"), F.col(name))) for name in nulls),
-        *([F.count_if(F.isnotnull(expected.unique) & (F.col("_rows") > 1))] if expected.unique else []),
-        *(F.count(name) for name in strays),
-    ).first()
-    return {test: total or 0 for test, total in zip(expected.tests, totals, strict=True)}
+    in_first_set, rows, no_value = F.col("_in_first_set"), F.col("_rows"), F.lit(None)
+    findings = [_finding(None, None, no_value, F.when(in_first_set, rows))]
+    for column in expected.not_null:
+        findings.append(_finding(column, NOT_NULL, no_value, F.when(in_first_set, F.col(f"_nulls_{column}"))))
+    if column := expected.unique:
+        findings.append(_finding(column, UNIQUE, F.col(column), F.when(F.isnotnull(column) & (rows > 1), rows)))
+    for column, stray in zip(expected.accepted_values, strays, strict=True):
+        findings.append(_finding(column, ACCEPTED_VALUES, F.col(stray), F.when(F.isnotnull(stray), rows)))
+    return (
+        groups.select(F.inline(F.array(*findings)))
+        .where("row_count > 0")
+        .groupBy("column_name", "test_name", "failing_value")
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+
+
+def _finding(column: str | None, test: str | None, value: Column, rows: Column) -> Column:
+    fields = {"column_name": F.lit(column), "test_name": F.lit(test), "failing_value": value}
+    return F.struct(*(field.cast("string").alias(name) for name, field in fields.items()), rows.alias("row_count"))
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:

@@ -1,4 +1,4 @@
-"""Exact quantiles of whole numbers, for groups of any size.
+"""Exact quantiles, for groups of any size.
 
 Rows are first counted per value, which every task does for itself before the shuffle. The counts are
 then gathered into bands of at most `BAND_WIDTH` neighbouring values. A running total over a group's
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arrival_stability.operators.joins import null_safe_join
 
 BAND_WIDTH = 4_096
+BANDS_PER_LOG_UNIT = 512
 
 Rank = Callable[[Column], Column]
 
@@ -34,10 +35,19 @@ def value_counts(frame: DataFrame, key: Sequence[str], value: Column) -> DataFra
 def values_at_ranks(counts: DataFrame, key: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
     """Each group's `size`, the `total` of its values, and the value at each of the ascending `ranks`.
 
-    `counts` has the columns of `value_counts`; a value may be listed more than once. It is read twice,
-    so it should be cheap or materialised. Ranks count from 1.
+    `counts` has the columns of `value_counts`, for whole numbers; a value may be listed more than once. It is
+    read twice, so it should be cheap or materialised. Ranks count from 1.
     """
-    banded = counts.withColumn("band", F.floor(F.col("value") / BAND_WIDTH))
+    return _search_bands(counts.withColumn("band", F.floor(F.col("value") / BAND_WIDTH)), key, ranks)
+
+
+def real_values_at_ranks(counts: DataFrame, key: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    """`values_at_ranks` for finite doubles. Bands widen with the magnitude, so their number is bounded too."""
+    band = F.signum("value") * F.floor(F.log1p(F.abs("value")) * BANDS_PER_LOG_UNIT)
+    return _search_bands(counts.withColumn("band", band.cast("long")), key, ranks)
+
+
+def _search_bands(banded: DataFrame, key: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
     group = Window.partitionBy(*key)
     bands = (
         banded.groupBy(*key, "band")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from arrival_stability import tables
 from arrival_stability.operators import marts, series, staging
+from arrival_stability.operators.reconciliation import reconcile_metrics
 from arrival_stability.plans.outcome import Outcome
 from arrival_stability.plans.parallel import side_by_side
 from arrival_stability.session import small_frame
@@ -100,6 +101,13 @@ def build_compact_metrics(
     return target.replace(COMPACT_METRICS, metrics)
 
 
+def reconcile_stored_metrics(
+    warehouse: Warehouse, mart: str = tables.DRIFT_METRICS, compact: str = COMPACT_METRICS
+) -> DataFrame:
+    """Compare the two metrics tables series by series. Neither is changed."""
+    return reconcile_metrics(warehouse.read(mart), warehouse.read(compact))
+
+
 def _kind(model: str) -> str:
     return "view" if model in _VIEWS else "table"
 

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arrival_stability import tables
 from arrival_stability.functions.grades import TRUST_LABELS
-from arrival_stability.operators.quality import Expectations, count_failures
+from arrival_stability.operators.quality import Expectations, inspect, summarise_findings
 from arrival_stability.plans.build import MODELS
 from arrival_stability.plans.outcome import Outcome
 from arrival_stability.plans.parallel import side_by_side
-from arrival_stability.session import small_frame
+from arrival_stability.session import materialize, small_frame
 from arrival_stability.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TEST_FAILURES = "data_test_failures"
+
 _RUN = ("run_id", "ingestion_timestamp", "ingestion_date", "source_stop_id")
 _SCORED = ("observed_trip_count", "eta_trust_score")
 _LABELS = {"eta_trust_label": TRUST_LABELS}
@@ -51,15 +58,32 @@ EXPECTATIONS = {
 }
 
 _REPORT_SCHEMA = "table_name string, column_name string, test_name string, failures bigint, status string"
+_FAILURES_SCHEMA = "table_name string, column_name string, test_name string, failing_value string, row_count bigint"
+
+
+@dataclass(frozen=True)
+class DataTestOutcome(Outcome):
+    """Also the values that made tests fail, and the number of rows of each table that could be tested."""
+
+    failing_values: DataFrame
+    row_counts: Mapping[str, int]
+
+    def store_failing_values(self, warehouse: Warehouse) -> DataFrame:
+        """Replace the table of failing values. It is empty if all tests passed."""
+        return warehouse.replace(TEST_FAILURES, self.failing_values)
 
 
-def run_data_tests(sources: Warehouse, marts: Warehouse) -> Outcome:
+def run_data_tests(sources: Warehouse, marts: Warehouse) -> DataTestOutcome:
     """Run every test, whatever the others find. Tests of a missing table or column fail without a count."""
+    row_counts, failing_values = {}, [small_frame(marts.spark, [], _FAILURES_SCHEMA)]
 
     def test(table: str) -> list[tuple]:
         home = marts if table in MODELS else sources
         try:
-            found = count_failures(home.read(table), EXPECTATIONS[table])
+            findings = materialize(inspect(home.read(table), EXPECTATIONS[table]))
+            row_counts[table], found = summarise_findings(findings, EXPECTATIONS[table])
+            if any(found.values()):
+                failing_values.append(findings.dropna(subset="test_name").select(F.lit(table), "*"))
         except AnalysisException as error:
             log.error("%s could not be tested: %s", table, error.getCondition())
             found = dict.fromkeys(EXPECTATIONS[table].tests)
@@ -67,4 +91,5 @@ def run_data_tests(sources: Warehouse, marts: Warehouse) -> Outcome:
 
     lines = [line for of_table in side_by_side(marts.spark, test, EXPECTATIONS) for line in of_table]
     failures = tuple(f"{name}({table}.{column})" for table, column, name, count, _ in lines if count != 0)
-    return Outcome(small_frame(marts.spark, lines, _REPORT_SCHEMA), failures)
+    report = small_frame(marts.spark, lines, _REPORT_SCHEMA)
+    return DataTestOutcome(report, failures, reduce(DataFrame.union, failing_values), row_counts)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from arrival_stability.operators.departures import Run
 from arrival_stability.plans.build import MODELS, build_marts, row_counts
 from arrival_stability.plans.colors import load_route_colors
-from arrival_stability.plans.data_tests import run_data_tests
+from arrival_stability.plans.data_tests import DataTestOutcome, run_data_tests
 from arrival_stability.plans.health import MIN_RAW_ROWS, verify_health
 from arrival_stability.plans.ingest import ingest
 from arrival_stability.plans.outcome import Outcome
@@ -48,15 +49,26 @@ def scheduled_refresh(
         load_route_colors(warehouse, color_files)
         return [(count, SUCCESS) for count in row_counts(warehouse, _SOURCE_TABLES).values()]
 
+    @cache
+    def tested() -> DataTestOutcome:
+        return run_data_tests(warehouse, warehouse)
+
     def build_models() -> _Findings:
         built = build_marts(warehouse, warehouse).report.collect()
-        counts = row_counts(warehouse, [line.model for line in built if line.status == SUCCESS])
+        done = [line.model for line in built if line.status == SUCCESS]
+        # Counting a view reads all columns of the raw table, so the pass that tests a model counts it too.
+        counts = dict(tested().row_counts) if len(done) == len(built) else {}
+        counts |= row_counts(warehouse, [model for model in done if model not in counts])
         return [(counts.get(line.model), line.status) for line in built]
 
+    def test_models() -> _Findings:
+        tested().store_failing_values(warehouse)
+        return _failure_count(tested())
+
     tasks = (
         ("ingest", _SOURCE_TABLES, ingest_files),
         ("build", MODELS, build_models),
-        ("test", ["failed_tests"], lambda: _failure_count(run_data_tests(warehouse, warehouse))),
+        ("test", ["failed_tests"], test_models),
         ("verify", ["failed_checks"], lambda: _failure_count(verify_health(warehouse, warehouse, min_raw_rows))),
     )
     lines, failures = [], []

@@ -97,6 +97,15 @@ def train_confidence_model(
     return Training(model, materialize(model.score(examples)))
 
 
+def review_stored_model(
+    warehouse: Warehouse, model_path: str, threshold_minutes: float = SHIFT_THRESHOLD_MINUTES
+) -> Training:
+    """The reports of `train_confidence_model` from a stored model, without a fit. The same examples are held out."""
+    model = ConfidenceModel.load(warehouse.spark, model_path)
+    examples = split_at_random(shift_examples(warehouse.read(RAW), threshold_minutes))
+    return Training(model, materialize(model.score(examples)))
+
+
 def forward_test(
     warehouse: Warehouse,
     threshold_minutes: float = SHIFT_THRESHOLD_MINUTES,

@@ -13,6 +13,7 @@ from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.warehouse import Warehouse
 
 LEGACY_RAW = "legacy_departure_snapshots"
+RAW_COMMITS = "raw_commits"
 SNAPSHOT_FILES = "snapshot_files"
 DEPARTURE_RESPONSES = "departure_responses"
 STOP_DETAILS = "stop_detail_responses"

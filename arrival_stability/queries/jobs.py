@@ -24,6 +24,20 @@ def data_tests(spark: SparkSession, folder: str) -> DataFrame:
     return run_data_tests(*_built(spark, folder)).report
 
 
+def data_test_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored values that make data tests fail, after a full build."""
+    sources, marts = _built(spark, folder)
+    return run_data_tests(sources, marts).store_failing_values(marts)
+
+
+def drift_metrics_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stored drift mart and the stand-alone job's table disagree."""
+    warehouse = inputs.attached(spark, folder, tables.RAW)
+    build.build_marts(warehouse, warehouse, [tables.DRIFT_METRICS]).raise_on_failure()
+    build.build_compact_metrics(warehouse.read(tables.RAW), warehouse)
+    return build.reconcile_stored_metrics(warehouse)
+
+
 def health_report(spark: SparkSession, folder: str) -> DataFrame:
     """The health checks, after a full build."""
     return verify_health(*_built(spark, folder)).report

@@ -13,10 +13,13 @@ from arrival_stability.model.confidence import PROBABILITY
 from arrival_stability.model.correction import PREDICTED_SHIFT
 from arrival_stability.model.examples import EXAMPLE_KEY, LABEL, SIGNED_SHIFT
 from arrival_stability.model.features import ENCODED_FEATURES, FeatureEncoder
+from arrival_stability.model.stability import feature_stability
+from arrival_stability.operators.departures import check_files, departure_rows
 from arrival_stability.plans import training
 from arrival_stability.plans.reports import Report
-from arrival_stability.queries.inputs import attached, raw_table
-from arrival_stability.session import materialize
+from arrival_stability.plans.scoring import score_history
+from arrival_stability.queries.inputs import LEGACY_RAW, QUERY_RUN, attached, landing_folder, raw_table
+from arrival_stability.session import materialize, scratch_folder
 from arrival_stability.sources.warehouse import Warehouse
 from arrival_stability.tables import RAW
 
@@ -66,6 +69,24 @@ def route_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_confidence_model(attached(spark, folder, RAW)).route_scores
 
 
+def batch_shift_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable row of the current and the older raw table, scored by a model that was fitted once and stored."""
+    warehouse, model_path = attached(spark, folder, RAW, LEGACY_RAW), scratch_folder(spark, "model")
+    training.train_confidence_model(warehouse).model.save(model_path)
+    current, older = (
+        score_history(warehouse, model_path, table).select(F.lit(label).alias("source_table"), "*")
+        for label, table in (("raw", RAW), ("legacy", LEGACY_RAW))
+    )
+    return current.union(older)
+
+
+def shift_feature_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the landed files' examples has moved from those of the history."""
+    landed = departure_rows(check_files(landing_folder(folder).read(spark)), QUERY_RUN)
+    current = examples.shift_examples(materialize(landed.select("run_id", *examples.REQUIRED_COLUMNS)))
+    return feature_stability(shift_training_set(spark, folder), current)
+
+
 def shift_model_forward_test(spark: SparkSession, folder: str) -> DataFrame:
     """The trips of the last three days, scored by a model of the earlier ones."""
     scored = _delivered(spark, folder, training.forward_test).scored

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrival_stability.operators import monitoring, sketches
+from arrival_stability.plans.freshness import check_freshness
 from arrival_stability.plans.history import store_coverage_sketches
 from arrival_stability.plans.reports import IngestionReview
-from arrival_stability.queries.inputs import CONFIGURED_STOPS, audit_table, raw_table
+from arrival_stability.queries.inputs import CONFIGURED_STOPS, QUERY_TIME, RAW_COMMITS, attached, audit_table, raw_table
 from arrival_stability.sources.dataset import read_table
 from arrival_stability.sources.warehouse import Warehouse
+from arrival_stability.tables import AUDIT, RAW
+
+CHECK_TIMES = (datetime(2025, 3, 10, 8, tzinfo=UTC), datetime(2025, 3, 17, 17, tzinfo=UTC), QUERY_TIME)
 
 
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +54,16 @@ def stop_feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.stop_feed_freshness(raw_table(spark, folder), audit_table(spark, folder), configured)
 
 
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the raw and audit tables as a whole were fresh at each of three given times."""
+    return check_freshness(attached(spark, folder, RAW, AUDIT), CHECK_TIMES).report
+
+
+def storage_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each day's rows took from their fetch until they could be read."""
+    return monitoring.storage_lag(raw_table(spark, folder), read_table(spark, folder, RAW_COMMITS))
+
+
 def feed_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The field spellings and kinds of value that the feed sent each day."""
     return monitoring.feed_schema_profile(raw_table(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrival_stability.operators import effects, marts, trends
+from arrival_stability.operators import effects, marts, segments, trends
 from arrival_stability.operators.departures import check_files, departure_rows
 from arrival_stability.operators.series import ROUTE_KEY, dated_series_drift, drift_metrics, series_drift
 from arrival_stability.queries.inputs import QUERY_RUN, color_table, landing_folder, raw_table
@@ -57,3 +57,8 @@ def drift_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def route_stop_drift_effects(spark: SparkSession, folder: str) -> DataFrame:
     """How many minutes of drift are due to each route, and how many to each stop."""
     return effects.drift_effects(series_drift(raw_table(spark, folder)))
+
+
+def route_segment_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How much predicted delay each route gains between neighbouring stops, and how often their order is upset."""
+    return segments.route_segment_delay(raw_table(spark, folder))

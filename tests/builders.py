@@ -23,6 +23,7 @@ SCHEMAS = {
     tables.AUDIT: tables.AUDIT_SCHEMA,
     tables.ROUTE_COLORS: tables.ROUTE_COLORS_SCHEMA,
     inputs.LEGACY_RAW: StructType([field for field in tables.RAW_SCHEMA if field not in tables.STOP_METADATA_FIELDS]),
+    inputs.RAW_COMMITS: "commit_id bigint, run_id string, stored_at timestamp",
     inputs.SNAPSHOT_FILES: FILES_SCHEMA,
     inputs.DEPARTURE_RESPONSES: f"response_id bigint, stop_id string, {_ANSWER}",
     inputs.STOP_DETAILS: f"response_id bigint, stop_id string, {_ANSWER}",

@@ -42,6 +42,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         inputs.LEGACY_RAW: draw.choices(raw, k=40),
         tables.AUDIT: [_audit_row(draw, polls) for _ in range(150)],
         tables.ROUTE_COLORS: _colors(),
+        inputs.RAW_COMMITS: _numbered(
+            "commit_id", [{"run_id": f"run-of-{time.day}", "stored_at": time + timedelta(hours=2)} for time in polls]
+        ),
         inputs.SNAPSHOT_FILES: _files(draw, polls),
         inputs.DEPARTURE_RESPONSES: _answers(draw, polls[::5], lambda: _response(draw, polls[0])),
         inputs.STOP_DETAILS: _answers(draw, polls[3:36], lambda: _result(draw, _description(draw))),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -11,7 +12,8 @@ from arrival_stability.operators import marts, series
 from arrival_stability.operators.quality import Expectations, count_failures
 from arrival_stability.plans import incremental, reports
 from arrival_stability.plans.build import build_marts
-from arrival_stability.plans.data_tests import run_data_tests
+from arrival_stability.plans.data_tests import TEST_FAILURES, run_data_tests
+from arrival_stability.plans.freshness import check_freshness
 from arrival_stability.plans.health import verify_health
 from arrival_stability.plans.outcome import JobFailed
 from arrival_stability.plans.refresh import scheduled_refresh
@@ -20,7 +22,7 @@ from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.lease import NamespaceBusy, sole_run
 from tests.builders import at, departure, envelope, frame, land, records, snapshot
 from tests.comparison import assert_same_rows
-from tests.faults import Killed, stop_before_write
+from tests.faults import Killed, files_of_day, stop_before_write, unreadable
 
 HISTORY = [
     snapshot(at("12:00", 5), at("12:20", 5), trip_id="untouched"),
@@ -109,6 +111,39 @@ def test_a_refresh_that_is_stopped_twice_ends_with_the_tables_of_an_undisturbed_
     assert warehouse.read(tables.ROUTE_SCORES).select("p90_drift_minutes", "avg_update_count").collect() == [(3, 2)]
 
 
+def test_a_refresh_reads_the_source_json_three_times_and_stores_what_fails_its_tests(spark, warehouse, landing, tmp_path):
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList
+    two_routes = [departure(at("12:25"), route_id=route) for route in ("R0", "R1")]
+    assert scheduled_refresh(warehouse, landing).failures == ()
+    assert warehouse.read(TEST_FAILURES).isEmpty()
+
+    land(tmp_path, {"twice.json": envelope(at("12:05"), two_routes)})
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    earlier = executions().last().executionId()
+    assert scheduled_refresh(warehouse, landing).failures == ("test",)
+    (failure,) = warehouse.read(TEST_FAILURES).collect()
+    assert (*failure[:3], failure.row_count) == (tables.STAGED_SNAPSHOTS, "snapshot_key", "unique", 2)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = executions().takeRight(executions().last().executionId() - earlier)
+    plans = [recent.apply(number).physicalPlanDescription() for number in range(recent.size())]
+    assert sum(bool(re.search(r"Scan parquet .*\nOutput .*raw_departure_json", plan)) for plan in plans) == 3
+
+
+def test_a_source_is_fresh_up_to_its_limits_and_later_rows_do_not_count(spark, warehouse):
+    warehouse.replace(tables.RAW, frame(spark, tables.RAW, [snapshot(at("12:00"), None), snapshot(at("12:00", 20), None)]))
+    warehouse.replace(tables.AUDIT, frame(spark, tables.AUDIT, [{"ingestion_timestamp": at("12:30")}]))
+    times = [at("13:00:00.9"), at("13:00:01"), at("12:00", 9)]
+    warned = check_freshness(warehouse, times)
+    assert [row["status"] for row in records(warned.report, "table_name", "checked_at")] == [
+        *("pass", "pass", "warn"),
+        *("pass", "warn", "warn"),
+    ]
+    assert warned.failures == ()
+    assert check_freshness(warehouse, [at("12:00:01", 9)]).failures == (tables.RAW,)
+    assert check_freshness(warehouse, [at("12:00")]).failures == (tables.AUDIT,)
+
+
 def test_a_failed_task_skips_the_later_ones(spark, warehouse, landing):
     warehouse.replace(tables.AUDIT, frame(spark, tables.AUDIT, []).drop("status"))
     outcome = scheduled_refresh(warehouse, landing)
@@ -132,10 +167,11 @@ def test_absorbing_a_run_equals_a_rebuild_survives_stops_and_touches_nothing_els
     summary_files = set(warehouse.read(tables.DAILY_STOPS).inputFiles())
     warehouse.append(tables.RAW, new_rows)
 
-    for finished_writes in (1, 2):
-        with stop_before_write(finished_writes):
-            incremental.absorb_run(warehouse, new_rows)
-    revision = incremental.absorb_run(warehouse, new_rows)
+    with unreadable(files_of_day(warehouse, "2025-03-05")):
+        for finished_writes in (1, 2, 3):
+            with stop_before_write(finished_writes):
+                incremental.absorb_run(warehouse, new_rows)
+        revision = incremental.absorb_run(warehouse, new_rows)
 
     assert dict(revision.changes.select("trip_id", "change").collect()) == {"moves": "updated", "seen once": "inserted"}
     assert revision.days == {date(2025, 3, day) for day in (6, 7, 8)}

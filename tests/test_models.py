@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from arrival_stability.model import evaluation, examples
-from arrival_stability.model.confidence import PROBABILITY, Boosting, ConfidenceModel
+from arrival_stability.model.confidence import PROBABILITY, Boosting, ConfidenceModel, MissingModel
 from arrival_stability.model.examples import EXAMPLE_KEY, GROUP_KEY, LABEL
 from arrival_stability.model.features import CATEGORY_CODES, FEATURES, NUMERIC_FEATURES, FeatureEncoder
 from arrival_stability.operators.quality import MissingColumns
 from arrival_stability.plans import training
-from arrival_stability.queries import models
+from arrival_stability.plans.scoring import score_history
+from arrival_stability.queries import models, streams
 from arrival_stability.queries.definitions import definition
-from arrival_stability.queries.inputs import attached, landing_folder, raw_table
+from arrival_stability.queries.inputs import LEGACY_RAW, attached, landing_folder, raw_table
 from arrival_stability.session import materialize, scratch_folder, small_frame
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.streaming import scoring
@@ -27,6 +31,8 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stop_before_write
 
 KEY = list(EXAMPLE_KEY)
+KEY_LAYOUT = "stop_id string, trip_id string, route_short_name string, snapshot_number int"
+SCORE_LAYOUT = "shaky_eta_probability double, prediction int, eta_trust_score int"
 
 # Enough for tests of how rows flow through a model. Its quality is tested with the full 200 trees.
 FEW_TREES = Boosting(trees=5)
@@ -45,6 +51,15 @@ def auc_by_pairs(labels, probabilities) -> float:
     return (np.sign(margins).mean() + 1) / 2
 
 
+def auc_by_ranks(labels, probabilities) -> float:
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (probabilities.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def layout(result) -> str:
+    return ", ".join(map(" ".join, result.dtypes))
+
+
 def steady_trip(polls: int) -> list[dict]:
     return [snapshot(at(f"11:{minute:02}"), at("12:20"), minutestilldeparture=5.0) for minute in range(polls)]
 
@@ -61,6 +76,21 @@ def model_path(spark, trained) -> str:
     return path
 
 
+@pytest.fixture
+def fitted_already(trained):
+    """Queries over the medium tables get the model that fitting on them has given once."""
+    with mock.patch.object(ConfidenceModel, "fit", return_value=trained.model):
+        yield
+
+
+@pytest.fixture
+def quick_fits():
+    """Queries fit a tenth of their trees, so a bound on their quality holds with room to spare."""
+    fit = ConfidenceModel.fit
+    with mock.patch.object(ConfidenceModel, "fit", lambda rows, boosting: fit(rows, replace(boosting, trees=20))):
+        yield
+
+
 def test_features_are_scaled_and_coded_by_the_training_side_alone(spark, odd_folder):
     matrix = models.shift_feature_matrix(spark, odd_folder).toPandas()
     expected = run_sql(odd_folder, definition("shift_training_set")).to_pandas()
@@ -140,6 +170,23 @@ def test_importances_and_route_scores_describe_the_trained_model(trained):
     assert list(routes.band) == list(bands)
 
 
+def test_the_training_queries_return_the_models_scores_and_reports(spark, medium_folder, trained, fitted_already):
+    scores = models.shift_model_train(spark, medium_folder)
+    assert layout(scores) == f"{KEY_LAYOUT}, actual int, is_test boolean, {SCORE_LAYOUT}"
+    assert_same_rows(scores, trained.scored.withColumnRenamed(LABEL, "actual").select(*scores.columns))
+    assert scores.select(KEY).distinct().count() == scores.count()
+    assert_same_rows(models.shift_model_evaluation(spark, medium_folder), trained.evaluation)
+    assert_same_rows(models.shift_feature_importance(spark, medium_folder), trained.importance)
+    assert_same_rows(models.route_model_scores(spark, medium_folder), trained.route_scores)
+
+
+def test_a_bound_on_the_examples_limits_what_the_trees_see(spark, small_folder):
+    rows = materialize(examples.shift_examples(raw_table(spark, small_folder)))
+    with mock.patch("arrival_stability.model.confidence.GBTClassifier") as learner:
+        ConfidenceModel.fit(rows, Boosting(max_examples=100))
+    assert learner().fit.call_args.args[0].count() == 100 < rows.count()
+
+
 def test_auc_counts_ties_half_and_is_null_for_a_group_of_one_class(spark):
     rows = [("b", 0.2, 0), ("b", 0.6, 0), ("b", 0.6, 1), ("b", 0.9, 1), ("a", 0.7, 1), ("a", 0.1, 1)]
     scored = small_frame(spark, rows, f"day string, {PROBABILITY} double, {LABEL} int")
@@ -157,6 +204,26 @@ def test_the_forward_test_scores_exactly_the_latest_trips_and_reports_each_day(s
     assert dict(result.by_day.select("start_date", "test_rows").collect()) == scored.start_date.value_counts().to_dict()
 
 
+def test_a_model_of_earlier_trips_ranks_later_ones_better_than_chance(spark, large_folder, quick_fits):
+    result = models.shift_model_forward_test(spark, large_folder)
+    assert layout(result) == f"{KEY_LAYOUT}, start_date date, actual int, {PROBABILITY} double"
+    scored = result.toPandas()
+    assert not scored.duplicated(KEY).any()
+    assert auc_by_ranks(scored.actual, scored[PROBABILITY]) >= 0.6
+
+
+def test_streamed_scores_rank_the_estimates_that_go_on_to_move(spark, large_folder, quick_fits):
+    result = streams.stream_shift_scoring(spark, large_folder)
+    assert layout(result) == (
+        "file_path string, departure_no int, ingestion_timestamp timestamp, stop_id string, trip_id string, "
+        f"route_short_name string, estimateddeparture timestamp, {PROBABILITY} double, eta_trust_score int"
+    )
+    scored = result.toArrow().to_pandas().sort_values(["ingestion_timestamp", "estimateddeparture"])
+    final = scored.groupby(list(GROUP_KEY)).estimateddeparture.transform("last")
+    assert not scored.duplicated(["file_path", "departure_no"]).any()
+    assert auc_by_ranks((final - scored.estimateddeparture).abs() >= pd.Timedelta(minutes=3), scored[PROBABILITY]) >= 0.6
+
+
 def test_without_earlier_trips_the_latest_ones_are_returned_unscored(spark, warehouse):
     warehouse.replace(RAW, frame(spark, RAW, steady_trip(4)))
     assert training.forward_test(warehouse).scored.select(PROBABILITY).collect() == [(None,)] * 3
@@ -164,7 +231,8 @@ def test_without_earlier_trips_the_latest_ones_are_returned_unscored(spark, ware
 
 
 def test_corrected_estimates_beat_uncorrected_ones_on_later_trips(spark, large_folder):
-    result = training.learn_correction(attached(spark, large_folder, RAW))
+    result = training.Correction(models.eta_correction_model(spark, large_folder))
+    assert layout(result.predicted) == f"{KEY_LAYOUT}, actual_shift_minutes double, predicted_shift_minutes double"
     columns = ", ".join([*KEY, "actual_shift_minutes"])
     expected = run_sql(large_folder, f"SELECT {columns} FROM ({LATEST_EXAMPLES}) WHERE abs(actual_shift_minutes) <= 60")
     assert_same_rows(result.predicted.select(*expected.column_names), expected)
@@ -181,6 +249,45 @@ def test_a_stored_model_scores_like_the_fitted_one(spark, trained, model_path):
     assert_same_rows(ConfidenceModel.load(spark, model_path).score(unscored), trained.scored)
 
 
+def test_a_stored_model_gives_the_same_reports_without_a_fit(spark, medium_folder, trained, model_path):
+    with mock.patch.object(ConfidenceModel, "fit", side_effect=AssertionError):
+        reviewed = training.review_stored_model(attached(spark, medium_folder, RAW), model_path)
+    assert_same_rows(reviewed.evaluation, trained.evaluation)
+
+
+def test_whole_histories_are_scored_and_examples_as_in_training(spark, medium_folder, trained, fitted_already):
+    result = models.batch_shift_scoring(spark, medium_folder)
+    times = "ingestion_timestamp timestamp, estimateddeparture timestamp"
+    assert layout(result) == f"source_table string, {KEY_LAYOUT}, {times}, actual int, {SCORE_LAYOUT}"
+    usable = f"""
+        SELECT source_table, {", ".join(GROUP_KEY)}, ingestion_timestamp, estimateddeparture
+        FROM (SELECT 'raw' AS source_table, * FROM {RAW} UNION ALL BY NAME SELECT 'legacy' AS source_table, * FROM {LEGACY_RAW})
+        WHERE COLUMNS('^(stop_id|trip_id|route_short_name|scheduleddeparture|estimateddeparture)$') IS NOT NULL
+          AND isfinite(minutestilldeparture)
+    """
+    expected = run_sql(medium_folder, usable)
+    assert_same_rows(result.select(*expected.column_names), expected)
+    assert result.select("source_table", *KEY).distinct().count() == expected.num_rows
+
+    compared = [*KEY, "actual", PROBABILITY, "prediction", "eta_trust_score"]
+    labelled = result.where("source_table = 'raw' AND actual IS NOT NULL").select(*compared)
+    assert_same_rows(labelled, trained.scored.withColumnRenamed(LABEL, "actual").select(*compared))
+
+
+def test_scoring_again_leaves_one_copy_and_refuses_what_it_cannot_score(spark, warehouse, model_path, tmp_path):
+    warehouse.replace("history", frame(spark, RAW, steady_trip(2)).select(*examples.REQUIRED_COLUMNS))
+    for _ in range(2):
+        assert sorted(score_history(warehouse, model_path, "history").select("snapshot_number", "actual").collect()) == [
+            (1, None),
+            (2, None),
+        ]
+    with pytest.raises(MissingModel):
+        score_history(warehouse, str(tmp_path), "history")
+    warehouse.replace("history", frame(spark, RAW, []).drop("isrealtime"))
+    with pytest.raises(MissingColumns):
+        score_history(warehouse, model_path, "history")
+
+
 def test_the_stream_scores_every_usable_departure_once(spark, warehouse, odd_folder, model_path):
     replay_files(
         landing_folder(odd_folder).read(spark),
