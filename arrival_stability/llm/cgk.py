@@ -19,7 +19,7 @@ REPETITIONS_AT_ONCE = 8
 TRIAL_COPIES = 1000
 MAX_REPETITIONS = 4096
 # The most steps of all walks that are held in memory together.
-STEPS_AT_ONCE = 4_000_000
+STEPS_AT_ONCE = 1_000_000
 
 
 def window_keys(

@@ -21,7 +21,9 @@ from arrival_stability.llm.corpus import stored, unboxed, whole_text
 from arrival_stability.llm.words import plain_words
 
 MATCHES_TYPE = "array<struct<item_id long, distance long, end_word long>>"
+# The screen has a byte for each hash of a word pair, with a bit for each class of item lengths that holds the pair.
 SCREEN_BITS = 22
+LENGTH_CLASSES = 8
 
 
 class Search(NamedTuple):
@@ -113,8 +115,10 @@ class Finder:
         self._block, self._lengths = block, np.diff(block.bounds)
         self._key_bounds = np.append(np.flatnonzero(arrays.changes(block.keys)), len(block.keys))
         self._keys = pd.Index(block.keys[self._key_bounds[:-1]])
-        self._is_item_pair = np.zeros(1 << SCREEN_BITS, bool)
-        self._is_item_pair[_pair_slots(block.words)] = True
+        self._sizes = sorted(set(zip(self._lengths.tolist(), block.allowances.tolist())))
+        self._screen = np.zeros(1 << SCREEN_BITS, np.uint8)
+        class_bits = (1 << self._lengths % LENGTH_CLASSES).astype(np.uint8).repeat(self._lengths)
+        np.bitwise_or.at(self._screen, _pair_slots(block.words), class_bits[:-1])
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -129,14 +133,14 @@ class Finder:
     def _possible_windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and length of all item-sized windows, less those that provably match no item.
 
-        An edit spoils at most two of a window's word pairs, so a match has the others in common with the block.
+        An edit spoils at most two of a window's word pairs, so a match has the others in common with items of its size.
         """
-        longest = int(self._lengths.max())
-        is_known = np.concatenate([[False], self._is_item_pair[_pair_slots(hashes)], np.zeros(longest, bool)])
-        known_before = np.cumsum(is_known, dtype=np.int32)
+        pair_classes = np.pad(self._screen[_pair_slots(hashes)], (1, self._lengths.max()))
+        known_before = [np.cumsum(pair_classes >> bit & 1, dtype=np.int32) for bit in range(LENGTH_CLASSES)]
         windows = []
-        for length, allowance in set(zip(self._lengths.tolist(), self._block.allowances.tolist())):
-            known = known_before[length - 1 :][: len(hashes)] - known_before[: len(hashes)]
+        for length, allowance in self._sizes:
+            totals = known_before[length % LENGTH_CLASSES]
+            known = totals[length - 1 :][: len(hashes)] - totals[: len(hashes)]
             windows.append(np.flatnonzero(known >= length - 1 - 2 * allowance) << 32 | length)
         return np.divmod(np.sort(np.concatenate(windows)), 1 << 32)
 
