@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from arrival_stability.llm.corpus import stored, text_bytes
 from arrival_stability.llm.warc_records import BLANK_LINE, Archive, Record, encode_record
 from arrival_stability.operators.joins import lookup_table
 from arrival_stability.sources.files import SharedPath
+from arrival_stability.sources.listing import locate
 
 MIN_REVISIT_BYTES = 1000
 BATCH_BYTES = 4 << 20
@@ -59,7 +59,7 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (system, root) = TaskContext.get(), _locate(folder_uri)
+        task, (system, root) = TaskContext.get(), locate(folder_uri)
         name, aside, count = f"part-{task.partitionId():05d}.warc.gz", f"{root}/_attempt-{task.taskAttemptId()}", 0
         with system.open_output_stream(aside, compression=None, buffer_size=BATCH_BYTES) as file:
             for batch in batches:
@@ -117,11 +117,6 @@ def _target_uri(page: dict) -> str:
     return quote(page["url"] or "about:blank", safe=URI_PUNCTUATION)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Spark leaves the paths in its URIs unescaped."""
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
     """One row for each record of the `*.warc.gz` files below a folder, in which each record is a gzip member.
 
@@ -138,7 +133,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None)
 
     def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in batch.to_pylist()):
-            system, name = _locate(part["path"])
+            system, name = locate(part["path"])
             rows, held = [], 0
             with system.open_input_file(name) as file:
                 for record in Archive(file, part["path"]).records(part["start"], part["start"] + split_bytes):
