@@ -21,8 +21,10 @@ END_OF_DOCUMENT = 1
 ID_BYTES = 4
 
 TEXT_AT_ONCE = 4 << 20
-WORDS_PER_CALL = 256
-REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 128
+REMEMBERED_WORDS = 1_500_000
+# A word that is put between new words, so that many can be encoded in one call and told apart afterwards.
+DIVIDER = "~"
 # Text on which a tokenizer shows whether white space, or the words around, change the ids of a word.
 PROBE = "  The cat's  hat,\n\nthe\tCAT \r\n 12 3.5 (naïve) 's !! \x0b\x0c end "
 
@@ -35,10 +37,13 @@ class Encoder:
     """A tokenizer that encodes each distinct word only once, if its ids do not depend on the text around it."""
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ids(PROBE) == [token for word in PROBE.split() for token in self._ids(word)]
+        self._divider_ids = self._ids(DIVIDER)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,27 +57,35 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._word_ids = [pa.array([], pa.string())], [pa.array([], pa.list_(pa.uint32()))]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > REMEMBERED_WORDS:
+        """The ids of distinct words. The known words are held against these few, so they need no table of their own."""
+        if sum(map(len, self._words)) > REMEMBERED_WORDS:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        calls = (new[start : start + WORDS_PER_CALL].to_pylist() for start in range(0, len(new), WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        return self._word_ids.take(places)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        places = pc.index_in(pa.chunked_array(self._words), words)
+        known, found = places.drop_null().to_numpy(), pa.chunked_array(self._word_ids).filter(places.is_valid()).chunks
+        unknown = np.delete(np.arange(len(words)), known)
+        if len(unknown):
+            new = words.take(unknown)
+            calls = (new[start : start + WORDS_PER_CALL] for start in range(0, len(new), WORDS_PER_CALL))
+            found.append(pa.concat_arrays(list(map(self._encode_words, calls))))
+            self._words.append(new)
+            self._word_ids.append(found[-1])
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.to_numpy(zero_copy_only=False)
+        if len(self._divider_ids) == 1:
+            ids = np.array(self._ids(f" {DIVIDER} ".join(["", *texts, ""])), np.uint32)
+            is_divider = ids == self._divider_ids[0]
+            if is_divider.sum() == len(texts) + 1:
+                offsets = np.flatnonzero(is_divider) - np.arange(len(texts) + 1)
+                return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_divider])
+        return pa.array(map(self._ids, texts), pa.list_(pa.uint32()))
 
 
 def token_pieces(
@@ -85,13 +98,16 @@ def token_pieces(
     ignored. The tokenizer's file is read here and sent to the executors.
     """
     file = Path(tokenizer_file or default_tokenizer_file())
-    definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        held = per_worker.value
         for batch in chunks(batches, TEXT_AT_ONCE):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+            if "encoder" not in held:
+                held["encoder"] = Encoder(held["definition"])
+            ids, bounds = held["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
             totals = np.diff(bounds).astype(np.int64) + 1
             rows, places = expand(-(-totals // window))
             lengths = np.minimum(totals[rows] - places * window, window)

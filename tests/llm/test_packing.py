@@ -15,7 +15,7 @@ from arrival_stability.llm.packing_plan import Plan, exact_fills, repeat_counts
 from arrival_stability.sources.dataset import read_table
 from tests.llm.corpora import documents, odd_documents
 
-AWKWARD_TEXT = "It's é ́x ΟΔΟΣ İ\x1c\x85  <|endoftext|> a<|endoftext|>b 12,5 ' s"
+AWKWARD_TEXT = "It's é ́x ΟΔΟΣ İ\x1c\x85  <|endoftext|> a<|endoftext|>b 12,5 ' s ~ a~b"
 
 
 def sequence_sizes(histogram, plan):
