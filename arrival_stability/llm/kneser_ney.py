@@ -23,12 +23,14 @@ STEM_BYTES = 5
 TOKEN_BITS = 31
 # Contexts that are no token: that of a token counted on its own, and the start of a text.
 NO_CONTEXT, START = 0, 1
-# The G statistic above which class counts are believed; chance exceeds it once in 10,000 times.
-SIGNIFICANT = 15.1
+# Class counts are believed if their odds are off by more than this factor, with at least this G statistic.
+# The factor keeps out what only reflects the mix of languages and topics among the examples.
+ODDS_MARGIN = 3.0
+SIGNIFICANT = 8.0
 
 
 class Counts(NamedTuple):
-    """Expressions, and in how many toxic and how many of all examples each occurs."""
+    """Expressions, with their counts in the toxic and in all examples."""
 
     keys: np.ndarray
     toxic: np.ndarray
@@ -99,7 +101,9 @@ def estimate(
 def _believed_share(counts: Counts, expected: np.ndarray) -> np.ndarray:
     """The toxic share of each expression's count: as expected, or shrunk towards that if it differs significantly."""
     observed = (counts.toxic + expected / 2) / (counts.total + 0.5)
-    toxic_fit, ordinary_fit = np.log(observed / expected), np.log1p(-observed) - np.log1p(-expected)
+    nearest_odds = np.clip(_odds(observed), _odds(expected) / ODDS_MARGIN, _odds(expected) * ODDS_MARGIN)
+    nearest = nearest_odds / (1 + nearest_odds)
+    toxic_fit, ordinary_fit = np.log(observed / nearest), np.log1p(-observed) - np.log1p(-nearest)
     evidence = 2 * (counts.toxic * toxic_fit + (counts.total - counts.toxic) * ordinary_fit)
     trust = 1 - (SIGNIFICANT / np.maximum(evidence, SIGNIFICANT)) ** 2
     odds = _odds(expected) ** (1 - trust) * _odds(observed) ** trust

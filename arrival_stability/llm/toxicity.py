@@ -25,9 +25,11 @@ from arrival_stability.operators.joins import lookup_table
 MAX_EXAMPLES = 200_000
 MAX_ENTRIES = 300_000
 MIN_COUNT = 3
+# So that no single example can make a token look toxic, it counts in only this many of an example's contexts.
+CONTEXTS_PER_EXAMPLE = 6
 # Texts are compared in steps of this many nats per token to find the threshold, up to a limit on either side.
 RATIO_STEP, RATIO_LIMIT = 0.0005, 20.0
-EXPRESSIONS_HELD = 2_000_000
+EXPRESSIONS_HELD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = 0.5) ->
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("boolean")).cast("long").alias("toxic"))
-    sample = lookup_table(marks.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    # A first cut leaves about twice the bound, so that the exact one need not look at all labels.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(marks.count(), 1)))
+    sample = lookup_table(marks.where(draw < 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples))
     texts = docs.select("doc_id", identity().alias("identity"), whole_text().alias("text"))
     family = F.arrow_udf(_smallest_shingles, "long")("text").alias("family")
     labelled = texts.join(sample, "doc_id").select("identity", "toxic", family)
@@ -99,15 +103,15 @@ def _smallest_shingles(texts: pa.Array) -> pa.Array:
 
 
 def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's examples hold each bigram and token. The toxic ones are in the count's upper half."""
+    """A task's counts, the toxic ones in the upper half. An example counts a bigram once and a token per context."""
     held = []
     for batch in arrays.chunks(batches):
         rows, contexts, tokens = kneser_ney.tokenize(batch["text"])
-        codes, keys = pd.factorize(np.concatenate([contexts << TOKEN_BITS | tokens, NO_CONTEXT << TOKEN_BITS | tokens]))
-        pairs = np.sort(codes * len(batch) + np.tile(rows, 2))
-        codes, rows = np.divmod(pairs[arrays.changes(pairs)], len(batch))
-        votes = batch["toxic"].to_numpy()[rows] << 32 | 1
-        held.append(np.stack([keys, np.add.reduceat(votes, np.flatnonzero(arrays.changes(codes)))]))
+        votes = batch["toxic"].to_numpy() << 32 | 1
+        bigrams, rows, _ = _per_example(contexts << TOKEN_BITS | tokens, rows)
+        held.append(_run_totals(bigrams, votes[rows]))
+        tokens, rows, repeats = _per_example(NO_CONTEXT << TOKEN_BITS | bigrams % (1 << TOKEN_BITS), rows)
+        held.append(_run_totals(tokens, votes[rows] * np.minimum(repeats, CONTEXTS_PER_EXAMPLE)))
         if sum(part.shape[1] for part in held) >= EXPRESSIONS_HELD:
             yield from _summed(held)
             held = []
@@ -115,11 +119,22 @@ def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from _summed(held)
 
 
+def _per_example(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of key and row, with equal keys together, and how often each occurs."""
+    codes, distinct = pd.factorize(keys)
+    pairs, repeats = np.unique(codes << 32 | rows, return_counts=True)
+    return distinct[pairs >> 32], pairs & 0xFFFFFFFF, repeats
+
+
+def _run_totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    firsts = np.flatnonzero(arrays.changes(keys))
+    return np.stack([keys[firsts], np.add.reduceat(counts, firsts)])
+
+
 def _summed(parts: list[np.ndarray]) -> list[pa.RecordBatch]:
     keys, counts = np.concatenate(parts, axis=1)
     order = np.argsort(keys)
-    firsts = np.flatnonzero(arrays.changes(keys[order]))
-    return pa.table({"key": keys[order[firsts]], "counts": np.add.reduceat(counts[order], firsts)}).to_batches(100_000)
+    return pa.table(list(_run_totals(keys[order], counts[order])), names=["key", "counts"]).to_batches(100_000)
 
 
 def _estimate(counts: DataFrame, max_entries: int) -> kneser_ney.Tables:
