@@ -60,15 +60,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_anchor:
     a character. Null texts are empty, and a null id is the smallest. Different texts under one id are ordered by a
     hash. Rows equal in id and text are one document and each get its result. Other columns are passed on.
 
-    The windows of an anchor that more than `crowded_anchor` documents hold are dealt out singly, by their own hash.
+    The windows of an anchor that occurs more than `crowded_anchor` times are dealt out singly, by their own hash.
     That bounds what a task sorts at once and does not change the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
     texts = docs.select(identity().alias("identity"), text_bytes().alias("text"))
-    anchors = texts.mapInArrow(partial(_list_anchors, min_bytes), "key long, identity long, role byte")
+    anchors = texts.mapInArrow(partial(_list_anchors, min_bytes), "key long, identity long, role byte, uses long")
     shared = stored(recurring(anchors), "anchors")
-    crowded = shared.groupBy("key").count().where(F.col("count") > crowded_anchor)
+    crowded = shared.groupBy("key").agg(F.sum("uses").alias("count")).where(F.col("count") > crowded_anchor)
     flagged = shared.join(stored(crowded, "crowded-anchors"), "key", "left")
     wanted = flagged.groupBy("identity").agg(
         F.collect_set("key").alias("shared"), F.collect_set(F.when(F.isnotnull("count"), F.col("key"))).alias("crowded")
@@ -134,9 +134,16 @@ def _anchor_changes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.nd
 def _list_anchors(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.chunks(batches):
         segments = anchored_segments(*arrays.flat_bytes(batch["text"]), min_bytes)
-        owners = batch["identity"].to_numpy()[segments.rows]
-        anchors = pa.record_batch({"key": segments.keys, "identity": owners, "role": batch_roles(segments.keys)})
-        yield anchors.filter(~pd.DataFrame({"key": segments.keys, "owner": owners}).duplicated().to_numpy())
+        key_in_text = pd.factorize(segments.keys)[0] << 32 | segments.rows
+        _, firsts, uses = np.unique(key_in_text, return_index=True, return_counts=True)
+        yield pa.record_batch(
+            {
+                "key": segments.keys[firsts],
+                "identity": batch["identity"].take(segments.rows[firsts]),
+                "role": batch_roles(segments.keys)[firsts],
+                "uses": uses,
+            }
+        )
 
 
 def _cut_segments(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

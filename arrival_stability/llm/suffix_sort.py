@@ -7,8 +7,6 @@ comparisons of a whole level at once. The result is verified on the bytes, and s
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -16,6 +14,7 @@ from arrival_stability.llm.arrays import changes, expand, seeds
 
 # The greatest prime below 2**32.
 MODULUS = 4_294_967_291
+MAX_ATTEMPTS = 200
 
 
 class Suffixes:
@@ -36,13 +35,14 @@ class Suffixes:
         """
         opens = changes(groups)
         later = np.flatnonzero(~opens)
-        for attempt in count():
+        for attempt in range(MAX_ATTEMPTS):
             self._hash_prefixes(int(seeds(1, attempt)[0]) % modulus, modulus)
             order = self._mergesort(np.diff(np.flatnonzero(np.append(opens, True))))
             shared = np.full(len(order), -1)
             shared[later] = self._common_extensions(order[later - 1], order[later])
             if self._holds(order[later - 1], order[later], shared[later]):
                 return order, shared
+        raise RuntimeError(f"Prefix hashes collided under {MAX_ATTEMPTS} bases.")
 
     def _hash_prefixes(self, base: int, modulus: int) -> None:
         """Column `n` gets the hash of the first `n` symbols. The sums fit 64 bits and need no reduction."""

@@ -37,7 +37,11 @@ def found(spark, rows, *arguments):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.sampled_from([0, 1, 2, 255]), min_size=1, max_size=14), st.integers(1, 9), st.sampled_from([MODULUS, 7]))
+@given(
+    st.lists(st.sampled_from(b"\0\1\2\xff"), min_size=1, max_size=14),
+    st.integers(1, 9),
+    st.sampled_from([MODULUS, 13]),
+)
 def test_suffixes_are_sorted_even_if_hashes_collide(symbols, group_size, modulus):
     data, starts = np.array(symbols, np.uint8), np.arange(len(symbols))
     groups = starts // group_size
