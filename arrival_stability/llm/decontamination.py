@@ -1,13 +1,14 @@
 """Finding benchmark items in documents, also where they were edited.
 
-The benchmark is indexed in blocks of bounded size, and each block is broadcast and held against all documents, which
-are never shuffled. Every item-sized window of a text that could be within reach of some item is embedded and looked
-up by locality-sensitive keys (see `cgk`). Each hit is then verified by its exact edit distance.
+The benchmark is indexed in blocks of bounded size, and each block is broadcast and held against all documents. Every
+item-sized window of a text that could be within reach of some item is embedded and looked up by locality-sensitive
+keys (see `cgk`). Each hit is then verified by its exact edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrival_stability.llm import arrays, cgk
-from arrival_stability.llm.corpus import stored, unboxed, whole_text
+from arrival_stability.llm.corpus import boxed, identity, stored, unboxed, whole_text
 from arrival_stability.llm.words import plain_words
+from arrival_stability.operators.joins import lookup_table
 
 MATCHES_TYPE = "array<struct<item_id long, distance long, end_word long>>"
 # The screen has a byte for each hash of a word pair, with a bit for each class of item lengths that holds the pair.
@@ -62,14 +64,18 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search
         raise ValueError("max_edit_share must be at least 0 and less than 1.")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     blocks = -(-(items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // search.block_bytes)
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(MATCHES_TYPE).alias("matches"))
-    if blocks > 1:
-        items = stored(items, "benchmark")
+    if blocks <= 1:
+        return docs.withColumn("matches", F.sort_array(_matches(items, search)))
+
+    # One pass for each block, so that no executor holds more than one.
+    items, block_no = stored(items, "benchmark"), F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = []
     for number in range(blocks):
-        block = index_items(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow(), search)
-        if block:
-            rows = rows.withColumn("matches", F.concat("matches", _matches(docs, block, whole_text("row.text"))))
-    return unboxed(rows, matches=F.sort_array("matches"))
+        match = F.explode(_matches(items.where(block_no == number), search))
+        found.append(stored(docs.select(identity().alias("identity"), match.alias("match")), "matches"))
+    matches = reduce(DataFrame.union, found).groupBy("identity").agg(F.collect_set("match").alias("matches"))
+    rows = boxed(docs).join(lookup_table(matches), "identity", "left")
+    return unboxed(rows, matches=F.sort_array(F.coalesce("matches", F.array())))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -78,8 +84,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     return searched.where(F.size("matches") == 0).select("original.*")
 
 
-def _matches(docs: DataFrame, block: Block, text: Column) -> Column:
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(block))
+def _matches(items: DataFrame, search: Search) -> Column:
+    """The matches of one block of items in the column `text`."""
+    block = index_items(items.toArrow(), search)
+    if block is None:
+        return F.array().cast(MATCHES_TYPE)
+    shipped = items.sparkSession.sparkContext.broadcast(tuple(block))
 
     @F.arrow_udf(MATCHES_TYPE)
     def find_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -88,7 +98,7 @@ def _matches(docs: DataFrame, block: Block, text: Column) -> Column:
             parts = arrays.row_slices(texts, 2 * arrays.CHUNK_BYTES)
             yield pa.concat_arrays([finder.matches(texts[rows]) for rows in parts])
 
-    return find_items(text)
+    return find_items(whole_text())
 
 
 def index_items(items: pa.Table, search: Search) -> Block | None:
