@@ -27,7 +27,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = MAX_DEPTH) -> Dat
     are all placed, in no set order. No pieces give no rows. `depth` is the most pieces that a least-squares
     strategy combines; residual pieces are packed greedily to any depth.
     """
-    numbered = stored(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")), "pieces")
+    piece = F.monotonically_increasing_id().alias("piece")
+    numbered = stored(pieces.select(piece, F.struct("*").alias("row")), "pieces")
     narrow = numbered.select("piece", "row.length", "row.doc_id", "row.start")
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(narrow.groupBy(fitting).count().collect())

@@ -49,7 +49,7 @@ def _total_length(spans: str) -> Column:
 
 
 def is_held_out() -> Column:
-    """Whether a document's label is kept from training, to judge the model by."""
+    """Whether a document's label is kept from training, to measure the model by."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
 
 
@@ -103,9 +103,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard, of 16 with nearly equal bytes, and its `slot`, the place within that shard."""
     docs = _texts(spark, folder)
     slot_map = sharding.rebalance(docs, scratch_folder(spark, "slot-map"), SHARDS)
-    assigned = sharding.assign(docs, slot_map).select(
-        "doc_id", sharding.record_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32"), "shard", "virtual_slot"
-    )
+    digests = {"size": sharding.record_size(), "text_crc32": F.crc32(text_bytes())}
+    assigned = sharding.assign(docs, slot_map).withColumns(digests).drop("text")
     return sharding.with_position(stored(assigned, "shards"), "slot").select(
         "doc_id",
         "size",

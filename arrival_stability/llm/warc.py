@@ -70,7 +70,8 @@ def write_warc(
         system.move(aside, f"{root}/{name}")
         yield pa.record_batch({"path": [f"{folder_uri}/{name}"], "records": [count]})
 
-    return stored(_with_originals(pages, min_revisit_bytes).mapInArrow(write_file, "path string, records long"), "files")
+    files = _with_originals(pages, min_revisit_bytes).mapInArrow(write_file, "path string, records long")
+    return stored(files, "archives")
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

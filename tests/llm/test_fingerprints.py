@@ -59,5 +59,6 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     docs = documents(spark, list(enumerate(map(" ".join, versions))))
     prints = dict(fingerprints.fingerprints(docs, fingerprints.lexicon(documents(spark, CORPUS))).collect())
     pairs = small_frame(spark, [(prints[0], prints[n]) for n in range(1, 5)], "a string, b string")
-    reordered, little, much, other = (row[0] for row in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect())
+    likenesses = pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()
+    reordered, little, much, other = (row[0] for row in likenesses)
     assert 1 == reordered > little > 0.6 > much > 0.1 > other >= 0
