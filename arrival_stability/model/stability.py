@@ -63,7 +63,7 @@ def _reading(feature: str) -> Column:
 
 def _decile(counts: DataFrame) -> Column:
     """How many of the baseline's nine deciles lie below a value. One row is collected for each continuous feature."""
-    frequencies = counts.where("value IS NOT NULL AND baseline > 0").selectExpr("feature", "value", "baseline AS frequency")
+    frequencies = counts.where("value IS NOT NULL AND baseline > 0").withColumnRenamed("baseline", "frequency")
     ranks = {f"p{percent}": nearest_rank(percent) for percent in range(10, 100, 10)}
     decile = F.lit(0)
     for row in real_values_at_ranks(frequencies, ["feature"], ranks).collect():

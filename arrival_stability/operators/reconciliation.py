@@ -34,8 +34,8 @@ def reconcile_metrics(mart: DataFrame, compact: DataFrame, tolerance: float = TO
         compact.select(series, F.struct(*renamed).alias("compact")), "series", "full"
     )
     one_sided = F.when(F.isnull("compact"), "mart_only").when(F.isnull("mart"), "compact_only")
-    differing = F.when(F.isnotnull("mart") & F.isnotnull("compact"), F.concat_ws(",", *(F.when(differs(name), name) for name in shared)))
-    return both.withColumn("differing_columns", differing).select(
+    differing = F.concat_ws(",", *(F.when(differs(name), name) for name in shared))
+    return both.withColumn("differing_columns", F.when(F.isnull(one_sided), differing)).select(
         "series.*",
         one_sided.when(F.col("differing_columns") == "", "equal").otherwise("different").alias("verdict"),
         "differing_columns",

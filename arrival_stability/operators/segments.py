@@ -33,11 +33,12 @@ def stop_pairs(raw: DataFrame) -> DataFrame:
     along_trip = Window.partitionBy(*_TRIP_IN_POLL).orderBy(SCHEDULE, "stop_id")
     pairs = visits.withColumn("before", F.lag(F.struct("stop_id", ESTIMATE, SCHEDULE)).over(along_trip))
     earlier_estimate, earlier_schedule = F.col("before")[ESTIMATE], F.col("before")[SCHEDULE]
+    gain = seconds_between(ESTIMATE, SCHEDULE) - seconds_between(earlier_estimate, earlier_schedule)
     return pairs.where("before IS NOT NULL").select(
         *_TRIP_IN_POLL,
         F.col("before.stop_id").alias("from_stop_id"),
         F.col("stop_id").alias("to_stop_id"),
-        (seconds_between(ESTIMATE, SCHEDULE) - seconds_between(earlier_estimate, earlier_schedule)).alias("gain_seconds"),
+        gain.alias("gain_seconds"),
         ((F.col(SCHEDULE) > earlier_schedule) & (F.col(ESTIMATE) < earlier_estimate)).alias("is_conflict"),
     )
 

@@ -53,9 +53,10 @@ _STEP_TOTALS = ("reversals", "whole_second_reversals", "largest_rise", "largest_
 def slice_spans(sightings: DataFrame, source: DataFrame, key: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
     """One span per series, `slice_no` and `part_no`. Only crowded slices have more than one part.
 
-    Sightings have the key, the three clocks and a `weight`, the number of rows each stands for. `source` has the key
-    and clocks of the rows that they were made from, and is sampled to find the crowded slices. Where these are cut
-    does not change the result. `carried` maps further columns to the aggregate that merges them, `min` or `max`.
+    Sightings have the key, the three clocks and a `weight`, the number of rows each stands for; if several can agree
+    in all that, also a `fingerprint`. `source` has the key and clocks of the rows that they were made from, and is
+    sampled to find the crowded slices. Where these are cut does not change the result. `carried` maps further
+    columns to the aggregate that merges them, `min` or `max`.
     """
     group = [*key, "slice_no", "part_no"]
     sliced = _in_parts(sightings, source, key).withColumn("slice_no", slice_number(FETCHED))
@@ -99,11 +100,12 @@ def _in_parts(sightings: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
     sample = source.select(slice_hash.alias("slice_hash"), F.expr(point).alias("point")).sample(1 / SAMPLE_INTERVAL, 0)
     cuts = source.sparkSession.sql(crowded_slices_sql("{sample}"), sample=sample)
     tie = f"pmod(fingerprint, {_TIE_PARTS})" if "fingerprint" in sightings.columns else "0"
+    after_cut = f"if(get(cuts, passed - 1) = {point}, {tie}, {_TIE_PARTS})"
     return (
         sightings.withColumn("slice_hash", slice_hash)
         .join(F.broadcast(cuts), "slice_hash", "left")
         .withColumn("passed", F.expr(cuts_passed_sql(point)))
-        .selectExpr("*", f"passed * {_TIE_PARTS + 1} + if(get(cuts, passed - 1) = {point}, {tie}, {_TIE_PARTS}) AS part_no")
+        .selectExpr("*", f"passed * {_TIE_PARTS + 1} + {after_cut} AS part_no")
     )
 
 

@@ -69,6 +69,7 @@ STAGED_COLORS_SQL = "SELECT route_short_name, route_group_name, hex_color, text_
 
 _UPDATE_ORDER = "ingestion_timestamp, estimated_departure, scheduled_departure, run_id"
 _POINT = f"struct({_UPDATE_ORDER})"
+_IS_SAMPLED = f"pmod(xxhash64(slice_hash, {_UPDATE_ORDER}), {SAMPLE_INTERVAL}) = 0"
 
 # Series are cut into slices of time, and crowded slices into parts, as in `timeline`. The cuts are used twice, so the
 # sample goes by a hash. It is taken in a generator, which unlike a filter stays above the staging model's shuffle
@@ -85,9 +86,7 @@ WITH hourly AS (
       AND scheduled_departure IS NOT NULL AND estimated_departure IS NOT NULL
 ),
 sampled AS (
-    SELECT slice_hash,
-           explode(if(pmod(xxhash64(slice_hash, {_UPDATE_ORDER}), {SAMPLE_INTERVAL}) = 0, array({_POINT}), NULL)) AS point
-    FROM hourly
+    SELECT slice_hash, explode(if({_IS_SAMPLED}, array({_POINT}), NULL)) AS point FROM hourly
 ),
 crowded AS ({crowded_slices_sql("sampled")}),
 sliced AS (

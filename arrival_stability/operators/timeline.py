@@ -40,7 +40,7 @@ def slice_number(time: str) -> Column:
 
 
 def crowded_slices_sql(sample: str) -> str:
-    """From a relation of sampled rows, with a `slice_hash` and their sort order as `point`: each crowded slice's `cuts`."""
+    """Each crowded slice's `cuts`, from sampled rows with a `slice_hash` and their sort order as `point`."""
     return f"""
         SELECT slice_hash, filter(points, (point, place) -> place % ceil(size(points) / {MAX_CUTS}) = 0) AS cuts
         FROM (SELECT slice_hash, sort_array(collect_list(point)) AS points FROM {sample} GROUP BY slice_hash)

@@ -29,7 +29,7 @@ def archive_responses(
 ) -> Archive:
     """Add each usable answer to a packed landing folder, and store the outcome of every poll.
 
-    Running again adds no second copy of an envelope. A later answer for the same path takes the place of the stored one.
+    Running again adds no second copy of an envelope. A later answer for the same path replaces the stored one.
     """
     checked = materialize(check_responses(responses))
     envelopes = materialize(wrap_responses(checked, detail_responses))

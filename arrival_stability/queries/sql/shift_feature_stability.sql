@@ -28,7 +28,8 @@ binned AS (
     GROUP BY feature, if(value IS NULL, text, len([edge FOR edge IN edges IF edge < value])::VARCHAR)
 ),
 shares AS (
-    SELECT *, (baseline + 0.5) / sum(baseline + 0.5) OVER whole AS b, (current + 0.5) / sum(current + 0.5) OVER whole AS c
+    SELECT *, (baseline + 0.5) / sum(baseline + 0.5) OVER whole AS b,
+           (current + 0.5) / sum(current + 0.5) OVER whole AS c
     FROM binned
     WINDOW whole AS (PARTITION BY feature)
 )

@@ -80,7 +80,7 @@ class LandingFolder:
         return _over_all_cores(found.select(*FILE_COLUMNS).union(vanished.select(*FILE_COLUMNS)), packs)
 
     def add(self, files: DataFrame) -> None:
-        """Store files, with any further columns, under their `day`. Of those with one path, the greatest `version` counts.
+        """Store files, with any further columns, under their `day`. For each path the greatest `version` counts.
 
         Packs are only ever added. A replacement is stored as such, and readers pass over what it replaces.
         """
@@ -90,10 +90,10 @@ class LandingFolder:
         stored_days = SharedPath(spark, self.path).children()
         folders = [f"{self.path}/day={day}" for day in days_of(files, "day") if f"day={day}" in stored_days]
         if folders:
-            landed = spark.read.schema(_PACK_SCHEMA).parquet(*folders).groupBy("file_path")
-            versions = landed.agg(F.max("version").alias("stored_version"), F.lit(True).alias("is_replacement"))
-            compared = files.join(versions, "file_path", "left")
-            files = materialize(compared.where("is_replacement IS NULL OR version > stored_version").drop("stored_version"))
+            by_path = spark.read.schema(_PACK_SCHEMA).parquet(*folders).groupBy("file_path")
+            versions = by_path.agg(F.max("version").alias("landed"), F.lit(True).alias("is_replacement"))
+            newer = files.join(versions, "file_path", "left").where("isnull(is_replacement) OR version > landed")
+            files = materialize(newer.drop("landed"))
             if not files.where("is_replacement").isEmpty():
                 self._replacement_marker(spark).write_text("")
         with appending(files.hint("rebalance", "day")) as writer:

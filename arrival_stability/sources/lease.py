@@ -22,7 +22,7 @@ class NamespaceBusy(RuntimeError):
 
 @contextmanager
 def sole_run(warehouse: Warehouse, lease_seconds: float = LEASE_SECONDS, patience_seconds: float = 0) -> Iterator[None]:
-    """Hold the namespace for the length of the block, or raise `NamespaceBusy` if it stays taken for `patience_seconds`.
+    """Hold the namespace for the length of the block, or raise `NamespaceBusy` after `patience_seconds`.
 
     A run announces itself with a file and then looks for others, so of two that start together at
     least one gives way. The file is renewed while the run lasts. That of a killed run goes stale after

@@ -145,9 +145,12 @@ class Warehouse:
 
     def _notes(self, name: str) -> list[tuple[int, str]]:
         """The numbers and folders of a table's notes, newest first."""
-        folders = (f"{self.location}/{name}{side}" for side in ("", *_SIDES))
-        notes = ((child, folder) for folder in folders for child in SharedPath(self.spark, folder).matches(_LAYOUT_NOTE))
-        return sorted(((int(note.removeprefix(_LAYOUT_NOTE)), folder) for note, folder in notes), reverse=True)
+        notes = (
+            (int(note.removeprefix(_LAYOUT_NOTE)), folder)
+            for folder in (f"{self.location}/{name}{side}" for side in ("", *_SIDES))
+            for note in SharedPath(self.spark, folder).matches(_LAYOUT_NOTE)
+        )
+        return sorted(notes, reverse=True)
 
     def _note_layout(self, name: str, folder: str, fields: Iterable[StructField], day_column: str | None) -> _Layout:
         number = max(self._notes(name), default=[0])[0] + 1

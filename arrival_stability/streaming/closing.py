@@ -64,7 +64,8 @@ def stream_finished_series(
 
         closed = finished.read(days).select(*DATED_SERIES_KEY, "last_ingestion_timestamp", "closed_in_batch")
         is_late = (F.col("closed_in_batch") < batch_id) | (F.col(FETCHED) > F.col("last_ingestion_timestamp"))
-        late = materialize(null_safe_join(sightings, closed, DATED_SERIES_KEY).where(is_late).select(*_SIGHTING).distinct())
+        of_closed = null_safe_join(sightings, closed, DATED_SERIES_KEY)
+        late = materialize(of_closed.where(is_late).select(*_SIGHTING).distinct())
         DailyTable.open(warehouse, LATE_SIGHTINGS, _DAY, late.schema).insert_missing(late, _SIGHTING)
 
         # Sightings are forgotten last, when each is safely stored elsewhere.

@@ -29,7 +29,8 @@ def test_from_feed_answers_to_reports(run, warehouse, medium_folder, tmp_path, c
     assert run("ingest", "--landing", landing, "--packed") == run("load-colors", "--color-files", colors) == 0
     assert run("build") == run("verify") == run("review") == run("dashboard") == run("explore", "--top", 2) == 0
     assert run("verify", "--min-raw-rows", 10**9) == run("train", "--min-training-rows", 10**9) == 1
-    assert run("freshness", "--warn-after", 0, "--error-after", 10**9) == run("compact-metrics") == run("reconcile") == 0
+    assert run("freshness", "--warn-after", 0, "--error-after", 10**9) == 0
+    assert run("compact-metrics") == run("reconcile") == 0
     assert run("freshness", "--at", "2000-01-01") == run("score", "--model", tmp_path / "no model") == 1
     assert run("feature-stability", "--landing", landing, "--packed") == 0
     assert {row.stability_index for row in warehouse.read("feature_stability").collect()} == {0}

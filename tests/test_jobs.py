@@ -111,7 +111,7 @@ def test_a_refresh_that_is_stopped_twice_ends_with_the_tables_of_an_undisturbed_
     assert warehouse.read(tables.ROUTE_SCORES).select("p90_drift_minutes", "avg_update_count").collect() == [(3, 2)]
 
 
-def test_a_refresh_reads_the_source_json_three_times_and_stores_what_fails_its_tests(spark, warehouse, landing, tmp_path):
+def test_a_refresh_reads_the_source_json_three_times_and_stores_what_fails(spark, warehouse, landing, tmp_path):
     executions = spark._jsparkSession.sharedState().statusStore().executionsList
     two_routes = [departure(at("12:25"), route_id=route) for route in ("R0", "R1")]
     assert scheduled_refresh(warehouse, landing).failures == ()
@@ -131,7 +131,7 @@ def test_a_refresh_reads_the_source_json_three_times_and_stores_what_fails_its_t
 
 
 def test_a_source_is_fresh_up_to_its_limits_and_later_rows_do_not_count(spark, warehouse):
-    warehouse.replace(tables.RAW, frame(spark, tables.RAW, [snapshot(at("12:00"), None), snapshot(at("12:00", 20), None)]))
+    warehouse.replace(tables.RAW, frame(spark, tables.RAW, [snapshot(at("12:00", day), None) for day in (8, 20)]))
     warehouse.replace(tables.AUDIT, frame(spark, tables.AUDIT, [{"ingestion_timestamp": at("12:30")}]))
     times = [at("13:00:00.9"), at("13:00:01"), at("12:00", 9)]
     warned = check_freshness(warehouse, times)

@@ -221,7 +221,8 @@ def test_streamed_scores_rank_the_estimates_that_go_on_to_move(spark, large_fold
     scored = result.toArrow().to_pandas().sort_values(["ingestion_timestamp", "estimateddeparture"])
     final = scored.groupby(list(GROUP_KEY)).estimateddeparture.transform("last")
     assert not scored.duplicated(["file_path", "departure_no"]).any()
-    assert auc_by_ranks((final - scored.estimateddeparture).abs() >= pd.Timedelta(minutes=3), scored[PROBABILITY]) >= 0.6
+    has_moved = (final - scored.estimateddeparture).abs() >= pd.Timedelta(minutes=3)
+    assert auc_by_ranks(has_moved, scored[PROBABILITY]) >= 0.6
 
 
 def test_without_earlier_trips_the_latest_ones_are_returned_unscored(spark, warehouse):
@@ -261,7 +262,8 @@ def test_whole_histories_are_scored_and_examples_as_in_training(spark, medium_fo
     assert layout(result) == f"source_table string, {KEY_LAYOUT}, {times}, actual int, {SCORE_LAYOUT}"
     usable = f"""
         SELECT source_table, {", ".join(GROUP_KEY)}, ingestion_timestamp, estimateddeparture
-        FROM (SELECT 'raw' AS source_table, * FROM {RAW} UNION ALL BY NAME SELECT 'legacy' AS source_table, * FROM {LEGACY_RAW})
+        FROM (SELECT 'raw' AS source_table, * FROM {RAW}
+              UNION ALL BY NAME SELECT 'legacy' AS source_table, * FROM {LEGACY_RAW})
         WHERE COLUMNS('^(stop_id|trip_id|route_short_name|scheduleddeparture|estimateddeparture)$') IS NOT NULL
           AND isfinite(minutestilldeparture)
     """
@@ -277,10 +279,8 @@ def test_whole_histories_are_scored_and_examples_as_in_training(spark, medium_fo
 def test_scoring_again_leaves_one_copy_and_refuses_what_it_cannot_score(spark, warehouse, model_path, tmp_path):
     warehouse.replace("history", frame(spark, RAW, steady_trip(2)).select(*examples.REQUIRED_COLUMNS))
     for _ in range(2):
-        assert sorted(score_history(warehouse, model_path, "history").select("snapshot_number", "actual").collect()) == [
-            (1, None),
-            (2, None),
-        ]
+        scores = score_history(warehouse, model_path, "history")
+        assert sorted(scores.select("snapshot_number", "actual").collect()) == [(1, None), (2, None)]
     with pytest.raises(MissingModel):
         score_history(warehouse, str(tmp_path), "history")
     warehouse.replace("history", frame(spark, RAW, []).drop("isrealtime"))

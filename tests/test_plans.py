@@ -64,6 +64,12 @@ def test_one_long_series_is_spread_over_all_tasks(spark):
     assert max(rows for _, rows in rows_per_task) < len(polls) / 4
 
 
+SLICED_QUERIES = (
+    marts.departure_drift_metrics,
+    marts.drift_metrics_compact,
+    marts.dated_drift_metrics,
+    marts.int_departure_eta_updates,
+)
 # The fetch time, estimate and run of row `n`, in three ways for one series to crowd a single hour.
 CROWDS = {
     "many polls": lambda n: (n // 3 * 0.5, n * 7919 % 601, 0),
@@ -87,5 +93,5 @@ def test_a_crowded_hour_is_spread_over_all_tasks_and_gives_the_same_results(spar
     updates = marts.int_departure_eta_updates(session, folder).withColumn("task", F.spark_partition_id()).toPandas()
     rows_per_task = dict(slices.groupBy(F.spark_partition_id()).agg(F.sum("update_count")).collect())
     assert max(*rows_per_task.values(), updates.task.value_counts().max()) < len(rows) / 4
-    for name in ("departure_drift_metrics", "drift_metrics_compact", "dated_drift_metrics", "int_departure_eta_updates"):
-        assert_matches_definition(getattr(marts, name)(session, folder), name, folder)
+    for query in SLICED_QUERIES:
+        assert_matches_definition(query(session, folder), query.__name__, folder)

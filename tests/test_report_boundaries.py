@@ -54,8 +54,8 @@ def test_the_weekend_runs_from_midnight_to_midnight_in_utc(report):
 
 def test_a_reused_trip_id_spoils_only_the_undated_score(report):
     raw = [*trip("reused", 10), *trip("reused", 30, day=9)]
-    columns = "observed_trip_count p90_drift_minutes eta_trust_score undated_trip_count undated_trust_score score_change"
-    assert report(trust.dated_route_trust, columns, {RAW: raw}) == [(2, 0.5, 96, 1, 10, 86)]
+    columns = "observed_trip_count eta_trust_score undated_trip_count undated_trust_score score_change"
+    assert report(trust.dated_route_trust, columns, {RAW: raw}) == [(2, 96, 1, 10, 86)]
 
 
 def test_a_departure_vanishes_only_with_over_ten_minutes_left_and_a_poll_within_five(report):
@@ -74,7 +74,7 @@ def test_a_stop_goes_stale_after_thirty_minutes(report):
     tables = {
         RAW: [snapshot(at(clock), None, source_stop_id=stop) for stop, clock in clocks.items()],
         AUDIT: [{"source_stop_id": "audited", "status": "Success", "ingestion_timestamp": at("13:00")}],
-        inputs.CONFIGURED_STOPS: [{"entry_no": n, "stop_id": stop} for n, stop in enumerate(["\tstale ", "STALE", " "])],
+        inputs.CONFIGURED_STOPS: [{"stop_id": stop} for stop in ("\tstale ", "STALE", " ")],
     }
     assert report(monitoring.stop_feed_freshness, "source_stop_id is_configured last_success_at state", tables) == [
         ("STALE", True, None, "never_seen"),
@@ -91,14 +91,16 @@ def test_a_row_is_late_only_beyond_an_hour_before_its_run(report):
     audit = [{**header, "status": s, "rows_extracted": n, "ingestion_timestamp": at(clock)} for s, n, clock in files]
     raw = [snapshot(at(clock), None) for clock in ("12:00", "11:59:58.5")]
     columns = "files polled_stops failed_files empty_files failure_share raw_rows late_rows max_lag_minutes"
-    assert report(monitoring.ingestion_run_summary, columns, {RAW: raw, AUDIT: audit}) == [(4, 1, 2, 1, 0.5, 2, 1, 60.025)]
+    found = report(monitoring.ingestion_run_summary, columns, {RAW: raw, AUDIT: audit})
+    assert found == [(4, 1, 2, 1, 0.5, 2, 1, 60.025)]
 
 
 def test_a_segment_conflicts_only_if_both_orders_are_strict(report):
     visits = [("A", "12:10", "12:12"), ("A", "12:10", "12:15"), ("B", "12:12", "12:14"), ("C", "12:12", "12:13")]
     raw = [snapshot(at("12:00"), at(due), stop_id=stop, scheduleddeparture=at(plan)) for stop, plan, due in visits]
     columns = "from_stop_id to_stop_id pairs trips conflicts p90_gain_minutes"
-    assert report(trust.route_segment_delay, columns, {RAW: raw * 2}) == [("A", "B", 1, 1, 1, -3), ("B", "C", 1, 1, 0, -1)]
+    found = report(trust.route_segment_delay, columns, {RAW: raw * 2})
+    assert found == [("A", "B", 1, 1, 1, -3), ("B", "C", 1, 1, 0, -1)]
 
 
 def test_copies_are_where_the_two_metrics_jobs_disagree(report):

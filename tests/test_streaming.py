@@ -209,7 +209,8 @@ def test_every_sighting_ends_closed_open_or_quarantined_however_it_is_delivered(
         tuple(map(row.get, DATED_SERIES_KEY)): (row["update_count"], row["drift_minutes"], row["closed_at"])
         for row in records(warehouse.read(closing.FINISHED_SERIES))
     }
-    kept = [sightings_by_series(records(warehouse.read(name))) for name in (closing.OPEN_SIGHTINGS, closing.LATE_SIGHTINGS)]
+    tables = map(warehouse.read, (closing.OPEN_SIGHTINGS, closing.LATE_SIGHTINGS))
+    kept = [sightings_by_series(records(table)) for table in tables]
     assert closed and all(kept)
     assert (closed, *kept) == closing_by_brute_force(rows)
 
