@@ -33,7 +33,7 @@ FULL_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$"
 # string behind this mark, which Unicode reserves for such private use.
 _NUMBER_MARK = "\ufdd0"
 # The endings of the keys that hold ids, names and flags.
-_TEXT_KEYS = "[iI]d|[nN]ame|[cC]ode|headsign|city|[sS]tation|RealTime|real_time|monitored"
+_TEXT_KEYS = "[iI]d|[nN]ame|[cC]ode|headsign|city|url|[sS]tation|RealTime|real_time|monitored"
 _FRACTIONAL_TEXT = rf':(?=\s*+(?:-?\d++[.eE]|-0))(?<=(?:{_TEXT_KEYS})"\s{{0,16}}:)\s*+'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
 
@@ -154,6 +154,17 @@ def only_string(value: Column) -> Column:
     return F.when(is_kind(value, "string"), _cast(value, "string"))
 
 
+def only_text(value: Column) -> Column:
+    """A string, even an empty one, or a number as its text."""
+    return F.when(is_kind(value, "string", "number"), as_text(value))
+
+
+def is_zero(value: Column) -> Column:
+    """Whether the value is the number zero, however it was written. The string "0" is not."""
+    kept_number = F.regexp_extract(only_string(value), f"^{_NUMBER_MARK}(.*)", 1).try_cast("double")
+    return F.coalesce(only_number(value), kept_number).eqNullSafe(0)
+
+
 def only_number(value: Column) -> Column:
     return F.when(is_kind(value, "number"), _cast(value, "double"))
 

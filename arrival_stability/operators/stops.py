@@ -19,34 +19,34 @@ MAX_DISCOVERED_STOPS = 150
 ITEM_KEYS = ("result", "results", "routes", "stops", "data")
 ID_KEYS = ("stop_id", "id")
 
-# The fields of a description: our name, the feed's path, and the one JSON kind that is accepted.
+# The fields of a description: our name, the feed's path, and the reader for the JSON kinds that are accepted.
 _PLACE_FIELDS = {
     "is_accessible": ("isAccessible", json.only_boolean),
     "latitude": ("location.latitude", json.only_number),
     "longitude": ("location.longitude", json.only_number),
 }
 _GROUP_FIELDS = {
-    "stop_group_id": ("id", json.only_string),
-    "stop_group_name": ("name", json.only_string),
-    "stop_code": ("stopCode", json.only_string),
-    "url": ("url", json.only_string),
-    "city": ("city", json.only_string),
+    "stop_group_id": ("id", json.only_text),
+    "stop_group_name": ("name", json.only_text),
+    "stop_code": ("stopCode", json.only_text),
+    "url": ("url", json.only_text),
+    "city": ("city", json.only_text),
     "is_station": ("isStation", json.only_boolean),
     **_PLACE_FIELDS,
 }
 _POINT_FIELDS = {
-    "id": ("id", json.only_string),
-    "name": ("name", json.only_string),
-    "sub_name": ("subName", json.only_string),
-    "stop_code": ("stopCode", json.only_string),
-    "url": ("url", json.only_string),
+    "id": ("id", json.only_text),
+    "name": ("name", json.only_text),
+    "sub_name": ("subName", json.only_text),
+    "stop_code": ("stopCode", json.only_text),
+    "url": ("url", json.only_text),
     **_PLACE_FIELDS,
 }
 
 
 def stop_descriptions(detail_responses: DataFrame) -> DataFrame:
     """Each answer that describes its stop, with the nested `stop_metadata` that envelopes carry."""
-    results = with_computed_once(usable_responses(detail_responses), {"result": result_of("document")})
+    results = with_computed_once(_documents(detail_responses), {"result": result_of("document")})
     listed = F.filter(json.elements(json.member("result", "boardingPoints")), json.is_object)
     points = F.coalesce(F.transform(listed, lambda point: _record(point, _POINT_FIELDS)), F.array())
     return results.where(json.object_size("result") > 0).select(
@@ -134,7 +134,7 @@ def stop_lists(list_responses: DataFrame) -> DataFrame:
     texts = F.from_json("body", ", ".join(f"{key} string" for key in ITEM_KEYS))
     objects = [F.when(json.is_object(json.member("document", key)), texts[key]) for key in ITEM_KEYS]
     parsed = with_computed_once(
-        usable_responses(list_responses),
+        _documents(list_responses),
         {"listed": F.coalesce(*lists), "keyed": F.from_json(F.coalesce(*objects), "map<string,variant>")},
     )
     return parsed.select("response_id", "fetched_at", F.coalesce("listed", _values("keyed")).alias("items"))
@@ -181,6 +181,11 @@ def stop_universe(
     )
 
 
+def _documents(responses: DataFrame) -> DataFrame:
+    texts = with_computed_once(responses, {"text": json.keeping_number_texts("body")})
+    return usable_responses(texts.drop("body").withColumnRenamed("text", "body"))
+
+
 def _group_lists(list_responses: DataFrame, max_stops: int) -> DataFrame:
     named = F.transform("items", lambda item: F.substring_index(_item_id(item), ":", 1))
     groups = F.slice(F.array_distinct(F.array_compact(named)), 1, max_stops)
@@ -190,7 +195,7 @@ def _group_lists(list_responses: DataFrame, max_stops: int) -> DataFrame:
 def _item_id(item: Column) -> Column:
     """The first id that is a non-empty string or a number other than zero."""
     ids = (json.member(item, key) for key in ID_KEYS)
-    return json.first_name(F.when(~json.only_number(value).eqNullSafe(0), value) for value in ids)
+    return json.first_name(F.when(~json.is_zero(value), value) for value in ids)
 
 
 def _values(parsed_object: str) -> Column:

@@ -7,7 +7,7 @@ WITH results AS (
 ),
 described AS (
     SELECT stop_id, fetched_at,
-           [{'texts': [if(json_type(place, path) = 'VARCHAR', place ->> path, NULL)
+           [{'texts': [if(json_type(place, path) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'), place ->> path, NULL)
                        FOR path IN ['$.id', '$.name', '$.subName', '$.stopCode', '$.url', '$.city']],
              'flags': [if(json_type(place, path) = 'BOOLEAN', (place ->> path) = 'true', NULL)
                        FOR path IN ['$.isStation', '$.isAccessible']],

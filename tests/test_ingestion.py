@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from arrival_stability.operators.departures import Run, check_files, departure_rows
-from arrival_stability.operators.stops import stop_list_items
+from arrival_stability.operators.stops import stop_descriptions, stop_list_items
 from arrival_stability.plans import history
 from arrival_stability.plans.archive import archive_responses
 from arrival_stability.plans.colors import export_route_colors, load_route_colors
@@ -257,6 +257,16 @@ def test_the_values_of_a_stop_list_object_keep_document_order_and_the_last_of_a_
     assert [row["stop_id"] for row in records(items, "item_no")] == ["first", "second"]
 
 
+def test_numbers_in_stop_lists_and_descriptions_stand_for_their_text(spark):
+    listed = '{"stops": {"a": {"id": 7.0}, "b": {"stop_id": 0.0, "id": 8}, "c": {"stop_id": "0.0"}}}'
+    items = stop_list_items(frame(spark, inputs.STOP_LISTS, [answer(1, at("12:00"), listed)]))
+    assert [row["stop_id"] for row in records(items, "item_no")] == ["7.0", "8", "0.0"]
+
+    described = '{"result": {"id": 12.50, "name": "", "stopCode": 4, "url": true, "location": {"latitude": 1.50}}}'
+    (row,) = stop_descriptions(frame(spark, inputs.STOP_DETAILS, [answer(1, at("12:00"), described)])).collect()
+    assert (*row.stop_metadata[:4], row.stop_metadata.latitude) == ("12.50", "", "4", None, 1.5)
+
+
 def test_only_a_usable_and_changed_answer_gives_a_new_colour_file(spark, warehouse, tmp_path):
     def export(body, status=200):
         export_route_colors(frame(spark, inputs.ROUTE_GROUPS, [answer(1, at("12:00"), body, status)]), str(tmp_path))
