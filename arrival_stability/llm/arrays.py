@@ -33,8 +33,11 @@ def seeds(count: int, seed: int) -> np.ndarray:
 
 def row_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of rows that hold about `limit` bytes each. No text is cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    cuts = [*np.flatnonzero(changes((np.cumsum(sizes) - sizes) // limit)).tolist(), len(texts)]
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
+def slices_by_size(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    cuts = [*np.flatnonzero(changes(bounds_of(sizes)[:-1] // limit)).tolist(), len(sizes)]
     return map(slice, cuts, cuts[1:])
 
 

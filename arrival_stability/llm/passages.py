@@ -4,8 +4,9 @@ Under one hash function, the Cartesian tree over a text's shingle hashes groups
 a node stands for those that lie within its subtree and cover its own shingle. Such a compact window is one row,
 however many passages it holds. Two passages of similarity `s` share each min-hash with probability `s`.
 
-1. Windows with the same min-hash form a class. Each is linked to the class's first window, not to every other one.
-2. A document's linked windows are joined on their intervals. Where enough hash functions overlap, they are candidates.
+1. Windows with the same min-hash form a class. Each is linked to the class's first window and to the one before it,
+   which finds both the copies of one original and a line of versions, without pairing all of a class.
+2. The linked windows of two documents are joined on their intervals. Where enough hashes overlap lies a candidate.
 3. Each candidate is verified against the earlier text, by the exact Jaccard similarity of their shingles, and cut.
 """
 
@@ -18,7 +19,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrival_stability.llm import arrays
@@ -26,12 +28,17 @@ from arrival_stability.llm.corpus import boxed, identity, seniority, stored, tex
 from arrival_stability.llm.recurring import batch_roles, recurring
 from arrival_stability.llm.words import Words
 
+# A larger class is dealt into lanes of about this many windows, in each of which they are put in order.
+LANE_WINDOWS = 1_000
+# Candidates are fetched from a source in lots of about this many words.
+WORDS_PER_REQUEST = 2_000
+
 LOW_HALF = np.uint64(0xFFFFFFFF)
 # Multiplying by the first scrambles a 32-bit position, and multiplying by the second restores it.
 SCRAMBLE = np.uint64(0x9E3779B1)
 UNSCRAMBLE = np.uint64(pow(0x9E3779B1, -1, 1 << 32))
 
-REQUEST_SCHEMA = "target long, identity long, passages array<struct<start long, end long, shift long>>"
+REQUEST_SCHEMA = "identity long, passages array<struct<target long, start long, end long, shift long>>"
 EXCERPT_SCHEMA = "identity long, source_doc_id long, start long, excerpt binary"
 CUT_SCHEMA = "kept binary, spans array<struct<start long, end long>>, source_doc_ids array<long>"
 
@@ -59,8 +66,8 @@ class Likeness(NamedTuple):
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Every row with the passages that are like one of an earlier document cut from its `text`.
 
-    `spans` lists the cuts (`start`, `end`) in words of the original text, and `source_doc_ids` the documents that
-    hold the passages first. Words lie between ASCII white space, and the case of A-Z is ignored. Longer passages go as
+    `spans` lists the cuts (`start`, `end`) in words of the original text, and `source_doc_ids` earlier documents that
+    hold the passages. Words lie between ASCII white space, and the case of A-Z is ignored. Longer passages go as
     the union of their parts; repeats within a document stay. Texts without cuts, null and short ones too, stay as
     they are. Earlier means a smaller id, a null id first, and different texts under one id are ordered by a hash.
     Rows equal in id and text are one document and each get its result. Other columns are passed on.
@@ -70,27 +77,29 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     texts = docs.select(seniority().alias("seniority"), identity().alias("identity"), text_bytes().alias("text"))
     schema = "key long, seniority long, identity long, place long, role byte"
     windows = stored(recurring(texts.mapInArrow(partial(_list_windows, likeness), schema)), "windows")
-    firsts = windows.groupBy("key").agg(F.min(F.struct("seniority", "identity", "place")).alias("first"))
-    firsts = stored(firsts.selectExpr("key", "first.identity AS source", "first.place AS source_place"), "classes")
-    links = windows.join(firsts, "key").where("identity <> source")
     requests = (
-        links.groupBy("identity")
+        _links(windows)
+        .groupBy("identity")
         .agg(F.collect_set(F.struct("place", "source", "source_place")).alias("links"))
         .mapInArrow(partial(_join_intervals, likeness), REQUEST_SCHEMA)
     )
 
     @F.arrow_udf(CUT_SCHEMA)
     def verify_and_cut(texts: pa.Array, offers: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(likeness, texts[rows], offers[rows]) for rows in arrays.row_slices(texts)])
+        owners, offered = arrays.list_items(offers)
+        offered_bytes = np.bincount(owners, pc.binary_length(offered.field("excerpt")), len(texts))
+        parts = arrays.slices_by_size(pc.binary_length(texts).to_numpy() + offered_bytes.astype(np.int64))
+        return pa.concat_arrays([_cut(likeness, texts[rows], offers[rows]) for rows in parts])
 
     # Both joins read whole rows, so that Spark shuffles the corpus once for the two.
     rows = boxed(docs)
     offers = (
         rows.join(requests, "identity")
         .withColumns({"source_doc_id": F.col("row.doc_id").cast("long"), "text": text_bytes("row.text")})
+        .withColumn("row", F.col("row").dropFields("text"))
         .mapInArrow(partial(_fetch_excerpts, likeness), EXCERPT_SCHEMA)
         .groupBy("identity")
-        .agg(F.collect_list(F.struct("source_doc_id", "start", "excerpt")).alias("offers"))
+        .agg(F.collect_set(F.struct("source_doc_id", "start", "excerpt")).alias("offers"))
     )
     candidate_text = F.when(F.isnotnull("offers"), text_bytes("row.text")).otherwise(F.lit(b""))
     result = rows.join(offers, "identity", "left").select("row", verify_and_cut(candidate_text, "offers").alias("cut"))
@@ -102,6 +111,21 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     )
 
 
+def _links(windows: DataFrame) -> DataFrame:
+    """Each window's `identity` and `place`, with those of an earlier window of its class as the source."""
+    first = F.min(F.struct("seniority", "identity", "place"))
+    classes = windows.groupBy("key").agg(
+        first["identity"].alias("source"), first["place"].alias("source_place"), F.count("*").alias("size")
+    )
+    later = windows.join(stored(classes, "classes"), "key").where("identity <> source")
+
+    lane = F.xxhash64("key", F.pmod("identity", F.ceil(F.col("size") / LANE_WINDOWS)))
+    as_source = F.struct(F.col("identity").alias("source"), F.col("place").alias("source_place"))
+    before = F.lag(as_source).over(Window.partitionBy(lane).orderBy("seniority", "identity", "place"))
+    sources = F.inline(F.array(F.struct("source", "source_place"), "before"))
+    return later.withColumn("before", before).select("identity", "place", sources).where("identity <> source")
+
+
 def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """The nodes of each range's Cartesian tree that span `width` positions or more: range, low, centre, high.
 
@@ -156,29 +180,26 @@ def _list_windows(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iter
 
 
 def _join_intervals(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each target and source: the target's candidate words, and by how many words the source is shifted."""
+    """For each source: the candidate words of its targets, and by how many words the source is shifted."""
     for batch in batches:
         rows, links = arrays.list_items(batch["links"])
         centres, firsts, lasts = _unpack_place(links.field("place").to_numpy(), likeness.width)
         shifts = _unpack_place(links.field("source_place").to_numpy(), likeness.width)[0] - centres
         sources = links.field("source").to_numpy()
 
-        chosen = np.flatnonzero(overlaps_deeply((rows << 32) + firsts, (rows << 32) + lasts, likeness.min_shared))
-        chosen = chosen[np.lexsort([shifts[chosen], sources[chosen], rows[chosen]])]
-        opens = arrays.changes(rows[chosen], sources[chosen], shifts[chosen])
+        order = np.lexsort([shifts, rows, sources])
+        pairs = np.cumsum(arrays.changes(sources[order], rows[order])) << 32
+        chosen = order[overlaps_deeply(pairs + firsts[order], pairs + lasts[order], likeness.min_shared)]
+        opens = arrays.changes(sources[chosen], rows[chosen], shifts[chosen])
         alignments, starts, ends = arrays.merge_ranges(
             np.cumsum(opens) - 1, firsts[chosen], lasts[chosen] + likeness.passage_words
         )
         leaders = chosen[opens][alignments]
-        new_pair = arrays.changes(rows[leaders], sources[leaders])
-        passages = arrays.struct_array(start=starts, end=ends, shift=shifts[leaders])
-        yield pa.record_batch(
-            {
-                "target": batch["identity"].take(rows[leaders[new_pair]]),
-                "identity": sources[leaders[new_pair]],
-                "passages": arrays.list_array(np.cumsum(new_pair) - 1, passages, new_pair.sum()),
-            }
-        )
+        targets, is_new = batch["identity"].take(rows[leaders]), arrays.changes(sources[leaders])
+        passages = arrays.struct_array(target=targets, start=starts, end=ends, shift=shifts[leaders])
+        is_new |= arrays.changes(rows[leaders]) & arrays.changes(np.cumsum(ends - starts) // WORDS_PER_REQUEST)
+        requests = arrays.list_array(np.cumsum(is_new) - 1, passages, is_new.sum())
+        yield pa.record_batch({"identity": sources[leaders[is_new]], "passages": requests})
 
 
 def overlaps_deeply(firsts: np.ndarray, lasts: np.ndarray, depth: int) -> np.ndarray:
@@ -203,7 +224,7 @@ def _fetch_excerpts(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> It
         whole = ends - starts >= likeness.passage_words
         yield pa.record_batch(
             {
-                "identity": batch["target"].take(rows[whole]),
+                "identity": passages.field("target").filter(whole),
                 "source_doc_id": batch["source_doc_id"].take(rows[whole]),
                 "start": (starts - offsets)[whole],
                 "excerpt": arrays.excerpts(words.data, words.starts[starts[whole]], words.ends[ends[whole] - 1]),
@@ -252,8 +273,9 @@ def _cut(likeness: Likeness, texts: pa.Array, offer_lists: pa.Array) -> pa.Array
     origins, next_words = words.text_starts[rows], np.append(words.starts, len(words.data))[words.bounds[rows] + ends]
     byte_starts = words.starts[words.bounds[rows] + starts] - origins
     byte_ends = np.minimum(next_words, words.text_starts[rows + 1]) - origins
+    sources = offers.field("source_doc_id").take(verified)
     return arrays.struct_array(
         kept=arrays.without_ranges(texts, rows, byte_starts, byte_ends),
         spans=arrays.list_array(rows, arrays.struct_array(start=starts, end=ends), len(texts)),
-        source_doc_ids=arrays.list_array(offer_rows[verified], offers.field("source_doc_id").take(verified), len(texts)),
+        source_doc_ids=arrays.list_array(offer_rows[verified], sources, len(texts)),
     )

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,7 +49,8 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark):
     for row in cut(spark, rows):
         n = row.doc_id
         assert row.text == (dict(rows)[n] if n == 1 else dict(rows)[n].replace(f"{shared}\n", ""))
-        assert (list(map(tuple, row.spans)), row.source_doc_ids) == (([], []) if n == 1 else ([(21 + n, 71 + n)], [1]))
+        assert list(map(tuple, row.spans)) == ([] if n == 1 else [(21 + n, 71 + n)])
+        assert {1, n - 1} - {0, n} <= set(row.source_doc_ids) <= set(range(1, n))
 
 
 def test_passages_at_the_similarity_are_found_and_those_below_it_stay(spark):
@@ -70,6 +73,19 @@ def test_a_copy_with_inserted_and_dropped_words_goes_whole(spark):
     assert result[2].split() in ([], ["inserted"])
 
 
+def test_neither_earlier_fragments_nor_a_distant_original_hide_a_copy(spark):
+    rows = []
+    for n in range(0, 1000, 10):
+        whole, first = words(60, n), words(50, f"version {n}")
+        second = [*first[:10], "edit", *first[11:]]
+        third = [*second[:35], "edit", *second[36:]]
+        texts = [words(30, -n) + whole[:35], whole[25:] + words(30, ~n), whole, whole, first, second, third]
+        rows += [(n + step, " ".join(text)) for step, text in enumerate(texts)]
+    was_cut = Counter(row.doc_id % 10 for row in cut(spark, rows) if row.spans)
+    assert set(was_cut) == {3, 5, 6}
+    assert was_cut[3] == 100 and min(was_cut.values()) >= 97
+
+
 def test_odd_rows_have_the_same_result_however_they_are_partitioned(spark):
     expected = [(doc_id, "" if doc_id in (905, 2**62) else text) for doc_id, text in odd_documents()]
     for partitions in (1, 8):
@@ -77,21 +93,39 @@ def test_odd_rows_have_the_same_result_however_they_are_partitioned(spark):
         assert sorted(result, key=repr) == sorted(expected, key=repr)
 
 
-def test_the_query_cuts_what_brute_force_finds_repeated(spark, medium_folder):
-    result = {row.doc_id: row for row in queries.repeated_passages(spark, medium_folder).collect()}
-    seen_passages, seen_shingles, repeated, missed = set(), set(), 0, 0
-    for doc in read_table(spark, medium_folder, "documents").orderBy("doc_id").collect():
-        own = doc.text.encode().lower().split()
-        windows = [hash(tuple(own[at : at + 50])) for at in range(len(own) - 49)]
-        copied = {at + step for at, window in enumerate(windows) if window in seen_passages for step in range(50)}
-        removed = {at for start, end in result[doc.doc_id].spans for at in range(start, end)}
-        repeated, missed = repeated + len(copied), missed + len(copied - removed)
-
-        shingles = list(zip(*(own[skip:] for skip in range(5))))
-        for start, end in result[doc.doc_id].spans:
-            assert np.mean([shingle in seen_shingles for shingle in shingles[start : end - 4]]) >= 0.7
-        assert result[doc.doc_id].n_removed_words == len(removed)
-        seen_passages.update(windows)
-        seen_shingles.update(shingles)
-    assert repeated > 10_000
-    assert missed <= 0.001 * repeated
+def brute_force(texts):
+    """For each text, the starts of its passages that are like any passage of an earlier text."""
+    places, earlier = defaultdict(list), []
+    for text in texts:
+        own = text.encode().lower().split()
+        shingles = list(map(hash, zip(*(own[skip:] for skip in range(5)))))
+        alike = []
+        for start in range(len(shingles) - 45):
+            passage = set(shingles[start : start + 46])
+            # A partner lacks at most a fifth of the shingles, so it has one of any more than that.
+            rarest = sorted((places[shingle] for shingle in passage if shingle in places), key=len)
+            probes = rarest[: max(len(rarest) - len(passage) + len(passage) // 5 + 1, 0)]
+            others = (
+                set(earlier[text_no][other : other + 46])
+                for text_no, place in (holder for holders in probes for holder in holders)
+                for other in range(max(place - 45, 0), min(place, len(earlier[text_no]) - 46) + 1)
+            )
+            if any(len(passage & other) >= 0.8 * len(passage | other) for other in others):
+                alike.append(start)
+        yield alike
+        for place, shingle in enumerate(shingles):
+            places[shingle].append((len(earlier), place))
+        earlier.append(shingles)
+
+
+def test_the_query_cuts_what_brute_force_finds_and_nothing_else(spark, medium_folder):
+    docs = read_table(spark, medium_folder, "documents").orderBy("doc_id").collect()
+    rows = sorted(queries.repeated_passages(spark, medium_folder).collect())
+    is_found = []
+    for row, starts in zip(rows, brute_force(doc.text for doc in docs), strict=True):
+        removed = {at for start, end in row.spans for at in range(start, end)}
+        assert removed <= {start + step for start in starts for step in range(50)}
+        assert row.n_removed_words == len(removed)
+        is_found += [len(removed.intersection(range(start, start + 50))) >= 45 for start in starts]
+    assert len(is_found) > 10_000
+    assert np.mean(is_found) >= 0.999
