@@ -68,12 +68,17 @@ def inspect(frame: DataFrame, expected: Expectations) -> DataFrame:
             *(count.alias(name) for name, count in nulls.items()),
         )
     )
+    if expected.unique:
+        # Nearly all values are unique. They are added up as one group without a value.
+        repeated = groups.withColumn(expected.unique, F.when(F.col("_rows") > 1, F.col(expected.unique)))
+        groups = repeated.groupBy(*keys, "_in_first_set").agg(*(F.sum(name).alias(name) for name in ("_rows", *nulls)))
+
     in_first_set, rows, no_value = F.col("_in_first_set"), F.col("_rows"), F.lit(None)
     findings = [_finding(None, None, no_value, F.when(in_first_set, rows))]
     for column in expected.not_null:
         findings.append(_finding(column, NOT_NULL, no_value, F.when(in_first_set, F.col(f"_nulls_{column}"))))
     if column := expected.unique:
-        findings.append(_finding(column, UNIQUE, F.col(column), F.when(F.isnotnull(column) & (rows > 1), rows)))
+        findings.append(_finding(column, UNIQUE, F.col(column), F.when(F.isnotnull(column), rows)))
     for column, stray in zip(expected.accepted_values, strays, strict=True):
         findings.append(_finding(column, ACCEPTED_VALUES, F.col(stray), F.when(F.isnotnull(stray), rows)))
     return (
@@ -85,8 +90,8 @@ def inspect(frame: DataFrame, expected: Expectations) -> DataFrame:
 
 
 def _finding(column: str | None, test: str | None, value: Column, rows: Column) -> Column:
-    fields = {"column_name": F.lit(column), "test_name": F.lit(test), "failing_value": value}
-    return F.struct(*(field.cast("string").alias(name) for name, field in fields.items()), rows.alias("row_count"))
+    texts = {"column_name": F.lit(column), "test_name": F.lit(test), "failing_value": value}
+    return F.struct(*(text.cast("string").alias(name) for name, text in texts.items()), rows.alias("row_count"))
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:

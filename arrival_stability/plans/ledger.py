@@ -56,17 +56,20 @@ class FileLedger:
         """
         self._finish_open_run(handle)
         settled = json.loads(self._note("settled").read_text() or "{}")
-        listing = self._changed_days(settled) if offered is None else offered
+        if offered is None:
+            listing = self._changed_days(settled)
+        else:
+            listing = last_per_group(offered, ["file_path"], ["modified_at"])
         listing = materialize(readable_files(listing).withColumn(_DAY, landing_day()))
         digests = _digests(listing)
 
-        unclaimed = listing.join(self.claims.read(_as_days(digests)), "file_path", "left_anti")
-        new = last_per_group(unclaimed, ["file_path"], ["modified_at"]).withColumn("run_id", F.lit(run.id))
-        new = materialize(new.orderBy("modified_at", "file_path").limit(limit) if limit else new)
+        new = listing.join(self.claims.read(_as_days(digests)), "file_path", "left_anti")
+        if limit:
+            new = materialize(new.orderBy("modified_at", "file_path").limit(limit))
         counts = {str(day): count for day, count in new.groupBy(_DAY).count().collect()}
         if counts:
             self._note("open").write_text(json.dumps({"id": run.id, "time": run.time.isoformat(), "days": [*counts]}))
-            self.claims.append(new, _as_days(counts))
+            self.claims.append(new.withColumn("run_id", F.lit(run.id)), _as_days(counts))
             self._finish_open_run(handle)
 
         is_cut_short = sum(counts.values()) == limit

@@ -25,6 +25,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch of a stream needs more generated classes than Spark keeps by default, and would compile all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column takes several calls to the JVM, and these jobs build thousands.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, every generated class is compiled against remote lookups, once per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
