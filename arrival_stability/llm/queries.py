@@ -23,6 +23,7 @@ from arrival_stability.sources.dataset import read_table
 
 SHARDS = 16
 FOLDS = 5
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What `archived_pages` must read back, in DuckDB's SQL.
 ARCHIVED_PAGES_SQL = """
@@ -40,7 +41,17 @@ FROM (
 """
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts handed to Python in small batches, unless the session has a limit of its own.
+
+    Spark's default of 64 MB suits narrow rows. With texts, its buffers take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "8m")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
