@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from arrival_stability.llm import decontamination, packing, passages, simhash, tokens, toxicity
 from arrival_stability.llm.corpus import stored, unboxed
-from arrival_stability.llm.queries import training_labels
+from arrival_stability.llm.queries import limit_arrow_batches, training_labels
 from arrival_stability.sources.dataset import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Null and empty texts stay."""
+    limit_arrow_batches(spark)
     model = toxicity.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
