@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrival_stability.session import scratch_folder, write_through
+from arrival_stability.session import scratch_folder, temporary_setting, write_through
 
 SMALLEST_ID = -(2**63)
 
@@ -46,8 +46,13 @@ def unboxed(frame: DataFrame, **results: Column) -> DataFrame:
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """A frame computed once, as Parquet in the shared folder, where it outlives any executor."""
-    return write_through(frame, scratch_folder(frame.sparkSession, purpose))
+    """A frame computed once, as Parquet in the shared folder, where it outlives any executor.
+
+    Spark is told to free the shuffle files behind it at once, instead of whenever it next collects garbage.
+    """
+    spark = frame.sparkSession
+    with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return write_through(frame, scratch_folder(spark, purpose))
 
 
 def long_array(values: list[int]) -> Column:
