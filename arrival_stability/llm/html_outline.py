@@ -35,7 +35,7 @@ FURNITURE_WORDS = frozenset(
     "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
-STATE_WORDS = frozenset("category has is no tag with without".split())
+STATE_WORDS = frozenset("category closed has is no open tag with without".split())
 
 ARTICLE_BONUS = 1.5
 NAMED_BONUS = 1.2

@@ -1,7 +1,8 @@
 """Finding the rows whose key occurs more than once, in one shuffle that no hot key can clog.
 
 The task that makes the rows compares those of a batch and gives each a role. Only one row for each key and batch
-has to meet the rows of other batches. The others are known to recur, and are scattered.
+has to meet the rows of other batches. The others are known to recur, and are scattered. A repeated task must
+give the same roles, so its rows have to come in the same order, as they do from a stored table.
 """
 
 from __future__ import annotations

@@ -170,7 +170,7 @@ def _estimate(counts: DataFrame, max_entries: int) -> kneser_ney.Tables:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` expressions: all from some count up. There are no more distinct counts than examples."""
+    """At most `limit` expressions: all from some count up. The number of examples bounds the distinct counts."""
     frequent = counts.where(F.col("total") >= MIN_COUNT)
     for total, expressions in sorted(frequent.groupBy("total").count().collect(), reverse=True):
         limit -= expressions

@@ -19,7 +19,7 @@ PAGES = "page_id long, url string, html string"
 FURNISHED_PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p > a {}</style></head>
 <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies, and this notice is longer than the article itself is, by a good deal.</div>
-<ARTICLE><header><h1>Fish &amp; chips</h1></header><!-- <p>gone</p> -->
+<ARTICLE class="comments-open"><header><h1>Fish &amp; chips</h1></header><!-- <p>gone</p> -->
 <p title="a > b">One   <b>bold</b>ly
    <a href=x>linked</a>&nbsp;line &#8364;5 &lt;p&gt; 1 < 2<p>Second<br>third<script>var p = "</p>";</script>
 <div class="ad slot-3">Buy</div><ul><li>First item<li>Second item</ul><span hidden>secret</span>
