@@ -11,6 +11,7 @@ from arrival_stability.llm import (
     html_text,
     packing,
     passages,
+    queries,
     sharding,
     simhash,
     suffix_dedup,
@@ -18,6 +19,7 @@ from arrival_stability.llm import (
     toxicity,
 )
 from arrival_stability.session import small_frame
+from arrival_stability.sources.dataset import read_table, table_path
 from tests.llm.corpora import documents, prose
 
 CLASHING = (
@@ -71,3 +73,20 @@ def test_extra_columns_are_passed_on_and_results_replace_their_namesakes(spark,
     assert len(result.columns) == len(set(result.columns))
     assert sorted(row.doc_id for row in rows) == [1, 2, 3]
     assert {row[column] for row in rows for column in CLASHING} == {"mine"}
+
+
+def test_every_query_gives_no_rows_for_a_folder_of_empty_tables(spark, small_folder, tmp_path):
+    for table in ("documents", "pages", "labels", "benchmark"):
+        read_table(spark, small_folder, table).limit(0).write.parquet(table_path(str(tmp_path), table))
+    for query in (
+        queries.page_main_text,
+        queries.repeated_passages,
+        queries.packed_pieces,
+        queries.archived_pages,
+        queries.balanced_shards,
+        queries.repeated_substrings,
+        queries.toxicity_scores,
+        queries.simhash_groups,
+        queries.benchmark_contamination,
+    ):
+        assert query(spark, str(tmp_path)).collect() == []
