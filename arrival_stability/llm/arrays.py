@@ -94,6 +94,17 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - bounds_of(sizes)[runs]
 
 
+def sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """The sum of each `width` consecutive values."""
+    totals = bounds_of(values)
+    return totals[width:] - totals[:-width]
+
+
+def coverage(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """How many of these half-open ranges cover each of `length` positions."""
+    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:length]
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before them. The first row does."""
     differs = np.zeros(len(columns[0]), bool)

@@ -7,14 +7,15 @@ however many passages it holds. Two passages of similarity `s` share each min-ha
 1. Windows with the same min-hash form a class. Each is linked to the class's first window and to the one before it,
    which finds both the copies of one original and a line of versions, without pairing all of a class.
 2. The linked windows of two documents are joined on their intervals. Where enough hashes overlap lies a candidate.
-3. Each candidate is verified against the earlier text, by the exact Jaccard similarity of their shingles, and cut.
+3. Each candidate is verified against the earlier text, by the exact Jaccard similarity of their shingles.
+4. In a class of more than two windows, those links may pass over the true source. Passages of such classes that are
+   not cut by then are searched for exactly among all the others (see `crowded_passages`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrival_stability.llm import arrays
+from arrival_stability.llm import arrays, crowded_passages
 from arrival_stability.llm.corpus import boxed, identity, seniority, stored, text_bytes, unboxed
+from arrival_stability.llm.likeness import Likeness, sliding_jaccard
 from arrival_stability.llm.recurring import batch_roles, recurring
 from arrival_stability.llm.words import Words
 
@@ -40,27 +42,8 @@ UNSCRAMBLE = np.uint64(pow(0x9E3779B1, -1, 1 << 32))
 
 REQUEST_SCHEMA = "identity long, passages array<struct<target long, start long, end long, shift long>>"
 EXCERPT_SCHEMA = "identity long, source_doc_id long, start long, excerpt binary"
-CUT_SCHEMA = "kept binary, spans array<struct<start long, end long>>, source_doc_ids array<long>"
-
-
-class Likeness(NamedTuple):
-    """Passages of `passage_words` words are alike if their shingles have at least this Jaccard `similarity`.
-
-    Candidates share `min_shared` of `hashes` min-hashes. By default that holds for every exact copy, and for 99.3%
-    of the passages that only just reach the similarity.
-    """
-
-    passage_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 5
-    min_shared: int = 2
-    seed: int = 0
-
-    @property
-    def width(self) -> int:
-        """The shingles in a passage."""
-        return self.passage_words - self.shingle_words + 1
+CHECK_SCHEMA = f"repeats array<struct<start long, end long, source_doc_id long>>, pieces {crowded_passages.PIECES_TYPE}"
+CUT_SCHEMA = "kept binary, spans array<struct<start long, end long>>"
 
 
 def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -77,48 +60,70 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     texts = docs.select(seniority().alias("seniority"), identity().alias("identity"), text_bytes().alias("text"))
     schema = "key long, seniority long, identity long, place long, role byte"
     windows = stored(recurring(texts.mapInArrow(partial(_list_windows, likeness), schema)), "windows")
+    checked = stored(_checked(docs, _classified(windows), likeness), "checked")
+    linked = checked.select("identity", F.inline("repeats"))
+    others = crowded_passages.search(checked.select("doc_id", "identity", F.inline("pieces")), likeness)
+    repeat = F.struct("start", "end", "source_doc_id")
+    repeats = linked.unionByName(others).groupBy("identity").agg(F.collect_set(repeat).alias("repeats"))
+
+    touched_text = F.when(F.isnotnull("repeats"), text_bytes("row.text")).otherwise(F.lit(b""))
+    cut = F.arrow_udf(_cut, CUT_SCHEMA)(touched_text, "repeats")
+    return unboxed(
+        boxed(docs).join(repeats, "identity", "left").withColumn("cut", cut),
+        text=F.when(F.isnotnull("repeats"), F.col("cut.kept").cast("string")).otherwise(F.col("row.text")),
+        spans=F.col("cut.spans"),
+        source_doc_ids=F.sort_array(F.array_distinct(F.coalesce("repeats.source_doc_id", F.array()))),
+    )
+
+
+def _classified(windows: DataFrame) -> DataFrame:
+    """Each window with the `size` of its class, and the class's first window as the source."""
+    first = F.min(F.struct("seniority", "identity", "place"))
+    classes = windows.groupBy("key").agg(
+        first["identity"].alias("source"), first["place"].alias("source_place"), F.count("*").alias("size")
+    )
+    return windows.join(stored(classes, "classes"), "key")
+
+
+def _checked(docs: DataFrame, windows: DataFrame, likeness: Likeness) -> DataFrame:
+    """Documents with the `repeats` that their links prove, and the `pieces` of their text in crowded classes."""
     requests = (
         _links(windows)
         .groupBy("identity")
         .agg(F.collect_set(F.struct("place", "source", "source_place")).alias("links"))
         .mapInArrow(partial(_join_intervals, likeness), REQUEST_SCHEMA)
     )
+    mark = F.expr("struct(place, identity <> source AS is_later, size > 2 AS is_crowded)")
+    marked = windows.groupBy("identity").agg(F.collect_set(mark).alias("marks"))
+    crowded = stored(marked.where(F.array_contains("marks.is_crowded", True)), "crowded")
 
-    @F.arrow_udf(CUT_SCHEMA)
-    def verify_and_cut(texts: pa.Array, offers: pa.Array) -> pa.Array:
+    @F.arrow_udf(CHECK_SCHEMA)
+    def check(texts: pa.Array, offers: pa.Array, marks: pa.Array) -> pa.Array:
         owners, offered = arrays.list_items(offers)
         offered_bytes = np.bincount(owners, pc.binary_length(offered.field("excerpt")), len(texts))
         parts = arrays.slices_by_size(pc.binary_length(texts).to_numpy() + offered_bytes.astype(np.int64))
-        return pa.concat_arrays([_cut(likeness, texts[rows], offers[rows]) for rows in parts])
+        return pa.concat_arrays([_check(likeness, texts[rows], offers[rows], marks[rows]) for rows in parts])
 
-    # Both joins read whole rows, so that Spark shuffles the corpus once for the two.
-    rows = boxed(docs)
+    # Both joins read the same columns, so that Spark shuffles the corpus once for the two.
+    texts = docs.select(identity().alias("identity"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
     offers = (
-        rows.join(requests, "identity")
-        .withColumns({"source_doc_id": F.col("row.doc_id").cast("long"), "text": text_bytes("row.text")})
-        .withColumn("row", F.col("row").dropFields("text"))
+        texts.join(requests, "identity")
         .mapInArrow(partial(_fetch_excerpts, likeness), EXCERPT_SCHEMA)
         .groupBy("identity")
         .agg(F.collect_set(F.struct("source_doc_id", "start", "excerpt")).alias("offers"))
     )
-    candidate_text = F.when(F.isnotnull("offers"), text_bytes("row.text")).otherwise(F.lit(b""))
-    result = rows.join(offers, "identity", "left").select("row", verify_and_cut(candidate_text, "offers").alias("cut"))
-    return unboxed(
-        result,
-        text=F.when(F.size("cut.spans") > 0, F.col("cut.kept").cast("string")).otherwise(F.col("row.text")),
-        spans=F.col("cut.spans"),
-        source_doc_ids=F.sort_array(F.array_distinct("cut.source_doc_ids")),
+    return (
+        texts.join(offers, "identity", "left")
+        .join(crowded, "identity", "left")
+        .where("offers IS NOT NULL OR marks IS NOT NULL")
+        .withColumn("result", check("text", "offers", "marks"))
+        .select("doc_id", "identity", "result.*")
     )
 
 
 def _links(windows: DataFrame) -> DataFrame:
     """Each window's `identity` and `place`, with those of an earlier window of its class as the source."""
-    first = F.min(F.struct("seniority", "identity", "place"))
-    classes = windows.groupBy("key").agg(
-        first["identity"].alias("source"), first["place"].alias("source_place"), F.count("*").alias("size")
-    )
-    later = windows.join(stored(classes, "classes"), "key").where("identity <> source")
-
+    later = windows.where("identity <> source")
     lane = F.xxhash64("key", F.pmod("identity", F.ceil(F.col("size") / LANE_WINDOWS)))
     as_source = F.struct(F.col("identity").alias("source"), F.col("place").alias("source_place"))
     before = F.lag(as_source).over(Window.partitionBy(lane).orderBy("seniority", "identity", "place"))
@@ -146,14 +151,16 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, wi
     return np.concatenate(nodes, axis=1)
 
 
-def _pack_place(centres: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, width: int) -> np.ndarray:
-    """A window as one number: its centre, and the first and last start of its passages."""
-    return (centres * width + centres - firsts) * width + centres - lasts
+def _pack_place(likeness: Likeness, number: int, centres: np.ndarray, *bounds: np.ndarray) -> np.ndarray:
+    """A window as one number: its centre, the first and last start of its passages, and the number of its hash."""
+    firsts, lasts = bounds
+    return ((centres * likeness.width + centres - firsts) * likeness.width + centres - lasts) * likeness.hashes + number
 
 
-def _unpack_place(places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    centres = places // width**2
-    return centres, centres - places // width % width, centres - places % width
+def _unpack_place(likeness: Likeness, places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    packed, width = places.to_numpy() // likeness.hashes, likeness.width
+    centres = packed // width**2
+    return centres, centres - packed // width % width, centres - packed % width
 
 
 def _list_windows(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +169,7 @@ def _list_windows(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iter
         words = Words(batch["text"])
         shingles = words.shingles(likeness.shingle_words)
         starts, ends = words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1
-        for salt in arrays.seeds(likeness.hashes, likeness.seed):
+        for number, salt in enumerate(arrays.seeds(likeness.hashes, likeness.seed)):
             hashes = arrays.mix(shingles + salt)
             rows, *nodes = compact_windows(hashes, starts, ends, width)
             keys = hashes[nodes[1]].view(np.int64)
@@ -173,7 +180,7 @@ def _list_windows(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iter
                     "key": keys,
                     "seniority": batch["seniority"].take(rows),
                     "identity": batch["identity"].take(rows),
-                    "place": _pack_place(centres, firsts, lasts, width),
+                    "place": _pack_place(likeness, number, centres, firsts, lasts),
                     "role": batch_roles(keys),
                 }
             )
@@ -183,8 +190,8 @@ def _join_intervals(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> It
     """For each source: the candidate words of its targets, and by how many words the source is shifted."""
     for batch in batches:
         rows, links = arrays.list_items(batch["links"])
-        centres, firsts, lasts = _unpack_place(links.field("place").to_numpy(), likeness.width)
-        shifts = _unpack_place(links.field("source_place").to_numpy(), likeness.width)[0] - centres
+        centres, firsts, lasts = _unpack_place(likeness, links.field("place"))
+        shifts = _unpack_place(likeness, links.field("source_place"))[0] - centres
         sources = links.field("source").to_numpy()
 
         order = np.lexsort([shifts, rows, sources])
@@ -225,32 +232,36 @@ def _fetch_excerpts(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> It
         yield pa.record_batch(
             {
                 "identity": passages.field("target").filter(whole),
-                "source_doc_id": batch["source_doc_id"].take(rows[whole]),
+                "source_doc_id": batch["doc_id"].take(rows[whole]),
                 "start": (starts - offsets)[whole],
                 "excerpt": arrays.excerpts(words.data, words.starts[starts[whole]], words.ends[ends[whole] - 1]),
             }
         )
 
 
-def sliding_jaccard(ones: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
-    """For each position of two equally long sequences, the Jaccard similarity of their next `width` values."""
-    positions = np.arange(len(ones))
-    union = _distinct_ahead(arrays.interleave(ones, others), positions.repeat(2), width, len(ones))
-    sizes = _distinct_ahead(ones, positions, width, len(ones)) + _distinct_ahead(others, positions, width, len(ones))
-    return (sizes - union) / union
+def _check(likeness: Likeness, texts: pa.Array, offer_lists: pa.Array, mark_lists: pa.Array) -> pa.Array:
+    words = Words(texts)
+    repeats = _verified(likeness, words, offer_lists)
+    rows, starts, ends = _spans(repeats)
+    total, length = len(words.starts), likeness.passage_words
+    is_cut = arrays.coverage(words.bounds[rows] + starts, words.bounds[rows] + ends, total + length - 1)
+    is_settled = arrays.sliding_sums(is_cut, length) >= likeness.similarity * length
+
+    rows, marks = arrays.list_items(mark_lists)
+    _, firsts, lasts = _unpack_place(likeness, marks.field("place")) + words.bounds[rows]
+    is_later, is_crowded = (marks.field(name).to_numpy(zero_copy_only=False) for name in ("is_later", "is_crowded"))
 
+    def crowded_starts(which: np.ndarray) -> np.ndarray:
+        """Where passages start that lie in enough of these windows, and in a crowded one."""
+        shared, crowded = (arrays.coverage(firsts[own], lasts[own] + 1, total) for own in (which, which & is_crowded))
+        return (shared >= likeness.min_shared) & (crowded > 0)
 
-def _distinct_ahead(values: np.ndarray, positions: np.ndarray, width: int, length: int) -> np.ndarray:
-    """A value counts for the windows that hold it, but not its occurrence before."""
-    order = np.argsort(values, kind="stable")
-    at = positions[order]
-    after_previous = np.where(arrays.changes(values[order]), 0, np.roll(at, 1) + 1)
-    entering = np.bincount(np.maximum(after_previous, at - width + 1), minlength=length + 1)
-    return np.cumsum(entering - np.bincount(at + 1, minlength=length + 1))[:length]
+    is_source, is_open = crowded_starts(np.ones_like(is_later)), crowded_starts(is_later) & ~is_settled
+    return arrays.struct_array(repeats=repeats, pieces=crowded_passages.pieces_of(likeness, words, is_source, is_open))
 
 
-def _cut(likeness: Likeness, texts: pa.Array, offer_lists: pa.Array) -> pa.Array:
-    words, (offer_rows, offers) = Words(texts), arrays.list_items(offer_lists)
+def _verified(likeness: Likeness, words: Words, offer_lists: pa.Array) -> pa.Array:
+    offer_rows, offers = arrays.list_items(offer_lists)
     offered = Words(offers.field("excerpt"))
     sizes = np.diff(offered.bounds) - likeness.shingle_words + 1
     owners, places = arrays.expand(sizes)
@@ -266,16 +277,25 @@ def _cut(likeness: Likeness, texts: pa.Array, offer_lists: pa.Array) -> pa.Array
     salts = owners.view(np.uint64) * arrays.GOLDEN
     common = np.flatnonzero(pd.Index(ours + salts).isin(theirs + salts))
     firsts, lasts = common[np.searchsorted(common, lows)], common[np.searchsorted(common, highs) - 1]
-    rows, starts, ends = arrays.merge_ranges(
-        offer_rows[verified], own_places[firsts], own_places[lasts] + likeness.shingle_words
+    repeats = arrays.struct_array(
+        start=own_places[firsts],
+        end=own_places[lasts] + likeness.shingle_words,
+        source_doc_id=offers.field("source_doc_id").take(verified),
     )
+    return arrays.list_array(offer_rows[verified], repeats, len(offer_lists))
+
+
+def _spans(repeat_lists: pa.Array) -> tuple[np.ndarray, ...]:
+    rows, repeats = arrays.list_items(repeat_lists)
+    return arrays.merge_ranges(rows, repeats.field("start").to_numpy(), repeats.field("end").to_numpy())
+
 
+def _cut(texts: pa.Array, repeat_lists: pa.Array) -> pa.Array:
+    words, (rows, starts, ends) = Words(texts), _spans(repeat_lists)
     origins, next_words = words.text_starts[rows], np.append(words.starts, len(words.data))[words.bounds[rows] + ends]
     byte_starts = words.starts[words.bounds[rows] + starts] - origins
     byte_ends = np.minimum(next_words, words.text_starts[rows + 1]) - origins
-    sources = offers.field("source_doc_id").take(verified)
     return arrays.struct_array(
         kept=arrays.without_ranges(texts, rows, byte_starts, byte_ends),
         spans=arrays.list_array(rows, arrays.struct_array(start=starts, end=ends), len(texts)),
-        source_doc_ids=arrays.list_array(offer_rows[verified], sources, len(texts)),
     )

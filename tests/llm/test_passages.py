@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from arrival_stability.llm import passages, queries
+from arrival_stability.llm import crowded_passages, passages, queries
 from arrival_stability.llm.arrays import mix
+from arrival_stability.llm.likeness import Likeness
+from arrival_stability.session import small_frame
 from arrival_stability.sources.dataset import read_table
 from tests.llm.corpora import documents, odd_documents, prose, words
 
@@ -118,6 +121,46 @@ def brute_force(texts):
         earlier.append(shingles)
 
 
+def test_passages_of_stock_lines_are_found_behind_any_number_of_unrelated_holders(spark):
+    chance, lines = random.Random(3), [prose(10, f"line {n}") for n in range(8)]
+    texts = [" ".join(chance.choices(lines, k=6)) for _ in range(160)]
+    texts += texts[40:120]
+    rows = sorted(cut(spark, list(enumerate(texts))))
+    for row, starts in zip(rows, brute_force(texts), strict=True):
+        removed = {at for start, end in row.spans for at in range(start, end)}
+        assert removed <= {start + step for start in starts for step in range(50)}
+    assert all(len(row.text.split()) <= 10 for row in rows[160:])
+
+
+def test_the_search_among_crowded_passages_is_exact_also_for_repetitive_text(spark):
+    chance, likeness = random.Random(4), Likeness(passage_words=12, shingle_words=3, similarity=0.7)
+    texts = [chance.choices("abcd", weights=[6, 3, 2, 1], k=chance.randint(12, 30)) for _ in range(60)]
+    texts += texts[:5]
+    sets = [
+        [set(zip(*(text[start + skip : start + 12] for skip in range(3)))) for start in range(len(text) - 11)]
+        for text in texts
+    ]
+    expected = {
+        (n, start, earlier)
+        for n, own in enumerate(sets)
+        for start, one in enumerate(own)
+        for earlier in range(n)
+        if any(len(one & other) / len(one | other) >= 0.7 for other in sets[earlier])
+    }
+
+    # Every passage is a piece of its own, 100 words from the next, so that a result's start tells its piece.
+    rows = [
+        (n, n, 100 * start, " ".join(text[start : start + 12]).encode(), [0])
+        for n, text in enumerate(texts)
+        for start in range(len(text) - 11)
+    ]
+    pieces = small_frame(spark, rows, "doc_id long, identity long, start long, text binary, open array<long>")
+    repeats = crowded_passages.search(pieces, likeness).collect()
+    found = {(row.identity, row.start // 100, row.source_doc_id) for row in repeats}
+    assert found < expected
+    assert {link[:2] for link in found} == {link[:2] for link in expected}
+
+
 def test_the_query_cuts_what_brute_force_finds_and_nothing_else(spark, medium_folder):
     docs = read_table(spark, medium_folder, "documents").orderBy("doc_id").collect()
     rows = sorted(queries.repeated_passages(spark, medium_folder).collect())
