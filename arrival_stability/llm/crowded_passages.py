@@ -3,8 +3,10 @@
 A partner lacks only a few of a passage's shingles, so it holds one of any few more than that. Each passage therefore
 probes with its rarest shingles. Beside a common line those occur nowhere else, and the passage needs no comparison.
 
-The holders of a shingle are tried in random lots of growing size, and a passage leaves the search with its first
-partner. So one with many partners is compared with few, and only one without any is compared with all holders.
+A probe has to find only the partners that share no rarer shingle. These can cut no more than its reach: the words from
+the first to the last of the remaining shingles. The holders of a shingle are tried in random lots of growing size, and
+a probe leaves the search once its whole reach is cut. So a passage with many partners is compared with few, and still
+loses every word that any of them would cut.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ ROUNDING = 1e-9
 
 PIECES_TYPE = "array<struct<start long, text binary, open array<long>>>"
 SHINGLE_SCHEMA = "piece long, uses long, position int, key long, size int"
-PROBE_SCHEMA = "target long, passage long, key long, uses long, smallest int, largest int"
-FOUND_SCHEMA = "target long, passage long, identity long, start long, end long, source_doc_id long"
+PROBE_SCHEMA = "target long, start long, end long, key long, uses long, smallest int, largest int"
+FOUND_SCHEMA = "target long, identity long, start long, end long, source_doc_id long"
 
 
 def pieces_of(likeness: Likeness, words: Words, is_source: np.ndarray, is_open: np.ndarray) -> pa.Array:
@@ -55,10 +57,11 @@ def pieces_of(likeness: Likeness, words: Words, is_source: np.ndarray, is_open:
     return arrays.list_array(rows[is_first], pieces, len(words.bounds) - 1)
 
 
-def search(pieces: DataFrame, likeness: Likeness) -> DataFrame:
+def search(pieces: DataFrame, likeness: Likeness, cuts: DataFrame | None = None) -> DataFrame:
     """The open passages that are like any passage in a piece of an earlier document (`doc_id`, `identity`).
 
     Each comes as `identity`, `start`, `end` and `source_doc_id`, from its first to its last shingle of the source.
+    Overlapping ones may be joined. Words within known `cuts` (`identity`, `start`, `end`) need not be found again.
     """
     pieces = pieces.withColumn("document", F.struct(seniority().alias("seniority"), "identity", "doc_id"))
     # Equal pieces are one source. It counts twice, so that its shingles are known to recur.
@@ -68,15 +71,26 @@ def search(pieces: DataFrame, likeness: Likeness) -> DataFrame:
     targets = pieces.where(F.size("open") > 0).withColumn("target", F.xxhash64("identity", "start"))
 
     postings = _shingles(sources, "source", likeness)
-    probes = stored(_probes(targets, postings, likeness), "probes")
+    probes = _probes(targets, postings, likeness)
+    if cuts is not None:
+        own = targets.select("target", "identity", F.col("start").alias("origin")).join(cuts, "identity")
+        longest = PIECE_PASSAGES + likeness.passage_words
+        probes = _waiting(probes, own.where(f"end > origin AND start < origin + {longest}"))
+    probes = stored(probes, "probes")
     found = small_frame(pieces.sparkSession, [], FOUND_SCHEMA)
     excerpts = sources.select("source", F.col("text").alias("excerpt"), F.col("holder.doc_id").alias("source_doc_id"))
     for lot in _lots(probes, postings, sources):
-        waiting = probes.join(found, ["target", "passage"], "left_anti").drop("passage").distinct()
+        waiting = _waiting(probes, found).drop("start", "end").distinct()
         pairs = waiting.join(lot, ["key", "size"]).where("holder < document").select("target", "source").distinct()
         compared = pairs.join(targets.drop("document"), "target").join(excerpts, "source")
         found = found.union(stored(compared.mapInArrow(partial(_compare, likeness), FOUND_SCHEMA), "alike"))
-    return found.drop("target", "passage")
+    return found.drop("target")
+
+
+def _waiting(probes: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The probes whose reach, from `start` to `end`, lies within no cut of their `target`."""
+    cuts = cuts.select("target", "start", "end").toDF("cut_target", "cut_start", "cut_end")
+    return probes.join(cuts, F.expr("target = cut_target AND cut_start <= start AND end <= cut_end"), "left_anti")
 
 
 def _shingles(pieces: DataFrame, name: str, likeness: Likeness) -> DataFrame:
@@ -95,7 +109,7 @@ def _probes(targets: DataFrame, postings: DataFrame, likeness: Likeness) -> Data
         .agg(F.collect_set(F.struct("position", "uses", "smallest")).alias("recurring"))
         .where(F.size("recurring") >= likeness.similarity * likeness.width - ROUNDING)
     )
-    suspects = targets.select("target", "document", "text", "open").join(recurring, "target")
+    suspects = targets.select("target", "document", "start", "text", "open").join(recurring, "target")
     schema = f"{PROBE_SCHEMA}, document {suspects.schema['document'].dataType.simpleString()}"
     probes = suspects.mapInArrow(partial(_list_probes, likeness), schema)
     return probes.withColumn("size", F.explode(F.sequence("smallest", "largest"))).drop("smallest", "largest")
@@ -163,14 +177,19 @@ def _list_probes(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Itera
         starts = words.bounds[rows] + passages.to_numpy()
         known = arrays.sliding_sums(uses > 0, width)[starts]
         possible = np.flatnonzero(known >= likeness.similarity * width - ROUNDING)
-        rarest_first = np.sort(sliding_window_view(ranks, width)[starts[possible]])
+        in_text_order = sliding_window_view(ranks, width)[starts[possible]]
+        offsets = np.argsort(in_text_order)
+        rarest_first = np.take_along_axis(in_text_order, offsets, axis=1)
+        firsts, lasts = (bound.accumulate(offsets[:, ::-1], axis=1)[:, ::-1] for bound in (np.minimum, np.maximum))
         largest, places = largest_partners(rarest_first, likeness.similarity), ranked[rarest_first]
         is_probe = (uses[places] > 0) & (largest >= smallest[places])
         owners, places = possible[np.nonzero(is_probe)[0]], places[is_probe]
+        origins = batch["start"].to_numpy()[rows[owners]] + passages.to_numpy()[owners]
         yield pa.record_batch(
             {
                 "target": batch["target"].take(rows[owners]),
-                "passage": passages.take(owners),
+                "start": origins + firsts[is_probe],
+                "end": origins + lasts[is_probe] + likeness.shingle_words,
                 "key": keys[places],
                 "uses": uses[places],
                 "smallest": smallest[places],
@@ -186,12 +205,11 @@ def _compare(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[
         opens = (starts.values.to_numpy() for starts in batch["open"])
         alike = list(map(partial(alike_passages, likeness), ones, opens, others))
         rows, _ = arrays.expand(np.array([found.shape[1] for found in alike]))
-        passages, starts, ends = np.concatenate(alike, axis=1)
+        rows, starts, ends = arrays.merge_ranges(rows, *np.concatenate(alike, axis=1))
         origins = batch["start"].to_numpy()[rows]
         yield pa.record_batch(
             {
                 "target": batch["target"].take(rows),
-                "passage": passages,
                 "identity": batch["identity"].take(rows),
                 "start": origins + starts,
                 "end": origins + ends,
@@ -207,7 +225,7 @@ def _shingles_by_text(texts: pa.Array, length: int) -> list[np.ndarray]:
 
 
 def alike_passages(likeness: Likeness, ones: np.ndarray, starts: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Those `starts` of passages of `ones` that are like any passage of `others`, and the words that they share."""
+    """The words that the passages of `ones` at these `starts` share with all passages of `others` like them."""
     values, codes = np.unique(np.concatenate([ones, others]), return_inverse=True)
     passages = sliding_window_view(codes, likeness.width)
     passages = np.concatenate([passages[starts], passages[len(ones) :]])
@@ -217,7 +235,8 @@ def alike_passages(likeness: Likeness, ones: np.ndarray, starts: np.ndarray, oth
     shared = ours @ theirs.T
     similarities = shared / (ours.sum(axis=1, keepdims=True) + theirs.sum(axis=1) - shared)
 
-    alike = np.flatnonzero(similarities.max(axis=1) >= likeness.similarity)
-    is_common = np.take_along_axis(theirs[similarities[alike].argmax(axis=1)], passages[alike], axis=1)
+    is_partner = similarities >= likeness.similarity
+    alike = np.flatnonzero(is_partner.any(axis=1))
+    is_common = np.take_along_axis(is_partner[alike] @ theirs > 0, passages[alike], axis=1)
     lead, tail = is_common.argmax(axis=1), is_common[:, ::-1].argmax(axis=1)
-    return starts[alike] + np.stack([np.zeros_like(lead), lead, likeness.passage_words - tail])
+    return starts[alike] + np.stack([lead, likeness.passage_words - tail])

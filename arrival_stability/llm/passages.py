@@ -9,7 +9,7 @@ however many passages it holds. Two passages of similarity `s` share each min-ha
 2. The linked windows of two documents are joined on their intervals. Where enough hashes overlap lies a candidate.
 3. Each candidate is verified against the earlier text, by the exact Jaccard similarity of their shingles.
 4. In a class of more than two windows, those links may pass over the true source. Passages of such classes that are
-   not cut by then are searched for exactly among all the others (see `crowded_passages`).
+   not wholly cut by then are searched for exactly among all the others (see `crowded_passages`).
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     windows = stored(recurring(texts.mapInArrow(partial(_list_windows, likeness), schema)), "windows")
     checked = stored(_checked(docs, _classified(windows), likeness), "checked")
     linked = checked.select("identity", F.inline("repeats"))
-    others = crowded_passages.search(checked.select("doc_id", "identity", F.inline("pieces")), likeness)
+    others = crowded_passages.search(checked.select("doc_id", "identity", F.inline("pieces")), likeness, linked)
     repeat = F.struct("start", "end", "source_doc_id")
     repeats = linked.unionByName(others).groupBy("identity").agg(F.collect_set(repeat).alias("repeats"))
 
@@ -245,7 +245,7 @@ def _check(likeness: Likeness, texts: pa.Array, offer_lists: pa.Array, mark_list
     rows, starts, ends = _spans(repeats)
     total, length = len(words.starts), likeness.passage_words
     is_cut = arrays.coverage(words.bounds[rows] + starts, words.bounds[rows] + ends, total + length - 1)
-    is_settled = arrays.sliding_sums(is_cut, length) >= likeness.similarity * length
+    is_settled = arrays.sliding_sums(is_cut, length) == length
 
     rows, marks = arrays.list_items(mark_lists)
     _, firsts, lasts = _unpack_place(likeness, marks.field("place")) + words.bounds[rows]

@@ -129,7 +129,24 @@ def test_passages_of_stock_lines_are_found_behind_any_number_of_unrelated_holder
     for row, starts in zip(rows, brute_force(texts), strict=True):
         removed = {at for start, end in row.spans for at in range(start, end)}
         assert removed <= {start + step for start in starts for step in range(50)}
-    assert all(len(row.text.split()) <= 10 for row in rows[160:])
+    assert sum(row.text != "" for row in rows[160:]) == 0
+
+    seen, left = set(), set()
+    for row, own in zip(rows, map(str.split, texts)):
+        held = [tuple(own[start : start + 50]) for start in range(len(own) - 49)]
+        verbatim = {start + step for start, passage in enumerate(held) if passage in seen for step in range(50)}
+        left |= {(row.doc_id, at) for at in verbatim if not any(start <= at < end for start, end in row.spans)}
+        seen.update(held)
+    assert len(left) == 0
+
+
+def test_a_verbatim_repeat_goes_whole_among_many_partners_that_lack_its_end(spark):
+    rows = []
+    for n in range(0, 2000, 100):
+        whole = words(50, n)
+        rows += [(n + step, " ".join(whole[:46] + [f"end{step}"] * 4)) for step in range(40) if step != 20]
+        rows += [(n + 20, " ".join(whole)), (n + 40, " ".join(whole))]
+    assert sum(len(row.text.split()) for row in cut(spark, rows) if row.doc_id % 100 == 40) == 0
 
 
 def test_the_search_among_crowded_passages_is_exact_also_for_repetitive_text(spark):
@@ -160,6 +177,14 @@ def test_the_search_among_crowded_passages_is_exact_also_for_repetitive_text(spa
     assert found < expected
     assert {link[:2] for link in found} == {link[:2] for link in expected}
 
+    shared_words = set()
+    for n, start, earlier in expected:
+        one = sets[n][start]
+        shared = set().union(*(other for other in sets[earlier] if len(one & other) / len(one | other) >= 0.7))
+        common = [at for at in range(10) if tuple(texts[n][start + at : start + at + 3]) in shared]
+        shared_words |= {(n, 100 * start + at) for at in range(common[0], common[-1] + 3)}
+    assert {(row.identity, at) for row in repeats for at in range(row.start, row.end)} == shared_words
+
 
 def test_the_query_cuts_what_brute_force_finds_and_nothing_else(spark, medium_folder):
     docs = read_table(spark, medium_folder, "documents").orderBy("doc_id").collect()
