@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,7 @@ from arrival_stability.llm import arrays
 
 
 class Likeness(NamedTuple):
-    """Passages of `passage_words` words are alike if their shingles have at least this Jaccard `similarity`.
+    """Passages of `passage_words` words or more are alike if their shingles have at least this Jaccard `similarity`.
 
     Candidates share `min_shared` of `hashes` min-hashes. By default that holds for every exact copy, and for 99.3%
     of the passages that only just reach the similarity.
@@ -37,6 +38,36 @@ def sliding_jaccard(ones: np.ndarray, others: np.ndarray, width: int) -> np.ndar
     return (sizes - union) / union
 
 
+def alike_stretches(likeness: Likeness, ones: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first and last position of each longest stretch over which two equally long sequences are alike.
+
+    A stretch is at least as wide as a passage, and begins and ends where the sequences agree.
+    """
+    agrees = ones == others
+    agreeing = np.flatnonzero(agrees)
+    apart = np.stack([_previous(ones), _previous(others)])
+    together = np.ascontiguousarray(_previous(arrays.interleave(ones, others)).reshape(-1, 2).T) // 2
+    reached = -1
+    # One more equal value never lowers the similarity, so only the first of a run of them need be tried.
+    for first in np.flatnonzero(agrees & arrays.changes(agrees)):
+        least = max(first + likeness.width - 1, reached + 1)
+        if least > agreeing[-1]:
+            return
+        sizes, union = (np.cumsum((before[:, first:] < first).sum(axis=0)) for before in (apart, together))
+        lasts = first + np.flatnonzero(agrees[first:] & ((sizes - union) / union >= likeness.similarity))
+        if lasts.max(initial=-1) >= least:
+            reached = lasts[-1]
+            yield first, reached
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1."""
+    order = np.argsort(values, kind="stable")
+    previous = np.empty_like(order)
+    previous[order] = np.where(arrays.changes(values[order]), -1, np.roll(order, 1))
+    return previous
+
+
 def distinct_ahead(values: np.ndarray, positions: np.ndarray, width: int, length: int) -> np.ndarray:
     """A value counts for the windows that hold it, but not its occurrence before."""
     order = np.argsort(values, kind="stable")

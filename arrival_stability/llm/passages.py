@@ -7,9 +7,10 @@ however many passages it holds. Two passages of similarity `s` share each min-ha
 1. Windows with the same min-hash form a class. Each is linked to the class's first window and to the one before it,
    which finds both the copies of one original and a line of versions, without pairing all of a class.
 2. The linked windows of two documents are joined on their intervals. Where enough hashes overlap lies a candidate.
-3. Each candidate is verified against the earlier text, by the exact Jaccard similarity of their shingles.
-4. In a class of more than two windows, those links may pass over the true source. Passages of such classes that are
-   not wholly cut by then are searched for exactly among all the others (see `crowded_passages`).
+3. Each candidate is verified against the earlier text, by the exact Jaccard similarity of their shingles: its
+   passages of the least length, and all longer ones up to the whole candidate.
+4. In a class of more than two windows, those links may pass over the true source. Passages of the least length in
+   such classes, unless wholly cut by then, are searched for exactly among all the others (see `crowded_passages`).
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from arrival_stability.llm import arrays, crowded_passages
 from arrival_stability.llm.corpus import boxed, identity, seniority, stored, text_bytes, unboxed
-from arrival_stability.llm.likeness import Likeness, sliding_jaccard
+from arrival_stability.llm.likeness import Likeness, alike_stretches, sliding_jaccard
 from arrival_stability.llm.recurring import batch_roles, recurring
 from arrival_stability.llm.words import Words
 
@@ -50,9 +51,11 @@ def remove_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -
     """Every row with the passages that are like one of an earlier document cut from its `text`.
 
     `spans` lists the cuts (`start`, `end`) in words of the original text, and `source_doc_ids` earlier documents that
-    hold the passages. Words lie between ASCII white space, and the case of A-Z is ignored. Longer passages go as
-    the union of their parts; repeats within a document stay. Texts without cuts, null and short ones too, stay as
-    they are. Earlier means a smaller id, a null id first, and different texts under one id are ordered by a hash.
+    hold the passages. Words lie between ASCII white space, and the case of A-Z is ignored. A longer passage goes
+    if it is alike as a whole, or else as far as its parts are; repeats within a document stay. Texts without cuts,
+    null and short ones too, stay as they are.
+
+    Earlier means a smaller id, a null id first, and different texts under one id are ordered by a hash.
     Rows equal in id and text are one document and each get its result. Other columns are passed on.
     """
     if likeness.width < 1 or not 1 <= likeness.min_shared <= likeness.hashes:
@@ -277,6 +280,11 @@ def _verified(likeness: Likeness, words: Words, offer_lists: pa.Array) -> pa.Arr
     salts = owners.view(np.uint64) * arrays.GOLDEN
     common = np.flatnonzero(pd.Index(ours + salts).isin(theirs + salts))
     firsts, lasts = common[np.searchsorted(common, lows)], common[np.searchsorted(common, highs) - 1]
+
+    # Edits that lie too close for any passage of the least length may still leave a longer one alike.
+    longer = _longer_passages(likeness, ours, theirs, owners, arrays.coverage(firsts, lasts + 1, len(ours)))
+    bounds = np.concatenate([[firsts, lasts], longer], axis=1)
+    verified, firsts, lasts = arrays.merge_ranges(owners[bounds[0]], *bounds)
     repeats = arrays.struct_array(
         start=own_places[firsts],
         end=own_places[lasts] + likeness.shingle_words,
@@ -285,6 +293,23 @@ def _verified(likeness: Likeness, words: Words, offer_lists: pa.Array) -> pa.Arr
     return arrays.list_array(offer_rows[verified], repeats, len(offer_lists))
 
 
+def _longer_passages(
+    likeness: Likeness, ours: np.ndarray, theirs: np.ndarray, owners: np.ndarray, is_cut: np.ndarray
+) -> np.ndarray:
+    """The first and last shingles of alike passages of any length, in the candidates where these could cut more."""
+    agreeing = np.flatnonzero(ours == theirs)
+    is_first = arrays.changes(owners[agreeing])
+    lows, highs = agreeing[is_first], agreeing[np.roll(is_first, -1)] + 1
+    uncut = arrays.bounds_of(is_cut == 0)
+    is_open = (highs - lows >= likeness.width) & (uncut[highs] > uncut[lows])
+    stretches = [
+        (low + first, low + last)
+        for low, high in zip(lows[is_open], highs[is_open])
+        for first, last in alike_stretches(likeness, ours[low:high], theirs[low:high])
+    ]
+    return np.array(stretches, np.int64).reshape(-1, 2).T
+
+
 def _spans(repeat_lists: pa.Array) -> tuple[np.ndarray, ...]:
     rows, repeats = arrays.list_items(repeat_lists)
     return arrays.merge_ranges(rows, repeats.field("start").to_numpy(), repeats.field("end").to_numpy())

@@ -68,6 +68,34 @@ def test_passages_at_the_similarity_are_found_and_those_below_it_stay(spark):
     assert len(was_cut) >= 0.97 * 300
 
 
+def test_longer_passages_go_if_they_are_alike_only_as_a_whole(spark):
+    def changed(length, seed):
+        own = words(length, seed)
+        return " ".join([*own[: length // 2 - 1], "edit", "edit", *own[length // 2 + 1 :]])
+
+    # Two neighbouring changes leave 50 of 62 shingles of 60 words in common, but only 46 of 58 of 56 words.
+    lengths = [*range(60, 91)] * 4 + [56] * 20
+    originals = [(n, f"{prose(n % 40, -n)} a {prose(length, n)} b") for n, length in enumerate(lengths)]
+    copies = [(1000 + n, f"own start {changed(length, n)} own end") for n, length in enumerate(lengths)]
+    result = {row.doc_id: row.text for row in cut(spark, originals + copies)}
+    assert all(result[doc_id] == text for doc_id, text in originals + copies[-20:])
+    assert sum(result[doc_id] == "own start own end" for doc_id, _ in copies[:-20]) == 124
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=1, max_size=30), st.integers(1, 8))
+def test_alike_stretches_match_sets(pairs, width):
+    ones, others = np.array(pairs).T
+    agreeing, expected = np.flatnonzero(ones == others), set()
+    for first in agreeing:
+        for last in agreeing[agreeing >= first + width - 1]:
+            one, other = set(ones[first : last + 1]), set(others[first : last + 1])
+            if len(one & other) / len(one | other) >= 0.8:
+                expected.update(range(first, last + 1))
+    stretches = passages.alike_stretches(Likeness(passage_words=width, shingle_words=1), ones, others)
+    assert {at for first, last in stretches for at in range(first, last + 1)} == expected
+
+
 def test_a_copy_with_inserted_and_dropped_words_goes_whole(spark):
     original = words(400, "original")
     copy = original[:120] + ["inserted"] + original[120:260] + original[261:]
@@ -121,6 +149,32 @@ def brute_force(texts):
         earlier.append(shingles)
 
 
+def longer_brute_force(texts):
+    """For each text, the words of passages of any length from 50 that are like an earlier one with the same ends."""
+    places, earlier = defaultdict(list), []
+    for text in texts:
+        own = text.encode().lower().split()
+        shingles = list(map(hash, zip(*(own[skip:] for skip in range(5)))))
+        alignments, alike = defaultdict(set), set()
+        for at, shingle in enumerate(shingles):
+            for text_no, place in places.get(shingle, ()):
+                alignments[text_no, place - at].add(at)
+        for (text_no, shift), agreeing in alignments.items():
+            for first in (at for at in agreeing if at - 1 not in agreeing):
+                one, other, union, end = set(), set(), set(), first
+                for last in range(first, max(agreeing) + 1):
+                    one.add(shingles[last])
+                    other.add(earlier[text_no][last + shift])
+                    union.update((shingles[last], earlier[text_no][last + shift]))
+                    if last in agreeing and last - first >= 45 and 5 * (len(one) + len(other)) >= 9 * len(union):
+                        end = last + 5
+                alike.update(range(first, end))
+        yield alike
+        for place, shingle in enumerate(shingles):
+            places[shingle].append((len(earlier), place))
+        earlier.append(shingles)
+
+
 def test_passages_of_stock_lines_are_found_behind_any_number_of_unrelated_holders(spark):
     chance, lines = random.Random(3), [prose(10, f"line {n}") for n in range(8)]
     texts = [" ".join(chance.choices(lines, k=6)) for _ in range(160)]
@@ -189,10 +243,11 @@ def test_the_search_among_crowded_passages_is_exact_also_for_repetitive_text(spa
 def test_the_query_cuts_what_brute_force_finds_and_nothing_else(spark, medium_folder):
     docs = read_table(spark, medium_folder, "documents").orderBy("doc_id").collect()
     rows = sorted(queries.repeated_passages(spark, medium_folder).collect())
-    is_found = []
-    for row, starts in zip(rows, brute_force(doc.text for doc in docs), strict=True):
+    is_found, texts = [], [doc.text for doc in docs]
+    for row, starts, longer in zip(rows, brute_force(texts), longer_brute_force(texts), strict=True):
         removed = {at for start, end in row.spans for at in range(start, end)}
-        assert removed <= {start + step for start in starts for step in range(50)}
+        assert longer <= removed
+        assert removed - longer <= {start + step for start in starts for step in range(50)}
         assert row.n_removed_words == len(removed)
         is_found += [len(removed.intersection(range(start, start + 50))) >= 45 for start in starts]
     assert len(is_found) > 10_000
