@@ -17,7 +17,6 @@ from arrival_stability.llm.corpus import whole_text
 from arrival_stability.operators.joins import lookup_table
 
 IDF_BAND = (0.2, 0.8)
-MAX_IDF = math.log(20_000)
 SUBSETS = 128
 SUBSET_SHRINKAGE = 0.93
 SIGNATURE_DIGITS = 12
@@ -29,16 +28,16 @@ def terms(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
 
 
-def lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, max_idf: float = MAX_IDF) -> DataFrame:
+def lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
     """Every `term` whose inverse document frequency, `ln(N / df)` over all N rows, lies within a band.
 
-    The band is given in shares of `ln(N)`, and ends at `max_idf` at the latest. So the lexicon of a large corpus
-    stops growing: it has at most `exp(max_idf)` terms for each distinct term of the average document.
+    The band is given in shares of `ln(N)`, at every size. So the lexicon grows with the corpus, and `fingerprints`
+    shuffles one that is too large to be broadcast.
     """
     rows = max(docs.count(), 2)
     frequencies = docs.select(F.explode(terms(whole_text())).alias("term")).groupBy("term").count()
     low, high = (share * math.log(rows) for share in idf_band)
-    return frequencies.where(F.log(F.lit(rows) / F.col("count")).between(low, min(high, max_idf))).select("term")
+    return frequencies.where(F.log(F.lit(rows) / F.col("count")).between(low, high)).select("term")
 
 
 def fingerprints(

@@ -47,6 +47,16 @@ def test_fingerprints_match_brute_force(spark):
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_large_corpus_keeps_the_rare_terms_of_its_band(spark):
+    # Of 300,000 documents, the band takes the terms that occur in 13 to 24,082.
+    rare = [(n, " ".join(f"in{count}" for count in range(11, 17) if n < count)) for n in range(16)]
+    docs = documents(spark, rare).union(spark.range(16, 300_000).withColumn("text", F.lit("common")))
+    lexicon = fingerprints.lexicon(docs)
+    assert lexicon.count() == 4
+    near_copies = documents(spark, [(1, "in13 in14 one"), (2, "in13 in14 other")])
+    assert len({row.fingerprint for row in fingerprints.fingerprints(near_copies, lexicon).collect()}) == 1
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark):
     original = words(300, 0)
     versions = [
