@@ -25,6 +25,8 @@ from arrival_stability.operators.joins import lookup_table
 MAX_EXAMPLES = 200_000
 MAX_ENTRIES = 300_000
 MIN_COUNT = 3
+# Examples that share one of this many min-hashes are compared, and are near copies from this Jaccard similarity up.
+MIN_HASHES, COPY_SIMILARITY = 4, 0.8
 # So that no single example can make a token look toxic, it counts in only this many of an example's contexts.
 CONTEXTS_PER_EXAMPLE = 6
 # Texts are compared in steps of this many nats per token to find the threshold, up to a limit on either side.
@@ -85,21 +87,48 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(marks.count(), 1)))
     sample = lookup_table(marks.where(draw < 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples))
     texts = docs.select("doc_id", identity().alias("identity"), whole_text().alias("text"))
-    family = F.arrow_udf(_smallest_shingles, "long")("text").alias("family")
-    labelled = texts.join(sample, "doc_id").select("identity", "toxic", family)
-    chosen = labelled.groupBy("family", "toxic").agg(F.min("identity").alias("identity")).drop("family")
+    families = F.arrow_udf(_families, "array<long>")("text").alias("families")
+    labelled = stored(texts.join(sample, "doc_id").select("identity", "toxic", families).distinct(), "labelled")
+    chosen = labelled.join(_copies(texts.drop("doc_id"), labelled), "identity", "left_anti").drop("families")
     return texts.join(lookup_table(chosen), "identity").select("text", "toxic")
 
 
-def _smallest_shingles(texts: pa.Array) -> pa.Array:
-    """One min-hash for each text, which most of its near copies share."""
-    smallest = []
+def _copies(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The `identity` of each example that proves to be like the first with its label in one of its `families`."""
+    members = labelled.select("identity", "toxic", F.explode("families").alias("family"))
+    firsts = members.groupBy("family", "toxic").agg(F.min("identity").alias("first"), F.count("*").alias("size"))
+    later = members.join(lookup_table(firsts.where("size > 1")), ["family", "toxic"]).where("identity <> first")
+    pairs = lookup_table(later.select("identity", "first").distinct())
+    wanted = lookup_table(pairs.select(F.explode(F.array("identity", "first")).alias("identity")).distinct())
+    compared = stored(texts.join(wanted, "identity").distinct(), "compared")
+    originals = compared.select(F.col("identity").alias("first"), F.col("text").alias("original"))
+    is_copy = F.arrow_udf(_similarities, "double")("text", "original") >= COPY_SIMILARITY
+    return compared.join(pairs, "identity").join(originals, "first").where(is_copy).select("identity")
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct shingles of each text. One that is too short for a shingle has the sum of its words instead."""
     for rows in arrays.row_slices(texts):
         words = Words(texts[rows])
-        hashes, shingles = words.hashes().view(np.int64), words.shingles(5).view(np.int64)
+        hashes, shingles = words.hashes(), words.shingles(5)
         for start, end in zip(words.bounds, words.bounds[1:]):
-            smallest.append(shingles[start : end - 4].min() if end - start > 4 else hashes[start:end].sum())
-    return pa.array(smallest, pa.int64())
+            yield pd.unique(shingles[start : end - 4]) if end - start > 4 else hashes[start:end].sum(keepdims=True)
+
+
+def _families(texts: pa.Array) -> pa.Array:
+    """For each text some min-hashes, of which its near copies likely share one, and a hash of all its shingles."""
+    salts = arrays.seeds(MIN_HASHES, 0)[:, None]
+    hashed = (arrays.mix(shingles + salts).view(np.int64) for shingles in _shingle_sets(texts))
+    return pa.array([np.append(hashes.min(axis=1), hashes.sum()) for hashes in hashed], pa.list_(pa.int64()))
+
+
+def _similarities(texts: pa.Array, originals: pa.Array) -> pa.Array:
+    """The Jaccard similarity of the shingles of each two texts."""
+    similarities = []
+    for ones, others in zip(_shingle_sets(texts), _shingle_sets(originals)):
+        shared = len(np.intersect1d(ones, others, assume_unique=True))
+        similarities.append(shared / (len(ones) + len(others) - shared))
+    return pa.array(similarities, pa.float64())
 
 
 def _count_expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,6 +63,17 @@ def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     assert toxicity.drop_toxic(docs, toxicity.fit(docs, small_frame(spark, labels, LABELS))).count() == 2
 
 
+def test_only_copies_and_near_copies_count_as_one_example(spark):
+    shared, original = prose(100, "shared"), prose(200, "original")
+    distinct = [f"{shared} {prose(100, n)}" for n in range(100)]
+    texts = [*distinct, *distinct[:20], *(f"{original} edit{n}" for n in range(30))]
+    labels = small_frame(spark, [(n, 0) for n in range(len(texts))], LABELS)
+    examples = toxicity._examples(documents(spark, list(enumerate(texts))), labels, toxicity.MAX_EXAMPLES)
+    kept = [row.text for row in examples.collect()]
+    assert len(set(kept) & set(distinct)) == 100
+    assert len(kept) == 101
+
+
 def test_held_out_documents_are_classified_well(spark, large_folder):
     scored = queries.toxicity_scores(spark, large_folder).where("held_out")
     rows = scored.join(read_table(spark, large_folder, "labels"), "doc_id").collect()
