@@ -79,7 +79,7 @@ def estimate(
     Each token has its number of distinct predecessors and the total count of the bigrams that it begins. These, and
     `bigram_types`, cover all bigrams, so the mass of expressions that were left out goes to the backoff.
     """
-    token_shares = np.append(_believed_share(tokens, np.full(len(tokens.keys), toxic_share)), toxic_share)
+    token_shares = _token_shares(tokens, toxic_share)
     continued = np.maximum(continuations - discount, 1 - discount)
     unigram = _by_class(np.append(continued, max(bigram_types - continued.sum(), 1)), token_shares)
     unigram /= unigram.sum(axis=0)
@@ -88,8 +88,8 @@ def estimate(
     contexts, followers = (index.get_indexer(part) for part in np.divmod(bigrams.keys, 1 << TOKEN_BITS))
     known = (contexts >= 0) & (followers >= 0)
     contexts, followers, bigrams = contexts[known], followers[known], Counts(*(part[known] for part in bigrams))
-    odds = _odds(token_shares[contexts]) * _odds(token_shares[followers]) / _odds(toxic_share)
-    discounted = _by_class(bigrams.total - discount, _believed_share(bigrams, odds / (1 + odds)))
+    expected = _share_by_parts(token_shares[contexts], token_shares[followers], toxic_share)
+    discounted = _by_class(bigrams.total - discount, _believed_share(bigrams, expected))
 
     kept = np.stack([np.bincount(contexts, column, len(unigram)) for column in discounted.T], axis=1)
     spare = _by_class(np.maximum(np.append(context_totals, 0) - kept.sum(axis=1), discount), token_shares)
@@ -98,13 +98,34 @@ def estimate(
     return Tables(tokens.keys, _logs(unigram), _logs(backoff), bigrams.keys, _logs(bigram))
 
 
-def _believed_share(counts: Counts, expected: np.ndarray) -> np.ndarray:
-    """The toxic share of each expression's count: as expected, or shrunk towards that if it differs significantly."""
+def is_significant(expressions: Counts, tokens: Counts, toxic_share: float) -> np.ndarray:
+    """Whether each expression's class counts contradict its parts. A part that is none of `tokens` is neutral."""
+    index, shares = pd.Index(tokens.keys), _token_shares(tokens, toxic_share)
+    contexts, followers = (shares[index.get_indexer(part)] for part in np.divmod(expressions.keys, 1 << TOKEN_BITS))
+    return _observed(expressions, _share_by_parts(contexts, followers, toxic_share))[1] > SIGNIFICANT
+
+
+def _token_shares(tokens: Counts, toxic_share: float) -> np.ndarray:
+    return np.append(_believed_share(tokens, np.full(len(tokens.keys), toxic_share)), toxic_share)
+
+
+def _share_by_parts(context_shares: np.ndarray, follower_shares: np.ndarray, toxic_share: float) -> np.ndarray:
+    odds = _odds(context_shares) * _odds(follower_shares) / _odds(toxic_share)
+    return odds / (1 + odds)
+
+
+def _observed(counts: Counts, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smoothed toxic share of each expression's count, and the G statistic against the expected one."""
     observed = (counts.toxic + expected / 2) / (counts.total + 0.5)
     nearest_odds = np.clip(_odds(observed), _odds(expected) / ODDS_MARGIN, _odds(expected) * ODDS_MARGIN)
     nearest = nearest_odds / (1 + nearest_odds)
     toxic_fit, ordinary_fit = np.log(observed / nearest), np.log1p(-observed) - np.log1p(-nearest)
-    evidence = 2 * (counts.toxic * toxic_fit + (counts.total - counts.toxic) * ordinary_fit)
+    return observed, 2 * (counts.toxic * toxic_fit + (counts.total - counts.toxic) * ordinary_fit)
+
+
+def _believed_share(counts: Counts, expected: np.ndarray) -> np.ndarray:
+    """The toxic share of each expression's count: as expected, or shrunk towards that if it differs significantly."""
+    observed, evidence = _observed(counts, expected)
     trust = 1 - (SIGNIFICANT / np.maximum(evidence, SIGNIFICANT)) ** 2
     odds = _odds(expected) ** (1 - trust) * _odds(observed) ** trust
     return np.clip(odds / (1 + odds), 1e-4, 1 - 1e-4)

@@ -49,8 +49,9 @@ def fit(
     """Learn from the documents that have a label (`doc_id`, `toxic`).
 
     At most `max_examples` labelled ids are used, chosen by a hash. Null ids and labels are ignored, and an id is
-    toxic if any of its labels says so. Copies and near copies count as one example. The models keep their
-    `max_entries` most frequent tokens and bigrams; the rest back off. With no toxic example, nothing is toxic.
+    toxic if any of its labels says so. Copies and near copies count as one example. Of the tokens and bigrams that
+    are counted at least `MIN_COUNT` times, the models keep all that differ significantly between the classes. Neutral
+    ones back off unless they are among the `max_entries` most frequent. With no toxic example, nothing is toxic.
     """
     examples = _examples(docs, labels, max_examples)
     counts = examples.mapInArrow(_count_expressions, "key long, counts long").groupBy("key").sum("counts")
@@ -180,7 +181,14 @@ def _estimate(counts: DataFrame, max_entries: int) -> kneser_ney.Tables:
     bigrams = counts.where(is_bigram)
     starts = counts.where(F.shiftright("key", TOKEN_BITS) == START).groupBy(F.lit(START).cast("long").alias("key"))
     tokens = counts.where(~is_bigram).union(starts.agg(F.sum("toxic"), F.sum("total")))
-    kept = lookup_table(_most_frequent(tokens, max_entries))
+    toxic_share = ((toxic or 0) + 1) / ((total or 0) + 2)
+    telling_tokens = _significant(tokens, tokens.limit(0), toxic_share)
+    telling_bigrams = _significant(bigrams, telling_tokens, toxic_share)
+
+    # A bigram only counts if the models know both of its tokens.
+    parts = F.explode(F.array(F.shiftright("key", TOKEN_BITS), F.col("key") % (1 << TOKEN_BITS)))
+    needed = lookup_table(telling_tokens.select("key").union(telling_bigrams.select(parts)).distinct())
+    kept = lookup_table(_most_frequent(tokens, max_entries).union(tokens.join(needed, "key")).distinct())
     roles = F.array(
         F.struct(F.shiftright("key", TOKEN_BITS).alias("key"), F.lit(0).alias("ends"), F.col("total").alias("begins")),
         F.struct((F.col("key") % (1 << TOKEN_BITS)).alias("key"), F.lit(1).alias("ends"), F.lit(0).alias("begins")),
@@ -191,13 +199,25 @@ def _estimate(counts: DataFrame, max_entries: int) -> kneser_ney.Tables:
         Counts(*token_counts),
         continuations,
         context_totals,
-        Counts(*_columns(_most_frequent(bigrams, max_entries))),
+        Counts(*_columns(_most_frequent(bigrams, max_entries).union(telling_bigrams).distinct())),
         bigram_types=types,
-        toxic_share=((toxic or 0) + 1) / ((total or 0) + 2),
+        toxic_share=toxic_share,
         discount=(singles + 1) / (singles + 2 * doubles + 2),
     )
 
 
+def _significant(counts: DataFrame, telling_tokens: DataFrame, toxic_share: float) -> DataFrame:
+    """All expressions whose class counts differ significantly from what their parts suggest."""
+    parts = counts.sparkSession.sparkContext.broadcast(_columns(telling_tokens))
+
+    @F.arrow_udf("boolean")
+    def differs(keys: pa.Array, toxic: pa.Array, total: pa.Array) -> pa.Array:
+        expressions = Counts(keys.to_numpy(), toxic.to_numpy(), total.to_numpy())
+        return pa.array(kneser_ney.is_significant(expressions, Counts(*parts.value), toxic_share))
+
+    return stored(counts.where(F.col("total") >= MIN_COUNT).where(differs("key", "toxic", "total")), "significant")
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` expressions: all from some count up. The number of examples bounds the distinct counts."""
     frequent = counts.where(F.col("total") >= MIN_COUNT)

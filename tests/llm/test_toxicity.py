@@ -74,6 +74,16 @@ def test_only_copies_and_near_copies_count_as_one_example(spark):
     assert len(kept) == 101
 
 
+def test_rare_telling_expressions_stay_when_neutral_ones_are_pruned(spark):
+    # "zork" and "blip" are neutral on their own, and toxic only in this order.
+    endings = ["grrrk"] * 8 + ["zork blip"] * 8 + ["blip zork"] * 184 + [""] * 200
+    docs = documents(spark, [(n, f"{prose(100, n)} {ending}") for n, ending in enumerate(endings)])
+    labels = small_frame(spark, [(n, int(n < 16)) for n in range(len(endings))], LABELS)
+    pruned = toxicity.fit(docs, labels, max_entries=20)
+    scored = toxicity.with_toxicity(documents(spark, [(1, "grrrk"), (2, "zork blip"), (3, "blip zork")]), pruned)
+    assert {row.doc_id for row in scored.collect() if row.score >= 0.5} == {1, 2}
+
+
 def test_held_out_documents_are_classified_well(spark, large_folder):
     scored = queries.toxicity_scores(spark, large_folder).where("held_out")
     rows = scored.join(read_table(spark, large_folder, "labels"), "doc_id").collect()
