@@ -57,6 +57,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     Two points within the distance have a grid cell halfway between them, so every point enters the cells within
     half of it, and the join is on the cell. More segments mean emptier cells, but more cells for each point: with
     32, about 49 for a distance of 2. Take 16 or 8 for greater distances.
+
+    Spark takes the cells to be as few as the points, and would broadcast them. So they are marked for a merge join.
     """
     if segments not in (2, 4, 8, 16, 32):
         raise ValueError("A fingerprint has 2, 4, 8, 16 or 32 segments.")
@@ -65,7 +67,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     points = fingerprints.select("fingerprint").distinct().withColumn("cell", F.expr(" | ".join(counts)))
     lows = _cells_within(points, max_distance // 2, width).withColumnRenamed("fingerprint", "low")
     highs = _cells_within(points, (max_distance + 1) // 2, width).withColumnRenamed("fingerprint", "high")
-    return lows.join(highs, "cell").where(f"low < high AND bit_count(low ^ high) <= {max_distance}").drop("cell")
+    candidates = lows.hint("merge").join(highs.hint("merge"), "cell")
+    return candidates.where(f"low < high AND bit_count(low ^ high) <= {max_distance}").drop("cell")
 
 
 def _field(value: str, shift: int | str, width: int) -> str:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from arrival_stability.llm import queries, simhash
 from arrival_stability.llm.components import connected_components
 from arrival_stability.session import small_frame
 from arrival_stability.sources.dataset import read_table
+from tests.comparison import physical_plan
 from tests.llm.corpora import documents, odd_documents
 
 
@@ -70,3 +72,11 @@ def test_the_query_matches_brute_force(spark, medium_folder):
     rows = read_table(spark, medium_folder, "documents").select("doc_id", "text").collect()
     expected = {(doc_id, f"{value:016x}", first) for doc_id, value, first in brute_force(rows)}
     assert set(map(tuple, queries.simhash_groups(spark, medium_folder).collect())) == expected
+
+
+@pytest.mark.parametrize("operator", [simhash.drop_near_duplicates])
+def test_the_cells_of_a_small_table_of_fingerprints_are_not_broadcast(spark, operator):
+    with mock.patch.object(simhash, "connected_components", wraps=connected_components) as components:
+        operator(documents(spark, [(1, "one made up text"), (2, "another made up text")]))
+    plan = physical_plan(components.call_args.args[0])
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
