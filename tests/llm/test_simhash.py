@@ -74,7 +74,7 @@ def test_the_query_matches_brute_force(spark, medium_folder):
     assert set(map(tuple, queries.simhash_groups(spark, medium_folder).collect())) == expected
 
 
-@pytest.mark.parametrize("operator", [simhash.drop_near_duplicates])
+@pytest.mark.parametrize("operator", [simhash.drop_near_duplicates, simhash.near_duplicate_groups])
 def test_the_cells_of_a_small_table_of_fingerprints_are_not_broadcast(spark, operator):
     with mock.patch.object(simhash, "connected_components", wraps=connected_components) as components:
         operator(documents(spark, [(1, "one made up text"), (2, "another made up text")]))
