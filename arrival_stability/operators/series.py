@@ -88,10 +88,8 @@ def drift_metrics(
 def metric_slices(rows: DataFrame) -> DataFrame:
     """The first half of `drift_metrics`: one mergeable summary per series and slice of `sightings`."""
     day = F.col("ingestion_date")
-    distinct = rows.distinct().withColumns(
-        {"weight": F.lit(1), "first_ingestion_date": day, "last_ingestion_date": day}
-    )
-    return slice_spans(distinct, rows, SERIES_KEY, _carried(rows))
+    weighted = rows.withColumns({"weight": F.lit(1), "first_ingestion_date": day, "last_ingestion_date": day})
+    return slice_spans(weighted, rows, SERIES_KEY, _carried(rows), distinct=True)
 
 
 def metrics_from_slices(
@@ -164,10 +162,11 @@ def measure_series(
     key: Sequence[str],
     min_snapshots: int,
     carried: Mapping[str, str] | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """The `MEASURES` of weighted sightings under any series key; see `slice_spans` for the arguments."""
     carried = carried or {}
-    return _measured(series_spans(slice_spans(weighted, source, key, carried), key, carried), min_snapshots)
+    return _measured(series_spans(slice_spans(weighted, source, key, carried, distinct), key, carried), min_snapshots)
 
 
 def series_ranges(raw: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

@@ -50,16 +50,20 @@ _MERGE_RULES = {
 _STEP_TOTALS = ("reversals", "whole_second_reversals", "largest_rise", "largest_fall", "movement")
 
 
-def slice_spans(sightings: DataFrame, source: DataFrame, key: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
+def slice_spans(
+    sightings: DataFrame, source: DataFrame, key: Sequence[str], carried: Mapping[str, str], distinct: bool = False
+) -> DataFrame:
     """One span per series, `slice_no` and `part_no`. Only crowded slices have more than one part.
 
     Sightings have the key, the three clocks and a `weight`, the number of rows each stands for; if several can agree
     in all that, also a `fingerprint`. `source` has the key and clocks of the rows that they were made from, and is
     sampled to find the crowded slices. Where these are cut does not change the result. `carried` maps further
-    columns to the aggregate that merges them, `min` or `max`.
+    columns to the aggregate that merges them, `min` or `max`. With `distinct`, equal sightings count once.
     """
     group = [*key, "slice_no", "part_no"]
     sliced = _in_parts(sightings, source, key).withColumn("slice_no", slice_number(FETCHED))
+    if distinct:
+        sliced = _without_copies(sliced.select(*sightings.columns, "slice_no", "part_no"))
     return _merge(_link(sliced, group, SIGHTING_ORDER, ESTIMATE).withColumns(_shortest_span()), group, carried)
 
 
@@ -109,6 +113,16 @@ def _in_parts(sightings: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def _without_copies(sliced: DataFrame) -> DataFrame:
+    """The distinct rows. What the sightings of a part share is shuffled once, with the set of their clocks.
+
+    They also come out side by side, so that the next shuffle compresses well. `distinct` would scatter them.
+    """
+    own = [name for name in (*SIGHTING_ORDER, "fingerprint") if name in sliced.columns]
+    shared = [name for name in sliced.columns if name not in own]
+    return sliced.groupBy(*shared).agg(F.collect_set(F.struct(*own)).alias("own")).select(*shared, F.inline("own"))
+
+
 def _shortest_span() -> dict[str, Column]:
     weight = F.col("weight").cast("long")
     offset, lead = seconds_between(ESTIMATE, SCHEDULE), seconds_between(ESTIMATE, FETCHED)
