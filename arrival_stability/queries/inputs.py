@@ -62,7 +62,7 @@ def attached(spark: SparkSession, folder: str, *names: str) -> Warehouse:
 def with_copy_of_raw(spark: SparkSession, folder: str) -> Warehouse:
     """A new namespace with its own copy of the raw table, for jobs that add to it."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(tables.RAW, raw_table(spark, folder), "ingestion_date")
+    warehouse.copy_in(tables.RAW, raw_table(spark, folder), "ingestion_date")
     return warehouse
 
 

@@ -16,10 +16,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from arrival_stability.session import appending, scratch_folder
+from arrival_stability.session import appending, scratch_folder, temporary_setting
 from arrival_stability.sources.files import ANY_FILE_AGE, SharedPath
 
 FILES_PER_BATCH = 1_000
+# How many days a task of `copy_in` writes side by side. Each holds buffers in the task's memory.
+MAX_OPEN_DAYS = 32
 
 # A table that is replaced takes turns between two folders with these endings.
 _SIDES = (".a", ".b")
@@ -137,6 +139,15 @@ class Warehouse:
         self._enter(name, self._note_layout(name, folder, rows.schema, day_column))
         return self.read(name).select(*rows.columns)
 
+    def copy_in(self, name: str, rows: DataFrame, day_column: str) -> DataFrame:
+        """Like `replace`, for rows that are not in order of their day.
+
+        Spark would sort each task's rows first, and spill them. Here a task writes to a file for each day that it
+        meets, and sorts only what is left once `MAX_OPEN_DAYS` files are open.
+        """
+        with temporary_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_DAYS)):
+            return self.replace(name, rows, day_column)
+
     def publish_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 

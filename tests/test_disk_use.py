@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 from arrival_stability.operators import series
+from arrival_stability.queries.inputs import with_copy_of_raw
 from arrival_stability.tables import RAW
-from tests.builders import at, frame, snapshot
+from tests.builders import at, frame, snapshot, write_tables
 
 
 def shuffled_rows(executed) -> int:
@@ -31,3 +32,16 @@ def test_dropping_copies_shuffles_a_row_for_each_slice_and_not_for_each_sighting
     metrics = series.drift_metrics(frame(spark, RAW, polls(1_000) * 2))
     assert [row.update_count for row in metrics.collect()] == [1_000]
     assert 1_000 <= shuffled_rows(metrics) < 1_100
+
+
+def test_the_history_is_copied_by_day_without_a_sort(spark, tmp_path):
+    rows = [snapshot(at("12:00", day), at("12:20", day)) for day in (9, 8, 9, 8, 10)]
+    warehouse = with_copy_of_raw(spark, write_tables(tmp_path, {RAW: rows}))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    latest = store.executionsList().takeRight(20)
+    plans = [latest.apply(place).physicalPlanDescription() for place in range(latest.size())]
+    writes = [plan for plan in plans if "WriteFiles" in plan and warehouse.location in plan]
+    assert writes and not any(") Sort" in plan for plan in writes)
+    assert warehouse.is_laid_out_by(RAW, "ingestion_date")
+    assert sorted(row.ingestion_date.day for row in warehouse.read(RAW).collect()) == [8, 8, 9, 9, 10]
