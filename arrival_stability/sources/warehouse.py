@@ -135,7 +135,7 @@ class Warehouse:
         """
         in_use = self.location_of(name) if self.exists(name) else ""
         folder = f"{self.location}/{name}{_SIDES[in_use.endswith(_SIDES[0])]}"
-        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", day_column)
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", day_column, "zstd")
         self._enter(name, self._note_layout(name, folder, rows.schema, day_column))
         return self.read(name).select(*rows.columns)
 

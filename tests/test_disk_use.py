@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
+
 from arrival_stability.operators import series
 from arrival_stability.queries.inputs import with_copy_of_raw
 from arrival_stability.tables import RAW
 from tests.builders import at, frame, snapshot, write_tables
+from tests.faults import files_of_day
 
 
 def shuffled_rows(executed) -> int:
@@ -45,3 +48,9 @@ def test_the_history_is_copied_by_day_without_a_sort(spark, tmp_path):
     assert writes and not any(") Sort" in plan for plan in writes)
     assert warehouse.is_laid_out_by(RAW, "ingestion_date")
     assert sorted(row.ingestion_date.day for row in warehouse.read(RAW).collect()) == [8, 8, 9, 9, 10]
+
+
+def test_replaced_tables_are_compressed_tightly(spark, warehouse):
+    warehouse.replace(RAW, frame(spark, RAW, polls(10)), "ingestion_date")
+    files = files_of_day(warehouse, "2025-03-08")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
