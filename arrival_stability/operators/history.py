@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrival_stability.operators.joins import rows_not_in
@@ -12,25 +12,45 @@ from arrival_stability.tables import ESTIMATE, FETCHED, RAW_COLUMNS, SCHEDULE
 
 OBSERVATION_KEY = (FETCHED, "source_stop_id", *SERIES_KEY, SCHEDULE, ESTIMATE)
 
+# An observation is a flood if a sample of this share of the rows holds it `FLOOD_SAMPLE` times. One that is not among
+# the `MAX_FLOODS` largest has less than a thousandth of the table.
+SAMPLE_SHARE = 0.01
+FLOOD_SAMPLE = 50
+MAX_FLOODS = 1_024
+
 
 def without_copies(raw: DataFrame) -> DataFrame:
     """One row per set of rows that differ at most in their run, with how many `copies` and `runs` it had.
 
-    Grouping by run first lets every task collapse its own copies, which leaves at most one per run.
-    The rest are brought together by ranges of time, so the result can be written by day as it is.
+    The rows are shuffled once, by ranges of time, and sorted once, so the result can be written by day as it is.
     """
     content = [name for name in RAW_COLUMNS if name != "run_id"]
     layout = ("ingestion_date", *OBSERVATION_KEY)
+    by_run = Window.partitionBy(*dict.fromkeys([*layout, *content])).orderBy(F.asc_nulls_last("run_id"))
+    whole = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        raw.groupBy(*RAW_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+        _with_floods_collapsed(raw.select(*RAW_COLUMNS))
         .repartitionByRange(*layout)
-        .groupBy(*dict.fromkeys([*layout, *content]))
-        .agg(F.min("run_id").alias("run_id"), F.sum("copies").alias("copies"), F.count("*").alias("runs"))
+        .withColumns({"copy_no": F.row_number().over(by_run), "run_no": F.dense_rank().over(by_run)})
+        .withColumns({"copies": F.sum("copies").over(whole), "runs": F.max("run_no").over(whole).cast("long")})
+        .where("copy_no = 1")
         .select(*RAW_COLUMNS, "copies", "runs")
     )
 
 
+def _with_floods_collapsed(raw: DataFrame) -> DataFrame:
+    """Rows with the number of `copies` that each stands for.
+
+    A flood would crowd one range, so every task first collapses its own copies of it, which leaves one per run.
+    """
+    observation = F.xxhash64(*OBSERVATION_KEY)
+    sampled = raw.select(observation.alias("observation")).sample(SAMPLE_SHARE, 0).groupBy("observation").count()
+    largest = sampled.where(F.col("count") >= FLOOD_SAMPLE).orderBy(F.desc("count")).take(MAX_FLOODS)
+    is_flood = observation.isin([row.observation for row in largest])
+    collapsed = raw.where(is_flood).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    return raw.where(~is_flood).withColumn("copies", F.lit(1).cast("long")).unionByName(collapsed)
+
+
 def new_observations(departures: DataFrame, raw: DataFrame) -> DataFrame:
     """Of each observation among freshly flattened departures that `raw` lacks, the first by file and place."""
     firsts = first_per_group(departures, OBSERVATION_KEY, ["file_path", "departure_no"])

@@ -6,8 +6,8 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 
-from arrival_stability.operators import series
-from arrival_stability.queries.inputs import with_copy_of_raw
+from arrival_stability.operators import history, series
+from arrival_stability.queries.inputs import raw_table, with_copy_of_raw
 from arrival_stability.tables import RAW
 from tests.builders import at, frame, snapshot, write_tables
 from tests.faults import files_of_day
@@ -54,3 +54,18 @@ def test_replaced_tables_are_compressed_tightly(spark, warehouse):
     warehouse.replace(RAW, frame(spark, RAW, polls(10)), "ingestion_date")
     files = files_of_day(warehouse, "2025-03-08")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_compaction_shuffles_each_row_once(spark, tmp_path):
+    folder = write_tables(tmp_path, {RAW: polls(500) + polls(10) + polls(5, run_id="another-run")})
+    compacted = history.without_copies(raw_table(spark, folder))
+    found = sorted((row.run_id, row.copies, row.runs) for row in compacted.collect())
+    assert found == [("another-run", 3, 2)] * 5 + [("earlier-run", 1, 1)] * 490 + [("earlier-run", 2, 1)] * 5
+    assert shuffled_rows(compacted) == 515
+
+
+def test_compaction_collapses_a_flood_of_copies_before_the_shuffle(spark, tmp_path):
+    folder = write_tables(tmp_path, {RAW: polls(100) + polls(1, run_id="another-run") * 20_000})
+    compacted = history.without_copies(raw_table(spark, folder))
+    assert sorted((row.copies, row.runs) for row in compacted.collect()) == [(1, 1)] * 99 + [(20_001, 2)]
+    assert shuffled_rows(compacted) < 200
