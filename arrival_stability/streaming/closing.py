@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrival_stability.functions.clock import exact_minutes_between, plus_minutes, utc_day
-from arrival_stability.operators.joins import null_safe_join, rows_not_in
+from arrival_stability.operators.joins import lookup_table, null_safe_join
 from arrival_stability.operators.series import DATED_SERIES_KEY, MEASURES, complete_snapshots, measure_series
 from arrival_stability.operators.spans import SIGHTING_ORDER
-from arrival_stability.operators.timeline import with_previous
 from arrival_stability.session import materialize
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.warehouse import Warehouse
@@ -51,10 +50,9 @@ def stream_finished_series(
     """
 
     def close(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.distinct())
-        clocks = _advance_clocks(warehouse, rows.select(_STOP, FETCHED), witness_polls)
-        still_open = DailyTable.open(warehouse, OPEN_SIGHTINGS, _DAY, rows.schema)
-        sightings = materialize(complete_snapshots(rows).unionByName(still_open.read()).distinct())
+        clocks = _advance_clocks(warehouse, batch.select(_STOP, FETCHED), witness_polls)
+        still_open = DailyTable.open(warehouse, OPEN_SIGHTINGS, _DAY, batch.schema)
+        sightings = materialize(complete_snapshots(batch).unionByName(still_open.read()).distinct())
         days = days_of(sightings, _DAY)
 
         measured = _finished(sightings, clocks, idle_minutes)
@@ -64,12 +62,13 @@ def stream_finished_series(
 
         closed = finished.read(days).select(*DATED_SERIES_KEY, "last_ingestion_timestamp", "closed_in_batch")
         is_late = (F.col("closed_in_batch") < batch_id) | (F.col(FETCHED) > F.col("last_ingestion_timestamp"))
-        of_closed = null_safe_join(sightings, closed, DATED_SERIES_KEY)
-        late = materialize(of_closed.where(is_late).select(*_SIGHTING).distinct())
+        is_open = F.isnull("closed_in_batch")
+        uncounted = materialize(null_safe_join(sightings, closed, DATED_SERIES_KEY, "left").where(is_open | is_late))
+        late = materialize(uncounted.where(is_late).select(*_SIGHTING).distinct())
         DailyTable.open(warehouse, LATE_SIGHTINGS, _DAY, late.schema).insert_missing(late, _SIGHTING)
 
         # Sightings are forgotten last, when each is safely stored elsewhere.
-        still_open.replace_days(rows_not_in(sightings, closed.select(*DATED_SERIES_KEY)), days)
+        still_open.replace_days(uncounted.where(is_open).select(*sightings.columns), days)
 
     return schedule.start(raw.withColumn(_DAY, utc_day(SCHEDULE)).select(_STOP, *_SIGHTING), close)
 
@@ -102,16 +101,24 @@ def _advance_clocks(warehouse: Warehouse, polls: DataFrame, witness_polls: int)
 
 
 def _finished(sightings: DataFrame, clocks: DataFrame, idle_minutes: int) -> DataFrame:
-    """The measures of the series that the clock has left behind, and when their idle time ran out."""
+    """The measures of the series that the clock has left behind, and when their idle time ran out.
+
+    No gap fits into a period as long as the idle time, so only the first and last sighting of each are compared.
+    """
     key = DATED_SERIES_KEY
-    polls = sightings.join(clocks, _STOP, "left").groupBy(*key, FETCHED).agg(F.max("clock").alias("clock"))
-    before_gap = F.when(exact_minutes_between(FETCHED, "previous") > idle_minutes, F.col("previous"))
+    period = F.unix_micros(FETCHED) - F.pmod(F.unix_micros(FETCHED), F.lit(max(int(idle_minutes * 60_000_000), 1)))
+    periods = (
+        sightings.join(lookup_table(clocks), _STOP, "left")
+        .groupBy(*key, period.alias("period"))
+        .agg(F.min(FETCHED).alias("first"), F.max(FETCHED).alias("last"), F.max("clock").alias("clock"))
+    )
+    before_gap = F.when(exact_minutes_between("first", "previous") > idle_minutes, F.col("previous"))
     ends = (
-        with_previous(polls, key, FETCHED, F.col(FETCHED), "previous")
+        periods.withColumn("previous", F.lag("last").over(Window.partitionBy(*key).orderBy("first")))
         .groupBy(*key)
-        .agg(F.coalesce(F.min(before_gap), F.max(FETCHED)).alias("end"), F.max("clock").alias("clock"))
+        .agg(F.coalesce(F.min(before_gap), F.max("last")).alias("end"), F.max("clock").alias("clock"))
         .where(exact_minutes_between("clock", "end") > idle_minutes)
     )
-    counted = null_safe_join(sightings, ends, key).where(F.col(FETCHED) <= F.col("end")).select(*_SIGHTING).distinct()
-    series = measure_series(counted.withColumn("weight", F.lit(1)), sightings, key, min_snapshots=1)
+    counted = null_safe_join(sightings, ends, key).where(F.col(FETCHED) <= F.col("end")).select(*_SIGHTING)
+    series = measure_series(counted.withColumn("weight", F.lit(1)), sightings, key, min_snapshots=1, distinct=True)
     return series.select(*key, *MEASURES, plus_minutes("last_ingestion_timestamp", idle_minutes).alias("closed_at"))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from arrival_stability.operators import history, series
 from arrival_stability.queries.inputs import raw_table, with_copy_of_raw
+from arrival_stability.session import small_frame
+from arrival_stability.streaming import closing
 from arrival_stability.tables import RAW
 from tests.builders import at, frame, snapshot, write_tables
 from tests.faults import files_of_day
@@ -69,3 +72,12 @@ def test_compaction_collapses_a_flood_of_copies_before_the_shuffle(spark, tmp_pa
     compacted = history.without_copies(raw_table(spark, folder))
     assert sorted((row.copies, row.runs) for row in compacted.collect()) == [(1, 1)] * 99 + [(20_001, 2)]
     assert shuffled_rows(compacted) < 200
+
+
+def test_finding_the_end_of_a_series_shuffles_periods_and_not_sightings(spark, tmp_path):
+    after_gap = snapshot(at("11:16:31"), at("12:20"))
+    raw = raw_table(spark, write_tables(tmp_path, {RAW: [*polls(1_000), after_gap]}))
+    clocks = small_frame(spark, [("S1", at("18:00"))], "source_stop_id string, clock timestamp")
+    finished = closing._finished(raw.withColumn("scheduled_date", F.col("ingestion_date")), clocks, idle_minutes=30)
+    assert [row.update_count for row in finished.collect()] == [1_000]
+    assert shuffled_rows(finished) < 1_100
