@@ -12,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links between two columns of longs: `node` and the smallest node that it reaches, `root`.
 
     Roots themselves have no row. Every step is a partial aggregation and a join, so no task gathers the neighbours
-    of a hub, and chains take a logarithmic number of steps. Each step is written to the shared folder.
+    of a hub, and chains take a logarithmic number of steps. Each step is written to the shared folder. Links
+    compress so well there that their size says little about their number, so they are never broadcast.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high <> low").distinct()
@@ -32,7 +33,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of every node to its smallest neighbour."""
     smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    handed = edges.join(smallest, F.col("low") == F.col("node"), "left")
+    handed = edges.join(smallest.hint("merge"), F.col("low") == F.col("node"), "left")
     return handed.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
@@ -40,4 +41,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its smaller neighbours, to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     relinked = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(relinked.alias("high"), F.col("smallest").alias("low")).distinct()
+    joined = edges.join(smallest.hint("merge"), "high")
+    return joined.select(relinked.alias("high"), F.col("smallest").alias("low")).distinct()

@@ -3,6 +3,9 @@
 A fingerprint is cut into segments and becomes the point whose coordinates are their bit counts. Flipping a bit moves
 one coordinate by one, so the Manhattan distance of two points is a lower bound of the Hamming distance of their
 fingerprints. A range join on the grid of points therefore finds every link, and each is then verified exactly.
+
+All joins are marked as merge joins. Their sides grow with the corpus but look small on disk, so Spark would gather
+them in one process for a broadcast, where they take many times that size.
 """
 
 from __future__ import annotations
@@ -96,7 +99,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: i
     hashed = docs.select("doc_id", identity().alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
     hashed = stored(hashed, "simhashes")
     roots = connected_components(fingerprint_links(hashed, max_distance, segments))
-    linked = hashed.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    linked = hashed.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left")
     return linked.select(*hashed.columns, F.coalesce("root", "fingerprint").alias("group"))
 
 
@@ -110,7 +113,7 @@ def near_duplicate_groups(
     """
     rows = _grouped(docs, shingle_words, max_distance, segments)
     names = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(stored(names, "groups"), "group").select("doc_id", "fingerprint", "component_id")
+    return rows.join(stored(names, "groups").hint("merge"), "group").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -122,4 +125,4 @@ def drop_near_duplicates(
     keepers = rows.groupBy("group").agg(first["identity"].alias("identity"))
     repeat_no = F.row_number().over(Window.partitionBy("identity").orderBy(F.isnull("row.text")))
     distinct_docs = boxed(docs).withColumn("repeat_no", repeat_no).where("repeat_no = 1")
-    return unboxed(distinct_docs.join(keepers, "identity", "left_semi"))
+    return unboxed(distinct_docs.join(keepers.hint("merge"), "identity", "left_semi"))

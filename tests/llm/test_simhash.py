@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from arrival_stability.llm import queries, simhash
+from arrival_stability.llm import corpus, queries, simhash
 from arrival_stability.llm.components import connected_components
 from arrival_stability.session import small_frame
 from arrival_stability.sources.dataset import read_table
@@ -80,3 +80,20 @@ def test_the_cells_of_a_small_table_of_fingerprints_are_not_broadcast(spark, ope
         operator(documents(spark, [(1, "one made up text"), (2, "another made up text")]))
     plan = physical_plan(components.call_args.args[0])
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def plans_of_all_steps(operator, rows):
+    with mock.patch.object(corpus, "write_through", wraps=corpus.write_through) as write:
+        result = operator(rows)
+    return "".join(map(physical_plan, [*(call.args[0] for call in write.call_args_list), result]))
+
+
+@pytest.mark.parametrize("operator", [simhash.drop_near_duplicates, simhash.near_duplicate_groups])
+def test_no_table_that_grows_with_the_documents_is_broadcast(spark, operator):
+    docs = documents(spark, [(1, "one made up text"), (2, "another made up text")])
+    assert "Broadcast" not in plans_of_all_steps(operator, docs)
+
+
+def test_components_never_broadcast_their_links(spark):
+    plans = plans_of_all_steps(connected_components, small_frame(spark, [(1, 2), (2, 3)], "a long, b long"))
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
