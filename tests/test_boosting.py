@@ -19,6 +19,7 @@ from tests.builders import at, snapshot, write_tables
 SETTINGS = Boosting(trees=18)
 FITTING_QUERIES = [
     models.batch_shift_scoring,
+    models.shift_model_train,
 ]
 
 
