@@ -20,6 +20,7 @@ SETTINGS = Boosting(trees=18)
 FITTING_QUERIES = [
     models.batch_shift_scoring,
     models.shift_model_train,
+    models.shift_model_evaluation,
 ]
 
 
