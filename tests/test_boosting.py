@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from arrival_stability.model import boosting
 from arrival_stability.model.confidence import PROBABILITY, Boosting, ConfidenceModel
 from arrival_stability.model.examples import LABEL
-from arrival_stability.queries import models
+from arrival_stability.queries import models, streams
 from arrival_stability.session import materialize, scratch_folder
 from arrival_stability.tables import RAW
 from tests.builders import at, snapshot, write_tables
@@ -21,6 +21,7 @@ FITTING_QUERIES = [
     models.batch_shift_scoring,
     models.shift_model_train,
     models.shift_model_evaluation,
+    streams.stream_shift_scoring,
 ]
 
 
