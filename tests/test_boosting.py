@@ -22,6 +22,7 @@ FITTING_QUERIES = [
     models.shift_model_train,
     models.shift_model_evaluation,
     streams.stream_shift_scoring,
+    models.shift_feature_importance,
 ]
 
 
@@ -77,6 +78,11 @@ def test_blocks_give_the_probabilities_of_mllib(rows, by_mllib, in_blocks):
     assert np.abs(probabilities(in_blocks, rows) - probabilities(by_mllib, rows)).max() < 1e-10
 
 
+def test_blocks_give_the_importances_of_mllib(by_mllib, in_blocks):
+    expected = by_mllib.trees.featureImportances.toArray()
+    assert in_blocks.trees.featureImportances.toArray() == pytest.approx(expected, abs=1e-10)
+
+
 @pytest.mark.parametrize("query", FITTING_QUERIES)
 def test_a_query_with_enough_examples_fits_them_in_blocks(spark, tmp_path, query):
     polls = [
