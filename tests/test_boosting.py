@@ -23,6 +23,7 @@ FITTING_QUERIES = [
     models.shift_model_evaluation,
     streams.stream_shift_scoring,
     models.shift_feature_importance,
+    models.shift_model_forward_test,
 ]
 
 
