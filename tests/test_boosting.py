@@ -24,6 +24,7 @@ FITTING_QUERIES = [
     streams.stream_shift_scoring,
     models.shift_feature_importance,
     models.shift_model_forward_test,
+    models.route_model_scores,
 ]
 
 
