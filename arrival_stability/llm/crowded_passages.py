@@ -78,11 +78,21 @@ def search(pieces: DataFrame, likeness: Likeness, cuts: DataFrame | None = None)
         probes = _waiting(probes, own.where(f"end > origin AND start < origin + {longest}"))
     probes = stored(probes, "probes")
     found = small_frame(pieces.sparkSession, [], FOUND_SCHEMA)
+    if probes.isEmpty():
+        return found.drop("target")
+    holders = _holders(probes, postings, sources)
     excerpts = sources.select("source", F.col("text").alias("excerpt"), F.col("holder.doc_id").alias("source_doc_id"))
-    for lot in _lots(probes, postings, sources):
-        waiting = _waiting(probes, found).drop("start", "end").distinct()
+    # A lot shuffles only the probes and texts that it may compare. Only frequent shingles reach the later lots.
+    most_uses = probes.groupBy("target").agg(F.max("uses").alias("uses"))
+    targets = stored(targets.drop("document").join(most_uses, "target"), "compared")
+    own_lots = holders.groupBy("source").agg(F.collect_set("lot").alias("lots"))
+    excerpts = stored(excerpts.join(own_lots, "source"), "compared")
+    for (number,) in sorted(holders.select("lot").distinct().collect()):
+        lot, reaches_lot = holders.where(F.col("lot") == number), F.col("uses") >= LOT_GROWTH**number
+        waiting = _waiting(probes.where(reaches_lot), found).drop("start", "end").distinct()
         pairs = waiting.join(lot, ["key", "size"]).where("holder < document").select("target", "source").distinct()
-        compared = pairs.join(targets.drop("document"), "target").join(excerpts, "source")
+        offered = excerpts.where(F.array_contains("lots", number)).drop("lots")
+        compared = pairs.join(targets.where(reaches_lot).drop("uses"), "target").join(offered, "source")
         found = found.union(stored(compared.mapInArrow(partial(_compare, likeness), FOUND_SCHEMA), "alike"))
     return found.drop("target")
 
@@ -115,16 +125,13 @@ def _probes(targets: DataFrame, postings: DataFrame, likeness: Likeness) -> Data
     return probes.withColumn("size", F.explode(F.sequence("smallest", "largest"))).drop("smallest", "largest")
 
 
-def _lots(probes: DataFrame, postings: DataFrame, sources: DataFrame) -> list[DataFrame]:
+def _holders(probes: DataFrame, postings: DataFrame, sources: DataFrame) -> DataFrame:
     """All sources that hold a probed shingle and precede some prober, in a logarithmic number of lots."""
-    if probes.isEmpty():
-        return []
     wanted = lookup_table(probes.groupBy("key", "size", "uses").agg(F.max("document").alias("latest")))
     holders = postings.select("source", "key", "size").join(wanted, ["key", "size"])
     holders = holders.join(sources.select("source", "holder"), "source").where("holder < latest")
     lot = F.floor(F.log(float(LOT_GROWTH), F.pmod("source", "uses") + 1)).alias("lot")
-    holders = stored(holders.select("key", "size", "source", "holder", lot), "holders")
-    return [holders.where(F.col("lot") == number) for (number,) in sorted(holders.select("lot").distinct().collect())]
+    return stored(holders.select("key", "size", "source", "holder", lot), "holders")
 
 
 def _list_shingles(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,8 @@ def _checked(docs: DataFrame, windows: DataFrame, likeness: Likeness) -> DataFra
         .agg(F.collect_set(F.struct("place", "source", "source_place")).alias("links"))
         .mapInArrow(partial(_join_intervals, likeness), REQUEST_SCHEMA)
     )
+    # This frees the shuffled windows and links before the texts are shuffled, so the disks never hold both.
+    requests = stored(requests, "requests").hint("merge")
     mark = F.expr("struct(place, identity <> source AS is_later, size > 2 AS is_crowded)")
     marked = windows.groupBy("identity").agg(F.collect_set(mark).alias("marks"))
     crowded = stored(marked.where(F.array_contains("marks.is_crowded", True)), "crowded")

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from arrival_stability.llm import crowded_passages, passages, queries
+from arrival_stability.llm import corpus, crowded_passages, passages, queries
 from arrival_stability.llm.arrays import mix
 from arrival_stability.llm.likeness import Likeness
 from arrival_stability.session import small_frame
@@ -252,3 +253,26 @@ def test_the_query_cuts_what_brute_force_finds_and_nothing_else(spark, medium_fo
         is_found += [len(removed.intersection(range(start, start + 50))) >= 45 for start in starts]
     assert len(is_found) > 10_000
     assert np.mean(is_found) >= 0.999
+
+
+def tables_read_for(purpose, write):
+    """The purposes of the stored tables from which those of this purpose were computed."""
+    frames = [call.args[0] for call in write.call_args_list if f"/{purpose}-" in call.args[1]]
+    return {path.split("/")[-2].partition("-")[0] for frame in frames for path in frame.inputFiles()}
+
+
+def test_windows_and_texts_are_not_shuffled_in_the_same_step(spark):
+    with mock.patch.object(passages, "stored", wraps=corpus.stored) as store:
+        passages.remove_repeated_passages(documents(spark, [(n, prose(80, "copied")) for n in range(2)]))
+    (checked,) = (call.args[0] for call in store.call_args_list if call.args[1] == "checked")
+    assert {path.split("/")[-2].partition("-")[0] for path in checked.inputFiles()} == {"requests", "crowded"}
+
+
+def test_the_lots_shuffle_only_the_pieces_that_they_may_compare(spark):
+    texts = [prose(50, "copied")] * 2 + [prose(50, n) for n in range(20)]
+    rows = [(n, n, 0, text.encode(), [0]) for n, text in enumerate(texts)]
+    pieces = small_frame(spark, rows, "doc_id long, identity long, start long, text binary, open array<long>")
+    with mock.patch.object(corpus, "write_through", wraps=corpus.write_through) as write:
+        assert crowded_passages.search(pieces, Likeness()).collect() == [(1, 0, 50, 0)]
+    assert "sources" not in tables_read_for("alike", write)
+    assert [call.args[0].count() for call in write.call_args_list if "/compared-" in call.args[1]] == [2, 1]
