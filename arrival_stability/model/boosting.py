@@ -12,20 +12,20 @@ import json
 import math
 import pickle
 import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrival_stability.plans.parallel import side_by_side
+from arrival_stability.model.trees import training_matrix
 from arrival_stability.session import scratch_folder, small_frame
 
 # The functions that tasks run are sent along with the tasks, so executors do not need this package.
@@ -33,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # With fewer examples, starting the Python tasks takes longer than MLlib's passes.
 MIN_ROWS_FOR_BLOCKS = 500_000
+# MLlib reads its thresholds off this many examples, or the square of the number of bins if that is more.
+THRESHOLD_ROWS = 10_000
 BLOCK_ROWS = 2**16
 BLOCKS_PER_TASK = 16
 # Sums travel as whole multiples of this unit, so that they do not depend on how the blocks are dealt.
@@ -67,49 +69,48 @@ class Node:
 Tree = list[Node]
 
 
-def boosted_trees(learner: GBTClassifier, matrix: DataFrame) -> GBTClassificationModel:
-    """Fit all rows of a `training_matrix` with the learner's number of trees, depth, bins, step, subsample and seed."""
-    rows = matrix.count()
+def boosted_trees(learner: GBTClassifier, columns: DataFrame) -> GBTClassificationModel:
+    """Fit all rows of `training_columns` with the learner's number of trees, depth, bins, step, subsample and seed."""
+    rows = columns.count()
     if rows < MIN_ROWS_FOR_BLOCKS:
-        return learner.fit(matrix)
-    values = (vector_to_array("features")[at].alias(f"value_{at}") for at in range(len(matrix.first().features)))
-    columns = matrix.select(*values, "label").cache()
-    try:
-        thresholds = _thresholds(learner, columns.drop("label"))
-        blocks = _kept(_blocks(learner, columns, rows, thresholds))
-    finally:
-        columns.unpersist()
+        return learner.fit(training_matrix(columns))
+    thresholds = _thresholds(learner, columns.drop("label"), rows)
+    blocks = _kept(_blocks(learner, columns, rows, thresholds))
     weights = [1.0] + [learner.getStepSize()] * (learner.getMaxIter() - 1)
     trees = _boost(blocks, weights, learner.getMaxDepth(), learner.getMaxBins())
-    return _as_model(matrix.sparkSession, learner, trees, weights, thresholds)
-
-
-def _thresholds(learner: GBTClassifier, features: DataFrame) -> list[list[float]]:
-    """Where MLlib may split each feature: a deep tree on it alone, with a target that follows it, splits everywhere."""
-    spark = features.sparkSession
-
-    def of_feature(name: str) -> list[float]:
-        # The hash tells values apart that an outlier has scaled down to nearly the same number.
-        target = F.asinh(name) + F.xxhash64(name) * 2.0**-73
-        probe = DecisionTreeRegressor(maxDepth=30, maxBins=learner.getMaxBins(), seed=learner.getSeed())
-        tree = probe.fit(features.select(array_to_vector(F.array(name)).alias("features"), target.alias("label")))
-        return sorted(float(test.partition(")")[0]) for test in tree.toDebugString.split("<=")[1:])
-
-    # Each probe caches its rows, so only as many run together as it takes to keep the cores busy.
-    names, together = features.columns, max(1, 3 * spark.sparkContext.defaultParallelism // _partitions(features))
-    groups = (names[at : at + together] for at in range(0, len(names), together))
-    return [found for group in groups for found in side_by_side(spark, of_feature, group)]
-
-
-def _partitions(frame: DataFrame) -> int:
-    return frame.rdd.getNumPartitions()
+    return _as_model(columns.sparkSession, learner, trees, weights, thresholds)
+
+
+def _thresholds(learner: GBTClassifier, features: DataFrame, rows: int) -> list[list[float]]:
+    """Where MLlib may split each feature, from one pass. Only the JVM's sampler picks the rows that MLlib picks."""
+    spark, bin_count = features.sparkSession, min(learner.getMaxBins(), rows)
+    share = min(max(bin_count**2, THRESHOLD_ROWS) / rows, 1.0)
+    seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(learner.getSeed()).nextInt()
+    drawn = features._jdf.javaRDD().sample(False, share, seed)
+    sample = DataFrame(spark._jsparkSession.createDataFrame(drawn, features._jdf.schema()), spark).toArrow()
+    return [_midpoints(column.to_numpy(), share * rows, bin_count) for column in sample.columns]
+
+
+def _midpoints(sample: np.ndarray, expected_size: float, bin_count: int) -> list[float]:
+    """Bounds of bins that hold about equally many values. What a sample lacks of its expected size counts as zeros."""
+    weights = Counter(sample[sample != 0].tolist())
+    if expected_size - weights.total() > 100 * sys.float_info.epsilon * weights.total():
+        weights[0.0] = expected_size - weights.total()
+    bounds, passed, stride = [], 0.0, expected_size / bin_count
+    target = stride
+    for lower, upper in pairwise(sorted(weights)):
+        passed += weights[lower]
+        if len(weights) <= bin_count or abs(passed - target) < abs(passed + weights[upper] - target):
+            bounds.append((lower + upper) / 2)
+            target += stride
+    return bounds
 
 
 def _blocks(learner: GBTClassifier, columns: DataFrame, rows: int, thresholds: list[list[float]]) -> RDD[Block]:
     """All examples in blocks, the same number of tasks for every core."""
     seeds = range(learner.getSeed() + 1, learner.getSeed() + 1 + max(learner.getMaxIter(), 1))
     draws = ((F.rand(seed) < learner.getSubsamplingRate()).alias(f"draw_{at}") for at, seed in enumerate(seeds))
-    partitions, cores = _partitions(columns), columns.sparkSession.sparkContext.defaultParallelism
+    partitions, cores = columns.rdd.getNumPartitions(), columns.sparkSession.sparkContext.defaultParallelism
     parts = math.ceil(rows / partitions / BLOCK_ROWS)
     tasks = min(partitions * parts, cores * math.ceil(partitions * parts / BLOCKS_PER_TASK / cores))
     packed = columns.select("*", *draws).mapInArrow(partial(_pack, thresholds, parts), "number long, block binary")

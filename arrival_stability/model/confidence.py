@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arrival_stability.model.boosting import boosted_trees
 from arrival_stability.model.examples import EXAMPLE_KEY, LABEL, SEED
 from arrival_stability.model.features import FEATURES, FeatureEncoder
-from arrival_stability.model.trees import training_matrix, with_feature_vector
+from arrival_stability.model.trees import training_columns, with_feature_vector
 from arrival_stability.operators.ranking import ranked
 from arrival_stability.session import materialize, small_frame
 from arrival_stability.sources.files import SharedPath
@@ -64,7 +64,7 @@ class ConfidenceModel:
             subsamplingRate=boosting.subsample,
             seed=boosting.seed,
         )
-        return cls(encoder, boosted_trees(learner, training_matrix(training, encoder, LABEL)))
+        return cls(encoder, boosted_trees(learner, training_columns(training, encoder, LABEL)))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the probability of a shift, the predicted class, and a trust score from 0 to 100."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from arrival_stability.model.examples import SEED, SIGNED_SHIFT
 from arrival_stability.model.features import FeatureEncoder
-from arrival_stability.model.trees import training_matrix, with_feature_vector
+from arrival_stability.model.trees import training_columns, training_matrix, with_feature_vector
 
 PREDICTED_SHIFT = "predicted_shift_minutes"
 
@@ -38,7 +38,7 @@ class CorrectionModel:
             minWeightFractionPerNode=MIN_LEAF_SHARE,
             seed=seed,
         )
-        return cls(encoder, learner.fit(training_matrix(training, encoder, SIGNED_SHIFT)))
+        return cls(encoder, learner.fit(training_matrix(training_columns(training, encoder, SIGNED_SHIFT))))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the minutes to add to each estimate."""

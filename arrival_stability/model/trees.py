@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from arrival_stability.model.examples import EXAMPLE_KEY
 from arrival_stability.model.features import ENCODED_FEATURES, FeatureEncoder
@@ -21,8 +22,16 @@ def with_feature_vector(encoded: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(ENCODED_FEATURES), outputCol="features").transform(encoded)
 
 
-def training_matrix(training: DataFrame, encoder: FeatureEncoder, target: str) -> DataFrame:
-    """`features` and `label` of all training rows.
+def feature_values() -> list[Column]:
+    """The `ENCODED_FEATURES` as doubles. Null and NaN are refused, as they belong on neither side of a split."""
+    return [
+        F.expr(f"coalesce(nanvl(double({name}), NULL), raise_error('{name} is null or NaN.')) AS {name}")
+        for name in ENCODED_FEATURES
+    ]
+
+
+def training_columns(training: DataFrame, encoder: FeatureEncoder, target: str) -> DataFrame:
+    """The `ENCODED_FEATURES` and the `label` of all training rows, as doubles.
 
     Spark's tree learners draw their subsamples by partition and position. Both are fixed here by the
     rows alone, so the same examples give the same trees on any cluster.
@@ -32,4 +41,9 @@ def training_matrix(training: DataFrame, encoder: FeatureEncoder, target: str) -
         min(math.ceil(rows / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS), math.ceil(rows / _LARGE_PARTITION_ROWS), 1
     )
     laid_out = encoder.transform(training).repartition(partitions, *EXAMPLE_KEY).sortWithinPartitions(*EXAMPLE_KEY)
-    return materialize(with_feature_vector(laid_out).selectExpr("features", f"double({target}) AS label"))
+    return materialize(laid_out.select(*feature_values(), F.col(target).cast("double").alias("label")))
+
+
+def training_matrix(columns: DataFrame) -> DataFrame:
+    """`training_columns` as the `features` and `label` that MLlib's learners take."""
+    return materialize(with_feature_vector(columns).select("features", "label"))

@@ -7,6 +7,9 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from arrival_stability.model import boosting
 from arrival_stability.model.confidence import PROBABILITY, Boosting, ConfidenceModel
@@ -96,3 +99,25 @@ def test_a_query_with_enough_examples_fits_them_in_blocks(spark, tmp_path, query
     stopped = mock.Mock(side_effect=InterruptedError)
     with mock.patch.multiple(boosting, MIN_ROWS_FOR_BLOCKS=50, _thresholds=stopped), pytest.raises(InterruptedError):
         query(spark, write_tables(tmp_path, {RAW: polls}))
+
+
+@pytest.mark.parametrize(("count", "seed"), [(900, 42), (60_000, 42), (60_000, 7)])
+def test_one_pass_finds_the_thresholds_of_mllib_for_all_features(spark, count, seed):
+    shapes = ("randn(1) AS spread", "double(floor(200 * pow(rand(20), 4))) AS often_zero", "id % 5 - 1.5D AS few")
+    features = materialize(spark.range(0, count, 1, 3).selectExpr(*shapes))
+    group = f"thresholds-{count}-{seed}"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        found = boosting._thresholds(GBTClassifier(seed=seed), features, count)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    for name, thresholds in zip(features.columns, found, strict=True):
+        alone = features.select(array_to_vector(F.array(name)).alias("features"), F.col(name).alias("label"))
+        tests = DecisionTreeRegressor(maxDepth=30, seed=seed).fit(alone).toDebugString.split("<=")[1:]
+        taken = sorted(float(test.partition(")")[0]) for test in tests)
+        # A tree takes only the first of several thresholds that have no value between them.
+        values = np.sort(features.select(name).toArrow()[0].to_numpy())
+        _, firsts = np.unique(np.searchsorted(values, thresholds, "right"), return_index=True)
+        assert [thresholds[first] for first in firsts] == taken
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
