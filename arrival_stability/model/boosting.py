@@ -41,6 +41,7 @@ BLOCKS_PER_TASK = 16
 SUM_UNIT = 2.0**-40
 # The blocks are rewritten after each stage of trees. One byte tells which of a stage's trees have drawn an example.
 STAGE_TREES = 8
+WORD_BITS = 64
 STAGES_PER_CHECKPOINT = 10
 
 _NODE_SCHEMA = """
@@ -108,22 +109,32 @@ def _midpoints(sample: np.ndarray, expected_size: float, bin_count: int) -> list
 
 def _blocks(learner: GBTClassifier, columns: DataFrame, rows: int, thresholds: list[list[float]]) -> RDD[Block]:
     """All examples in blocks, the same number of tasks for every core."""
-    seeds = range(learner.getSeed() + 1, learner.getSeed() + 1 + max(learner.getMaxIter(), 1))
-    draws = ((F.rand(seed) < learner.getSubsamplingRate()).alias(f"draw_{at}") for at, seed in enumerate(seeds))
     partitions, cores = columns.rdd.getNumPartitions(), columns.sparkSession.sparkContext.defaultParallelism
     parts = math.ceil(rows / partitions / BLOCK_ROWS)
     tasks = min(partitions * parts, cores * math.ceil(partitions * parts / BLOCKS_PER_TASK / cores))
-    packed = columns.select("*", *draws).mapInArrow(partial(_pack, thresholds, parts), "number long, block binary")
+    drawn = _with_draws(learner, columns.select(F.array(*columns.columns).alias("values")))
+    packed = drawn.mapInArrow(partial(_pack, thresholds, parts), "number long, block binary")
     return packed.rdd.partitionBy(tasks, int).values().map(pickle.loads)
 
 
+def _with_draws(learner: GBTClassifier, examples: DataFrame) -> DataFrame:
+    """Add `draws`: words with a bit for each tree, lowest first, that is set if its subsample holds the example.
+
+    Every value that goes to Python costs far more than drawing it, so the bits are put together before they go.
+    """
+    names, seed = [f"draw_{at}" for at in range(max(learner.getMaxIter(), 1))], learner.getSeed() + 1
+    flags = (f"rand({seed + at}L) < {learner.getSubsamplingRate()}D AS {name}" for at, name in enumerate(names))
+    bits = [f"shiftleft(bigint({name}), {at % WORD_BITS})" for at, name in enumerate(names)]
+    words = (" | ".join(bits[at : at + WORD_BITS]) for at in range(0, len(bits), WORD_BITS))
+    return examples.selectExpr("*", *flags).selectExpr(*examples.columns, f"array({', '.join(words)}) AS draws")
+
+
 def _pack(thresholds: list[list[float]], parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width, bin_type = len(thresholds), np.min_scalar_type(max(map(len, thresholds)))
-    pieces = []
+    bin_type, pieces = np.min_scalar_type(max(map(len, thresholds))), []
     for batch in batches:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        bins = np.array(list(map(np.searchsorted, thresholds, columns)), bin_type)
-        pieces.append((bins, (2 * columns[width] - 1).astype(np.int8), np.packbits(columns[width + 1 :], axis=0)))
+        values, words = (column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns)
+        bins = np.array(list(map(np.searchsorted, thresholds, values.T)), bin_type)
+        pieces.append((bins, (2 * values[:, -1] - 1).astype(np.int8), words.astype("<i8").view(np.uint8).T.copy()))
     blocks = zip(*(np.array_split(np.concatenate(arrays, axis=-1), parts, axis=-1) for arrays in zip(*pieces)))
     for number, (bins, signs, draws) in enumerate(blocks, TaskContext.get().partitionId() * parts):
         block = {"bins": bins, "signs": signs, "draws": draws, "margins": np.zeros(len(signs))}
@@ -220,7 +231,7 @@ def _histograms(
     """For each of these nodes: the number of drawn examples and their residuals of the log loss, by feature and bin."""
     sums = 0
     for block in blocks:
-        leaves, is_drawn = _leaves(splits, block["bins"]), block["draws"][0] & (128 >> len(recent)) > 0
+        leaves, is_drawn = _leaves(splits, block["bins"]), block["draws"][0] & (1 << len(recent)) > 0
         by_node = [np.flatnonzero(is_drawn & (leaves == node)) for node in nodes]
         rows, offsets = np.concatenate(by_node), np.repeat(np.arange(len(nodes)) * bin_count, list(map(len, by_node)))
         bins, signs = block["bins"].take(rows, axis=1), block["signs"].take(rows).astype(float)

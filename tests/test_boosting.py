@@ -121,3 +121,12 @@ def test_one_pass_finds_the_thresholds_of_mllib_for_all_features(spark, count, s
         _, firsts = np.unique(np.searchsorted(values, thresholds, "right"), return_index=True)
         assert [thresholds[first] for first in firsts] == taken
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+
+
+def test_the_subsamples_of_all_trees_travel_in_a_few_words(spark):
+    examples = spark.range(0, 3_000, 1, 3)
+    drawn = boosting._with_draws(GBTClassifier(maxIter=200, subsamplingRate=0.8, seed=42), examples)
+    words = np.array(drawn.toArrow()["draws"].to_pylist(), "<i8")
+    expected = examples.select(*(F.rand(43 + tree) < 0.8 for tree in range(200))).toArrow()
+    assert words.shape == (3_000, 4)
+    assert (np.unpackbits(words.view(np.uint8), axis=1, count=200, bitorder="little") == np.array(expected)).all()
