@@ -76,7 +76,7 @@ def boosted_trees(learner: GBTClassifier, columns: DataFrame) -> GBTClassificati
     if rows < MIN_ROWS_FOR_BLOCKS:
         return learner.fit(training_matrix(columns))
     thresholds = _thresholds(learner, columns.drop("label"), rows)
-    blocks = _kept(_blocks(learner, columns, rows, thresholds))
+    blocks = _blocks(learner, columns, rows, thresholds)
     weights = [1.0] + [learner.getStepSize()] * (learner.getMaxIter() - 1)
     trees = _boost(blocks, weights, learner.getMaxDepth(), learner.getMaxBins())
     return _as_model(columns.sparkSession, learner, trees, weights, thresholds)
@@ -141,28 +141,27 @@ def _pack(thresholds: list[list[float]], parts: int, batches: Iterable[pa.Record
         yield pa.record_batch({"number": [number], "block": [pickle.dumps(block)]})
 
 
-def _kept(blocks: RDD[Block], checkpoint: bool = False) -> RDD[Block]:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    if checkpoint:
-        blocks.checkpoint()
-    blocks.count()
-    return blocks
-
-
 def _boost(blocks: RDD[Block], weights: list[float], depth: int, bin_count: int) -> list[Tree]:
-    """One tree for each weight. The blocks are released afterwards."""
-    trees, recent = [], []
+    """One tree for each weight. Its levels read a copy of the blocks that lacks the draws of later stages."""
+    trees, kept = [], []
     try:
-        for weight in weights:
-            if len(recent) == STAGE_TREES:
-                checkpoint = len(trees) % (STAGE_TREES * STAGES_PER_CHECKPOINT) == 0
-                stale, blocks, recent = blocks, _kept(blocks.map(partial(_next_stage, recent)), checkpoint), []
-                stale.unpersist()
-            tree = _grow(blocks, partial(_histograms, bin_count, not trees, recent), depth)
-            recent = [*recent, (_splits(tree), np.array([node.total / node.count * weight for node in tree]))]
-            trees.append(tree)
+        for stage in range(math.ceil(len(weights) / STAGE_TREES)):
+            kept.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            if stage and stage % STAGES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            current = blocks.map(_this_stage).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            kept.append(current)
+            recent = []
+            for weight in weights[len(trees) : len(trees) + STAGE_TREES]:
+                tree = _grow(current, partial(_histograms, bin_count, not trees, recent), depth)
+                recent = [*recent, (_splits(tree), np.array([node.total / node.count * weight for node in tree]))]
+                trees.append(tree)
+                while kept[0] is not blocks:
+                    kept.pop(0).unpersist()
+            blocks = blocks.map(partial(_next_stage, recent))
     finally:
-        blocks.unpersist()
+        for stale in kept:
+            stale.unpersist()
     return trees
 
 
@@ -208,11 +207,12 @@ def _splits(tree: Tree) -> list[tuple[int, int, int, int]]:
 
 
 def _leaves(splits: list[tuple[int, int, int, int]], bins: np.ndarray) -> np.ndarray:
-    nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 * len(splits)))
-    for number, feature, last_bin, left in splits:
-        steps = (bins[feature] > last_bin).view(np.uint8) + nodes.dtype.type(left - number)
-        nodes += (nodes == number).view(np.uint8) * steps
-    return nodes
+    """The node that each example ends in. Going up from the last split, each chooses between its children's answers."""
+    kind, ends = np.min_scalar_type(2 * len(splits)).type, {}
+    for number, feature, last_bin, left in reversed(splits):
+        low, high = ends.pop(left, kind(left)), ends.pop(left + 1, kind(left + 1))
+        ends[number] = low ^ (bins[feature] > last_bin).view(np.uint8) * (low ^ high)
+    return ends[0] if splits else np.zeros(bins.shape[1], kind)
 
 
 def _margins(recent: list[tuple], bins: np.ndarray, margins: np.ndarray) -> np.ndarray:
@@ -221,6 +221,10 @@ def _margins(recent: list[tuple], bins: np.ndarray, margins: np.ndarray) -> np.n
     return margins
 
 
+def _this_stage(block: Block) -> Block:
+    return block | {"draws": block["draws"][:1]}
+
+
 def _next_stage(recent: list[tuple], block: Block) -> Block:
     return block | {"margins": _margins(recent, block["bins"], block["margins"]), "draws": block["draws"][1:]}
 
@@ -229,19 +233,24 @@ def _histograms(
     bin_count: int, is_first: bool, recent: list[tuple], splits: list[tuple], nodes: list[int], blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:
     """For each of these nodes: the number of drawn examples and their residuals of the log loss, by feature and bin."""
-    sums = 0
+    sums, size = 0, len(nodes) * bin_count**2
+    starts = np.arange(len(nodes), dtype=np.min_scalar_type(size)) * bin_count
     for block in blocks:
         leaves, is_drawn = _leaves(splits, block["bins"]), block["draws"][0] & (1 << len(recent)) > 0
         by_node = [np.flatnonzero(is_drawn & (leaves == node)) for node in nodes]
-        rows, offsets = np.concatenate(by_node), np.repeat(np.arange(len(nodes)) * bin_count, list(map(len, by_node)))
+        rows, offsets = np.concatenate(by_node), np.repeat(starts, list(map(len, by_node)))
         bins, signs = block["bins"].take(rows, axis=1), block["signs"].take(rows).astype(float)
         margins = _margins(recent, bins, block["margins"].take(rows))
         residuals = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
         own = np.empty((len(nodes), 2, len(bins), bin_count), np.int64)
-        for feature, values in enumerate(bins):
-            cells, size = offsets + values, len(nodes) * bin_count
-            own[:, 0, feature] = np.bincount(cells, None, size).reshape(-1, bin_count)
-            own[:, 1, feature] = np.rint(np.bincount(cells, residuals, size) / SUM_UNIT).reshape(-1, bin_count)
+        # Features are tallied two at a time, in a table whose row and column sums are their histograms.
+        for first in range(0, len(bins), 2):
+            second = min(first + 1, len(bins) - 1)
+            cells = ((offsets + bins[first]) * bin_count + bins[second]).astype(np.intp)
+            for kind, (amounts, unit) in enumerate(((None, 1), (residuals, SUM_UNIT))):
+                table = np.bincount(cells, amounts, size).reshape(-1, bin_count, bin_count)
+                own[:, kind, first] = np.rint(np.einsum("nij->ni", table) / unit)
+                own[:, kind, second] = np.rint(np.einsum("nij->nj", table) / unit)
         sums = sums + own
     if isinstance(sums, np.ndarray):
         yield sums

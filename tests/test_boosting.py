@@ -130,3 +130,18 @@ def test_the_subsamples_of_all_trees_travel_in_a_few_words(spark):
     expected = examples.select(*(F.rand(43 + tree) < 0.8 for tree in range(200))).toArrow()
     assert words.shape == (3_000, 4)
     assert (np.unpackbits(words.view(np.uint8), axis=1, count=200, bitorder="little") == np.array(expected)).all()
+
+
+def test_a_level_reads_only_the_draws_of_its_stage_and_a_fit_leaves_nothing_cached(spark, rows):
+    grow, stages = boosting._grow, set()
+
+    def watched(blocks, *settings):
+        stages.update(blocks.map(lambda block: len(block["draws"])).collect())
+        return grow(blocks, *settings)
+
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with mock.patch.multiple(boosting, MIN_ROWS_FOR_BLOCKS=0, _grow=watched):
+        model = ConfidenceModel.fit(rows, Boosting(trees=10, depth=1))
+    assert model.trees.getNumTrees == 10
+    assert stages == {1}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
