@@ -25,6 +25,19 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrival_stability.model.cells import (
+    Grid,
+    Path,
+    Word,
+    by_bin,
+    cell_count,
+    cells_of,
+    grids_for,
+    leaf_tables,
+    leaf_values,
+    leaf_words,
+    rows_on_path,
+)
 from arrival_stability.model.trees import training_matrix
 from arrival_stability.session import scratch_folder, small_frame
 
@@ -35,10 +48,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_ROWS_FOR_BLOCKS = 500_000
 # MLlib reads its thresholds off this many examples, or the square of the number of bins if that is more.
 THRESHOLD_ROWS = 10_000
-BLOCK_ROWS = 2**16
-BLOCKS_PER_TASK = 16
+BLOCK_ROWS = 2**17
+BLOCKS_PER_TASK = 32
 # Sums travel as whole multiples of this unit, so that they do not depend on how the blocks are dealt.
 SUM_UNIT = 2.0**-40
+# A task hands its sums over and starts new ones before another block could overflow them.
+MAX_TASK_SUM = 2**62
 # The blocks are rewritten after each stage of trees. One byte tells which of a stage's trees have drawn an example.
 STAGE_TREES = 8
 WORD_BITS = 64
@@ -51,7 +66,7 @@ _NODE_SCHEMA = """
         split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>
 """
 
-# Along the last axis of each array lie the examples: `bins` by feature, `draws` by stage, `signs` and `margins`.
+# Along the last axis of each array lie the examples: `cells` by grid, `draws` by stage, `is_negative` and `margins`.
 Block = dict[str, np.ndarray]
 
 
@@ -61,6 +76,7 @@ class Node:
 
     count: float = 0
     total: float = 0
+    path: Path = ()
     gain: float = -1.0
     feature: int = -1
     last_bin: int = -1
@@ -76,9 +92,10 @@ def boosted_trees(learner: GBTClassifier, columns: DataFrame) -> GBTClassificati
     if rows < MIN_ROWS_FOR_BLOCKS:
         return learner.fit(training_matrix(columns))
     thresholds = _thresholds(learner, columns.drop("label"), rows)
-    blocks = _blocks(learner, columns, rows, thresholds)
+    grids = grids_for([len(bounds) + 1 for bounds in thresholds])
+    blocks = _blocks(learner, columns, rows, thresholds, grids)
     weights = [1.0] + [learner.getStepSize()] * (learner.getMaxIter() - 1)
-    trees = _boost(blocks, weights, learner.getMaxDepth(), learner.getMaxBins())
+    trees = _boost(blocks, grids, weights, learner.getMaxDepth())
     return _as_model(columns.sparkSession, learner, trees, weights, thresholds)
 
 
@@ -107,13 +124,15 @@ def _midpoints(sample: np.ndarray, expected_size: float, bin_count: int) -> list
     return bounds
 
 
-def _blocks(learner: GBTClassifier, columns: DataFrame, rows: int, thresholds: list[list[float]]) -> RDD[Block]:
+def _blocks(
+    learner: GBTClassifier, columns: DataFrame, rows: int, thresholds: list[list[float]], grids: list[Grid]
+) -> RDD[Block]:
     """All examples in blocks, the same number of tasks for every core."""
     partitions, cores = columns.rdd.getNumPartitions(), columns.sparkSession.sparkContext.defaultParallelism
     parts = math.ceil(rows / partitions / BLOCK_ROWS)
     tasks = min(partitions * parts, cores * math.ceil(partitions * parts / BLOCKS_PER_TASK / cores))
     drawn = _with_draws(learner, columns.select(F.array(*columns.columns).alias("values")))
-    packed = drawn.mapInArrow(partial(_pack, thresholds, parts), "number long, block binary")
+    packed = drawn.mapInArrow(partial(_pack, thresholds, grids, parts), "number long, block binary")
     return packed.rdd.partitionBy(tasks, int).values().map(pickle.loads)
 
 
@@ -129,19 +148,21 @@ def _with_draws(learner: GBTClassifier, examples: DataFrame) -> DataFrame:
     return examples.selectExpr("*", *flags).selectExpr(*examples.columns, f"array({', '.join(words)}) AS draws")
 
 
-def _pack(thresholds: list[list[float]], parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bin_type, pieces = np.min_scalar_type(max(map(len, thresholds))), []
+def _pack(
+    thresholds: list[list[float]], grids: list[Grid], parts: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    pieces = []
     for batch in batches:
         values, words = (column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns)
-        bins = np.array(list(map(np.searchsorted, thresholds, values.T)), bin_type)
-        pieces.append((bins, (2 * values[:, -1] - 1).astype(np.int8), words.astype("<i8").view(np.uint8).T.copy()))
+        cells = cells_of(grids, list(map(np.searchsorted, thresholds, values.T)))
+        pieces.append((cells, values[:, -1] == 0, words.astype("<i8").view(np.uint8).T.copy()))
     blocks = zip(*(np.array_split(np.concatenate(arrays, axis=-1), parts, axis=-1) for arrays in zip(*pieces)))
-    for number, (bins, signs, draws) in enumerate(blocks, TaskContext.get().partitionId() * parts):
-        block = {"bins": bins, "signs": signs, "draws": draws, "margins": np.zeros(len(signs))}
+    for number, (cells, is_negative, draws) in enumerate(blocks, TaskContext.get().partitionId() * parts):
+        block = {"cells": cells, "is_negative": is_negative, "draws": draws, "margins": np.zeros(len(is_negative))}
         yield pa.record_batch({"number": [number], "block": [pickle.dumps(block)]})
 
 
-def _boost(blocks: RDD[Block], weights: list[float], depth: int, bin_count: int) -> list[Tree]:
+def _boost(blocks: RDD[Block], grids: list[Grid], weights: list[float], depth: int) -> list[Tree]:
     """One tree for each weight. Its levels read a copy of the blocks that lacks the draws of later stages."""
     trees, kept = [], []
     try:
@@ -151,14 +172,15 @@ def _boost(blocks: RDD[Block], weights: list[float], depth: int, bin_count: int)
                 blocks.checkpoint()
             current = blocks.map(_this_stage).persist(StorageLevel.MEMORY_AND_DISK_DESER)
             kept.append(current)
-            recent = []
+            steps, factors = [], []
             for weight in weights[len(trees) : len(trees) + STAGE_TREES]:
-                tree = _grow(current, partial(_histograms, bin_count, not trees, recent), depth)
-                recent = [*recent, (_splits(tree), np.array([node.total / node.count * weight for node in tree]))]
+                tree = _grow(current, partial(_histograms, grids, len(trees), leaf_words(grids, factors)), depth)
+                steps.append({node.path: node.total / node.count * weight for node in tree if node.left < 0})
+                factors.append({path: math.exp(2 * step) for path, step in steps[-1].items()})
                 trees.append(tree)
                 while kept[0] is not blocks:
                     kept.pop(0).unpersist()
-            blocks = blocks.map(partial(_next_stage, recent))
+            blocks = blocks.map(partial(_next_stage, grids, leaf_words(grids, steps)))
     finally:
         for stale in kept:
             stale.unpersist()
@@ -170,7 +192,7 @@ def _grow(blocks: RDD[Block], histograms: partial, depth: int) -> Tree:
     tree = [Node()]
 
     def summed(nodes: list[int]) -> np.ndarray:
-        by_task = blocks.mapPartitions(partial(histograms, _splits(tree), nodes)).collect()
+        by_task = blocks.mapPartitions(partial(histograms, [tree[number].path for number in nodes])).collect()
         return np.sum(by_task, axis=0, dtype=object)
 
     level = {0: summed([0])[0]}
@@ -198,62 +220,58 @@ def _split(tree: Tree, node: Node, sums: np.ndarray) -> bool:
         return False
     feature, last_bin = np.argwhere(gains >= gains.max() * (1 - 1e-10))[0].tolist()
     node.gain, node.feature, node.last_bin, node.left = float(gains[feature, last_bin]), feature, last_bin, len(tree)
-    tree.extend(Node(*side[:, feature, last_bin].tolist()) for side in (left, right))
+    for side, goes_right in ((left, False), (right, True)):
+        tree.append(Node(*side[:, feature, last_bin].tolist(), (*node.path, (feature, last_bin, goes_right))))
     return True
 
 
-def _splits(tree: Tree) -> list[tuple[int, int, int, int]]:
-    return [(number, node.feature, node.last_bin, node.left) for number, node in enumerate(tree) if node.left >= 0]
-
-
-def _leaves(splits: list[tuple[int, int, int, int]], bins: np.ndarray) -> np.ndarray:
-    """The node that each example ends in. Going up from the last split, each chooses between its children's answers."""
-    kind, ends = np.min_scalar_type(2 * len(splits)).type, {}
-    for number, feature, last_bin, left in reversed(splits):
-        low, high = ends.pop(left, kind(left)), ends.pop(left + 1, kind(left + 1))
-        ends[number] = low ^ (bins[feature] > last_bin).view(np.uint8) * (low ^ high)
-    return ends[0] if splits else np.zeros(bins.shape[1], kind)
-
-
-def _margins(recent: list[tuple], bins: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    for splits, steps in recent:
-        margins = margins + steps.take(_leaves(splits, bins))
-    return margins
-
-
 def _this_stage(block: Block) -> Block:
-    return block | {"draws": block["draws"][:1]}
+    """With the `odds` of label 1 for the margins. A tree multiplies them, which spares each level an exponential."""
+    kept = {name: block[name] for name in ("cells", "is_negative")}
+    return kept | {"draws": block["draws"][:1], "odds": np.exp(2 * block["margins"])}
 
 
-def _next_stage(recent: list[tuple], block: Block) -> Block:
-    return block | {"margins": _margins(recent, block["bins"], block["margins"]), "draws": block["draws"][1:]}
+def _next_stage(grids: list[Grid], steps: list[Word], block: Block) -> Block:
+    margins = sum(leaf_values(leaf_tables(grids, steps, 0.0), block["cells"]), block["margins"])
+    return block | {"margins": margins, "draws": block["draws"][1:]}
 
 
 def _histograms(
-    bin_count: int, is_first: bool, recent: list[tuple], splits: list[tuple], nodes: list[int], blocks: Iterable[Block]
+    grids: list[Grid], tree_no: int, factors: list[Word], paths: list[Path], blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:
-    """For each of these nodes: the number of drawn examples and their residuals of the log loss, by feature and bin."""
-    sums, size = 0, len(nodes) * bin_count**2
-    starts = np.arange(len(nodes), dtype=np.min_scalar_type(size)) * bin_count
+    """For each of these paths: the number of drawn examples and their residuals of the log loss, by feature and bin."""
+    tables = leaf_tables(grids, factors, 1.0)
+    sizes = [size for grid in grids for size in grid.values()]
+    # The first tree learns the labels as -1 and 1, which is half the gradient at even odds.
+    units = (4 if tree_no else 2) / SUM_UNIT
+    sums = np.zeros((len(paths), 2, len(sizes), max(sizes)), np.int64)
     for block in blocks:
-        leaves, is_drawn = _leaves(splits, block["bins"]), block["draws"][0] & (1 << len(recent)) > 0
-        by_node = [np.flatnonzero(is_drawn & (leaves == node)) for node in nodes]
-        rows, offsets = np.concatenate(by_node), np.repeat(starts, list(map(len, by_node)))
-        bins, signs = block["bins"].take(rows, axis=1), block["signs"].take(rows).astype(float)
-        margins = _margins(recent, bins, block["margins"].take(rows))
-        residuals = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
-        own = np.empty((len(nodes), 2, len(bins), bin_count), np.int64)
-        # Features are tallied two at a time, in a table whose row and column sums are their histograms.
-        for first in range(0, len(bins), 2):
-            second = min(first + 1, len(bins) - 1)
-            cells = ((offsets + bins[first]) * bin_count + bins[second]).astype(np.intp)
-            for kind, (amounts, unit) in enumerate(((None, 1), (residuals, SUM_UNIT))):
-                table = np.bincount(cells, amounts, size).reshape(-1, bin_count, bin_count)
-                own[:, kind, first] = np.rint(np.einsum("nij->ni", table) / unit)
-                own[:, kind, second] = np.rint(np.einsum("nij->nj", table) / unit)
-        sums = sums + own
-    if isinstance(sums, np.ndarray):
-        yield sums
+        own = np.zeros(sums[:, 0].shape, complex)
+        is_drawn = block["draws"][0] & (1 << tree_no % STAGE_TREES) > 0
+        for histograms, path in zip(own, paths):
+            rows = rows_on_path(grids, block["cells"], path, is_drawn)
+            for grid, tally in zip(grids, _tallies(grids, tables, block, rows)):
+                for feature, histogram in by_bin(grid, tally):
+                    histograms[feature, : len(histogram)] = histogram
+        if np.abs(sums).max() > MAX_TASK_SUM:
+            yield sums
+            sums = np.zeros_like(sums)
+        sums += np.rint(np.stack([own.imag, own.real * units], axis=1)).astype(np.int64)
+    yield sums
+
+
+def _tallies(grids: list[Grid], tables: list[tuple], block: Block, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each grid's cells: label less probability, summed over these rows, and their number as the imaginary part."""
+    cells, odds = [numbers.take(rows).astype(np.intp) for numbers in block["cells"]], block["odds"].take(rows)
+    for factor in leaf_values(tables, cells):
+        odds *= factor
+    odds += 1
+    amounts = np.full(len(rows), 1j)
+    np.subtract(np.reciprocal(odds, out=odds), block["is_negative"].take(rows), out=amounts.real)
+    for grid, numbers in zip(grids, cells):
+        tally = np.zeros(cell_count(grid), complex)
+        np.add.at(tally, numbers, amounts)
+        yield tally
 
 
 def _as_model(
