@@ -157,11 +157,18 @@ def _pack(
         cells = cells_of(grids, list(map(np.searchsorted, thresholds, values.T)))
         pieces.append((cells, values[:, -1] == 0, words.astype("<i8").view(np.uint8).T.copy()))
     blocks = zip(*(np.array_split(np.concatenate(arrays, axis=-1), parts, axis=-1) for arrays in zip(*pieces)))
-    for number, (cells, is_negative, draws) in enumerate(blocks, TaskContext.get().partitionId() * parts):
+    for number, arrays in enumerate(blocks, TaskContext.get().partitionId() * parts):
+        cells, is_negative, draws = _in_cell_order(*arrays)
         block = {"cells": cells, "is_negative": is_negative, "draws": draws, "margins": np.zeros(len(is_negative))}
         yield pa.record_batch({"number": [number], "block": [pickle.dumps(block)]})
 
 
+def _in_cell_order(cells: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """A block's arrays in the order of its first grid, whose tables every level then runs through from end to end."""
+    order = np.argsort(cells[0], kind="stable")
+    return [array.take(order, axis=-1) for array in (cells, *others)]
+
+
 def _boost(blocks: RDD[Block], grids: list[Grid], weights: list[float], depth: int) -> list[Tree]:
     """One tree for each weight. Its levels read a copy of the blocks that lacks the draws of later stages."""
     trees, kept = [], []

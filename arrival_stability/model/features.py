@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arrival_stability.operators.joins import lookup_table
 from arrival_stability.operators.ranking import ranked
-from arrival_stability.session import small_frame
+from arrival_stability.session import materialize, small_frame
 
 NUMERIC_FEATURES = (
     "time_to_departure_minutes",
@@ -49,7 +49,8 @@ class FeatureEncoder:
                 for name in NUMERIC_FEATURES
             )
         ).first()
-        codes = {name: lookup_table(_code_table(training, name, code)) for name, code in CATEGORY_CODES.items()}
+        seen = materialize(training.select(*CATEGORY_CODES).distinct())
+        codes = {name: lookup_table(_code_table(seen, name, code)) for name, code in CATEGORY_CODES.items()}
         return cls({name: tuple(statistics[name]) for name in NUMERIC_FEATURES}, codes)
 
     def transform(self, examples: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from arrival_stability.model import boosting
 from arrival_stability.model.confidence import PROBABILITY, Boosting, ConfidenceModel
 from arrival_stability.model.examples import LABEL
+from arrival_stability.model.features import FeatureEncoder
 from arrival_stability.queries import models, streams
 from arrival_stability.session import materialize, scratch_folder
 from arrival_stability.tables import RAW
@@ -145,3 +146,30 @@ def test_a_level_reads_only_the_draws_of_its_stage_and_a_fit_leaves_nothing_cach
     assert model.trees.getNumTrees == 10
     assert stages == {1}
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_blocks_hold_all_examples_in_the_order_of_their_cells(rows):
+    grow, seen = boosting._grow, []
+
+    def watched(blocks, *settings):
+        seen.extend(blocks.map(lambda block: block["cells"][0].tolist()).collect())
+        return grow(blocks, *settings)
+
+    with mock.patch.multiple(boosting, MIN_ROWS_FOR_BLOCKS=0, _grow=watched):
+        ConfidenceModel.fit(rows, Boosting(trees=1, depth=1))
+    assert sum(map(len, seen)) == rows.count()
+    assert all(cells == sorted(cells) for cells in seen)
+
+
+def test_the_examples_are_read_once_for_the_scaling_and_once_for_all_codes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    examples = made_up_examples(spark, 300)
+    encoder = FeatureEncoder.fit(examples.mapInArrow(counted, examples.schema))
+    assert {name: table.count() for name, table in encoder.codes.items()} == {"route_short_name": 11, "stop_id": 97}
+    assert reads.value == 2 * 300
