@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrival_stability.model.boosting import boosted_trees
 from arrival_stability.model.examples import EXAMPLE_KEY, LABEL, SEED
 from arrival_stability.model.features import FEATURES, FeatureEncoder
-from arrival_stability.model.trees import training_columns, with_feature_vector
+from arrival_stability.model.margins import probability
+from arrival_stability.model.trees import feature_values, training_columns
 from arrival_stability.operators.ranking import ranked
 from arrival_stability.session import materialize, small_frame
 from arrival_stability.sources.files import SharedPath
@@ -68,8 +68,8 @@ class ConfidenceModel:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the probability of a shift, the predicted class, and a trust score from 0 to 100."""
-        predicted = self.trees.transform(with_feature_vector(self.encoder.transform(examples)))
-        scored = predicted.select(*examples.columns, vector_to_array("probability")[1].alias(PROBABILITY))
+        encoded = self.encoder.transform(examples)
+        scored = encoded.select(*examples.columns, probability(self.trees, feature_values()).alias(PROBABILITY))
         return scored.withColumns(
             {
                 "prediction": (F.col(PROBABILITY) > 0.5).cast("int"),
