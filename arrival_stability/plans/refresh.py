scheduled_refresh: build and test the models in small tasks

Symptom: Tasks that drop copies from the raw table hold every row they read, unpacked, and spill once a file split or a fixed share of the shuffle outgrows their memory.
Evidence: In Spark's event log for 1.24 million raw rows, all 20 scan tasks of the drift metrics fell back to a sort, and the largest held 193 MB; no other stage held over 67 MB.
Fix: The build task aims at 8 MB of files or shuffle for a task (less if the session says so) and takes the number of shuffle partitions from the raw table's size; settings are restored afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2175 -> 2168 s, shuffle 6.66 -> 6.90 GB, spill 0.35 -> 0.00 GB, read 4.01 -> 4.12 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 537 -> 285 MB; at 6 GB of input CPU 9486 -> 8941 s, shuffle 41.47 -> 46.09 GB, spill 2.57 -> 0.00 GB, read 25.89 -> 26.95 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 638 -> 453 MB; with hot keys, at 1 GB of input CPU 2652 -> 2521 s, shuffle 7.41 -> 7.37 GB, spill 0.56 -> 0.00 GB, read 4.07 -> 4.22 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -15,7 +15,8 @@ from arrival_stability.plans.data_tests import DataTestOutcome, run_data_tests
 from arrival_stability.plans.health import MIN_RAW_ROWS, verify_health
 from arrival_stability.plans.ingest import ingest
 from arrival_stability.plans.outcome import Outcome
-from arrival_stability.session import small_frame
+from arrival_stability.session import small_frame, small_tasks
+from arrival_stability.sources.daily_table import DailyTable
 from arrival_stability.sources.landing import LandingFolder
 from arrival_stability.sources.lease import sole_run
 from arrival_stability.sources.warehouse import Warehouse
@@ -54,11 +55,13 @@ def scheduled_refresh(
         return run_data_tests(warehouse, warehouse)
 
     def build_models() -> _Findings:
-        built = build_marts(warehouse, warehouse).report.collect()
-        done = [line.model for line in built if line.status == SUCCESS]
-        # Counting a view reads all columns of the raw table, so the pass that tests a model counts it too.
-        counts = dict(tested().row_counts) if len(done) == len(built) else {}
-        counts |= row_counts(warehouse, [model for model in done if model not in counts])
+        # The metrics and the staging view both drop copies, for which a task holds every row that it reads.
+        with small_tasks(warehouse.spark, DailyTable(warehouse, RAW, "ingestion_date").size()):
+            built = build_marts(warehouse, warehouse).report.collect()
+            done = [line.model for line in built if line.status == SUCCESS]
+            # Counting a view reads all columns of the raw table, so the pass that tests a model counts it too.
+            counts = dict(tested().row_counts) if len(done) == len(built) else {}
+            counts |= row_counts(warehouse, [model for model in done if model not in counts])
         return [(counts.get(line.model), line.status) for line in built]
 
     def test_models() -> _Findings:

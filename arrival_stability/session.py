@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -33,6 +34,13 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Spark sizes tasks by compressed bytes. Sightings repeat their stop and trip, so they compress to a tenth or less of
+# what a sort holds, and a task of Spark's default size would need gigabytes.
+MAX_TASK_BYTES = 8 * 1024 * 1024
+
+_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _settings_lock = threading.Lock()
 # For each setting that is changed just now: how many blocks need that, and its value before them.
 _changed_settings: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
@@ -100,6 +108,25 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
                 spark.conf.set(name, original)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int = 0) -> Iterator[None]:
+    """Within the block, aim at `MAX_TASK_BYTES` of files or shuffle for a task, unless the session asks for less.
+
+    Shuffles start with enough partitions for `input_bytes` of files, so their tasks do not grow with the input.
+    Spark merges those that turn out small. Only actions that run inside the block are affected.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        name: min(MAX_TASK_BYTES, as_bytes(spark.conf.get(name, str(MAX_TASK_BYTES)))) for name in _TASK_SIZE_SETTINGS
+    }
+    partitions = int(spark.conf.get(_SHUFFLE_WIDTH_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
+    settings[_SHUFFLE_WIDTH_SETTING] = max(partitions, math.ceil(input_bytes / MAX_TASK_BYTES))
+    with ExitStack() as changed:
+        for name, value in settings.items():
+            changed.enter_context(temporary_setting(spark, name, str(value)))
+        yield
+
+
 @contextmanager
 def appending(rows: DataFrame) -> Iterator[DataFrameWriter]:
     """A writer that, within the block, adds these rows to a folder and nothing else.

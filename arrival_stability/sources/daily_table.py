@@ -68,6 +68,13 @@ class DailyTable:
         rows = self.warehouse.read(self.name)
         return rows if days is None else rows.where(is_among(F.col(self.day_column), days))
 
+    def size(self, days: Collection[date] | None = None) -> int:
+        """The bytes of the files that `read` opens for these days."""
+        location = self.warehouse.location_of(self.name)
+        is_whole = days is None or not self._is_laid_out()
+        folders = [location] if is_whole else [f"{location}/{self.day_column}={day}" for day in days]
+        return sum(SharedPath(self.warehouse.spark, folder).size() for folder in folders)
+
     def append(self, rows: DataFrame, days: Collection[date]) -> None:
         """Add rows that lie on `days`.
 

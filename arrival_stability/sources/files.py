@@ -24,6 +24,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def children(self) -> dict[str, float]:
         """The names in a folder, each with the epoch second of its last change."""
         if not self.exists():
