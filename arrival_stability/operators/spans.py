upsert_drift_metrics: sort narrower rows when slicing series

Symptom: The two sorts that turn sightings into slices hold the twelve stop attributes for every sighting, the first of them twice, and are the first to spill.
Evidence: In Spark's event log for 1.24 million raw rows, all 14 scan tasks fell back to a sort with the attributes in both key and value (193 MB in the largest), and 38 MB of shuffle unpacked to 462 MB for the window's sort.
Fix: The attributes are merged while copies are dropped instead of being grouped by, and only one sighting of each group takes them on; every job that builds the drift metrics shares this, with the same results.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2504 -> 2112 s, shuffle 5.68 -> 5.79 GB, spill 0.24 -> 0.00 GB, read 2.84 -> 2.98 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 436 -> 285 MB; at 6 GB of input CPU 8983 -> 7884 s, shuffle 32.16 -> 33.16 GB, spill 2.38 -> 0.00 GB, read 16.95 -> 18.73 GB, longest task 122 -> 99 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2189 -> 2152 s, shuffle 6.92 -> 6.70 GB, spill 0.32 -> 0.00 GB, read 2.97 -> 3.19 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 436 -> 285 MB.

@@ -63,7 +63,7 @@ def slice_spans(
     group = [*key, "slice_no", "part_no"]
     sliced = _in_parts(sightings, source, key).withColumn("slice_no", slice_number(FETCHED))
     if distinct:
-        sliced = _without_copies(sliced.select(*sightings.columns, "slice_no", "part_no"))
+        sliced = _without_copies(sliced.select(*sightings.columns, "slice_no", "part_no"), carried)
     return _merge(_link(sliced, group, SIGHTING_ORDER, ESTIMATE).withColumns(_shortest_span()), group, carried)
 
 
@@ -113,14 +113,23 @@ def _in_parts(sightings: DataFrame, source: DataFrame, key: Sequence[str]) -> Da
     )
 
 
-def _without_copies(sliced: DataFrame) -> DataFrame:
+def _without_copies(sliced: DataFrame, carried: Mapping[str, str]) -> DataFrame:
     """The distinct rows. What the sightings of a part share is shuffled once, with the set of their clocks.
 
     They also come out side by side, so that the next shuffle compresses well. `distinct` would scatter them.
+
+    The `carried` columns are most of a row, and only their extremes matter. So they are merged here and not grouped
+    by, as Spark's sort holds a grouping column twice. One row of a group takes them on; the others have nulls.
     """
     own = [name for name in (*SIGHTING_ORDER, "fingerprint") if name in sliced.columns]
-    shared = [name for name in sliced.columns if name not in own]
-    return sliced.groupBy(*shared).agg(F.collect_set(F.struct(*own)).alias("own")).select(*shared, F.inline("own"))
+    shared = [name for name in sliced.columns if name not in (*own, *carried)]
+    extremes = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in carried.items()]
+    return (
+        sliced.groupBy(*shared)
+        .agg(F.collect_set(F.struct(*own)).alias("own"), *extremes)
+        .select(*shared, *carried, F.posexplode("own").alias("place", "sighting"))
+        .select(*shared, "sighting.*", *(F.when(F.col("place") == 0, F.col(name)).alias(name) for name in carried))
+    )
 
 
 def _shortest_span() -> dict[str, Column]:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from arrival_stability.operators import history, series
+from arrival_stability.queries import marts
 from arrival_stability.queries.inputs import raw_table, with_copy_of_raw
 from arrival_stability.session import small_frame
 from arrival_stability.streaming import closing
 from arrival_stability.tables import RAW
 from tests.builders import at, frame, snapshot, write_tables
+from tests.comparison import assert_matches_definition, physical_plan
 from tests.faults import files_of_day
 
 
@@ -40,6 +43,31 @@ def test_dropping_copies_shuffles_a_row_for_each_slice_and_not_for_each_sighting
     assert 1_000 <= shuffled_rows(metrics) < 1_100
 
 
+def test_stop_attributes_are_not_grouped_by_and_reach_the_sort_on_one_sighting(spark, tmp_path):
+    raw = raw_table(spark, write_tables(tmp_path, {RAW: polls(10)}))
+    plan = physical_plan(series.drift_metrics(raw), "formatted")
+    groupings = re.findall(r"\nKeys .*", plan)
+    assert groupings and not any("stop_name" in keys for keys in groupings)
+    assert re.search(r"CASE WHEN \(place#\d+ = 0\) THEN stop_name", plan)
+
+
+def test_a_series_has_the_greatest_attributes_of_all_its_sightings_despite_nulls_and_copies(spark, tmp_path):
+    descriptions = [
+        {"stop_name": None},
+        {"stop_name": "Écluse", "stop_latitude": -1.5, "is_station": False},
+        {"stop_name": "Zoo", "stop_city": "", "is_station": True},
+        {"stop_name": "", "ingestion_date": at("08:00", 7).date()},
+    ]
+    described = [poll | description for poll, description in zip(polls(4), descriptions, strict=True)]
+    unnamed = polls(2, route_id=None, route_short_name=None, stop_name=None)
+    renamed = polls(1, trip_id="B") + polls(1, trip_id="B", stop_name="Old Mill")
+    folder = write_tables(tmp_path, {RAW: (described + unnamed + renamed + polls(1, trip_id="seen once")) * 2})
+    metrics = marts.departure_drift_metrics(spark, folder)
+    found = metrics.select("trip_id", "stop_name", "stop_city", "is_station", "update_count").collect()
+    assert set(found) == {("A", "Écluse", "", True, 4), ("A", None, None, None, 2), ("B", "Old Mill", None, None, 2)}
+    assert_matches_definition(metrics, "departure_drift_metrics", folder)
+
+
 def test_the_history_is_copied_by_day_without_a_sort(spark, tmp_path):
     rows = [snapshot(at("12:00", day), at("12:20", day)) for day in (9, 8, 9, 8, 10)]
     warehouse = with_copy_of_raw(spark, write_tables(tmp_path, {RAW: rows}))
