upsert_drift_metrics: start and update the metrics in small tasks

Symptom: A task that slices the history or a run's days sorts its whole file split, and a fixed number of shuffle partitions lets the later sorts grow with the table until they spill.
Evidence: In Spark's event log for 1.24 million raw rows, the scan of the history still held 143 MB in its largest task and that of the run's days 69 MB; 38 MB of shuffle unpacked to 319 MB.
Fix: start_incremental and absorb_run aim at 8 MB of files or shuffle for a task and take the number of shuffle partitions from the raw days they read; the slices and metrics get smaller files where the session's sizes were larger.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2504 -> 2112 s, shuffle 5.68 -> 5.79 GB, spill 0.24 -> 0.00 GB, read 2.84 -> 2.98 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 436 -> 285 MB; at 6 GB of input CPU 8983 -> 7884 s, shuffle 32.16 -> 33.16 GB, spill 2.38 -> 0.00 GB, read 16.95 -> 18.73 GB, longest task 122 -> 99 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2189 -> 2152 s, shuffle 6.92 -> 6.70 GB, spill 0.32 -> 0.00 GB, read 2.97 -> 3.19 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 436 -> 285 MB.

@@ -29,7 +29,7 @@ from arrival_stability.operators.series import (
 from arrival_stability.operators.timeline import slice_number
 from arrival_stability.plans.build import build_marts
 from arrival_stability.plans.outcome import JobFailed, Outcome
-from arrival_stability.session import materialize
+from arrival_stability.session import materialize, small_tasks
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.day_index import DayIndex
 from arrival_stability.sources.warehouse import Warehouse
@@ -68,11 +68,12 @@ def start_incremental(warehouse: Warehouse, *, with_summary: bool = True) -> Non
     def store(name: str, rows: DataFrame) -> DailyTable:
         return DailyTable.rebuild(warehouse, name, _DAY_COLUMNS[name], rows, _SORT_COLUMNS.get(name))
 
-    slices = store(DRIFT_SLICES, _dated_slices(sightings(warehouse.read(RAW), STOP_ATTRIBUTES)))
-    _index_of(slices, rebuild=True)
-    metrics = store(DRIFT_METRICS, metrics_from_slices(slices.read())).read()
-    if with_summary:
-        store(DAILY_STOPS, daily_stop_summary(metrics))
+    with small_tasks(warehouse.spark, _raw_bytes(warehouse)):
+        slices = store(DRIFT_SLICES, _dated_slices(sightings(warehouse.read(RAW), STOP_ATTRIBUTES)))
+        _index_of(slices, rebuild=True)
+        metrics = store(DRIFT_METRICS, metrics_from_slices(slices.read())).read()
+        if with_summary:
+            store(DAILY_STOPS, daily_stop_summary(metrics))
 
 
 def absorb_run(warehouse: Warehouse, new_rows: DataFrame, computed_at: datetime | None = None) -> Revision:
@@ -86,11 +87,12 @@ def absorb_run(warehouse: Warehouse, new_rows: DataFrame, computed_at: datetime
     arrived = complete_snapshots(new_rows)
     days = days_of(arrived, utc_day(FETCHED))
     known = sightings(warehouse.read(RAW).where(F.col("ingestion_date").isin(days)), STOP_ATTRIBUTES)
-    revision = revise_metrics(warehouse, arrived, days, known, computed_at=computed_at)
-    if warehouse.exists(DAILY_STOPS):
-        summary = daily_stop_summary(revision.revised_days())
-        _open(warehouse, DAILY_STOPS, summary).replace_days(summary, revision.days)
-    revision.apply()
+    with small_tasks(warehouse.spark, _raw_bytes(warehouse, days)):
+        revision = revise_metrics(warehouse, arrived, days, known, computed_at=computed_at)
+        if warehouse.exists(DAILY_STOPS):
+            summary = daily_stop_summary(revision.revised_days())
+            _open(warehouse, DAILY_STOPS, summary).replace_days(summary, revision.days)
+        revision.apply()
     return revision
 
 
@@ -137,6 +139,10 @@ def revise_metrics(
     return Revision(metrics, changes.drop("stored_count", "stored_day"), days)
 
 
+def _raw_bytes(warehouse: Warehouse, days: Collection[date] | None = None) -> int:
+    return DailyTable(warehouse, RAW, "ingestion_date").size(days)
+
+
 def _dated_slices(rows: DataFrame) -> DataFrame:
     return metric_slices(rows).withColumn("slice_date", utc_day("first_ingestion_timestamp"))
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrival_stability.operators import series, spans
-from arrival_stability.queries import jobs
+from arrival_stability.queries import jobs, maintenance
+from arrival_stability.queries.inputs import SNAPSHOT_FILES
 from arrival_stability.session import MAX_TASK_BYTES, small_tasks, temporary_setting
 from arrival_stability.sources.daily_table import DailyTable
 from arrival_stability.tables import RAW
-from tests.builders import at, frame, snapshot, write_tables
+from tests.builders import at, departure, envelope, frame, snapshot, write_tables
 from tests.comparison import assert_matches_definition, physical_plan
 
 DAYS = range(1, 7)
@@ -81,3 +82,11 @@ def test_a_refresh_reads_the_history_in_small_tasks(spark, tmp_path, days_per_ta
     folder = write_tables(tmp_path, {RAW: HISTORY})
     assert_matches_definition(jobs.scheduled_refresh(spark, folder), "scheduled_refresh", folder)
     assert days_per_task == [2]
+
+
+def test_the_metrics_are_started_and_updated_in_small_tasks(spark, tmp_path, days_per_task):
+    late = {f"{day}.json": envelope(at("12:01", day), [departure(at("12:25", day))]) for day in DAYS}
+    files = [{"file_path": path, "modified_at": at("12:00"), "content": text} for path, text in late.items()]
+    folder = write_tables(tmp_path, {RAW: HISTORY, SNAPSHOT_FILES: files})
+    assert_matches_definition(maintenance.upsert_drift_metrics(spark, folder), "upsert_drift_metrics", folder)
+    assert days_per_task == [2, 2]
