@@ -12,7 +12,7 @@ from arrival_stability.operators.joins import key_set, null_safe_join, rows_in
 from arrival_stability.operators.marts import named_routes
 from arrival_stability.operators.trends import drift_counts, trust_from_counts
 from arrival_stability.plans.incremental import revise_metrics
-from arrival_stability.session import materialize
+from arrival_stability.session import materialize, small_tasks
 from arrival_stability.sources.daily_table import DailyTable, days_of
 from arrival_stability.sources.day_index import DayIndex
 from arrival_stability.sources.warehouse import Warehouse
@@ -39,8 +39,12 @@ def stream_drift_metrics(raw: DataFrame, warehouse: Warehouse, schedule: Schedul
         arrived = materialize(batch.withColumn("fetch_date", utc_day(FETCHED)))
         sightings = DailyTable.open(warehouse, SIGHTINGS, "fetch_date", arrived.schema)
         days = days_of(arrived, "fetch_date")
-        sightings.append(arrived, days)
-        revise_metrics(warehouse, arrived, days, sightings.read(days), table_prefix=_LIVE).apply()
+        # A batch has a session of its own. Its files must be small too, as a scan cannot split a row group.
+        with small_tasks(arrived.sparkSession):
+            sightings.append(arrived, days)
+        known_bytes = sightings.size(days)
+        with small_tasks(arrived.sparkSession, known_bytes), small_tasks(warehouse.spark, known_bytes):
+            revise_metrics(warehouse, arrived, days, sightings.read(days), table_prefix=_LIVE).apply()
 
     return schedule.start(series.sightings(raw), revise)
 

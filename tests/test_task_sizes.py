@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrival_stability.operators import series, spans
-from arrival_stability.queries import jobs, maintenance
+from arrival_stability.queries import jobs, maintenance, streams
 from arrival_stability.queries.inputs import SNAPSHOT_FILES
 from arrival_stability.session import MAX_TASK_BYTES, small_tasks, temporary_setting
 from arrival_stability.sources.daily_table import DailyTable
@@ -90,3 +90,10 @@ def test_the_metrics_are_started_and_updated_in_small_tasks(spark, tmp_path, day
     folder = write_tables(tmp_path, {RAW: HISTORY, SNAPSHOT_FILES: files})
     assert_matches_definition(maintenance.upsert_drift_metrics(spark, folder), "upsert_drift_metrics", folder)
     assert days_per_task == [2, 2]
+
+
+def test_the_stream_reads_its_stored_sightings_in_small_tasks(spark, tmp_path, days_per_task):
+    late = [row | {"run_id": "later-run"} for row in HISTORY[::2] + rows_of(DAYS.stop)]
+    folder = write_tables(tmp_path, {RAW: HISTORY + late})
+    assert_matches_definition(streams.stream_drift_metrics(spark, folder), "stream_drift_metrics", folder)
+    assert days_per_task == [2, 2]
